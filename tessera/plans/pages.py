@@ -78,7 +78,7 @@ def _cell_at(body: DataFrame, cols: DataFrame, col_name: str, out: str) -> DataF
 
 
 def _key_part(n: int) -> Column:
-    return F.split(F.col("page_key"), "/").getItem(n)
+    return F.try_element_at(F.split(F.col("page_key"), "/"), F.lit(n + 1))
 
 
 # Election results -----------------------------------------------------------------------------
