@@ -99,3 +99,64 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     result = join_on_keys(join_on_keys(q, whiskers, keys), outliers, keys)
     cols = ["n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers"]
     return result.select(*list(by), *cols)
+
+
+def gini(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """Uncorrected Gini per group: Σ(2i − n − 1)·xᵢ / (n·Σx) with x ascending; 0 for one value.
+
+    Groups are expected to be small (one value per category present), so each is ordered in a
+    single window partition.
+    """
+    w = Window.partitionBy(*by).orderBy(F.col(value).asc())
+    whole = Window.partitionBy(*by)
+    ranked = (df.where(F.col(value).isNotNull())
+              .withColumn("_i", F.row_number().over(w))
+              .withColumn("_n", F.count(F.lit(1)).over(whole)))
+    return ranked.groupBy(*by).agg(
+        F.max("_n").cast("long").alias("n"),
+        F.try_divide(F.sum((2 * F.col("_i") - F.col("_n") - 1) * F.col(value)),
+                     F.max("_n") * F.sum(F.col(value))).alias("gini"))
+
+
+def loess_grid(points: DataFrame, x: str, y: str, span: float = 0.75, grid: int = 80) -> DataFrame:
+    """Locally weighted quadratic fit evaluated on ``grid`` evenly spaced x values.
+
+    At each grid value the q = floor(span·n) nearest points get tricube weights
+    (1 − (d/D)³)³, D being the largest of those q distances (scaled by span when span > 1), and a
+    weighted least-squares quadratic in (x − grid value) is solved in closed form; its intercept
+    is the fitted value. Direct fit: no interpolation, no robustness iterations.
+
+    ``points`` is one series of aggregated points (for example one row per year); it is gathered
+    into a single array, so it must stay small.
+    """
+    series = points.where(F.col(x).isNotNull() & F.col(y).isNotNull()).agg(
+        F.collect_list(F.struct(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))).alias("pts"),
+        F.min(F.col(x).cast("double")).alias("lo"), F.max(F.col(x).cast("double")).alias("hi"),
+        F.count(F.lit(1)).alias("n"))
+    steps = max(grid - 1, 1)
+    g = series.select("pts", "n", F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("j"),
+                      "lo", "hi")
+    g = g.withColumn("gx", F.col("lo") + F.col("j") * (F.col("hi") - F.col("lo")) / F.lit(steps))
+    q = F.greatest(F.floor(F.col("n") * span).cast("int"), F.lit(1))
+    dists = F.array_sort(F.transform("pts", lambda p: F.abs(p["x"] - F.col("gx"))))
+    g = g.withColumn("D", F.element_at(dists, q) * (F.lit(span) if span > 1 else F.lit(1.0)))
+
+    def weight(p):
+        r = F.least(F.try_divide(F.abs(p["x"] - F.col("gx")), F.col("D")), F.lit(1.0))
+        return F.pow(1 - F.pow(r, 3), 3)
+
+    def moment(k: int, with_y: bool):
+        return F.aggregate("pts", F.lit(0.0), lambda acc, p: acc + weight(p) * F.pow(p["x"] - F.col("gx"), k)
+                           * (p["y"] if with_y else F.lit(1.0)))
+
+    g = g.select("gx", *[moment(k, False).alias(f"s{k}") for k in range(5)],
+                 *[moment(k, True).alias(f"t{k}") for k in range(3)])
+    s0, s1, s2, s3, s4 = (F.col(f"s{k}") for k in range(5))
+    t0, t1, t2 = (F.col(f"t{k}") for k in range(3))
+
+    def det3(a, b, c, d, e, f, gg, h, i):
+        return a * (e * i - f * h) - b * (d * i - f * gg) + c * (d * h - e * gg)
+
+    det = det3(s0, s1, s2, s1, s2, s3, s2, s3, s4)
+    det_a = det3(t0, s1, s2, t1, s2, s3, t2, s3, s4)
+    return g.select(F.col("gx").alias("x"), F.try_divide(det_a, det).alias("y"))
