@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tessera.functions import parse_date_multi, parse_digits, safe_double, trim_unicode
 from tessera.operators.ranking import latest_per_key
 from tessera.sources.html_tables import html_cells
+from tessera.tables import read_table
 
 PAGE_COLUMNS = ("topic", "page_key", "page_id", "url", "fetched_at", "html")
 # Header words that mark a county-level results table.
@@ -246,3 +247,13 @@ def page_ingest_audit(pages: DataFrame, states: DataFrame) -> DataFrame:
             .select("topic", "page_key", "attempts", "failures",
                     (F.coalesce(F.col("rows_extracted"), F.lit(0)) > 0).alias("has_table"),
                     F.coalesce(F.col("rows_extracted"), F.lit(0)).cast("long").alias("rows_extracted")))
+
+
+# Jobs -----------------------------------------------------------------------------------------
+
+def run_html_table_cells(spark, data_dir):
+    return html_table_cells(read_table(spark, data_dir, "scraped_pages"))
+
+
+def run_page_ingest_audit(spark, data_dir):
+    return page_ingest_audit(read_table(spark, data_dir, "scraped_pages"), read_table(spark, data_dir, "state_codes"))
