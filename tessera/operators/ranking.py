@@ -65,18 +65,13 @@ def top_k_ties(df: DataFrame, k: int, col: str, by: Sequence[str] | None = None,
                ascending: bool = False) -> DataFrame:
     """Rows whose rank by ``col`` is at most ``k`` (ties all kept); nulls never rank.
 
-    Without groups the cut-off value is found with a top-k scalar subquery and the table is
-    filtered by it, so no window runs over the whole table.
+    The rank filter lets Spark insert a partial group limit before the shuffle, so each task
+    forwards only its own top rows (and their ties) even when no groups are given.
     """
     c = F.col(col)
-    ranked = df.where(c.isNotNull())
-    if by:
-        w = Window.partitionBy(*by).orderBy(c.asc() if ascending else c.desc())
-        return ranked.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") <= k).drop("_rank")
-    head = ranked.select(c).orderBy(c.asc() if ascending else c.desc()).limit(k)
-    if ascending:
-        return ranked.where(c <= head.agg(F.max(col)).scalar())
-    return ranked.where(c >= head.agg(F.min(col)).scalar())
+    w = Window.partitionBy(*(by or [])).orderBy(c.asc() if ascending else c.desc())
+    return (df.where(c.isNotNull()).withColumn("_rank", F.rank().over(w))
+            .where(F.col("_rank") <= k).drop("_rank"))
 
 
 def first_per_group(df: DataFrame, by: Sequence[str], order: Sequence) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import parse_date_multi, parse_digits, safe_double, trim_unicode
 from tessera.operators.ranking import latest_per_key
-from tessera.sources.html_tables import html_cells
+from tessera.sources.html_tables import html_cells, html_rows
 from tessera.tables import read_table
 
 PAGE_COLUMNS = ("topic", "page_key", "page_id", "url", "fetched_at", "html")
@@ -43,39 +43,55 @@ def latest_pages(pages: DataFrame, topic: str | None = None) -> DataFrame:
     return latest_per_key(good.select(*PAGE_COLUMNS), ["topic", "page_key"], ["fetched_at", "page_id"])
 
 
-def header_cells(cells: DataFrame) -> DataFrame:
-    """``th`` cells of rows that hold no ``td`` cell (header rows, repeated or not)."""
-    row_kind = cells.groupBy("page_id", "table_index", "row_index").agg(
-        F.max(F.when(~F.col("is_header"), 1).otherwise(0)).alias("_has_td"))
-    return (cells.where(F.col("is_header"))
-            .join(row_kind.where(F.col("_has_td") == 0), ["page_id", "table_index", "row_index"], "left_semi"))
+def decoded_rows(latest: DataFrame) -> DataFrame:
+    """Table rows of the given pages, hash-partitioned by page so that every later per-page
+    aggregation and join reuses this one shuffle and pages are decoded only once."""
+    return html_rows(latest).repartition("page_id")
 
 
-def body_cells(cells: DataFrame) -> DataFrame:
-    """Cells of rows holding at least one ``td`` cell."""
-    body_rows = cells.where(~F.col("is_header")).select("page_id", "table_index", "row_index").distinct()
-    return cells.join(body_rows, ["page_id", "table_index", "row_index"], "left_semi")
+def _first_pos(test) -> Column:
+    """0-based position of the first cell of ``cells`` whose trimmed text passes ``test``."""
+    hits = F.transform("cells", lambda c: F.coalesce(test(c["trimmed"]), F.lit(False)))
+    pos = F.array_position(hits, True)
+    return F.when(pos > 0, (pos - 1).cast("int"))
 
 
-def first_matching_table(headers: DataFrame, test: Column, label: str = "header_label") -> DataFrame:
-    """Per page, the first table with a header cell passing ``test``, and that cell's text."""
-    hit = headers.where(test)
-    best = hit.groupBy("page_id").agg(
-        F.min(F.struct("table_index", "row_index", "col_index", "trimmed_text")).alias("_m"))
-    return best.select("page_id", F.col("_m.table_index").alias("table_index"),
-                       F.col("_m.trimmed_text").alias(label))
+def _cell(pos_col: str) -> Column:
+    return F.get(F.col("cells"), F.col(pos_col))["trimmed"]
 
 
-def column_of(headers: DataFrame, chosen: DataFrame, test: Column, name: str) -> DataFrame:
-    """Per chosen table, the smallest column index whose header text passes ``test``."""
-    return (headers.join(chosen.select("page_id", "table_index"), ["page_id", "table_index"])
-            .where(test).groupBy("page_id", "table_index").agg(F.min("col_index").alias(name)))
+def choose_tables(rows: DataFrame, key_test, columns: dict, label: bool = False,
+                  first_table_only: bool = False) -> DataFrame:
+    """Per page, the first table whose header rows have a cell passing ``key_test``, with the
+    first column position passing each test in ``columns`` (null when absent)."""
+    headers = rows.where(F.col("header_row"))
+    if first_table_only:
+        headers = headers.where(F.col("table_index") == 0)
+    key = _first_pos(key_test)
+    per_table = headers.groupBy("page_id", "table_index").agg(
+        F.min(F.when(key.isNotNull(), F.struct(F.col("row_index"), key.alias("pos"),
+                                               F.get(F.col("cells"), key)["trimmed"].alias("label")))).alias("_key"),
+        *[F.min(_first_pos(t)).alias(name) for name, t in columns.items()])
+    candidates = per_table.where(F.col("_key").isNotNull())
+    picked = candidates.groupBy("page_id").agg(F.min(F.struct(
+        "table_index", F.col("_key.label").alias("header_label"), *columns.keys())).alias("_t"))
+    return picked.select("page_id", F.col("_t.table_index").alias("_table"),
+                         *([F.col("_t.header_label").alias("header_label")] if label else []),
+                         *[F.col(f"_t.{c}").alias(c) for c in columns])
 
 
-def _cell_at(body: DataFrame, cols: DataFrame, col_name: str, out: str) -> DataFrame:
-    """Body cell text at the column chosen per table (null when the table lacks that column)."""
-    located = body.join(cols, ["page_id", "table_index"]).where(F.col("col_index") == F.col(col_name))
-    return located.select("page_id", "table_index", "row_index", F.col("trimmed_text").alias(out))
+def body_rows(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Body rows (rows holding a ``td``) of each page's chosen table, with the chosen columns."""
+    body = rows.where(~F.col("header_row"))
+    return body.join(chosen, "page_id").where(F.col("table_index") == F.col("_table")).drop("_table")
+
+
+def _lower_is(name: str):
+    return lambda text: F.lower(text) == name
+
+
+def _lower_has(word: str):
+    return lambda text: F.lower(text).contains(word)
 
 
 def _key_part(n: int) -> Column:
@@ -84,42 +100,35 @@ def _key_part(n: int) -> Column:
 
 # Election results -----------------------------------------------------------------------------
 
-def county_tables(pages: DataFrame):
-    """Decode latest election pages; returns (pages, body cells, chosen tables, header cells)."""
+def _county_parts(pages: DataFrame):
     latest = latest_pages(pages, "election")
-    cells = html_cells(latest)
-    headers = header_cells(cells)
-    chosen = first_matching_table(headers, F.col("trimmed_text").rlike(COUNTY_HEADER))
-    return latest, cells, chosen, headers
+    rows = decoded_rows(latest)
+    chosen = choose_tables(rows, lambda t: t.rlike(COUNTY_HEADER), {
+        "_rep": lambda t: t.contains("Republican"), "_dem": lambda t: t.contains("Democratic")}, label=True)
+    return latest, rows, chosen
+
+
+def _election_meta(latest: DataFrame) -> DataFrame:
+    return latest.select("page_id", "page_key", F.regexp_replace(_key_part(0), "_", " ").alias("state"),
+                         _key_part(1).try_cast("int").alias("year"))
 
 
 def county_results(pages: DataFrame) -> DataFrame:
     """Raw cells of each election page's first county-level table, one row per body row."""
-    latest, cells, chosen, headers = county_tables(pages)
-    rep = column_of(headers, chosen, F.col("trimmed_text").contains("Republican"), "_rep")
-    dem = column_of(headers, chosen, F.col("trimmed_text").contains("Democratic"), "_dem")
-    body = body_cells(cells.join(chosen.select("page_id", "table_index"), ["page_id", "table_index"], "left_semi"))
-    keys = body.select("page_id", "table_index", "row_index").distinct()
-    first = body.where(F.col("col_index") == 0).select(
-        "page_id", "table_index", "row_index", F.col("trimmed_text").alias("county_cell"))
-    rows = (keys.join(first, ["page_id", "table_index", "row_index"], "left")
-            .join(_cell_at(body, rep, "_rep", "republican_cell"), ["page_id", "table_index", "row_index"], "left")
-            .join(_cell_at(body, dem, "_dem", "democratic_cell"), ["page_id", "table_index", "row_index"], "left"))
-    numbered = rows.withColumn("row_number", F.dense_rank().over(
+    latest, rows, chosen = _county_parts(pages)
+    body = body_rows(rows, chosen)
+    numbered = body.withColumn("row_number", F.row_number().over(
         Window.partitionBy("page_id").orderBy("row_index")))
-    meta = latest.select("page_id", F.regexp_replace(_key_part(0), "_", " ").alias("state"),
-                         _key_part(1).try_cast("int").alias("year"))
-    return (numbered.join(chosen.select("page_id", "header_label"), "page_id")
-            .join(meta, "page_id")
+    return (numbered.join(_election_meta(latest), "page_id")
             .select("page_id", "state", "year", "header_label", F.col("row_number").cast("int"),
-                    "county_cell", "republican_cell", "democratic_cell"))
+                    F.get(F.col("cells"), F.lit(0))["trimmed"].alias("county_cell"),
+                    _cell("_rep").alias("republican_cell"), _cell("_dem").alias("democratic_cell")))
 
 
 def county_table_missing(pages: DataFrame) -> DataFrame:
     """Election state-years whose latest pages hold no county-level table."""
-    latest, _, chosen, _ = county_tables(pages)
-    meta = latest.select("page_id", "page_key", F.regexp_replace(_key_part(0), "_", " ").alias("state"),
-                         _key_part(1).try_cast("int").alias("year"))
+    latest, _, chosen = _county_parts(pages)
+    meta = _election_meta(latest)
     with_table = meta.join(chosen, "page_id", "left_semi").select("state", "year").distinct()
     return meta.select("state", "year").distinct().join(with_table, ["state", "year"], "left_anti")
 
@@ -129,20 +138,14 @@ def county_table_missing(pages: DataFrame) -> DataFrame:
 def energy_items(pages: DataFrame) -> DataFrame:
     """Per energy page, (item, value, rank) rows of its first table, items lower-cased and trimmed."""
     latest = latest_pages(pages, "energy")
-    cells = html_cells(latest).where(F.col("table_index") == 0)
-    headers = header_cells(cells)
-    label = F.lower(F.col("trimmed_text"))
-    chosen = headers.select("page_id", "table_index").distinct()
-    item_col = column_of(headers, chosen, label == "item", "_item")
-    value_col = column_of(headers, chosen, label == "value", "_value")
-    rank_col = column_of(headers, chosen, label.isin("rank", "u.s. rank"), "_rank")
-    body = body_cells(cells)
-    k = ["page_id", "table_index", "row_index"]
-    items = (_cell_at(body, item_col, "_item", "item")
-             .join(_cell_at(body, value_col, "_value", "value"), k, "left")
-             .join(_cell_at(body, rank_col, "_rank", "rank"), k, "left"))
-    return (items.withColumn("item", F.lower(trim_unicode("item")))
-            .join(latest.select("page_id", "page_key"), "page_id"))
+    rows = decoded_rows(latest)
+    chosen = choose_tables(rows, _lower_is("item"), {
+        "_item": _lower_is("item"), "_value": _lower_is("value"),
+        "_rank": lambda t: F.lower(t).isin("rank", "u.s. rank")}, first_table_only=True)
+    body = body_rows(rows, chosen)
+    return body.join(latest.select("page_id", "page_key"), "page_id").select(
+        "page_id", "page_key", "row_index", F.lower(trim_unicode(_cell("_item"))).alias("item"),
+        _cell("_value").alias("value"), _cell("_rank").alias("rank"))
 
 
 def _number(text: Column) -> Column:
@@ -163,7 +166,7 @@ def state_energy_profiles(pages: DataFrame, states: DataFrame) -> DataFrame:
         pick(ENERGY_ITEMS["generation"], "value").alias("_gen"))
     keyed = states.select("state", "abbreviation",
                           F.lower(F.regexp_replace("state", " ", "")).alias("page_key"))
-    return (F.broadcast(keyed).join(per_page, "page_key")
+    return (keyed.join(per_page, "page_key")
             .select("state", "abbreviation", _number(F.col("_co2")).alias("co2_mwh"), "primary_source",
                     (_number(F.col("_price")) * 10).alias("electricity_price_mwh"),
                     _number(F.col("_gen")).alias("generation_mwh")))
@@ -177,46 +180,33 @@ def states_without_profile(profiles: DataFrame, states: DataFrame) -> DataFrame:
 
 def _chart_parts(pages: DataFrame):
     latest = latest_pages(pages, "box_office")
-    cells = html_cells(latest)
-    headers = header_cells(cells)
-    label = F.lower(F.col("trimmed_text"))
-    chosen = first_matching_table(headers, label.contains("movie"))
-    cols = {
-        "_movie": label.contains("movie"),
-        "_gross": label.contains("gross"),
-        "_genre": label.contains("genre"),
-        "_mpaa": label.contains("mpaa"),
-        "_tickets": label.contains("ticket"),
-        "_release": label.contains("release") | label.contains("date"),
-    }
-    located = {name: column_of(headers, chosen, test, name) for name, test in cols.items()}
-    return latest, cells, chosen, located
+    rows = decoded_rows(latest)
+    has = _lower_has
+    chosen = choose_tables(rows, has("movie"), {
+        "_movie": has("movie"), "_gross": has("gross"), "_genre": has("genre"), "_mpaa": has("mpaa"),
+        "_tickets": has("ticket"), "_release": lambda t: F.lower(t).contains("release") | F.lower(t).contains("date")})
+    return latest, rows, chosen.where(F.col("_gross").isNotNull())
 
 
 def yearly_charts(pages: DataFrame) -> DataFrame:
     """One row per film of each year's chart: gross and tickets as whole numbers, release date."""
-    latest, cells, chosen, located = _chart_parts(pages)
-    body = body_cells(cells.join(chosen.select("page_id", "table_index"), ["page_id", "table_index"], "left_semi"))
-    k = ["page_id", "table_index", "row_index"]
-    rows = body.select(*k).distinct().join(located["_gross"], ["page_id", "table_index"], "left_semi")
-    for name, out in [("_movie", "movie"), ("_genre", "genre"), ("_mpaa", "mpaa"), ("_gross", "gross_text"),
-                      ("_tickets", "tickets_text"), ("_release", "release_text")]:
-        rows = rows.join(_cell_at(body, located[name], name, out), k, "left")
+    latest, rows, chosen = _chart_parts(pages)
+    body = body_rows(rows, chosen)
     year = latest.select("page_id", _key_part(0).try_cast("int").alias("year"))
-    out = (rows.join(year, "page_id")
-           .where(~F.coalesce(F.col("genre").isin(*CHART_FOOTERS), F.lit(False)))
-           .select("year", "movie", "genre", "mpaa", parse_digits("gross_text").alias("gross"),
-                   parse_digits("tickets_text").alias("tickets_sold"),
-                   parse_date_multi(F.col("release_text")).alias("release_date"),
-                   "page_id"))
-    return out
+    films = body.select("page_id", "row_index", _cell("_movie").alias("movie"), _cell("_genre").alias("genre"),
+                        _cell("_mpaa").alias("mpaa"), parse_digits(_cell("_gross")).alias("gross"),
+                        parse_digits(_cell("_tickets")).alias("tickets_sold"),
+                        parse_date_multi(_cell("_release")).alias("release_date"))
+    return (films.join(year, "page_id")
+            .where(~F.coalesce(F.col("genre").isin(*CHART_FOOTERS), F.lit(False)))
+            .select("year", "movie", "genre", "mpaa", "gross", "tickets_sold", "release_date", "page_id"))
 
 
 def chart_years_missing(pages: DataFrame) -> DataFrame:
     """Box-office years whose latest pages hold no usable chart."""
-    latest, _, chosen, located = _chart_parts(pages)
+    latest, _, chosen = _chart_parts(pages)
     years = latest.select("page_id", _key_part(0).try_cast("int").alias("year"))
-    ok = years.join(located["_gross"], "page_id", "left_semi").select("year").distinct()
+    ok = years.join(chosen, "page_id", "left_semi").select("year").distinct()
     return years.select("year").distinct().join(ok, "year", "left_anti")
 
 

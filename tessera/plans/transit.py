@@ -159,21 +159,21 @@ def agency_efficiency(emissions: DataFrame) -> DataFrame:
 
 
 def efficiency_awards(agencies: DataFrame) -> DataFrame:
-    """Lowest emissions per trip per size tier and overall, and the highest overall; ties kept."""
+    """Lowest emissions per trip per size tier and overall, and the highest overall; ties kept.
+
+    Every agency row is offered to the awards it can win (its tier's, and both overall ones,
+    the highest as a negated key), and one grouped rank picks all winners in a single pass.
+    """
     rated = agencies.where(F.col("emissions_per_upt").isNotNull())
-    parts = []
-    for size in SIZE_LABELS:
-        tier = rated.where(F.col("agency_size") == size)
-        parts.append(top_k_ties(tier, 1, "emissions_per_upt", ascending=True)
-                     .select(F.lit(f"lowest_{size.lower()}").alias("award"), "agency", "state", "emissions_per_upt"))
-    parts.append(top_k_ties(rated, 1, "emissions_per_upt", ascending=True)
-                 .select(F.lit("lowest_overall").alias("award"), "agency", "state", "emissions_per_upt"))
-    parts.append(top_k_ties(rated, 1, "emissions_per_upt", ascending=False)
-                 .select(F.lit("highest_overall").alias("award"), "agency", "state", "emissions_per_upt"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    e = F.col("emissions_per_upt")
+    offers = F.array(
+        F.struct(F.concat(F.lit("lowest_"), F.lower("agency_size")).alias("award"), e.alias("key")),
+        F.struct(F.lit("lowest_overall").alias("award"), e.alias("key")),
+        F.struct(F.lit("highest_overall").alias("award"), (-e).alias("key")))
+    candidates = rated.select("agency", "state", "emissions_per_upt", F.explode(offers).alias("o")) \
+        .select("o.award", "agency", "state", "emissions_per_upt", "o.key")
+    return top_k_ties(candidates.where(F.col("award").isNotNull()), 1, "key", by=["award"], ascending=True) \
+        .select("award", "agency", "state", "emissions_per_upt")
 
 
 def emissions_avoided(agencies: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ spanning c columns and r rows repeated into every covered position. A missing cl
 a cell at the next cell or row. ``text`` has entities decoded and white-space runs squashed;
 ``trimmed_text`` is only trimmed.
 
-Only this decoding runs in Python (``mapInPandas`` over a pruned page table); choosing tables,
+Only this decoding runs in Python (``mapInArrow`` over a pruned page table); choosing tables,
 locating header columns and typing values are ordinary DataFrame operations on the cells.
 """
 
@@ -16,8 +16,8 @@ from __future__ import annotations
 import re
 from html.parser import HTMLParser
 
-import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tessera._shipping import ship_by_value
 
@@ -140,30 +140,68 @@ class TableCells(HTMLParser):
         return self.cells
 
 
-def page_cells(html: str | None) -> list[tuple[int, int, int, bool, str, str]]:
-    """Decode one page into cell tuples (table, row, col, is_header, text, trimmed_text)."""
+def page_rows(html: str | None) -> list[tuple[int, int, bool, list]]:
+    """Decode one page into table rows: (table, row, header_row, cells by column position).
+
+    ``header_row`` is true when the row holds no ``td`` cell. Each cell is (text, trimmed_text,
+    is_header); positions no cell covers are None.
+    """
     if not html:
         return []
     parser = TableCells()
     parser.feed(html)
-    out = []
+    grid: dict[tuple[int, int], dict[int, tuple[str, str, bool]]] = {}
     for table, row, col, is_header, raw in parser.finish():
-        out.append((table, row, col, is_header, _SPACE.sub(" ", raw).strip(), raw.strip()))
+        grid.setdefault((table, row), {})[col] = (_SPACE.sub(" ", raw).strip(), raw.strip(), is_header)
+    out = []
+    for (table, row), cells in sorted(grid.items()):
+        width = max(cells) + 1
+        ordered = [cells.get(c) for c in range(width)]
+        header_row = all(c is None or c[2] for c in ordered)
+        out.append((table, row, header_row, ordered))
     return out
 
 
-def _decode_batches(batches):
-    names = ["page_id", "table_index", "row_index", "col_index", "is_header", "text", "trimmed_text"]
-    for pdf in batches:
-        rows = []
-        for page_id, html in zip(pdf["page_id"], pdf["html"]):
-            for cell in page_cells(html):
-                rows.append((page_id, *cell))
-        frame = pd.DataFrame(rows, columns=names)
-        yield frame.astype({"page_id": "int64", "table_index": "int32", "row_index": "int32",
-                            "col_index": "int32", "is_header": "bool"})
+def page_cells(html: str | None) -> list[tuple[int, int, int, bool, str, str]]:
+    """Decode one page into cell tuples (table, row, col, is_header, text, trimmed_text)."""
+    return [(t, r, c, cell[2], cell[0], cell[1])
+            for t, r, _, cells in page_rows(html) for c, cell in enumerate(cells) if cell is not None]
+
+
+ROW_SCHEMA = ("page_id long, table_index int, row_index int, header_row boolean, "
+              "cells array<struct<text:string, trimmed:string, is_header:boolean>>")
+
+
+def _decode_rows(batches):
+    import pyarrow as pa
+    schema = pa.schema([("page_id", pa.int64()), ("table_index", pa.int32()), ("row_index", pa.int32()),
+                        ("header_row", pa.bool_()),
+                        ("cells", pa.list_(pa.struct([("text", pa.string()), ("trimmed", pa.string()),
+                                                      ("is_header", pa.bool_())])))])
+    for batch in batches:
+        cols = batch.to_pydict()
+        out = {name: [] for name in schema.names}
+        for page_id, html in zip(cols["page_id"], cols["html"]):
+            for table, row, header_row, cells in page_rows(html):
+                out["page_id"].append(page_id)
+                out["table_index"].append(table)
+                out["row_index"].append(row)
+                out["header_row"].append(header_row)
+                out["cells"].append([None if c is None else {"text": c[0], "trimmed": c[1], "is_header": c[2]}
+                                     for c in cells])
+        yield pa.RecordBatch.from_pydict(out, schema=schema)
+
+
+def html_rows(pages: DataFrame) -> DataFrame:
+    """Table rows of every page in ``pages`` (columns ``page_id`` and ``html``), one per table row."""
+    return pages.select("page_id", "html").mapInArrow(_decode_rows, ROW_SCHEMA)
 
 
 def html_cells(pages: DataFrame) -> DataFrame:
-    """Cells of every table of every page in ``pages`` (columns ``page_id`` and ``html``)."""
-    return pages.select("page_id", "html").mapInPandas(_decode_batches, CELL_SCHEMA)
+    """Cells of every table of every page, one row per covered position."""
+    rows = html_rows(pages)
+    cells = rows.select("page_id", "table_index", "row_index", F.posexplode("cells").alias("col_index", "c"))
+    return cells.where(F.col("c").isNotNull()).select(
+        "page_id", "table_index", "row_index", F.col("col_index").cast("int"),
+        F.col("c.is_header").alias("is_header"), F.col("c.text").alias("text"),
+        F.col("c.trimmed").alias("trimmed_text"))
