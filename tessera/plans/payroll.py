@@ -14,6 +14,7 @@ from tessera.functions import clean_text, format_currency, parse_iso_timestamp
 from tessera.operators.aggregates import strict_sum, sum_or_zero
 from tessera.operators.ranking import ordinal, top_k
 from tessera.operators.stats import box_stats
+from tessera.plans.sqltext import clean_sql, num_sql
 from tessera.sources.landing import land_copy, land_once, landing_folder
 from tessera.tables import read_table
 
@@ -388,3 +389,149 @@ def run_land_payroll_export(spark, data_dir):
     folder = landing_folder(spark, "payroll_export", f"{data_dir}/payroll_rows.parquet")
     landed, _ = land_once(typed_export(raw), folder)
     return landed
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, stating what each analysis returns -------
+
+_CLEAN_CTE = (
+    "clean AS (SELECT "
+    + ", ".join(f"{clean_sql(c)} AS {c}" if c in TEXT_COLUMNS else c for c in CLEAN_COLUMNS)
+    + " FROM payroll_rows)")
+_PAY = f"({num_sql('regular_gross_paid')} + {num_sql('total_ot_paid')})"
+_COMP = (f"CASE WHEN {num_sql('base_salary')} IS NOT NULL THEN {num_sql('base_salary')} "
+         f"WHEN {num_sql('regular_gross_paid')} IS NOT NULL AND {num_sql('total_ot_paid')} IS NOT NULL "
+         f"THEN {num_sql('regular_gross_paid')} + {num_sql('total_ot_paid')} "
+         f"WHEN {num_sql('regular_gross_paid')} IS NOT NULL "
+         f"THEN {num_sql('regular_gross_paid')} * {num_sql('regular_hours')} / 7.5 END")
+_NAMED = "first_name IS NOT NULL AND last_name IS NOT NULL"
+_OFFICIAL = "first_name = 'Odalys' AND last_name = 'Quintrell'"
+_ABOVE_CTE = (
+    f"bench AS (SELECT fiscal_year, coalesce(sum({_PAY}), 0) AS benchmark FROM clean "
+    f"WHERE {_OFFICIAL} AND fiscal_year IS NOT NULL GROUP BY fiscal_year), "
+    f"above AS (SELECT c.agency_name, c.title_description, {_PAY} - b.benchmark AS savings "
+    f"FROM clean c JOIN bench b ON c.fiscal_year = b.fiscal_year WHERE {_PAY} > b.benchmark), "
+    "groups AS (SELECT agency_name, title_description, count(*) AS rows_above, "
+    "sum(savings) AS total_savings, row_number() OVER (ORDER BY sum(savings) DESC, "
+    "agency_name ASC NULLS LAST, title_description ASC NULLS LAST) AS rank_position "
+    "FROM above GROUP BY agency_name, title_description)")
+
+CLEAN_PAYROLL_SQL = f"WITH {_CLEAN_CTE} SELECT * FROM clean"
+
+CAREER_HISTORY_SQL = f"""WITH {_CLEAN_CTE}
+SELECT fiscal_year, agency_name, title_description, regular_gross_paid, total_ot_paid, total_other_pay,
+       {num_sql('regular_gross_paid')} + {num_sql('total_ot_paid')} + {num_sql('total_other_pay')} AS total_pay,
+       {_COMP} AS total_compensation,
+       CASE WHEN total_pay IS NULL THEN NULL
+            ELSE (CASE WHEN round_even(total_pay, 2) < 0 THEN '-' ELSE '' END) || '$' || format('{{:,.2f}}', abs(total_pay))
+       END AS total_pay_text
+FROM clean WHERE {_OFFICIAL}"""
+
+TOTAL_COMPENSATION_SQL = f"""WITH {_CLEAN_CTE}
+SELECT fiscal_year, first_name, last_name, agency_name, title_description, {_COMP} AS total_compensation
+FROM clean"""
+
+COMPENSATION_BY_PERSON_SQL = f"""WITH {_CLEAN_CTE},
+sums AS (SELECT first_name, last_name, coalesce(sum({_COMP}), 0)::DOUBLE AS total_compensation
+         FROM clean GROUP BY first_name, last_name)
+SELECT first_name, last_name, total_compensation,
+       row_number() OVER (ORDER BY total_compensation DESC, last_name ASC NULLS LAST,
+                          first_name ASC NULLS LAST)::INTEGER AS rank_position
+FROM sums"""
+
+TOP_TITLE_BY_BASE_SQL = f"""WITH {_CLEAN_CTE}
+SELECT title_description, avg({num_sql('base_salary')}) AS avg_base_salary FROM clean
+GROUP BY title_description HAVING avg({num_sql('base_salary')}) IS NOT NULL
+ORDER BY avg_base_salary DESC, title_description ASC NULLS LAST LIMIT 1"""
+
+TOP_PERSON_YEAR_SQL = f"""WITH {_CLEAN_CTE}
+SELECT first_name, last_name, fiscal_year, coalesce(sum({_PAY}), 0)::DOUBLE AS total_payroll FROM clean
+WHERE {_NAMED} GROUP BY first_name, last_name, fiscal_year
+ORDER BY total_payroll DESC, last_name, first_name, fiscal_year ASC NULLS LAST LIMIT 1"""
+
+TOP_OVERTIME_PERSON_SQL = f"""WITH {_CLEAN_CTE}
+SELECT first_name, last_name, coalesce(sum({num_sql('ot_hours')}), 0)::DOUBLE AS total_overtime_hours
+FROM clean WHERE {_NAMED} GROUP BY first_name, last_name
+ORDER BY total_overtime_hours DESC, last_name, first_name LIMIT 1"""
+
+TOP_AGENCY_MEAN_PAY_SQL = f"""WITH {_CLEAN_CTE}
+SELECT agency_name, avg({_PAY}) AS avg_total_payroll FROM clean GROUP BY agency_name
+HAVING avg({_PAY}) IS NOT NULL ORDER BY avg_total_payroll DESC, agency_name ASC NULLS LAST LIMIT 1"""
+
+AGENCY_HEADCOUNT_SQL = f"""WITH {_CLEAN_CTE},
+counts AS (SELECT agency_name, fiscal_year, count(*) AS employee_count FROM clean WHERE {_NAMED}
+           GROUP BY agency_name, fiscal_year)
+SELECT agency_name, fiscal_year, employee_count,
+       row_number() OVER (ORDER BY employee_count DESC, fiscal_year ASC NULLS LAST,
+                          agency_name ASC NULLS LAST)::INTEGER AS rank_position
+FROM counts"""
+
+OVERTIME_INTENSITY_SQL = f"""WITH {_CLEAN_CTE},
+ratios AS (SELECT agency_name, sum({num_sql('ot_hours')}) / nullif(sum({num_sql('regular_gross_paid')}), 0)
+                  AS overtime_ratio FROM clean GROUP BY agency_name)
+SELECT agency_name, overtime_ratio FROM ratios WHERE overtime_ratio IS NOT NULL
+ORDER BY overtime_ratio DESC, agency_name ASC NULLS LAST LIMIT 1"""
+
+MEAN_SALARY_OUTSIDE_SQL = f"""WITH {_CLEAN_CTE}
+SELECT count(*) AS row_count, avg({num_sql('base_salary')}) AS avg_salary FROM clean
+WHERE work_location_borough IS NULL
+   OR work_location_borough NOT IN ('Northgate', 'Riverbend', 'Eastwick', 'Harbor Isle', 'Westfield')"""
+
+PAYROLL_BY_YEAR_SQL = f"""WITH {_CLEAN_CTE}
+SELECT fiscal_year, coalesce(sum({_PAY}), 0)::DOUBLE AS aggregate_payroll FROM clean
+WHERE fiscal_year >= (SELECT max(fiscal_year) FROM clean) - 10 GROUP BY fiscal_year"""
+
+PAYROLL_CAP_SAVINGS_SQL = f"""WITH {_CLEAN_CTE}, {_ABOVE_CTE}
+SELECT agency_name, title_description, rows_above, total_savings, rank_position::INTEGER AS rank_position
+FROM groups"""
+
+CAP_SUMMARY_SQL = f"""WITH {_CLEAN_CTE}, {_ABOVE_CTE},
+totals AS (SELECT coalesce(sum(savings), 0)::DOUBLE AS total_savings_all FROM above),
+n AS (SELECT count(*) AS affected_groups FROM groups)
+SELECT rank_position::INTEGER AS rank_position, agency_name, title_description, total_savings,
+       total_savings_all, affected_groups, total_savings_all > 10000000 AS significant
+FROM groups, totals, n WHERE rank_position <= 10"""
+
+OVERTIME_STAFFING_SQL = f"""WITH {_CLEAN_CTE},
+titles AS (SELECT agency_name, title_description, avg({num_sql('base_salary')}) AS avg_regular_salary,
+                  coalesce(sum({num_sql('total_ot_paid')}), 0) AS overtime_cost,
+                  sum(CASE WHEN ot_hours > 0 THEN ot_hours END) / 40.0 AS employees_needed
+           FROM clean GROUP BY agency_name, title_description),
+agencies AS (SELECT agency_name,
+                    coalesce(sum(overtime_cost - employees_needed * 40.0 * avg_regular_salary), 0)::DOUBLE
+                        AS total_savings,
+                    coalesce(sum(employees_needed), 0)::DOUBLE AS total_employees_needed
+             FROM titles GROUP BY agency_name)
+SELECT agency_name, total_savings, total_employees_needed,
+       row_number() OVER (ORDER BY total_savings DESC, agency_name ASC NULLS LAST)::INTEGER AS rank_position
+FROM agencies"""
+
+_PERF_CTE = """scored AS (SELECT agency_name, base_salary,
+       CASE WHEN base_salary IS NOT NULL AND tasks_completed IS NOT NULL AND complaints_received IS NOT NULL
+            THEN base_salary + (CASE WHEN tasks_completed >= 100 THEN base_salary * 0.10 ELSE 0 END)
+                             - (CASE WHEN complaints_received > 3 THEN base_salary * 0.05 ELSE 0 END)
+       END AS total_compensation
+FROM staff_metrics)"""
+
+PERFORMANCE_PAY_SQL = f"""WITH {_PERF_CTE}
+SELECT 'agency' AS scope, agency_name, count(*) AS employees,
+       coalesce(sum(base_salary), 0)::DOUBLE AS current_payroll,
+       coalesce(sum(total_compensation), 0)::DOUBLE AS projected_payroll,
+       coalesce(sum(base_salary - total_compensation), 0)::DOUBLE AS total_savings
+FROM scored GROUP BY agency_name
+UNION ALL
+SELECT 'total', NULL, count(*),
+       CASE WHEN count(base_salary) = count(*) THEN coalesce(sum(base_salary), 0) END::DOUBLE,
+       CASE WHEN count(total_compensation) = count(*) THEN coalesce(sum(total_compensation), 0) END::DOUBLE,
+       coalesce(sum(base_salary - total_compensation), 0)::DOUBLE
+FROM scored"""
+
+PERFORMANCE_PAY_SPREAD_SQL = f"""WITH {_PERF_CTE},
+vals AS (SELECT agency_name, total_compensation AS v FROM scored WHERE total_compensation IS NOT NULL),
+q AS (SELECT agency_name, count(*) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+             quantile_cont(v, 0.75) AS q3 FROM vals GROUP BY agency_name)
+SELECT q.agency_name, n, q1, median, q3,
+       min(v) FILTER (WHERE v >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
+       max(v) FILTER (WHERE v <= q3 + 1.5 * (q3 - q1)) AS upper_whisker,
+       count(*) FILTER (WHERE v < q1 - 1.5 * (q3 - q1) OR v > q3 + 1.5 * (q3 - q1)) AS outliers
+FROM q JOIN vals ON q.agency_name IS NOT DISTINCT FROM vals.agency_name
+GROUP BY q.agency_name, n, q1, median, q3"""
