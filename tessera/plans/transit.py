@@ -14,6 +14,7 @@ from tessera.functions import bucketize, first_positive_label, format_currency,
 from tessera.operators.aggregates import rarest_value, ratio_of_sums, strict_sum, weighted_mean
 from tessera.operators.ranking import ordinal_small, top_k, top_k_ties
 from tessera.plans import pages as pagedata
+from tessera.plans.sqltext import trim_sql
 from tessera.sources.landing import land_copy
 from tessera.tables import read_table
 
@@ -295,3 +296,93 @@ def run_emissions_avoided(spark, data_dir):
 
 def run_electrification(spark, data_dir):
     return electrification(_energy(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, stating what each analysis returns -------
+# The emission statements leave out the left join to the state profiles: it matches on the
+# unique state abbreviation and adds no columns, so it never changes the rows.
+
+def _fuel_sql(c: str) -> str:
+    return f"CASE WHEN regexp_matches({c}, '^[+-]?[0-9]+(\\.[0-9]+)?$') THEN CAST({c} AS DOUBLE) ELSE 0 END"
+
+
+_FUEL_TOTAL = " + ".join(FUEL_COLUMNS)
+_MODE_CASE = ("CASE mode_code " + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in MODE_LABELS.items())
+              + " ELSE 'Unknown' END")
+_ENERGY_CTE = (
+    "energy AS (SELECT ntd_id, agency_name, mode_code, " + _MODE_CASE + " AS mode, "
+    + ", ".join(FUEL_COLUMNS) + " FROM (SELECT ntd_id, agency_name, mode AS mode_code, "
+    + ", ".join(f"sum({_fuel_sql(c)}) AS {c}" for c in FUEL_COLUMNS)
+    + " FROM transit_energy GROUP BY ntd_id, agency_name, mode) WHERE " + _FUEL_TOTAL + " > 0)")
+_SERVICE_CTE = (
+    f"service AS (SELECT CASE WHEN regexp_matches({trim_sql('ntd_id')}, '^[0-9]+$') "
+    f"THEN TRY_CAST({trim_sql('ntd_id')} AS BIGINT) END AS ntd_id, agency, max_city AS city, "
+    "max_state AS state, unlinked_passenger_trips AS upt, passenger_miles AS miles "
+    "FROM transit_service WHERE passenger_miles > 0 AND NOT isnan(passenger_miles))")
+_EMISSIONS_CTE = (
+    "joined AS (SELECT s.ntd_id, s.agency, s.state, e.mode, s.upt, s.miles, "
+    + "coalesce(" + ", ".join(f"CASE WHEN e.{c} > 0 THEN '{c}' END" for c in FUEL_COLUMNS) + ", 'other') AS fuel_type "
+    "FROM service s LEFT JOIN energy e ON s.ntd_id = e.ntd_id AND s.agency = e.agency_name), "
+    "emissions AS (SELECT ntd_id, agency, state, mode, upt, miles, fuel_type, "
+    "CASE fuel_type WHEN 'electric_battery' THEN 0.02 WHEN 'electric_propulsion' THEN 0.01 ELSE 0 END::DOUBLE "
+    "AS emissions_per_mwh, (CASE fuel_type WHEN 'electric_battery' THEN 0.02 * 0.15 "
+    "WHEN 'electric_propulsion' THEN 0.01 * 0.10 ELSE 0 END)::DOUBLE * miles AS total_emissions FROM joined), "
+    "agencies AS (SELECT agency, state, total_emissions, total_upt, total_miles, "
+    "total_emissions / nullif(total_upt, 0) AS emissions_per_upt, "
+    "total_emissions / nullif(total_miles, 0) AS emissions_per_mile, "
+    "CASE WHEN total_upt < 50000 THEN 'Small' WHEN total_upt < 500000 THEN 'Medium' ELSE 'Large' END AS agency_size "
+    "FROM (SELECT agency, state, sum(total_emissions) AS total_emissions, sum(upt) AS total_upt, "
+    "sum(miles) AS total_miles FROM emissions GROUP BY agency, state) WHERE total_upt > 10000)")
+
+CLEAN_ENERGY_SQL = f"WITH {_ENERGY_CTE} SELECT * FROM energy"
+
+CLEAN_SERVICE_SQL = f"WITH {_SERVICE_CTE} SELECT * FROM service"
+
+TOP_RIDERSHIP_SQL = (f"WITH {_SERVICE_CTE} SELECT * FROM service "
+                     "ORDER BY upt DESC, ntd_id ASC NULLS LAST, agency ASC NULLS LAST LIMIT 1")
+
+MEAN_TRIP_LENGTH_SQL = f"""WITH {_SERVICE_CTE}
+SELECT count(*) AS rows_matched,
+       CASE WHEN count(miles) = count(*) AND count(upt) = count(*)
+            THEN coalesce(sum(miles), 0) / nullif(coalesce(sum(upt), 0), 0) END AS mean_trip
+FROM service WHERE regexp_matches(agency, 'Transit Authority')"""
+
+LONGEST_TRIPS_SQL = f"""WITH {_SERVICE_CTE}
+SELECT agency, sum(miles) / nullif(sum(upt), 0) AS mean_trip FROM service
+WHERE regexp_matches(city, 'ville') GROUP BY agency HAVING mean_trip IS NOT NULL
+ORDER BY mean_trip DESC, agency ASC NULLS LAST LIMIT 1"""
+
+FEWEST_MILES_SQL = f"""WITH {_SERVICE_CTE}
+SELECT state, sum(miles) AS total_miles FROM service GROUP BY state
+ORDER BY total_miles ASC NULLS LAST, state ASC NULLS LAST LIMIT 1"""
+
+STATE_COVERAGE_SQL = f"""WITH {_SERVICE_CTE}
+SELECT state, abbreviation FROM state_codes
+WHERE abbreviation NOT IN (SELECT state FROM service WHERE state IS NOT NULL)"""
+
+MODE_EMISSIONS_SQL = f"WITH {_ENERGY_CTE}, {_SERVICE_CTE}, {_EMISSIONS_CTE} SELECT * FROM emissions"
+
+AGENCY_EFFICIENCY_SQL = f"WITH {_ENERGY_CTE}, {_SERVICE_CTE}, {_EMISSIONS_CTE} SELECT * FROM agencies"
+
+EFFICIENCY_AWARDS_SQL = f"""WITH {_ENERGY_CTE}, {_SERVICE_CTE}, {_EMISSIONS_CTE},
+rated AS (SELECT * FROM agencies WHERE emissions_per_upt IS NOT NULL),
+offers AS (SELECT 'lowest_' || lower(agency_size) AS award, agency, state, emissions_per_upt,
+                  emissions_per_upt AS k FROM rated
+           UNION ALL SELECT 'lowest_overall', agency, state, emissions_per_upt, emissions_per_upt FROM rated
+           UNION ALL SELECT 'highest_overall', agency, state, emissions_per_upt, -emissions_per_upt FROM rated)
+SELECT award, agency, state, emissions_per_upt FROM offers
+QUALIFY rank() OVER (PARTITION BY award ORDER BY k) = 1"""
+
+EMISSIONS_AVOIDED_SQL = f"""WITH {_ENERGY_CTE}, {_SERVICE_CTE}, {_EMISSIONS_CTE},
+scored AS (SELECT agency, state, total_miles * 8.89 * 1000 / 24.2 AS car_emissions,
+                  total_miles * 8.89 * 1000 / 24.2 - total_emissions AS emissions_avoided FROM agencies)
+SELECT *, coalesce(emissions_avoided = (SELECT max(emissions_avoided) FROM scored), false) AS is_leader
+FROM scored"""
+
+ELECTRIFICATION_SQL = f"""WITH {_ENERGY_CTE},
+per AS (SELECT agency_name, sum(electric_battery + electric_propulsion) AS electric,
+               sum({_FUEL_TOTAL}) AS total_fuel FROM energy GROUP BY agency_name)
+SELECT *, 100 * electric / nullif(total_fuel, 0) AS electric_pct,
+       coalesce(100 * electric / nullif(total_fuel, 0) =
+                (SELECT max(100 * electric / nullif(total_fuel, 0)) FROM per), false) AS is_leader
+FROM per"""
