@@ -403,3 +403,166 @@ def run_sequence_playlist(spark, data_dir):
 
 def run_playlist_profile(spark, data_dir):
     return playlist_profile(_songs(spark, data_dir), _chosen_ids(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, stating what each analysis returns -------
+# Statements for the recommendation sources use the default anchors of the ready-made jobs: the
+# names of the two catalogued songs with the most playlist appearances.
+
+def _strip_sql(c: str) -> str:
+    return f"regexp_extract({c}, '([^:]*)$', 1)"
+
+
+_TRACKS_CTE = (
+    "tracks AS (SELECT name AS playlist_name, pid AS playlist_id, (t.pos + 1)::INTEGER AS playlist_position, "
+    "num_followers AS playlist_followers, t.track_name AS track_name, "
+    f"{_strip_sql('t.track_uri')} AS track_id, t.album_name AS album_name, {_strip_sql('t.album_uri')} AS album_id, "
+    f"t.artist_name AS artist_name, {_strip_sql('t.artist_uri')} AS artist_id, t.duration_ms AS duration "
+    "FROM (SELECT pid, name, num_followers, unnest(tracks) AS t FROM playlist_slices))")
+_POPULAR_CTE = (
+    "popular AS (SELECT t.playlist_id, t.playlist_position, t.track_id, s.name, s.popularity, "
+    "CASE WHEN regexp_matches(substr(s.release_date, 1, 4), '^[0-9]{4}$') "
+    "THEN CAST(substr(s.release_date, 1, 4) AS INTEGER) END AS release_year, "
+    "s.key, s.danceability, s.energy, s.loudness, s.duration_ms "
+    "FROM tracks t JOIN song_catalog s ON t.track_id = s.id "
+    "WHERE s.popularity >= 80 AND release_year > 1900 AND release_year <= year(current_date))")
+_ANCHORS_CTE = (
+    "ranked_names AS (SELECT name, row_number() OVER (ORDER BY n DESC, name) AS r FROM "
+    "(SELECT s.name, count(*) AS n FROM tracks t JOIN song_catalog s ON t.track_id = s.id "
+    "WHERE s.name IS NOT NULL GROUP BY s.name)), "
+    "anchor_names AS (SELECT name FROM ranked_names WHERE r <= 2), "
+    "first_anchor AS (SELECT * FROM song_catalog WHERE name = (SELECT name FROM ranked_names WHERE r = 1) "
+    "ORDER BY id LIMIT 1), "
+    "anchors AS (SELECT * FROM song_catalog WHERE name IN (SELECT name FROM anchor_names))")
+
+FLATTEN_PLAYLISTS_SQL = f"WITH {_TRACKS_CTE} SELECT * FROM tracks"
+
+CATALOG_COUNTS_SQL = f"""WITH {_TRACKS_CTE}
+SELECT count(DISTINCT track_id) + max(CASE WHEN track_id IS NULL THEN 1 ELSE 0 END) AS distinct_tracks,
+       count(DISTINCT artist_id) + max(CASE WHEN artist_id IS NULL THEN 1 ELSE 0 END) AS distinct_artists
+FROM tracks"""
+
+TOP_TRACKS_SQL = f"""WITH {_TRACKS_CTE}
+SELECT row_number() OVER (ORDER BY count DESC, track_name ASC NULLS LAST, artist_name ASC NULLS LAST)::INTEGER
+           AS rank_position, track_name, artist_name, count
+FROM (SELECT track_name, artist_name, count(*) AS count FROM tracks GROUP BY track_name, artist_name)
+QUALIFY rank_position <= 50"""
+
+TOP_UNCATALOGUED_SQL = f"""WITH {_TRACKS_CTE}
+SELECT track_name, artist_name, count(*) AS count FROM tracks
+WHERE track_id IS NULL OR track_id NOT IN (SELECT id FROM song_catalog WHERE id IS NOT NULL)
+GROUP BY track_name, artist_name ORDER BY count DESC, track_name ASC NULLS LAST, artist_name ASC NULLS LAST
+LIMIT 1"""
+
+MOST_DANCEABLE_SQL = f"""WITH {_TRACKS_CTE},
+best AS (SELECT id, name, danceability FROM song_catalog WHERE danceability IS NOT NULL
+         ORDER BY danceability DESC, id ASC NULLS LAST, name ASC NULLS LAST LIMIT 1)
+SELECT id, name, danceability, (SELECT count(*) FROM tracks WHERE track_id = best.id) AS appearances
+FROM best"""
+
+LONGEST_PLAYLIST_SQL = f"""WITH {_TRACKS_CTE}
+SELECT playlist_id, playlist_name, avg(duration) AS mean_duration FROM tracks
+GROUP BY playlist_id, playlist_name HAVING avg(duration) IS NOT NULL
+ORDER BY mean_duration DESC, playlist_id LIMIT 1"""
+
+MOST_FOLLOWED_SQL = f"""WITH {_TRACKS_CTE}
+SELECT DISTINCT playlist_id, playlist_name, playlist_followers FROM tracks
+ORDER BY playlist_followers DESC NULLS LAST, playlist_id LIMIT 1"""
+
+POPULARITY_VS_PLAYS_SQL = f"""WITH {_TRACKS_CTE},
+per AS (SELECT t.track_id, count(*) AS appearances, avg(s.popularity) AS mean_popularity
+        FROM tracks t JOIN song_catalog s ON t.track_id = s.id GROUP BY t.track_id),
+fit AS (SELECT regr_sxy(mean_popularity, appearances)
+                   / nullif(sqrt(regr_sxx(mean_popularity, appearances) * regr_syy(mean_popularity, appearances)), 0)
+                   AS correlation,
+               CASE WHEN regr_count(mean_popularity, appearances) >= 2
+                    THEN regr_sxy(mean_popularity, appearances) / nullif(regr_sxx(mean_popularity, appearances), 0)
+               END AS slope,
+               regr_avgy(mean_popularity, appearances) AS my, regr_avgx(mean_popularity, appearances) AS mx
+        FROM per WHERE mean_popularity IS NOT NULL)
+SELECT track_id, appearances, mean_popularity, correlation, slope, my - slope * mx AS intercept FROM per, fit"""
+
+POPULAR_APPEARANCES_SQL = f"WITH {_TRACKS_CTE}, {_POPULAR_CTE} SELECT * FROM popular"
+
+POPULAR_DISTRIBUTIONS_SQL = f"""WITH {_TRACKS_CTE}, {_POPULAR_CTE}
+SELECT 'year' AS dimension, release_year AS bucket, count(*) AS appearances FROM popular GROUP BY release_year
+UNION ALL
+SELECT 'decade', (floor(release_year / 10) * 10)::INTEGER, count(*) FROM popular
+GROUP BY (floor(release_year / 10) * 10)::INTEGER
+UNION ALL
+SELECT 'key', key, count(*) FROM popular GROUP BY key"""
+
+POPULAR_DANCEABILITY_BY_YEAR_SQL = f"""WITH {_TRACKS_CTE}, {_POPULAR_CTE},
+vals AS (SELECT release_year, danceability AS v FROM popular WHERE danceability IS NOT NULL),
+q AS (SELECT release_year, count(*) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+             quantile_cont(v, 0.75) AS q3 FROM vals GROUP BY release_year)
+SELECT q.release_year, n, q1, median, q3,
+       min(v) FILTER (WHERE v >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
+       max(v) FILTER (WHERE v <= q3 + 1.5 * (q3 - q1)) AS upper_whisker,
+       count(*) FILTER (WHERE v < q1 - 1.5 * (q3 - q1) OR v > q3 + 1.5 * (q3 - q1)) AS outliers
+FROM q JOIN vals ON q.release_year IS NOT DISTINCT FROM vals.release_year
+GROUP BY q.release_year, n, q1, median, q3"""
+
+
+def _trend_sql(feature: str, expr: str) -> str:
+    y = "popularity::DOUBLE"
+    slope = (f"CASE WHEN regr_count({y}, {expr}) >= 2 "
+             f"THEN regr_sxy({y}, {expr}) / nullif(regr_sxx({y}, {expr}), 0) END")
+    return (f"SELECT '{feature}' AS feature, regr_count({y}, {expr})::BIGINT AS n, {slope} AS slope, "
+            f"regr_avgy({y}, {expr}) - ({slope}) * regr_avgx({y}, {expr}) AS intercept, "
+            f"CASE WHEN ({slope}) IS NOT NULL THEN regr_sxy({y}, {expr}) * regr_sxy({y}, {expr}) "
+            f"/ nullif(regr_sxx({y}, {expr}) * regr_syy({y}, {expr}), 0) END AS r2 FROM popular")
+
+
+FEATURE_TRENDS_SQL = (f"WITH {_TRACKS_CTE}, {_POPULAR_CTE} " + _trend_sql("seconds", "duration_ms / 1000")
+                      + " UNION ALL " + _trend_sql("energy", "energy") + " UNION ALL "
+                      + _trend_sql("loudness", "loudness"))
+
+COOCCURRING_BY_ID_SQL = f"""WITH {_TRACKS_CTE}, {_ANCHORS_CTE},
+anchor_ids AS (SELECT DISTINCT id FROM anchors),
+per_list AS (SELECT playlist_id, count(*) AS a FROM tracks WHERE track_id IN (SELECT id FROM anchor_ids)
+             GROUP BY playlist_id),
+counts AS (SELECT t.track_id, t.track_name, t.artist_name, sum(p.a) AS count FROM tracks t
+           JOIN per_list p ON t.playlist_id = p.playlist_id
+           WHERE t.track_id IS NULL OR t.track_id NOT IN (SELECT id FROM anchor_ids)
+           GROUP BY t.track_id, t.track_name, t.artist_name)
+SELECT track_id, track_name, artist_name, count::BIGINT AS count,
+       row_number() OVER (ORDER BY count DESC, track_id ASC NULLS LAST, track_name ASC NULLS LAST,
+                          artist_name ASC NULLS LAST)::INTEGER AS rank_position
+FROM counts"""
+
+COOCCURRING_BY_NAME_SQL = f"""WITH {_TRACKS_CTE}, {_ANCHORS_CTE},
+lists AS (SELECT DISTINCT playlist_id FROM tracks WHERE track_name IN (SELECT name FROM anchor_names))
+SELECT track_name, count(*) AS count FROM tracks
+WHERE playlist_id IN (SELECT playlist_id FROM lists)
+  AND (track_name IS NULL OR track_name NOT IN (SELECT name FROM anchor_names))
+GROUP BY track_name"""
+
+SAME_KEY_TEMPO_SQL = f"""WITH {_TRACKS_CTE}, {_ANCHORS_CTE}
+SELECT a.id AS anchor_id, s.id, s.name, s.key, s.tempo FROM anchors a JOIN song_catalog s
+  ON s.key = a.key AND abs(s.tempo - a.tempo) <= 10 AND s.id <> a.id"""
+
+SAME_ARTIST_SQL = f"""WITH {_TRACKS_CTE}, {_ANCHORS_CTE}
+SELECT id, name, artists FROM song_catalog
+WHERE artists IN (SELECT artists FROM anchors WHERE artists IS NOT NULL)
+  AND id NOT IN (SELECT id FROM anchors)"""
+
+_SCALED = " + ".join(
+    f"power((s.{f} - b.lo_{f}) / nullif(b.hi_{f} - b.lo_{f}, 0) - a.{f}, 2)" for f in SIMILARITY_FEATURES)
+
+SIMILAR_FEATURES_SQL = f"""WITH {_TRACKS_CTE}, {_ANCHORS_CTE},
+b AS (SELECT {", ".join(f"min({f}) AS lo_{f}, max({f}) AS hi_{f}" for f in SIMILARITY_FEATURES)} FROM song_catalog),
+scored AS (SELECT s.id, s.name, sqrt({_SCALED}) AS distance FROM song_catalog s, b, first_anchor a
+           WHERE s.year = a.year AND s.id <> a.id
+             AND {" AND ".join(f"s.{f} IS NOT NULL" for f in SIMILARITY_FEATURES)})
+SELECT row_number() OVER (ORDER BY distance, id, name NULLS LAST)::INTEGER AS rank_position, id, name, distance
+FROM scored WHERE distance IS NOT NULL QUALIFY rank_position <= 20"""
+
+SIMILAR_LOUDNESS_SQL = f"""WITH {_TRACKS_CTE}, {_ANCHORS_CTE}
+SELECT s.id, s.name, s.loudness, s.energy FROM song_catalog s, first_anchor a
+WHERE abs(s.loudness - a.loudness) < 2 AND abs(s.energy - a.energy) < 0.1 AND s.id <> a.id"""
+
+SIMILAR_MOOD_SQL = f"""WITH {_TRACKS_CTE}, {_ANCHORS_CTE}
+SELECT s.id, s.name, s.acousticness, s.danceability, s.year FROM song_catalog s, first_anchor a
+WHERE abs(s.acousticness - a.acousticness) <= 0.1 AND abs(s.danceability - a.danceability) <= 0.1
+  AND s.name IS DISTINCT FROM a.name"""
