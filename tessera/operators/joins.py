@@ -35,3 +35,32 @@ def band_join(left: DataFrame, right: DataFrame, equal: Sequence[tuple[str, str]
     if bands:
         joined = joined.drop(lk["_band"]).drop(rk["_band"])
     return joined
+
+
+def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add the columns of a one-row result (typically a global aggregate) to every row of ``df``.
+
+    The row is computed first and added as typed constants, so the plan holds no cross join and
+    nothing beyond that single row reaches the driver. An empty result adds nulls.
+    """
+    rows = one_row.limit(2).collect()
+    if len(rows) > 1:
+        raise ValueError("attach_row expects a result of at most one row")
+    values = rows[0].asDict() if rows else {}
+    return df.select("*", *[F.lit(values.get(f.name)).cast(f.dataType).alias(f.name)
+                            for f in one_row.schema.fields])
+
+
+# Largest number of rows a side may have to be broadcast when its size is not known in advance.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast when it holds at most ``max_rows`` rows, else unchanged.
+
+    Counting stops after ``max_rows + 1`` rows. A side over the limit is joined by the ordinary
+    shuffle join, where adaptive execution splits skewed partitions, so hot keys on the other side
+    never have to land in one task either way.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

@@ -225,8 +225,7 @@ def page_ingest_audit(pages: DataFrame, states: DataFrame) -> DataFrame:
     per_page = (county_results(pages).groupBy("page_id").agg(F.count(F.lit(1)).alias("n"))
                 .unionByName(yearly_charts(pages).groupBy("page_id").agg(F.count(F.lit(1)).alias("n"))))
     energy = (state_energy_profiles(pages, states).select("state")
-              .join(F.broadcast(states.select("state", F.lower(F.regexp_replace("state", " ", "")).alias("page_key"))),
-                    "state")
+              .join(states.select("state", F.lower(F.regexp_replace("state", " ", "")).alias("page_key")), "state")
               .join(latest_pages(pages, "energy").select("page_key", "page_id"), "page_key")
               .groupBy("page_id").agg(F.count(F.lit(1)).alias("n")))
     counts = per_page.unionByName(energy)

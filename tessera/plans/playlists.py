@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import strip_uri_prefix, year_prefix
 from tessera.operators.aggregates import count_distinct_with_null
-from tessera.operators.joins import band_join
+from tessera.operators.joins import attach_row, band_join, checked_broadcast
 from tessera.operators.ranking import first_per_group, ordinal, ordinal_small, top_k
 from tessera.operators.stats import box_stats, correlation, linear_fit
 from tessera.sources.landing import land_copy
@@ -56,9 +56,15 @@ def top_tracks(tracks: DataFrame, k: int = 50) -> DataFrame:
 
 
 def top_uncatalogued(tracks: DataFrame, songs: DataFrame) -> DataFrame:
+    """The most frequent (track, artist) whose id is not in the catalogue (a null id counts as absent).
+
+    Rows are counted per (id, track, artist) before the anti join, so a very frequent track meets
+    the catalogue as one row instead of one row per playlist entry.
+    """
     ids = songs.select(F.col("id").alias("track_id")).where(F.col("track_id").isNotNull())
-    missing = tracks.join(ids, "track_id", "left_anti")
-    counts = missing.groupBy("track_name", "artist_name").agg(F.count(F.lit(1)).alias("count"))
+    per_id = tracks.groupBy("track_id", "track_name", "artist_name").agg(F.count(F.lit(1)).alias("_n"))
+    missing = per_id.join(ids, "track_id", "left_anti")
+    counts = missing.groupBy("track_name", "artist_name").agg(F.sum("_n").cast("long").alias("count"))
     return top_k(counts, 1, [F.col("count").desc(), F.col("track_name").asc_nulls_last(),
                              F.col("artist_name").asc_nulls_last()])
 
@@ -69,7 +75,7 @@ def most_danceable(songs: DataFrame, tracks: DataFrame) -> DataFrame:
         .select("id", "name", "danceability")
     plays = tracks.join(F.broadcast(best.select(F.col("id").alias("track_id"))), "track_id") \
         .agg(F.count(F.lit(1)).alias("appearances"))
-    return best.crossJoin(plays)
+    return attach_row(best, plays)
 
 
 def longest_playlist(tracks: DataFrame) -> DataFrame:
@@ -88,15 +94,23 @@ def _joined(tracks: DataFrame, songs: DataFrame) -> DataFrame:
 
 
 def popularity_vs_plays(tracks: DataFrame, songs: DataFrame) -> DataFrame:
-    """Appearances and mean popularity per catalogued track, with their correlation and line."""
-    per = (tracks.select("track_id").join(songs.select(F.col("id").alias("track_id"), "popularity"), "track_id")
-           .groupBy("track_id").agg(F.count(F.lit(1)).alias("appearances"),
-                                    F.avg("popularity").alias("mean_popularity")))
+    """Appearances and mean popularity per catalogued track, with their correlation and line.
+
+    Playlist rows are counted per track first; each catalogue row of the track then stands for
+    that many joined rows, so the join never sees a hot track as millions of rows.
+    """
+    plays = tracks.groupBy("track_id").agg(F.count(F.lit(1)).alias("_plays"))
+    joined = plays.join(songs.select(F.col("id").alias("track_id"), "popularity"), "track_id")
+    known = F.col("popularity").isNotNull()
+    per = joined.groupBy("track_id").agg(
+        F.sum("_plays").cast("long").alias("appearances"),
+        F.try_divide(F.sum(F.when(known, F.col("_plays") * F.col("popularity"))).cast("double"),
+                     F.sum(F.when(known, F.col("_plays"))).cast("double")).alias("mean_popularity"))
     fit = linear_fit("mean_popularity", "appearances")
     stats = per.where(F.col("mean_popularity").isNotNull()).agg(
         correlation("mean_popularity", "appearances").alias("correlation"),
         fit["slope"].alias("slope"), fit["intercept"].alias("intercept"))
-    return per.crossJoin(F.broadcast(stats))
+    return attach_row(per, stats)
 
 
 def popular_appearances(tracks: DataFrame, songs: DataFrame, as_of: date | None = None) -> DataFrame:
@@ -153,10 +167,11 @@ def cooccurring_by_id(tracks: DataFrame, songs: DataFrame, anchor_names: Sequenc
     per playlist and each other row adds that count, so no pairs are materialised and a
     playlist full of anchors costs no more than any other.
     """
-    anchor_ids = anchor_rows(songs, anchor_names).select(F.col("id").alias("track_id")).distinct()
-    is_anchor = tracks.join(F.broadcast(anchor_ids), "track_id", "left_semi")
+    anchor_ids = checked_broadcast(
+        anchor_rows(songs, anchor_names).select(F.col("id").alias("track_id")).distinct())
+    is_anchor = tracks.join(anchor_ids, "track_id", "left_semi")
     per_list = is_anchor.groupBy("playlist_id").agg(F.count(F.lit(1)).alias("_anchors"))
-    others = tracks.join(F.broadcast(anchor_ids), "track_id", "left_anti")
+    others = tracks.join(anchor_ids, "track_id", "left_anti")
     pairs = others.join(per_list, "playlist_id")
     counts = pairs.groupBy("track_id", "track_name", "artist_name").agg(F.sum("_anchors").alias("count"))
     order = [F.col("count").desc(), F.col("track_id").asc_nulls_last(), F.col("track_name").asc_nulls_last(),
@@ -185,8 +200,8 @@ def same_artist(songs: DataFrame, anchor_names: Sequence[str]) -> DataFrame:
     anchors = anchor_rows(songs, anchor_names)
     texts = anchors.select("artists").where(F.col("artists").isNotNull()).distinct()
     ids = anchors.select("id").distinct()
-    return (songs.join(F.broadcast(texts), "artists", "left_semi")
-            .join(F.broadcast(ids), "id", "left_anti").select("id", "name", "artists"))
+    return (songs.join(checked_broadcast(texts), "artists", "left_semi")
+            .join(checked_broadcast(ids), "id", "left_anti").select("id", "name", "artists"))
 
 
 def first_anchor(songs: DataFrame, anchor_name: str) -> DataFrame:
@@ -207,8 +222,8 @@ def similar_features(songs: DataFrame, anchor_name: str, k: int = 20) -> DataFra
     cand = songs.where(F.col("year").isNotNull())
     for f in SIMILARITY_FEATURES:
         cand = cand.where(F.col(f).isNotNull())
-    joined = cand.join(F.broadcast(anchor), F.col("year") == F.col("_ayear")) \
-        .where(F.col("id") != F.col("_aid")).crossJoin(F.broadcast(bounds))
+    joined = attach_row(cand.join(F.broadcast(anchor), F.col("year") == F.col("_ayear"))
+                        .where(F.col("id") != F.col("_aid")), bounds)
     sq = None
     for f in SIMILARITY_FEATURES:
         scaled = F.try_divide(F.col(f) - F.col(f"_lo_{f}"), F.col(f"_hi_{f}") - F.col(f"_lo_{f}"))
@@ -270,7 +285,7 @@ def candidate_pool(tracks: DataFrame, songs: DataFrame, anchor_names: Sequence[s
 def sequence_playlist(songs: DataFrame, ids: DataFrame) -> DataFrame:
     """Chosen songs (one row each: largest popularity, then smallest name), ordered by descending
     energy, with five features in long form; null values are left out."""
-    chosen = songs.join(F.broadcast(ids.select("id").distinct()), "id", "left_semi")
+    chosen = songs.join(checked_broadcast(ids.select("id").distinct()), "id", "left_semi")
     one = first_per_group(chosen, ["id"], [F.col("popularity").desc_nulls_last(), F.col("name").asc_nulls_last()])
     ordered = ordinal_small(one, [F.col("energy").desc_nulls_last(), F.col("id").asc()], "order")
     long = ordered.select("order", "id", "name", F.explode(F.array(*[
@@ -280,7 +295,7 @@ def sequence_playlist(songs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def playlist_profile(songs: DataFrame, ids: DataFrame) -> DataFrame:
-    chosen = songs.join(F.broadcast(ids.select("id").distinct()), "id", "left_semi")
+    chosen = songs.join(checked_broadcast(ids.select("id").distinct()), "id", "left_semi")
     label = F.when(F.col("popularity") >= 50, "Popular").when(F.col("popularity") < 50, "Less popular")
     return chosen.select("id", "name", label.alias("label"), F.explode(F.array(*[
         F.struct(F.lit(f).alias("metric"), F.col(f).cast("double").alias("value")) for f in PROFILE_FEATURES]))

@@ -137,7 +137,7 @@ def mode_emissions(service: DataFrame, energy: DataFrame, profiles: DataFrame) -
     joined = service.join(e, (service["ntd_id"] == e["ntd_id"]) & (service["agency"] == e["_agency"]), "left") \
         .drop(e["ntd_id"])
     prof = profiles.select(F.col("abbreviation").alias("_abbr"))
-    joined = joined.join(F.broadcast(prof), joined["state"] == prof["_abbr"], "left").drop("_abbr")
+    joined = joined.join(prof, joined["state"] == prof["_abbr"], "left").drop("_abbr")
     fuel = first_positive_label(FUEL_COLUMNS, "other")
     per_mwh = F.coalesce(*[F.when(F.col("fuel_type") == k, F.lit(v[0])) for k, v in FUEL_FACTORS.items()], F.lit(0.0))
     per_mile = F.coalesce(*[F.when(F.col("fuel_type") == k, F.lit(v[1])) for k, v in FUEL_FACTORS.items()], F.lit(0.0))
