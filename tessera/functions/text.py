@@ -60,3 +60,13 @@ def clean_list_string(col) -> Column:
     c = F.regexp_replace(c, r"['\"]", "")
     c = F.regexp_replace(c, r"\s*,\s*", ",")
     return trim_unicode(c)
+
+
+def slug(col, sep: str = "_") -> Column:
+    """Key text for URLs: white space runs become ``sep`` (``New York`` gives ``New_York``)."""
+    return F.regexp_replace(trim_unicode(col), r"(?U)\s+", sep)
+
+
+def build_key_url(base: str, *parts) -> Column:
+    """``base`` followed by URL-encoded parts joined with ``/``."""
+    return F.concat(F.lit(base), F.concat_ws("/", *[F.url_encode(as_col(p)) for p in parts]))
