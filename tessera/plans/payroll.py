@@ -391,7 +391,7 @@ def run_land_payroll_export(spark, data_dir):
     return landed
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, stating what each analysis returns -------
+# The same answers in plain SQL (DuckDB dialect) over the raw tables, for independent checks ----
 
 _CLEAN_CTE = (
     "clean AS (SELECT "

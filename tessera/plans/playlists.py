@@ -420,7 +420,7 @@ def run_playlist_profile(spark, data_dir):
     return playlist_profile(_songs(spark, data_dir), _chosen_ids(spark, data_dir))
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, stating what each analysis returns -------
+# The same answers in plain SQL (DuckDB dialect) over the raw tables, for independent checks ----
 # Statements for the recommendation sources use the default anchors of the ready-made jobs: the
 # names of the two catalogued songs with the most playlist appearances.
 

@@ -298,7 +298,7 @@ def run_electrification(spark, data_dir):
     return electrification(_energy(spark, data_dir))
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, stating what each analysis returns -------
+# The same answers in plain SQL (DuckDB dialect) over the raw tables, for independent checks ----
 # The emission statements leave out the left join to the state profiles: it matches on the
 # unique state abbreviation and adds no columns, so it never changes the rows.
 

@@ -92,3 +92,12 @@ def test_csv_json_and_materialize(spark):
     first = materialize_once(df, once)
     again = materialize_once(df.limit(0), once)
     assert first.count() == again.count() == 2
+
+
+def test_file_urls_serve_as_documents(tmp_path):
+    from tessera.sources.http import get_document
+    page = tmp_path / "page.html"
+    page.write_text("<table><tr><td>1</td></tr></table>", encoding="utf-8")
+    assert get_document(page.as_uri()) == (200, "<table><tr><td>1</td></tr></table>")
+    status, body = get_document((tmp_path / "missing.html").as_uri(), retries=0)
+    assert body is None and status != 200
