@@ -209,10 +209,11 @@ def first_anchor(songs: DataFrame, anchor_name: str) -> DataFrame:
     return top_k(songs.where(F.col("name") == anchor_name), 1, [F.col("id").asc()])
 
 
-def similar_features(songs: DataFrame, anchor_name: str, k: int = 20) -> DataFrame:
+def similar_features(songs: DataFrame, anchor_name: str, k: int = 20, scale_anchor: bool = False) -> DataFrame:
     """The ``k`` same-year songs nearest the anchor on min-max scaled features.
 
-    Candidates are scaled over the whole catalogue; the anchor's features stay unscaled.
+    Candidates are scaled over the whole catalogue; by default the anchor's features stay
+    unscaled, as the recommendation rule defines it, and ``scale_anchor=True`` scales both sides.
     """
     bounds = songs.agg(*[F.min(f).alias(f"_lo_{f}") for f in SIMILARITY_FEATURES],
                        *[F.max(f).alias(f"_hi_{f}") for f in SIMILARITY_FEATURES])
@@ -226,8 +227,10 @@ def similar_features(songs: DataFrame, anchor_name: str, k: int = 20) -> DataFra
                         .where(F.col("id") != F.col("_aid")), bounds)
     sq = None
     for f in SIMILARITY_FEATURES:
-        scaled = F.try_divide(F.col(f) - F.col(f"_lo_{f}"), F.col(f"_hi_{f}") - F.col(f"_lo_{f}"))
-        term = F.pow(scaled - F.col(f"_a_{f}"), 2)
+        span = F.col(f"_hi_{f}") - F.col(f"_lo_{f}")
+        scaled = F.try_divide(F.col(f) - F.col(f"_lo_{f}"), span)
+        target = F.try_divide(F.col(f"_a_{f}") - F.col(f"_lo_{f}"), span) if scale_anchor else F.col(f"_a_{f}")
+        term = F.pow(scaled - target, 2)
         sq = term if sq is None else sq + term
     scored = joined.select("id", "name", F.sqrt(sq).alias("distance")).where(F.col("distance").isNotNull())
     return top_k(scored, k, [F.col("distance").asc(), F.col("id").asc(), F.col("name").asc_nulls_last()],
