@@ -160,7 +160,7 @@ def anchor_rows(songs: DataFrame, anchor_names: Sequence[str]) -> DataFrame:
     return songs.where(F.col("name").isin(*anchor_names))
 
 
-def cooccurring_by_id(tracks: DataFrame, songs: DataFrame, anchor_names: Sequence[str]) -> DataFrame:
+def cooccurrence_counts(tracks: DataFrame, songs: DataFrame, anchor_names: Sequence[str]) -> DataFrame:
     """Non-anchor tracks counted once per anchor occurrence in their playlist.
 
     Instead of pairing every anchor row with every row of its playlist, anchor rows are counted
@@ -173,10 +173,15 @@ def cooccurring_by_id(tracks: DataFrame, songs: DataFrame, anchor_names: Sequenc
     per_list = is_anchor.groupBy("playlist_id").agg(F.count(F.lit(1)).alias("_anchors"))
     others = tracks.join(anchor_ids, "track_id", "left_anti")
     pairs = others.join(per_list, "playlist_id")
-    counts = pairs.groupBy("track_id", "track_name", "artist_name").agg(F.sum("_anchors").alias("count"))
+    return pairs.groupBy("track_id", "track_name", "artist_name").agg(F.sum("_anchors").alias("count"))
+
+
+def cooccurring_by_id(tracks: DataFrame, songs: DataFrame, anchor_names: Sequence[str]) -> DataFrame:
+    """Co-occurrence counts numbered by count descending, then track id."""
     order = [F.col("count").desc(), F.col("track_id").asc_nulls_last(), F.col("track_name").asc_nulls_last(),
              F.col("artist_name").asc_nulls_last()]
-    return ordinal(counts, order).select("track_id", "track_name", "artist_name", "count", "rank_position")
+    return ordinal(cooccurrence_counts(tracks, songs, anchor_names), order).select(
+        "track_id", "track_name", "artist_name", "count", "rank_position")
 
 
 def cooccurring_by_name(tracks: DataFrame, anchor_names: Sequence[str]) -> DataFrame:
@@ -259,30 +264,32 @@ def similar_mood(songs: DataFrame, anchor_name: str, same_year: bool = False) ->
 def candidate_pool(tracks: DataFrame, songs: DataFrame, anchor_names: Sequence[str], k: int = 30) -> DataFrame:
     """Five sources concatenated in priority order, first row per track kept, top ``k`` returned."""
     first = anchor_names[0]
+    # Source 1 is ordered by descending count: its negated count sorts like its rank.
     sources = [
-        cooccurring_by_id(tracks, songs, anchor_names).select(
-            F.col("track_id"), F.lit(1).alias("source"), F.col("rank_position").cast("long").alias("_pos")),
+        cooccurrence_counts(tracks, songs, anchor_names).select(
+            F.col("track_id"), F.lit(1).alias("source"), (-F.col("count")).cast("double").alias("_pos")),
         same_key_tempo(songs, anchor_names).select(F.col("id").alias("track_id"), F.lit(2).alias("source")),
         same_artist(songs, anchor_names).select(F.col("id").alias("track_id"), F.lit(3).alias("source")),
         similar_features(songs, first).select(F.col("id").alias("track_id"), F.lit(4).alias("source"),
-                                              F.col("rank_position").cast("long").alias("_pos")),
+                                              F.col("rank_position").cast("double").alias("_pos")),
         similar_loudness(songs, first).select(F.col("id").alias("track_id"), F.lit(5).alias("source")),
     ]
     rows = None
     for s in sources:
         if "_pos" not in s.columns:
-            s = s.withColumn("_pos", F.lit(None).cast("long"))
+            s = s.withColumn("_pos", F.lit(None).cast("double"))
         rows = s if rows is None else rows.unionByName(s)
     # Within sources 2, 3 and 5 the order is by id; ranked sources keep their rank.
     order = [F.col("source").asc(), F.col("_pos").asc_nulls_last(), F.col("track_id").asc_nulls_last()]
     firsts = first_per_group(rows.where(F.col("track_id").isNotNull()), ["track_id"], order)
     pop = songs.groupBy(F.col("id").alias("track_id")).agg(F.max("popularity").alias("popularity"))
     pool = firsts.join(pop, "track_id", "left").withColumn("is_popular", F.col("popularity") >= POPULAR)
-    size = pool.agg(F.count(F.lit(1))).scalar()
-    non_popular = pool.agg(F.count(F.when(F.col("is_popular") == F.lit(False), 1))).scalar()
-    return top_k(pool, k, order, "pool_position").select(
+    sizes = pool.agg(F.count(F.lit(1)).alias("candidates"),
+                     F.count(F.when(F.col("is_popular") == F.lit(False), 1)).alias("non_popular"))
+    best = top_k(pool, k, order, "pool_position").select(
         F.col("pool_position").cast("int"), "track_id", F.col("source").cast("int"),
-        F.col("popularity").cast("int"), "is_popular", size.alias("candidates"), non_popular.alias("non_popular"))
+        F.col("popularity").cast("int"), "is_popular")
+    return attach_row(best, sizes)
 
 
 def sequence_playlist(songs: DataFrame, ids: DataFrame) -> DataFrame:
