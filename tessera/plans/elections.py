@@ -202,3 +202,28 @@ def run_share_swing(spark, data_dir):
 
 def run_reproject_boundaries(spark, data_dir):
     return reproject_boundaries(read_table(spark, data_dir, "county_shapes"))
+
+
+# The same answers in plain SQL (DuckDB dialect) over the raw tables, for independent checks ----
+
+def _albers_sql() -> str:
+    """Vertex projection as SQL arithmetic, with the constants of the default Albers parameters."""
+    import math
+    from tessera.operators.geo import GRS80_A, GRS80_F, _albers_constants
+    e, e2, n, c, rho0 = _albers_constants(29.5, 45.5, 0.0, GRS80_A, GRS80_F)
+    s = "sin(radians(v.y))"
+    q = f"((1 - {e2!r}) * ({s} / (1 - {e2!r} * {s} * {s}) - (1 / (2 * {e!r})) * ln((1 - {e!r} * {s}) / (1 + {e!r} * {s}))))"
+    rho = f"({GRS80_A!r} * sqrt({c!r} - {n!r} * {q}) / {n!r})"
+    theta = f"({n!r} * radians(v.x - (-96.0)))"
+    assert math.isfinite(rho0)
+    return f"{{'x': {rho} * sin({theta}), 'y': {rho0!r} - {rho} * cos({theta})}}"
+
+
+LARGEST_COUNTY_SQL = """SELECT county_id, name, state_name, aland FROM county_shapes
+WHERE aland = (SELECT max(aland) FROM county_shapes)"""
+
+REPROJECT_BOUNDARIES_SQL = f"""SELECT county_id,
+       list_transform(geometry, lambda poly: list_transform(poly, lambda ring:
+           list_transform(ring, lambda v: {_albers_sql()}))) AS geometry,
+       '{ALBERS_CRS}' AS crs
+FROM county_shapes"""

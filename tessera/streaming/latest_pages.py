@@ -78,3 +78,9 @@ def run_latest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     base = landing_folder(spark, "latest_pages", f"{data_dir}/scraped_pages.parquet")
     run_stream(spark, data_dir, f"{base}/table", f"{base}/checkpoint", file_glob="scraped_pages.parquet")
     return read_landed(spark, f"{base}/table")
+
+
+# The same answer in plain SQL (DuckDB dialect) over the raw fetch table, for independent checks.
+LATEST_PAGES_SQL = """SELECT topic, page_key, page_id, url, fetched_at::TIMESTAMP AS fetched_at, html
+FROM scraped_pages WHERE http_status = 200 AND html IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY topic, page_key ORDER BY fetched_at DESC, page_id DESC) = 1"""
