@@ -69,7 +69,9 @@ def profile_table(df: DataFrame) -> DataFrame:
         c = F.col(f"`{f.name}`")
         if _numeric(f.dataType):
             missing = c.isNull() | F.isnan(c.cast("double"))
-            text = F.when(~missing, c.cast("string"))
+            # Adding 0.0 turns -0.0 into 0.0, so the two zeros count as one value.
+            exact = c + F.lit(0.0) if f.dataType.typeName() in ("float", "double") else c
+            text = F.when(~missing, exact.cast("string"))
             num = F.when(~missing, c.cast("double"))
         else:
             text = c.cast("string")

@@ -384,10 +384,12 @@ def run_export_clean_payroll_csv(spark, data_dir):
 
 
 def run_land_payroll_export(spark, data_dir):
-    """Land the export once (typed, start date parsed); reruns reuse the committed copy."""
+    """Land the export once (typed, start date parsed); reruns reuse the committed copy. The
+    row-count audit (rows landed, rows without a fiscal year) is written beside the landing."""
     raw = spark.read.schema(EXPORT_SCHEMA).parquet(f"{data_dir.rstrip('/')}/payroll_rows.parquet")
     folder = landing_folder(spark, "payroll_export", f"{data_dir}/payroll_rows.parquet")
     landed, _ = land_once(typed_export(raw), folder)
+    land_once(landing_audit(landed), f"{folder}-audit")
     return landed
 
 
@@ -535,3 +537,23 @@ SELECT q.agency_name, n, q1, median, q3,
        count(*) FILTER (WHERE v < q1 - 1.5 * (q3 - q1) OR v > q3 + 1.5 * (q3 - q1)) AS outliers
 FROM q JOIN vals ON q.agency_name IS NOT DISTINCT FROM vals.agency_name
 GROUP BY q.agency_name, n, q1, median, q3"""
+
+_PROFILE_TYPES = (("fiscal_year", "int"), ("payroll_number", "int"), ("agency_name", "string"),
+                  ("last_name", "string"), ("first_name", "string"), ("mid_init", "string"),
+                  ("agency_start_date", "string"), ("work_location_borough", "string"),
+                  ("title_description", "string"), ("leave_status_as_of_june_30", "string"),
+                  ("base_salary", "double"), ("pay_basis", "string"), ("regular_hours", "double"),
+                  ("regular_gross_paid", "double"), ("ot_hours", "double"), ("total_ot_paid", "double"),
+                  ("total_other_pay", "double"))
+
+
+def _profile_sql(col: str, kind: str) -> str:
+    value = num_sql(col) if kind == "double" else col
+    rng = (f"min({value})::DOUBLE, max({value})::DOUBLE" if kind != "string"
+           else "NULL::DOUBLE, NULL::DOUBLE")
+    return (f"SELECT '{col}' AS column_name, '{kind}' AS data_type, count(*) AS row_count, "
+            f"count(*) - count({value}) AS null_count, count(DISTINCT {value}) AS distinct_count, "
+            f"{rng.split(', ')[0]} AS min_value, {rng.split(', ')[1]} AS max_value FROM payroll_rows")
+
+
+PAYROLL_PROFILE_SQL = " UNION ALL ".join(_profile_sql(c, k) for c, k in _PROFILE_TYPES)

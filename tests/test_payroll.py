@@ -26,6 +26,7 @@ WITH_SQL = {
     "overtime_staffing": (payroll.run_overtime_staffing, payroll.OVERTIME_STAFFING_SQL),
     "performance_pay": (payroll.run_performance_pay, payroll.PERFORMANCE_PAY_SQL),
     "performance_pay_spread": (payroll.run_performance_pay_spread, payroll.PERFORMANCE_PAY_SPREAD_SQL),
+    "payroll_profile": (payroll.run_payroll_profile, payroll.PAYROLL_PROFILE_SQL),
 }
 
 
@@ -35,7 +36,8 @@ def test_matches_sql_on_odd_tables(spark, odd_dir, name):
     assert_same_as_sql(run(spark, odd_dir), odd_dir, sql)
 
 
-@pytest.mark.parametrize("name", ["payroll_cap_savings", "compensation_by_person", "overtime_staffing"])
+@pytest.mark.parametrize("name", ["payroll_cap_savings", "compensation_by_person", "overtime_staffing",
+                                  "payroll_profile"])
 def test_matches_sql_at_scale(spark, mid_dir, name):
     run, sql = WITH_SQL[name]
     assert_same_as_sql(run(spark, mid_dir), mid_dir, sql)
@@ -81,3 +83,8 @@ def test_landing_is_reused(spark, odd_dir):
     again = payroll.run_land_payroll_export(spark, odd_dir)
     assert first.count() == again.count() == spark.read.parquet(f"{odd_dir}/payroll_rows.parquet").count()
     assert "start_date" in first.columns
+    from tessera.sources.landing import committed_attempts, landing_folder
+    folder = landing_folder(spark, "payroll_export", f"{odd_dir}/payroll_rows.parquet")
+    audit = spark.read.parquet(committed_attempts(spark, f"{folder}-audit")[0]).first()
+    assert audit["rows_landed"] == first.count()
+    assert audit["null_fiscal_years"] == first.where("fiscal_year IS NULL").count()
