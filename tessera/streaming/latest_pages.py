@@ -49,9 +49,15 @@ def _upsert(landed: str):
 
 
 def run_stream(spark: SparkSession, source_dir: str, landed: str, checkpoint: str,
-               file_glob: str | None = None, files_per_trigger: int | None = None) -> None:
-    """Process every fetch file present now (``availableNow``) and return when done."""
+               file_glob: str | None = None, files_per_trigger: int | None = None,
+               recursive: bool = False) -> None:
+    """Process every fetch file present now (``availableNow``) and return when done.
+
+    ``recursive`` also picks up files in sub-folders (for example one folder per delivery).
+    """
     reader = spark.readStream.schema(PAGE_SCHEMA)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if files_per_trigger:
