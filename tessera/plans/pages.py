@@ -49,6 +49,22 @@ def decoded_rows(latest: DataFrame) -> DataFrame:
     return html_rows(latest).repartition("page_id")
 
 
+def decode_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Latest good pages of every topic and their decoded table rows, for jobs that run several
+    topic parsers: passing the pair to each parser lets Spark reuse one decoding pass."""
+    latest = latest_pages(pages)
+    return latest, decoded_rows(latest)
+
+
+def _topic_parts(pages: DataFrame, topic: str, decoded: tuple[DataFrame, DataFrame] | None):
+    if decoded is None:
+        latest = latest_pages(pages, topic)
+        return latest, decoded_rows(latest)
+    latest_all, rows_all = decoded
+    latest = latest_all.where(F.col("topic") == topic)
+    return latest, rows_all.join(latest.select("page_id"), "page_id", "left_semi")
+
+
 def _first_pos(test) -> Column:
     """0-based position of the first cell of ``cells`` whose trimmed text passes ``test``."""
     hits = F.transform("cells", lambda c: F.coalesce(test(c["trimmed"]), F.lit(False)))
@@ -100,9 +116,8 @@ def _key_part(n: int) -> Column:
 
 # Election results -----------------------------------------------------------------------------
 
-def _county_parts(pages: DataFrame):
-    latest = latest_pages(pages, "election")
-    rows = decoded_rows(latest)
+def _county_parts(pages: DataFrame, decoded=None):
+    latest, rows = _topic_parts(pages, "election", decoded)
     chosen = choose_tables(rows, lambda t: t.rlike(COUNTY_HEADER), {
         "_rep": lambda t: t.contains("Republican"), "_dem": lambda t: t.contains("Democratic")}, label=True)
     return latest, rows, chosen
@@ -113,9 +128,9 @@ def _election_meta(latest: DataFrame) -> DataFrame:
                          _key_part(1).try_cast("int").alias("year"))
 
 
-def county_results(pages: DataFrame) -> DataFrame:
+def county_results(pages: DataFrame, decoded=None) -> DataFrame:
     """Raw cells of each election page's first county-level table, one row per body row."""
-    latest, rows, chosen = _county_parts(pages)
+    latest, rows, chosen = _county_parts(pages, decoded)
     body = body_rows(rows, chosen)
     numbered = body.withColumn("row_number", F.row_number().over(
         Window.partitionBy("page_id").orderBy("row_index")))
@@ -135,10 +150,9 @@ def county_table_missing(pages: DataFrame) -> DataFrame:
 
 # Energy profiles ------------------------------------------------------------------------------
 
-def energy_items(pages: DataFrame) -> DataFrame:
+def energy_items(pages: DataFrame, decoded=None) -> DataFrame:
     """Per energy page, (item, value, rank) rows of its first table, items lower-cased and trimmed."""
-    latest = latest_pages(pages, "energy")
-    rows = decoded_rows(latest)
+    latest, rows = _topic_parts(pages, "energy", decoded)
     chosen = choose_tables(rows, _lower_is("item"), {
         "_item": _lower_is("item"), "_value": _lower_is("value"),
         "_rank": lambda t: F.lower(t).isin("rank", "u.s. rank")}, first_table_only=True)
@@ -152,9 +166,9 @@ def _number(text: Column) -> Column:
     return safe_double(F.regexp_replace(trim_unicode(text), ",", ""))
 
 
-def state_energy_profiles(pages: DataFrame, states: DataFrame) -> DataFrame:
+def state_energy_profiles(pages: DataFrame, states: DataFrame, decoded=None) -> DataFrame:
     """CO2 rate, primary source, price per MWh (10 × cents per kWh) and generation per state."""
-    items = energy_items(pages)
+    items = energy_items(pages, decoded)
 
     def pick(item: str, field: str) -> Column:
         return F.min(F.when(F.col("item") == item, F.struct("row_index", field)))[field]
@@ -178,9 +192,8 @@ def states_without_profile(profiles: DataFrame, states: DataFrame) -> DataFrame:
 
 # Box-office charts ----------------------------------------------------------------------------
 
-def _chart_parts(pages: DataFrame):
-    latest = latest_pages(pages, "box_office")
-    rows = decoded_rows(latest)
+def _chart_parts(pages: DataFrame, decoded=None):
+    latest, rows = _topic_parts(pages, "box_office", decoded)
     has = _lower_has
     chosen = choose_tables(rows, has("movie"), {
         "_movie": has("movie"), "_gross": has("gross"), "_genre": has("genre"), "_mpaa": has("mpaa"),
@@ -188,9 +201,9 @@ def _chart_parts(pages: DataFrame):
     return latest, rows, chosen.where(F.col("_gross").isNotNull())
 
 
-def yearly_charts(pages: DataFrame) -> DataFrame:
+def yearly_charts(pages: DataFrame, decoded=None) -> DataFrame:
     """One row per film of each year's chart: gross and tickets as whole numbers, release date."""
-    latest, rows, chosen = _chart_parts(pages)
+    latest, rows, chosen = _chart_parts(pages, decoded)
     body = body_rows(rows, chosen)
     year = latest.select("page_id", _key_part(0).try_cast("int").alias("year"))
     films = body.select("page_id", "row_index", _cell("_movie").alias("movie"), _cell("_genre").alias("genre"),
@@ -218,18 +231,22 @@ def html_table_cells(pages: DataFrame) -> DataFrame:
 
 
 def page_ingest_audit(pages: DataFrame, states: DataFrame) -> DataFrame:
-    """Per (topic, page_key): attempts, failures, and rows the topic's parser got from its latest page."""
+    """Per (topic, page_key): attempts, failures, and rows the topic's parser got from its latest page.
+
+    The three topic parsers share one decoding of the latest pages.
+    """
     attempts = pages.groupBy("topic", "page_key").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count(F.when(~usable(pages) | F.col("http_status").isNull(), 1)).alias("failures"))
-    per_page = (county_results(pages).groupBy("page_id").agg(F.count(F.lit(1)).alias("n"))
-                .unionByName(yearly_charts(pages).groupBy("page_id").agg(F.count(F.lit(1)).alias("n"))))
-    energy = (state_energy_profiles(pages, states).select("state")
+    decoded = decode_pages(pages)
+    latest = decoded[0].select("topic", "page_key", "page_id")
+    per_page = (county_results(pages, decoded).groupBy("page_id").agg(F.count(F.lit(1)).alias("n"))
+                .unionByName(yearly_charts(pages, decoded).groupBy("page_id").agg(F.count(F.lit(1)).alias("n"))))
+    energy = (state_energy_profiles(pages, states, decoded).select("state")
               .join(states.select("state", F.lower(F.regexp_replace("state", " ", "")).alias("page_key")), "state")
-              .join(latest_pages(pages, "energy").select("page_key", "page_id"), "page_key")
+              .join(latest.where(F.col("topic") == "energy").select("page_key", "page_id"), "page_key")
               .groupBy("page_id").agg(F.count(F.lit(1)).alias("n")))
     counts = per_page.unionByName(energy)
-    latest = latest_pages(pages).select("topic", "page_key", "page_id")
     extracted = latest.join(counts, "page_id", "left").select(
         "topic", "page_key", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("rows_extracted"))
     return (attempts.join(extracted, ["topic", "page_key"], "left")
