@@ -46,10 +46,16 @@ def workspace(spark: SparkSession) -> str:
     """Shared folder for landed tables: the cluster's ``spark.checkpoint.dir``.
 
     Jobs write their outputs below it so that every executor (and a restarted driver) sees them.
+    In local mode, where every task runs on this machine, an unset folder is replaced by a new
+    folder on the local disk; on a cluster an unset folder is an error, since no machine-local
+    folder is shared.
     """
     folder = spark.conf.get(CHECKPOINT_KEY, None)
     if not folder:
-        raise RuntimeError(f"{CHECKPOINT_KEY} is not set; name a shared folder for landed tables")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"{CHECKPOINT_KEY} is not set; name a shared folder for landed tables")
+        import tempfile
+        folder = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="tessera-work-"))
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
