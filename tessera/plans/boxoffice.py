@@ -114,6 +114,32 @@ def genre_concentration(shares: DataFrame) -> DataFrame:
     return g.select("year", F.col("n").alias("genres"), F.coalesce("gini", F.lit(0.0)).alias("gini"))
 
 
+def lookup_keys(requests: DataFrame, base_url: str, params: dict | None = None) -> DataFrame:
+    """Fetch keys ``(topic, page_key, url)`` for (movie, year) requests: one URL per distinct pair,
+    the title and year URL-encoded as ``t`` and ``y`` after any fixed ``params``."""
+    fixed = "".join(f"{k}={v}&" for k, v in (params or {}).items())
+    pairs = requests.select("movie", "year").where(F.col("movie").isNotNull() & F.col("year").isNotNull()).distinct()
+    url = F.concat(F.lit(f"{base_url}?{fixed}t="), F.url_encode("movie"), F.lit("&y="), F.col("year").cast("string"))
+    return pairs.select(F.lit("lookup").alias("topic"),
+                        F.to_json(F.struct("movie", "year")).alias("page_key"), url.alias("url"))
+
+
+def fetch_lookups(requests: DataFrame, fetch, landing: str, base_url: str, params: dict | None = None,
+                  tasks: int = 64) -> DataFrame:
+    """Look up each distinct requested (movie, year) once, skipping pairs already answered, and
+    return every landed reply in the lookup-reply shape (query title and year, time, status, body).
+
+    Requests run on the executors through ``fetch(url) -> (status, body)``; see ``sources.keyed_pages``.
+    """
+    from tessera.sources.keyed_pages import fetch_keyed_pages
+    landed = fetch_keyed_pages(lookup_keys(requests, base_url, params), fetch, landing, tasks)
+    key = F.from_json("page_key", "movie string, year int")
+    return landed.select(
+        F.xxhash64("url", "fetched_at").alias("lookup_id"), key["movie"].alias("query_title"),
+        key["year"].alias("query_year"), F.col("fetched_at").alias("requested_at"), "http_status",
+        F.col("html").alias("body"))
+
+
 def lookup_requests(movies: DataFrame, lookups: DataFrame) -> DataFrame:
     pairs = movies.select("movie", "year").where(F.col("movie").isNotNull() & F.col("year").isNotNull()).distinct()
     done = lookups.where(F.col("http_status") == 200).select(

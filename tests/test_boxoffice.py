@@ -146,3 +146,35 @@ def test_chart_shares_sum_to_one(spark, folder):
         if r["share"] is not None:
             sums[r["year"]] += r["share"]
     assert all(math.isclose(v, 1.0) for v in sums.values())
+
+
+def test_lookups_fetched_once_per_pair_and_joinable(spark, data_root):
+    import json as _json
+    import urllib.parse
+
+    from tessera.session import fresh_path
+
+    folder = f"{data_root}/odd"
+
+    def fetch(url):
+        # Made-up metadata service (the apikey below is a placeholder): every title gets one genre,
+        # titles starting with "The" are not found.
+        q = urllib.parse.parse_qs(urllib.parse.urlparse(url).query)
+        title, year = q["t"][0], q["y"][0]
+        if title.startswith("The"):
+            return 404, None
+        return 200, _json.dumps({"Response": "True", "Title": title, "Year": year, "Genre": "Drama",
+                                 "Rated": "PG", "Runtime": "100 min", "imdbRating": "7.0", "BoxOffice": "N/A"})
+
+    charts = boxoffice.run_yearly_charts(spark, folder)
+    requests = charts.select("movie", "year")
+    landing = fresh_path(spark, "lookups_test")
+    replies = boxoffice.fetch_lookups(requests, fetch, landing, "https://example.org/", {"apikey": "KEY"})
+    pairs = requests.where("movie IS NOT NULL AND year IS NOT NULL").distinct().count()
+    assert replies.count() == pairs
+    again = boxoffice.fetch_lookups(requests, fetch, landing, "https://example.org/")
+    failed = replies.where("http_status <> 200").count()
+    assert again.count() == pairs + failed
+    enriched = boxoffice.enrich_movies(charts, again)
+    matched = enriched.where("genres = 'Drama'").select("movie").distinct().count()
+    assert matched == charts.where("movie IS NOT NULL AND NOT movie LIKE 'The%'").select("movie").distinct().count()
