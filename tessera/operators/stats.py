@@ -88,15 +88,17 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
         (F.col(f"_{m}_lo") + F.col(f"_{m}_f") * (F.col(f"_{m}_hi") - F.col(f"_{m}_lo"))).alias(m)
         for m in probs])
     iqr = F.col("q3") - F.col("q1")
-    fences = q.select(*keys, (F.col("q1") - 1.5 * iqr).alias("_lf"), (F.col("q3") + 1.5 * iqr).alias("_uf"))
+    fences = q.withColumns({"_lf": F.col("q1") - 1.5 * iqr, "_uf": F.col("q3") + 1.5 * iqr})
+    # A value lies outside the whiskers exactly when it lies outside the fences (the whiskers
+    # are the extreme values inside them), so one pass gives whiskers and outliers together.
     fenced = join_on_keys(counts, fences, keys)
-    whiskers = fenced.groupBy(*keys).agg(
+    outside = (v < F.col("_lf")) | (v > F.col("_uf"))
+    result = fenced.groupBy(*keys).agg(
+        F.first("n").alias("n"), F.first("q1").alias("q1"), F.first("median").alias("median"),
+        F.first("q3").alias("q3"),
         F.min(F.when(v >= F.col("_lf"), v)).alias("lower_whisker"),
-        F.max(F.when(v <= F.col("_uf"), v)).alias("upper_whisker"))
-    outliers = join_on_keys(fenced, whiskers, keys).groupBy(*keys).agg(
-        F.coalesce(F.sum(F.when((v < F.col("lower_whisker")) | (v > F.col("upper_whisker")),
-                                F.col("_c"))), F.lit(0)).cast("long").alias("outliers"))
-    result = join_on_keys(join_on_keys(q, whiskers, keys), outliers, keys)
+        F.max(F.when(v <= F.col("_uf"), v)).alias("upper_whisker"),
+        F.coalesce(F.sum(F.when(outside, F.col("_c"))), F.lit(0)).cast("long").alias("outliers"))
     cols = ["n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers"]
     return result.select(*list(by), *cols)
 
