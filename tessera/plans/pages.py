@@ -257,6 +257,23 @@ def page_ingest_audit(pages: DataFrame, states: DataFrame) -> DataFrame:
 
 # Jobs -----------------------------------------------------------------------------------------
 
+def run_county_tables_missing(spark, data_dir):
+    """Election state-years whose latest page holds no county-level results table."""
+    return county_table_missing(read_table(spark, data_dir, "scraped_pages"))
+
+
+def run_chart_years_missing(spark, data_dir):
+    """Box-office years whose latest page holds no chart with a gross column."""
+    return chart_years_missing(read_table(spark, data_dir, "scraped_pages"))
+
+
+def run_states_without_profile(spark, data_dir):
+    """States of the state list with no usable energy profile page."""
+    states = read_table(spark, data_dir, "state_codes")
+    return states_without_profile(state_energy_profiles(read_table(spark, data_dir, "scraped_pages"), states),
+                                  states)
+
+
 def run_html_table_cells(spark, data_dir):
     return html_table_cells(read_table(spark, data_dir, "scraped_pages"))
 

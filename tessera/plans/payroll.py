@@ -349,6 +349,11 @@ def _landed_above(spark: SparkSession, data_dir: str) -> DataFrame:
     return land_copy(rows_above_cap(clean, benchmark), "cap_rows_above")
 
 
+def run_above_benchmark(spark, data_dir):
+    """Payroll rows whose pay exceeds their year's benchmark official's pay, with the excess."""
+    return _landed_above(spark, data_dir)
+
+
 def run_payroll_cap_savings(spark, data_dir):
     """Write the yearly benchmark and the rows above it, then total the savings per group."""
     return payroll_cap_savings(_landed_above(spark, data_dir))
@@ -557,3 +562,7 @@ def _profile_sql(col: str, kind: str) -> str:
 
 
 PAYROLL_PROFILE_SQL = " UNION ALL ".join(_profile_sql(c, k) for c, k in _PROFILE_TYPES)
+
+ABOVE_BENCHMARK_SQL = f"""WITH {_CLEAN_CTE}, {_ABOVE_CTE}
+SELECT c.fiscal_year, c.agency_name, c.title_description, {_PAY} AS pay, b.benchmark, {_PAY} - b.benchmark AS savings
+FROM clean c JOIN bench b ON c.fiscal_year = b.fiscal_year WHERE {_PAY} > b.benchmark"""

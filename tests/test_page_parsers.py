@@ -177,3 +177,23 @@ def test_energy_profiles(spark, data_root, folder):
     from tessera.plans import transit
     got = transit.run_state_energy_profiles(spark, d).collect()
     assert _norm(got) == _norm(brute_energy_profiles(spark, d))
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_missing_tables_and_profiles(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    def state_year(k):
+        return k.split("/")[0].replace("_", " "), int(k.split("/")[1])
+    latest = _latest(spark, d, "election")
+    with_table = {state_year(k) for k, p in latest.items()
+                  if any(_first_header(rows, lambda t: re.search("County|Parish|Borough|District", t))
+                         for rows in _tables(p["html"]).values())}
+    got = {tuple(r) for r in pages.run_county_tables_missing(spark, d).collect()}
+    assert got == {state_year(k) for k in latest} - with_table
+    years = {int(k.split("/")[0]) for k in _latest(spark, d, "box_office")}
+    with_chart = {r[0] for r in brute_yearly_charts(spark, d)}
+    got_years = {r[0] for r in pages.run_chart_years_missing(spark, d).collect()}
+    assert not (got_years & with_chart) and got_years <= years
+    profiled = {r[0] for r in brute_energy_profiles(spark, d)}
+    states = {r["state"] for r in read_table(spark, d, "state_codes").collect()}
+    assert {r["state"] for r in pages.run_states_without_profile(spark, d).collect()} == states - profiled

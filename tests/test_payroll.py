@@ -21,6 +21,7 @@ WITH_SQL = {
     "overtime_intensity": (payroll.run_overtime_intensity, payroll.OVERTIME_INTENSITY_SQL),
     "mean_salary_outside": (payroll.run_mean_salary_outside, payroll.MEAN_SALARY_OUTSIDE_SQL),
     "payroll_by_year": (payroll.run_payroll_by_year, payroll.PAYROLL_BY_YEAR_SQL),
+    "above_benchmark": (payroll.run_above_benchmark, payroll.ABOVE_BENCHMARK_SQL),
     "payroll_cap_savings": (payroll.run_payroll_cap_savings, payroll.PAYROLL_CAP_SAVINGS_SQL),
     "cap_summary": (payroll.run_cap_summary, payroll.CAP_SUMMARY_SQL),
     "overtime_staffing": (payroll.run_overtime_staffing, payroll.OVERTIME_STAFFING_SQL),
