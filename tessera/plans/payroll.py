@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import clean_text, format_currency, parse_iso_timestamp
 from tessera.operators.aggregates import strict_sum, sum_or_zero
+from tessera.operators.joins import attach_row
 from tessera.operators.ranking import ordinal, top_k
 from tessera.operators.stats import box_stats
 from tessera.plans.sqltext import clean_sql, num_sql
@@ -196,12 +197,11 @@ def payroll_cap_savings(above: DataFrame) -> DataFrame:
 def cap_summary(above: DataFrame, threshold: float = 1e7) -> DataFrame:
     """Top ten groups with the grand total, the number of affected groups and a verdict."""
     groups = cap_savings_groups(above)
-    total = above.agg(F.coalesce(F.sum("savings"), F.lit(0.0))).scalar()
-    n_groups = groups.agg(F.count(F.lit(1))).scalar()
-    return (top_k(groups, 10, _cap_order(), "rank_position")
-            .select("rank_position", "agency_name", "title_description", "total_savings",
-                    total.alias("total_savings_all"), n_groups.alias("affected_groups"),
-                    (total > F.lit(threshold)).alias("significant")))
+    totals = groups.agg(F.coalesce(F.sum("total_savings"), F.lit(0.0)).cast("double").alias("total_savings_all"),
+                        F.count(F.lit(1)).alias("affected_groups"))
+    top = top_k(groups, 10, _cap_order(), "rank_position").select(
+        "rank_position", "agency_name", "title_description", "total_savings")
+    return attach_row(top, totals).withColumn("significant", F.col("total_savings_all") > F.lit(threshold))
 
 
 def overtime_staffing(clean: DataFrame, hours: float = 40.0) -> DataFrame:
