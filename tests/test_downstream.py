@@ -106,3 +106,65 @@ def test_chosen_song_profiles(spark, folder):
     want = [(i, r["id"], r["name"], f, float(r[f])) for i, r in enumerate(one, start=1) for f in feats
             if r[f] is not None]
     assert _norm(playlists.sequence_playlist(songs, ids).collect()) == _norm(want)
+
+
+def test_ingest_audit(spark, folder):
+    from test_page_parsers import brute_county_results
+    from tessera.plans import pages
+    raw = read_table(spark, folder, "scraped_pages").collect()
+    attempts, failures = defaultdict(int), defaultdict(int)
+    for r in raw:
+        attempts[(r["topic"], r["page_key"])] += 1
+        failures[(r["topic"], r["page_key"])] += int(r["http_status"] != 200 or r["html"] is None)
+    per_page = defaultdict(int)
+    for row in brute_county_results(spark, folder):
+        per_page[row[0]] += 1
+    latest = {}
+    for r in raw:
+        if r["http_status"] == 200 and r["html"] is not None:
+            k = (r["topic"], r["page_key"])
+            if k not in latest or (r["fetched_at"], r["page_id"]) > (latest[k]["fetched_at"], latest[k]["page_id"]):
+                latest[k] = r
+    charts = defaultdict(int)
+    for y, *_ in brute_yearly_charts(spark, folder):
+        charts[y] += 1
+    profiled = {r[0].replace(" ", "").lower() for r in brute_energy_profiles(spark, folder)}
+    want = []
+    for k in attempts:
+        n = 0
+        if k in latest:
+            topic, key = k
+            if topic == "election":
+                n = per_page[latest[k]["page_id"]]
+            elif topic == "box_office":
+                n = charts[int(key.split("/")[0])]
+            elif topic == "energy":
+                n = int(key in profiled)
+        want.append((k[0], k[1], attempts[k], failures[k], n > 0, n))
+    assert _norm(pages.run_page_ingest_audit(spark, folder).collect()) == _norm(want)
+
+
+def test_ticket_trend_matches_direct_fit(spark, folder):
+    import numpy as np
+    tickets = defaultdict(int)
+    for y, _, _, _, _, t, _ in brute_yearly_charts(spark, folder):
+        if t is not None:
+            tickets[y] += t
+    xs = np.array(sorted(tickets), dtype=float)
+    ys = np.array([tickets[int(x)] for x in xs], dtype=float)
+    rows = boxoffice.run_ticket_trend(spark, folder).collect()
+    points = sorted((r["x"], r["y"]) for r in rows if r["kind"] == "point")
+    assert points == [(float(x), float(y)) for x, y in zip(xs, ys)]
+    trend = sorted((r["x"], r["y"]) for r in rows if r["kind"] == "trend")
+    assert len(trend) == 80
+    q = max(int(np.floor(0.75 * len(xs))), 1)
+    for gx, gy in trend:
+        d = np.abs(xs - gx)
+        big_d = np.sort(d)[q - 1]
+        w = np.where(d < big_d, (1 - (d / big_d) ** 3) ** 3, 0.0) if big_d > 0 else (d == 0).astype(float)
+        basis = np.vstack([np.ones_like(xs), xs - gx, (xs - gx) ** 2]).T
+        lhs = basis.T @ (basis * w[:, None])
+        if abs(np.linalg.det(lhs)) < 1e-9 * max(1.0, np.abs(lhs).max()) ** 3:
+            continue
+        coef = np.linalg.solve(lhs, basis.T @ (w * ys))
+        assert math.isclose(gy, coef[0], rel_tol=1e-6, abs_tol=1e-3), (gx, gy, coef[0])
