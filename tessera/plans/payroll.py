@@ -566,3 +566,12 @@ PAYROLL_PROFILE_SQL = " UNION ALL ".join(_profile_sql(c, k) for c, k in _PROFILE
 ABOVE_BENCHMARK_SQL = f"""WITH {_CLEAN_CTE}, {_ABOVE_CTE}
 SELECT c.fiscal_year, c.agency_name, c.title_description, {_PAY} AS pay, b.benchmark, {_PAY} - b.benchmark AS savings
 FROM clean c JOIN bench b ON c.fiscal_year = b.fiscal_year WHERE {_PAY} > b.benchmark"""
+
+_EXPORT_COLUMNS = [c.split()[0] for c in EXPORT_SCHEMA.split(", ")]
+_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?$"
+
+LAND_PAYROLL_EXPORT_SQL = (
+    "SELECT " + ", ".join(_EXPORT_COLUMNS[:_EXPORT_COLUMNS.index("agency_start_date") + 1])
+    + f", CASE WHEN regexp_matches(agency_start_date, '{_ISO}') THEN TRY_CAST(agency_start_date AS TIMESTAMP) END"
+    + " AS start_date, " + ", ".join(_EXPORT_COLUMNS[_EXPORT_COLUMNS.index("agency_start_date") + 1:])
+    + " FROM payroll_rows")

@@ -28,6 +28,7 @@ WITH_SQL = {
     "performance_pay": (payroll.run_performance_pay, payroll.PERFORMANCE_PAY_SQL),
     "performance_pay_spread": (payroll.run_performance_pay_spread, payroll.PERFORMANCE_PAY_SPREAD_SQL),
     "payroll_profile": (payroll.run_payroll_profile, payroll.PAYROLL_PROFILE_SQL),
+    "land_payroll_export": (payroll.run_land_payroll_export, payroll.LAND_PAYROLL_EXPORT_SQL),
 }
 
 
