@@ -6,7 +6,7 @@ import pytest
 
 from tessera.plans import elections
 from tessera.streaming import latest_pages
-from conftest import assert_same_as_sql
+from sqlcheck import assert_same_as_sql
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import payroll
-from conftest import assert_same_as_sql
+from sqlcheck import assert_same_as_sql
 
 WITH_SQL = {
     "clean_payroll": (payroll.run_clean_payroll, payroll.CLEAN_PAYROLL_SQL),

@@ -6,7 +6,7 @@ import pytest
 
 from tessera.operators.joins import band_join
 from tessera.plans import playlists
-from conftest import assert_same_as_sql
+from sqlcheck import assert_same_as_sql
 
 WITH_SQL = {
     "flatten_playlists": (playlists.run_flatten_playlists, playlists.FLATTEN_PLAYLISTS_SQL),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import numeric_or_zero, safe_long
 from tessera.plans import transit
-from conftest import assert_same_as_sql
+from sqlcheck import assert_same_as_sql
 
 WITH_SQL = {
     "clean_energy": (transit.run_clean_energy, transit.CLEAN_ENERGY_SQL),
