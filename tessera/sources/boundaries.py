@@ -25,6 +25,8 @@ FEATURE_SCHEMA = ("path string, layer string, feature int, attributes map<string
 KNOWN_CRS = {"North_American_1983": "EPSG:4269", "NAD83": "EPSG:4269",
              "WGS_1984": "EPSG:4326", "WGS84": "EPSG:4326"}
 POLYGON_TYPES = (5, 15, 25)
+# Features handed back to Spark per Arrow batch (boundary polygons can be large).
+OUTPUT_FEATURES = 1024
 
 
 def signed_area(ring) -> float:
@@ -136,9 +138,9 @@ def _decode(batches):
     schema = pa.schema([("path", pa.string()), ("layer", pa.string()), ("feature", pa.int32()),
                         ("attributes", pa.map_(pa.string(), pa.string())),
                         ("geometry", pa.list_(pa.list_(pa.list_(point)))), ("crs", pa.string())])
+    out = {name: [] for name in schema.names}
     for batch in batches:
         cols = batch.to_pydict()
-        out = {name: [] for name in schema.names}
         for path, content in zip(cols["path"], cols["content"]):
             for layer, i, values, geometry, crs in archive_features(content):
                 out["path"].append(path)
@@ -147,7 +149,10 @@ def _decode(batches):
                 out["attributes"].append(list(values.items()))
                 out["geometry"].append(geometry)
                 out["crs"].append(crs)
-        yield pa.RecordBatch.from_pydict(out, schema=schema)
+                if len(out["path"]) >= OUTPUT_FEATURES:
+                    yield pa.RecordBatch.from_pydict(out, schema=schema)
+                    out = {name: [] for name in schema.names}
+    yield pa.RecordBatch.from_pydict(out, schema=schema)
 
 
 def scan_boundaries(spark: SparkSession, folder: str, glob: str = "*.zip") -> DataFrame:

@@ -168,6 +168,10 @@ def page_cells(html: str | None) -> list[tuple[int, int, int, bool, str, str]]:
             for t, r, _, cells in page_rows(html) for c, cell in enumerate(cells) if cell is not None]
 
 
+# Decoded rows handed back to Spark per Arrow batch; input batches are already bounded in bytes
+# by spark.sql.execution.arrow.maxBytesPerBatch, so a worker holds little more than one of each.
+OUTPUT_ROWS = 8192
+
 ROW_SCHEMA = ("page_id long, table_index int, row_index int, header_row boolean, "
               "cells array<struct<text:string, trimmed:string, is_header:boolean>>")
 
@@ -178,9 +182,9 @@ def _decode_rows(batches):
                         ("header_row", pa.bool_()),
                         ("cells", pa.list_(pa.struct([("text", pa.string()), ("trimmed", pa.string()),
                                                       ("is_header", pa.bool_())])))])
+    out = {name: [] for name in schema.names}
     for batch in batches:
         cols = batch.to_pydict()
-        out = {name: [] for name in schema.names}
         for page_id, html in zip(cols["page_id"], cols["html"]):
             for table, row, header_row, cells in page_rows(html):
                 out["page_id"].append(page_id)
@@ -189,7 +193,10 @@ def _decode_rows(batches):
                 out["header_row"].append(header_row)
                 out["cells"].append([None if c is None else {"text": c[0], "trimmed": c[1], "is_header": c[2]}
                                      for c in cells])
-        yield pa.RecordBatch.from_pydict(out, schema=schema)
+            if len(out["page_id"]) >= OUTPUT_ROWS:
+                yield pa.RecordBatch.from_pydict(out, schema=schema)
+                out = {name: [] for name in schema.names}
+    yield pa.RecordBatch.from_pydict(out, schema=schema)
 
 
 def html_rows(pages: DataFrame) -> DataFrame:

@@ -20,6 +20,8 @@ from tessera.functions import safe_double, safe_long, trim_unicode
 ship_by_value(__name__)
 
 CELL_SCHEMA = "path string, row int, col int, text string"
+# Cells handed back to Spark per Arrow batch, so a large sheet never sits whole in one batch.
+OUTPUT_ROWS = 65536
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
@@ -95,16 +97,19 @@ def workbook_cells_of(content: bytes):
 def _decode(batches):
     import pyarrow as pa
     schema = pa.schema([("path", pa.string()), ("row", pa.int32()), ("col", pa.int32()), ("text", pa.string())])
+    out = {name: [] for name in schema.names}
     for batch in batches:
         cols = batch.to_pydict()
-        out = {name: [] for name in schema.names}
         for path, content in zip(cols["path"], cols["content"]):
             for row, col, text in workbook_cells_of(content):
                 out["path"].append(path)
                 out["row"].append(row)
                 out["col"].append(col)
                 out["text"].append(text)
-        yield pa.RecordBatch.from_pydict(out, schema=schema)
+                if len(out["path"]) >= OUTPUT_ROWS:
+                    yield pa.RecordBatch.from_pydict(out, schema=schema)
+                    out = {name: [] for name in schema.names}
+    yield pa.RecordBatch.from_pydict(out, schema=schema)
 
 
 def scan_workbooks(spark: SparkSession, folder: str, glob: str = "*.xlsx") -> DataFrame:
