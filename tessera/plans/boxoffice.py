@@ -61,7 +61,7 @@ def lookup_replies(lookups: DataFrame) -> DataFrame:
                             ["query_title", "query_year"], ["requested_at", "lookup_id"])
     year_text = F.regexp_extract(_na(F.col("r.Year")), r"([0-9]{4})", 1)
     return latest.select(
-        _na(F.col("r.Title")).alias("title"),
+        "query_title", "query_year", _na(F.col("r.Title")).alias("title"),
         F.when(year_text != "", year_text.cast("int")).alias("reply_year"),
         _na(F.col("r.Genre")).alias("genres"), _na(F.col("r.Rated")).alias("rated"),
         safe_double(trim_unicode(_na(F.col("r.imdbRating")))).alias("score"),
@@ -69,11 +69,17 @@ def lookup_replies(lookups: DataFrame) -> DataFrame:
         parse_digits(_na(F.col("r.BoxOffice"))).alias("box_office"))
 
 
-def enrich_movies(movies: DataFrame, lookups: DataFrame) -> DataFrame:
-    """Chart rows left-joined to replies on the returned title and year."""
+def enrich_movies(movies: DataFrame, lookups: DataFrame, join_on: str = "returned") -> DataFrame:
+    """Chart rows left-joined to replies on the returned title and year (default), so films the
+    service respells stay unmatched; ``join_on="request"`` joins on the requested title and year."""
+    if join_on not in ("returned", "request"):
+        raise ValueError("join_on must be 'returned' or 'request'")
     replies = lookup_replies(lookups)
-    joined = movies.join(replies, (movies["movie"] == replies["title"]) & (movies["year"] == replies["reply_year"]),
-                         "left")
+    if join_on == "returned":
+        cond = (movies["movie"] == replies["title"]) & (movies["year"] == replies["reply_year"])
+    else:
+        cond = (movies["movie"] == replies["query_title"]) & (movies["year"] == replies["query_year"])
+    joined = movies.join(replies, cond, "left")
     return joined.select("year", "movie", "gross", "genres", "rated", "score", "runtime", "box_office")
 
 

@@ -191,22 +191,39 @@ def cooccurring_by_name(tracks: DataFrame, anchor_names: Sequence[str]) -> DataF
     return rows.groupBy("track_name").agg(F.count(F.lit(1)).alias("count"))
 
 
-def same_key_tempo(songs: DataFrame, anchor_names: Sequence[str], tolerance: float = 10.0) -> DataFrame:
-    """Songs in an anchor's key with tempo within ``tolerance`` (inclusive), other than that anchor."""
-    anchors = anchor_rows(songs, anchor_names).select(
-        F.col("id").alias("anchor_id"), F.col("key").alias("_akey"), F.col("tempo").alias("_atempo"))
+def same_key_tempo(songs: DataFrame, anchor_names: Sequence[str], tolerance: float = 10.0,
+                   first_only: bool = False) -> DataFrame:
+    """Songs in an anchor's key with tempo within ``tolerance`` (inclusive), other than that anchor.
+
+    By default every anchor row is used and only the anchor itself is excluded. With
+    ``first_only`` (the shorter report form), only the first name's anchor row with the smallest id
+    is used, and every song carrying an anchor name is excluded.
+    """
+    rows = first_anchor(songs, anchor_names[0]) if first_only else anchor_rows(songs, anchor_names)
+    anchors = rows.select(F.col("id").alias("anchor_id"), F.col("key").alias("_akey"),
+                          F.col("tempo").alias("_atempo"))
     cand = songs.where(F.col("key").isNotNull() & F.col("tempo").isNotNull()) \
         .select("id", "name", "key", "tempo")
     hits = band_join(cand, anchors, equal=[("key", "_akey")], bands=[("tempo", "_atempo", tolerance, False)])
-    return hits.where(F.col("id") != F.col("anchor_id")).select("anchor_id", "id", "name", "key", "tempo")
+    hits = hits.where(F.col("id") != F.col("anchor_id"))
+    if first_only:
+        hits = hits.where(~F.coalesce(F.col("name").isin(*anchor_names), F.lit(False)))
+    return hits.select("anchor_id", "id", "name", "key", "tempo")
 
 
-def same_artist(songs: DataFrame, anchor_names: Sequence[str]) -> DataFrame:
+def same_artist(songs: DataFrame, anchor_names: Sequence[str], exclude_by: str = "id") -> DataFrame:
+    """Catalogue rows with exactly an anchor's artist text, anchors excluded by id (default) or,
+    with ``exclude_by="name"``, every row carrying an anchor name."""
+    if exclude_by not in ("id", "name"):
+        raise ValueError("exclude_by must be 'id' or 'name'")
     anchors = anchor_rows(songs, anchor_names)
     texts = anchors.select("artists").where(F.col("artists").isNotNull()).distinct()
-    ids = anchors.select("id").distinct()
-    return (songs.join(checked_broadcast(texts), "artists", "left_semi")
-            .join(checked_broadcast(ids), "id", "left_anti").select("id", "name", "artists"))
+    same = songs.join(checked_broadcast(texts), "artists", "left_semi")
+    if exclude_by == "name":
+        same = same.where(~F.coalesce(F.col("name").isin(*anchor_names), F.lit(False)))
+    else:
+        same = same.join(checked_broadcast(anchors.select("id").distinct()), "id", "left_anti")
+    return same.select("id", "name", "artists")
 
 
 def first_anchor(songs: DataFrame, anchor_name: str) -> DataFrame:

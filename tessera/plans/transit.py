@@ -7,6 +7,8 @@ and awards. UPT means unlinked passenger trips.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -159,7 +161,7 @@ def agency_efficiency(emissions: DataFrame) -> DataFrame:
         bucketize(F.col("total_upt"), SIZE_BOUNDS, SIZE_LABELS).alias("agency_size"))
 
 
-def efficiency_awards(agencies: DataFrame) -> DataFrame:
+def efficiency_awards(agencies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Lowest emissions per trip per size tier and overall, and the highest overall; ties kept.
 
     Every agency row is offered to the awards it can win (its tier's, and both overall ones,
@@ -173,21 +175,26 @@ def efficiency_awards(agencies: DataFrame) -> DataFrame:
         F.struct(F.lit("highest_overall").alias("award"), (-e).alias("key")))
     candidates = rated.select("agency", "state", "emissions_per_upt", F.explode(offers).alias("o")) \
         .select("o.award", "agency", "state", "emissions_per_upt", "o.key")
-    return top_k_ties(candidates.where(F.col("award").isNotNull()), 1, "key", by=["award"], ascending=True) \
+    return top_k_ties(candidates.where(F.col("award").isNotNull()), 1, "key", by=["award", *by], ascending=True) \
         .select("award", "agency", "state", "emissions_per_upt")
 
 
-def emissions_avoided(agencies: DataFrame) -> DataFrame:
-    car = F.col("total_miles") * CAR_CO2_PER_GALLON * CAR_UNIT_SCALE / CAR_MILES_PER_GALLON
+def emissions_avoided(agencies: DataFrame, unit_scale: float = CAR_UNIT_SCALE) -> DataFrame:
+    """Car emissions for the same miles minus the agency's emissions, and the leader (ties kept).
+
+    ``unit_scale`` multiplies the per-gallon figure: 1000 by default (grams), 1 for kilograms.
+    """
+    car = F.col("total_miles") * CAR_CO2_PER_GALLON * unit_scale / CAR_MILES_PER_GALLON
     scored = agencies.select("agency", "state", car.alias("car_emissions"),
                              (car - F.col("total_emissions")).alias("emissions_avoided"))
     best = scored.agg(F.max("emissions_avoided")).scalar()
     return scored.withColumn("is_leader", F.coalesce(F.col("emissions_avoided") == best, F.lit(False)))
 
 
-def electrification(energy: DataFrame) -> DataFrame:
+def electrification(energy: DataFrame, fuel_cols: Sequence[str] = FUEL_COLUMNS) -> DataFrame:
+    """Electric fuel as a percent of the fuels in ``fuel_cols`` per agency, and the leader (ties kept)."""
     electric = sum((F.col(c) for c in ELECTRIC_COLUMNS[1:]), F.col(ELECTRIC_COLUMNS[0]))
-    total = sum((F.col(c) for c in FUEL_COLUMNS[1:]), F.col(FUEL_COLUMNS[0]))
+    total = sum((F.col(c) for c in fuel_cols[1:]), F.col(fuel_cols[0]))
     per = energy.groupBy("agency_name").agg(F.sum(electric).alias("electric"), F.sum(total).alias("total_fuel"))
     per = per.withColumn("electric_pct", F.try_divide(100 * F.col("electric"), F.col("total_fuel")))
     best = per.agg(F.max("electric_pct")).scalar()

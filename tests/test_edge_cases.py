@@ -131,3 +131,32 @@ def test_decoy_table_then_county_table(spark):
     chosen = choose_tables(html_rows(pages), lambda t: t.rlike("County"), {}, label=True).first()
     assert chosen["_table"] == 1 and chosen["header_label"] == "County"
     assert unique_names(["County", "Party A", "Party A"]) == ["county", "party_a", "party_a_2"]
+
+
+def test_report_forms_and_alternatives(spark):
+    songs = spark.createDataFrame(
+        [("a1", "Anchor", "['P']", 5, 100.0), ("a0", "Anchor", "['P']", 5, 150.0), ("b", "Anchor", "['Q']", 5, 101.0),
+         ("x", "X", "['P']", 5, 105.0), ("y", "Y", "['Q']", 5, 149.0)],
+        "id string, name string, artists string, key int, tempo double")
+    every = {(r["anchor_id"], r["id"]) for r in playlists.same_key_tempo(songs, ["Anchor"]).collect()}
+    assert ("a1", "x") in every and ("a0", "y") in every and ("a1", "b") in every
+    first = {(r["anchor_id"], r["id"]) for r in playlists.same_key_tempo(songs, ["Anchor"], first_only=True).collect()}
+    assert first == {("a0", "y")}
+    assert {r["id"] for r in playlists.same_artist(songs, ["Anchor"]).collect()} == {"x", "y"}
+    assert {r["id"] for r in playlists.same_artist(songs, ["Anchor"], exclude_by="name").collect()} == {"x", "y"}
+    agencies = spark.createDataFrame([("A", "NY", 1.0, "Small"), ("A", "NJ", 2.0, "Small"), ("B", "NY", 3.0, "Small")],
+                                     "agency string, state string, emissions_per_upt double, agency_size string")
+    per_agency = transit.efficiency_awards(agencies, by=["agency"]).where("award = 'lowest_overall'")
+    assert sorted((r["agency"], r["state"]) for r in per_agency.collect()) == [("A", "NY"), ("B", "NY")]
+    eff = spark.createDataFrame([("A", "NY", 24.2, 0.0)], "agency string, state string, total_miles double, total_emissions double")
+    assert abs(transit.emissions_avoided(eff, unit_scale=1).first()["car_emissions"] - 8.89) < 1e-9
+
+
+def test_enrich_on_request(spark):
+    movies = spark.createDataFrame([(2020, "Ash", 10)], "year int, movie string, gross long")
+    # Made-up reply whose returned title differs from the requested one.
+    lookups = spark.createDataFrame(
+        [(1, "Ash", 2020, dt.datetime(2024, 1, 1), 200, '{"Response": "True", "Title": "ASH!", "Year": "2020", "Genre": "Drama"}')],
+        "lookup_id long, query_title string, query_year int, requested_at timestamp, http_status int, body string")
+    assert boxoffice.enrich_movies(movies, lookups).first()["genres"] is None
+    assert boxoffice.enrich_movies(movies, lookups, join_on="request").first()["genres"] == "Drama"
