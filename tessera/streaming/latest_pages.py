@@ -1,12 +1,13 @@
 """Keep the latest good copy of every fetched page as fetches stream in, in any order.
 
-Fetch records arrive as Parquet files in a folder. A streaming aggregation keeps, per
-(topic, page_key), the maximum of (fetched_at, page_id, url, html) over usable fetches, so an
-older fetch arriving late can never replace a newer one. Each micro-batch's updated keys are
-appended to the landed table under ``batch=<id>/attempt-<uuid>``; a batch replayed after a crash
-finds its committed attempt and writes nothing, and readers take the maximum per key over all
-committed attempts. The checkpoint folder lets a stopped job resume without losing or repeating
-keys.
+Fetch records arrive as Parquet files in a folder and are read with Structured Streaming. The
+stream keeps no state: each micro-batch reduces its own usable fetches to the newest per
+(topic, page_key) (ties: larger page_id). Winners not newer than a copy already landed are
+dropped by an anti-join on key columns only, and the rest are appended to the landed table under
+``batch=<id>/attempt-<uuid>``. Readers take the newest row per key over all committed attempts, so
+an older fetch arriving late never replaces a newer one, and the state store never holds page
+bodies. A batch replayed after a crash finds its committed attempt and writes nothing; the
+checkpoint folder lets a stopped job resume without losing or repeating keys.
 """
 
 from __future__ import annotations
@@ -22,13 +23,13 @@ from tessera.sources.landing import COMMIT_MARKER, _fs, landing_folder
 PAGE_SCHEMA = ("page_id long, topic string, page_key string, url string, fetched_at timestamp_ntz, "
                "http_status int, html string")
 LATEST_COLUMNS = ("topic", "page_key", "page_id", "url", "fetched_at", "html")
+KEYS = ("topic", "page_key")
 
 
-def latest_by_key(fetches: DataFrame) -> DataFrame:
-    """Streaming-safe aggregation: the newest usable fetch per key (ties: larger page_id)."""
+def newest_in_batch(fetches: DataFrame) -> DataFrame:
+    """The newest usable fetch per key within one batch of fetches (ties: larger page_id)."""
     good = fetches.where((F.col("http_status") == 200) & F.col("html").isNotNull())
-    return good.groupBy("topic", "page_key").agg(
-        F.max(F.struct("fetched_at", "page_id", "url", "html")).alias("best"))
+    return latest_per_key(good.select(*LATEST_COLUMNS), list(KEYS), ["fetched_at", "page_id"])
 
 
 def _committed(spark: SparkSession, pattern: str) -> list[str]:
@@ -37,13 +38,25 @@ def _committed(spark: SparkSession, pattern: str) -> list[str]:
     return [] if found is None else sorted(str(s.getPath().getParent().toString()) for s in found)
 
 
+def _not_older_than_landed(best: DataFrame, spark: SparkSession, landed: str) -> DataFrame:
+    """Rows of ``best`` with no landed copy of the same key that is as new or newer."""
+    dirs = _committed(spark, f"{landed}/batch=*/attempt-*/{COMMIT_MARKER}")
+    if not dirs:
+        return best
+    known = spark.read.parquet(*dirs).select(
+        *[F.col(k).alias(f"_{k}") for k in KEYS], F.col("fetched_at").alias("_f"), F.col("page_id").alias("_p"))
+    newer = (F.col("_f") > F.col("fetched_at")) | ((F.col("_f") == F.col("fetched_at")) & (F.col("_p") >= F.col("page_id")))
+    cond = [F.col(k) == F.col(f"_{k}") for k in KEYS] + [newer]
+    return best.join(known, cond, "left_anti")
+
+
 def _upsert(landed: str):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         folder = f"{landed}/batch={batch_id:012d}"
         if _committed(spark, f"{folder}/attempt-*/{COMMIT_MARKER}"):
             return
-        rows = batch.select("topic", "page_key", "best.*")
+        rows = _not_older_than_landed(newest_in_batch(batch), spark, landed)
         rows.write.mode("errorifexists").parquet(f"{folder}/attempt-{uuid.uuid4().hex}")
     return write_batch
 
@@ -63,8 +76,7 @@ def run_stream(spark: SparkSession, source_dir: str, landed: str, checkpoint: st
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     fetches = reader.parquet(source_dir)
-    query = (latest_by_key(fetches).writeStream.outputMode("update")
-             .foreachBatch(_upsert(landed)).option("checkpointLocation", checkpoint)
+    query = (fetches.writeStream.foreachBatch(_upsert(landed)).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
