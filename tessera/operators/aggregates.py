@@ -90,3 +90,14 @@ def profile_table(df: DataFrame) -> DataFrame:
         "column_name", types[F.col("column_name")].alias("data_type"),
         F.col("row_count").cast("long"), F.col("null_count").cast("long"),
         F.col("distinct_count").cast("long"), "min_value", "max_value")
+
+
+def exact_sum(col, scale: int = 6) -> Column:
+    """Sum of a double column carried out in decimal (values rounded to ``scale`` places first),
+    returned as double; 0 when there is nothing to add.
+
+    Summing doubles gives results that depend on the order rows meet, so two totals that are equal
+    in value can differ in their last bits and swap places in a ranking. Money compared or ranked
+    by its totals is summed exactly instead.
+    """
+    return F.coalesce(F.sum(as_col(col).cast(f"decimal(28,{scale})")).cast("double"), F.lit(0.0))

@@ -11,13 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import clean_text, format_currency, parse_iso_timestamp
-from tessera.operators.aggregates import strict_sum, sum_or_zero
+from tessera.operators.aggregates import exact_sum, strict_sum, sum_or_zero
 from tessera.operators.joins import attach_row
 from tessera.operators.ranking import ordinal, top_k
 from tessera.operators.stats import box_stats
 from tessera.plans.sqltext import clean_sql, num_sql
 from tessera.sources.landing import land_copy, land_once, landing_folder
-from tessera.tables import read_table
+from tessera.tables import read_table, spread
 
 # Text columns normalised by the cleaning step.
 TEXT_COLUMNS = ("agency_name", "first_name", "last_name", "work_location_borough",
@@ -93,7 +93,7 @@ def total_compensation(clean: DataFrame) -> DataFrame:
 def compensation_by_person(clean: DataFrame) -> DataFrame:
     """Summed total compensation per (first, last) name, numbered largest first."""
     sums = clean.groupBy("first_name", "last_name").agg(
-        sum_or_zero(total_compensation_expr()).cast("double").alias("total_compensation"))
+        exact_sum(total_compensation_expr()).alias("total_compensation"))
     order = [F.col("total_compensation").desc_nulls_last(), F.col("last_name").asc_nulls_last(),
              F.col("first_name").asc_nulls_last()]
     return ordinal(sums, order).select("first_name", "last_name", "total_compensation", "rank_position")
@@ -111,14 +111,14 @@ def top_title_by_base(clean: DataFrame) -> DataFrame:
 
 def top_person_year(clean: DataFrame) -> DataFrame:
     sums = _named(clean).groupBy("first_name", "last_name", "fiscal_year").agg(
-        sum_or_zero(pay()).cast("double").alias("total_payroll"))
+        exact_sum(pay()).alias("total_payroll"))
     return top_k(sums, 1, [F.col("total_payroll").desc(), F.col("last_name").asc(),
                            F.col("first_name").asc(), F.col("fiscal_year").asc_nulls_last()])
 
 
 def top_overtime_person(clean: DataFrame) -> DataFrame:
     sums = _named(clean).groupBy("first_name", "last_name").agg(
-        sum_or_zero(_num("ot_hours")).cast("double").alias("total_overtime_hours"))
+        exact_sum(_num("ot_hours")).alias("total_overtime_hours"))
     return top_k(sums, 1, [F.col("total_overtime_hours").desc(), F.col("last_name").asc(),
                            F.col("first_name").asc()])
 
@@ -158,14 +158,14 @@ def payroll_by_year(clean: DataFrame, years: int = 10) -> DataFrame:
     """Total pay per fiscal year for years at most ``years`` before the latest."""
     latest = clean.agg(F.max("fiscal_year")).scalar()
     return (clean.where(F.col("fiscal_year").isNotNull() & (F.col("fiscal_year") >= latest - years))
-            .groupBy("fiscal_year").agg(sum_or_zero(pay()).cast("double").alias("aggregate_payroll")))
+            .groupBy("fiscal_year").agg(exact_sum(pay()).alias("aggregate_payroll")))
 
 
 def benchmark_by_year(clean: DataFrame, first: str = BENCHMARK_PERSON[0],
                       last: str = BENCHMARK_PERSON[1]) -> DataFrame:
     """The official's summed pay per fiscal year: at most one row per year."""
     return (clean.where(_is_person(first, last) & F.col("fiscal_year").isNotNull())
-            .groupBy("fiscal_year").agg(sum_or_zero(pay()).cast("double").alias("benchmark")))
+            .groupBy("fiscal_year").agg(exact_sum(pay()).alias("benchmark")))
 
 
 def rows_above_cap(clean: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -181,7 +181,7 @@ def rows_above_cap(clean: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def cap_savings_groups(above: DataFrame) -> DataFrame:
     return above.groupBy("agency_name", "title_description").agg(
-        F.count(F.lit(1)).alias("rows_above"), F.sum("savings").alias("total_savings"))
+        F.count(F.lit(1)).alias("rows_above"), exact_sum("savings").alias("total_savings"))
 
 
 def _cap_order() -> list[Column]:
@@ -291,7 +291,7 @@ def read_payroll_csv(spark: SparkSession, path: str) -> DataFrame:
 # Jobs over a folder of raw tables -------------------------------------------------------------
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_payroll(read_table(spark, data_dir, "payroll_rows"))
+    return clean_payroll(spread(read_table(spark, data_dir, "payroll_rows")))
 
 
 def run_clean_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -400,6 +400,11 @@ def run_land_payroll_export(spark, data_dir):
 
 # The same answers in plain SQL (DuckDB dialect) over the raw tables, for independent checks ----
 
+def _exact(expr: str) -> str:
+    """Exact decimal sum returned as double, as ``exact_sum`` computes it."""
+    return f"coalesce(sum(CAST({expr} AS DECIMAL(28,6))), 0)::DOUBLE"
+
+
 _CLEAN_CTE = (
     "clean AS (SELECT "
     + ", ".join(f"{clean_sql(c)} AS {c}" if c in TEXT_COLUMNS else c for c in CLEAN_COLUMNS)
@@ -413,12 +418,12 @@ _COMP = (f"CASE WHEN {num_sql('base_salary')} IS NOT NULL THEN {num_sql('base_sa
 _NAMED = "first_name IS NOT NULL AND last_name IS NOT NULL"
 _OFFICIAL = "first_name = 'Odalys' AND last_name = 'Quintrell'"
 _ABOVE_CTE = (
-    f"bench AS (SELECT fiscal_year, coalesce(sum({_PAY}), 0) AS benchmark FROM clean "
+    f"bench AS (SELECT fiscal_year, {_exact(_PAY)} AS benchmark FROM clean "
     f"WHERE {_OFFICIAL} AND fiscal_year IS NOT NULL GROUP BY fiscal_year), "
     f"above AS (SELECT c.agency_name, c.title_description, {_PAY} - b.benchmark AS savings "
     f"FROM clean c JOIN bench b ON c.fiscal_year = b.fiscal_year WHERE {_PAY} > b.benchmark), "
     "groups AS (SELECT agency_name, title_description, count(*) AS rows_above, "
-    "sum(savings) AS total_savings, row_number() OVER (ORDER BY sum(savings) DESC, "
+    f"{_exact('savings')} AS total_savings, row_number() OVER (ORDER BY {_exact('savings')} DESC, "
     "agency_name ASC NULLS LAST, title_description ASC NULLS LAST) AS rank_position "
     "FROM above GROUP BY agency_name, title_description)")
 
@@ -438,7 +443,7 @@ SELECT fiscal_year, first_name, last_name, agency_name, title_description, {_COM
 FROM clean"""
 
 COMPENSATION_BY_PERSON_SQL = f"""WITH {_CLEAN_CTE},
-sums AS (SELECT first_name, last_name, coalesce(sum({_COMP}), 0)::DOUBLE AS total_compensation
+sums AS (SELECT first_name, last_name, {_exact(_COMP)} AS total_compensation
          FROM clean GROUP BY first_name, last_name)
 SELECT first_name, last_name, total_compensation,
        row_number() OVER (ORDER BY total_compensation DESC, last_name ASC NULLS LAST,
@@ -451,12 +456,12 @@ GROUP BY title_description HAVING avg({num_sql('base_salary')}) IS NOT NULL
 ORDER BY avg_base_salary DESC, title_description ASC NULLS LAST LIMIT 1"""
 
 TOP_PERSON_YEAR_SQL = f"""WITH {_CLEAN_CTE}
-SELECT first_name, last_name, fiscal_year, coalesce(sum({_PAY}), 0)::DOUBLE AS total_payroll FROM clean
+SELECT first_name, last_name, fiscal_year, {_exact(_PAY)} AS total_payroll FROM clean
 WHERE {_NAMED} GROUP BY first_name, last_name, fiscal_year
 ORDER BY total_payroll DESC, last_name, first_name, fiscal_year ASC NULLS LAST LIMIT 1"""
 
 TOP_OVERTIME_PERSON_SQL = f"""WITH {_CLEAN_CTE}
-SELECT first_name, last_name, coalesce(sum({num_sql('ot_hours')}), 0)::DOUBLE AS total_overtime_hours
+SELECT first_name, last_name, {_exact(num_sql('ot_hours'))} AS total_overtime_hours
 FROM clean WHERE {_NAMED} GROUP BY first_name, last_name
 ORDER BY total_overtime_hours DESC, last_name, first_name LIMIT 1"""
 
@@ -484,7 +489,7 @@ WHERE work_location_borough IS NULL
    OR work_location_borough NOT IN ('Northgate', 'Riverbend', 'Eastwick', 'Harbor Isle', 'Westfield')"""
 
 PAYROLL_BY_YEAR_SQL = f"""WITH {_CLEAN_CTE}
-SELECT fiscal_year, coalesce(sum({_PAY}), 0)::DOUBLE AS aggregate_payroll FROM clean
+SELECT fiscal_year, {_exact(_PAY)} AS aggregate_payroll FROM clean
 WHERE fiscal_year >= (SELECT max(fiscal_year) FROM clean) - 10 GROUP BY fiscal_year"""
 
 PAYROLL_CAP_SAVINGS_SQL = f"""WITH {_CLEAN_CTE}, {_ABOVE_CTE}
