@@ -101,3 +101,12 @@ def exact_sum(col, scale: int = 6) -> Column:
     by its totals is summed exactly instead.
     """
     return F.coalesce(F.sum(as_col(col).cast(f"decimal(28,{scale})")).cast("double"), F.lit(0.0))
+
+
+def exact_mean(col, scale: int = 6) -> Column:
+    """Mean of a double column over non-null values, summed exactly in decimal (see ``exact_sum``),
+    returned as double; null when there are no values. Equal groups of values give equal means
+    whatever order their rows meet in."""
+    c = as_col(col)
+    total = F.sum(c.cast(f"decimal(28,{scale})"))
+    return F.try_divide(total.cast("double"), F.count(c).cast("double"))

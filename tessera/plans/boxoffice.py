@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import month_label, parse_digits, parse_first_number, safe_double, trim_unicode
+from tessera.operators.aggregates import exact_mean
 from tessera.operators.ranking import latest_per_key, top_k_ties
 from tessera.operators.stats import gini, linear_fit, loess_grid
 from tessera.plans import pages as pagedata
@@ -94,7 +95,7 @@ def genre_share(enriched: DataFrame) -> DataFrame:
 
 
 def top_genres(shares: DataFrame, k: int = 6) -> DataFrame:
-    means = shares.groupBy("genre").agg(F.avg("share").alias("mean_share"))
+    means = shares.groupBy("genre").agg(exact_mean("share", 15).alias("mean_share"))
     best = top_k_ties(means, k, "mean_share")
     return shares.join(best, "genre").select("year", "genre", "share", "mean_share")
 

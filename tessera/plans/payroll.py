@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import clean_text, format_currency, parse_iso_timestamp
-from tessera.operators.aggregates import exact_sum, strict_sum, sum_or_zero
+from tessera.operators.aggregates import exact_mean, exact_sum, strict_sum, sum_or_zero
 from tessera.operators.joins import attach_row
 from tessera.operators.ranking import ordinal, top_k
 from tessera.operators.stats import box_stats
@@ -104,7 +104,7 @@ def _named(clean: DataFrame) -> DataFrame:
 
 
 def top_title_by_base(clean: DataFrame) -> DataFrame:
-    means = clean.groupBy("title_description").agg(F.avg(_num("base_salary")).alias("avg_base_salary"))
+    means = clean.groupBy("title_description").agg(exact_mean(_num("base_salary")).alias("avg_base_salary"))
     return top_k(means.where(F.col("avg_base_salary").isNotNull()), 1,
                  [F.col("avg_base_salary").desc(), F.col("title_description").asc_nulls_last()])
 
@@ -124,7 +124,7 @@ def top_overtime_person(clean: DataFrame) -> DataFrame:
 
 
 def top_agency_mean_pay(clean: DataFrame) -> DataFrame:
-    means = clean.groupBy("agency_name").agg(F.avg(pay()).alias("avg_total_payroll"))
+    means = clean.groupBy("agency_name").agg(exact_mean(pay()).alias("avg_total_payroll"))
     return top_k(means.where(F.col("avg_total_payroll").isNotNull()), 1,
                  [F.col("avg_total_payroll").desc(), F.col("agency_name").asc_nulls_last()])
 
@@ -405,6 +405,11 @@ def _exact(expr: str) -> str:
     return f"coalesce(sum(CAST({expr} AS DECIMAL(28,6))), 0)::DOUBLE"
 
 
+def _exact_mean(expr: str) -> str:
+    """Mean with an exact decimal sum, as ``exact_mean`` computes it."""
+    return f"(sum(CAST({expr} AS DECIMAL(28,6)))::DOUBLE / count({expr}))"
+
+
 _CLEAN_CTE = (
     "clean AS (SELECT "
     + ", ".join(f"{clean_sql(c)} AS {c}" if c in TEXT_COLUMNS else c for c in CLEAN_COLUMNS)
@@ -451,8 +456,8 @@ SELECT first_name, last_name, total_compensation,
 FROM sums"""
 
 TOP_TITLE_BY_BASE_SQL = f"""WITH {_CLEAN_CTE}
-SELECT title_description, avg({num_sql('base_salary')}) AS avg_base_salary FROM clean
-GROUP BY title_description HAVING avg({num_sql('base_salary')}) IS NOT NULL
+SELECT title_description, {_exact_mean(num_sql('base_salary'))} AS avg_base_salary FROM clean
+GROUP BY title_description HAVING count({num_sql('base_salary')}) > 0
 ORDER BY avg_base_salary DESC, title_description ASC NULLS LAST LIMIT 1"""
 
 TOP_PERSON_YEAR_SQL = f"""WITH {_CLEAN_CTE}
@@ -466,8 +471,8 @@ FROM clean WHERE {_NAMED} GROUP BY first_name, last_name
 ORDER BY total_overtime_hours DESC, last_name, first_name LIMIT 1"""
 
 TOP_AGENCY_MEAN_PAY_SQL = f"""WITH {_CLEAN_CTE}
-SELECT agency_name, avg({_PAY}) AS avg_total_payroll FROM clean GROUP BY agency_name
-HAVING avg({_PAY}) IS NOT NULL ORDER BY avg_total_payroll DESC, agency_name ASC NULLS LAST LIMIT 1"""
+SELECT agency_name, {_exact_mean(_PAY)} AS avg_total_payroll FROM clean GROUP BY agency_name
+HAVING count({_PAY}) > 0 ORDER BY avg_total_payroll DESC, agency_name ASC NULLS LAST LIMIT 1"""
 
 AGENCY_HEADCOUNT_SQL = f"""WITH {_CLEAN_CTE},
 counts AS (SELECT agency_name, fiscal_year, count(*) AS employee_count FROM clean WHERE {_NAMED}
