@@ -91,3 +91,21 @@ def latest_per_key(df: DataFrame, by: Sequence[str], newest_first: Sequence[str]
     best = df.groupBy(*by).agg(F.max(packed).alias("_best"))
     return best.select(*by, *[F.col(f"_best.{c}").alias(c) for c in list(newest_first) + rest]) \
         .select(*df.columns)
+
+
+def order_categories(df: DataFrame, label: str, metric: str | None = None, how: str = "mean",
+                     descending: bool = False, name: str = "label_order") -> DataFrame:
+    """One row per label with its place ``1..n`` for ordering a categorical axis.
+
+    With ``metric``, labels are ordered by the ``how`` (mean, sum, max, min or count) of the metric
+    over their rows, ties by label; without it, by label text. The aggregate has one row per
+    label (a category axis, small by nature), so it is numbered in one window.
+    """
+    aggs = {"mean": F.avg, "sum": F.sum, "max": F.max, "min": F.min, "count": F.count}
+    if metric is None:
+        per = df.select(label).distinct().withColumn("_m", F.lit(0))
+    else:
+        per = df.groupBy(label).agg(aggs[how](metric).alias("_m"))
+    key = F.col("_m").desc_nulls_last() if descending else F.col("_m").asc_nulls_last()
+    ranked = ordinal_small(per, [key, F.col(label).asc_nulls_last()], name)
+    return ranked.withColumnRenamed("_m", f"{how}_{metric}") if metric else ranked.drop("_m")

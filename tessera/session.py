@@ -14,15 +14,17 @@ def build_session(master: str = "local[*]", app_name: str = "tessera",
                   extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings every job here assumes.
 
-    Session time zone is UTC, ANSI mode stays on, adaptive execution is on. ``checkpoint_dir``
-    is only applied when the cluster has not named one already.
+    Session time zone is UTC, ANSI mode stays on, adaptive execution is on, and checkpoint files
+    of ordinals are removed once nothing refers to them. ``checkpoint_dir`` is only applied when
+    the cluster has not named one already.
     """
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
-               .config("spark.ui.enabled", "false"))
+               .config("spark.ui.enabled", "false")
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true"))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

@@ -101,3 +101,28 @@ def test_file_urls_serve_as_documents(tmp_path):
     assert get_document(page.as_uri()) == (200, "<table><tr><td>1</td></tr></table>")
     status, body = get_document((tmp_path / "missing.html").as_uri(), retries=0)
     assert body is None and status != 200
+
+
+def test_order_categories(spark):
+    from tessera.operators.ranking import order_categories
+    df = spark.createDataFrame([("Mar", 5.0), ("Jan", 1.0), ("Jan", 3.0), ("Feb", 2.0), (None, 9.0)],
+                               "m string, v double")
+    got = [(r["m"], r["label_order"]) for r in order_categories(df, "m", "v").orderBy("label_order").collect()]
+    assert got == [("Feb", 1), ("Jan", 2), ("Mar", 3), (None, 4)]
+    plain = [r["m"] for r in order_categories(df, "m").orderBy("label_order").collect()]
+    assert plain == ["Feb", "Jan", "Mar", None]
+
+
+def test_flat_map_keys_keeps_failures_as_status_rows(spark):
+    from tessera.operators.keyed import flat_map_keys
+
+    def pages_of(year):
+        if year == 2003:
+            raise ValueError("no chart that year")
+        return [(f"film {year} {i}", i) for i in range(year % 3)]
+    keys = spark.createDataFrame([(y,) for y in range(2000, 2006)] + [(2001,)], "year int")
+    out = flat_map_keys(keys, "year", pages_of, "title string, n int", tasks=3).collect()
+    ok = sorted((r["year"], r["title"]) for r in out if r["ok"])
+    assert ok == [(y, f"film {y} {i}") for y in range(2000, 2006) if y != 2003 for i in range(y % 3)]
+    bad = [(r["year"], r["error"]) for r in out if not r["ok"]]
+    assert bad == [(2003, "ValueError: no chart that year")]
