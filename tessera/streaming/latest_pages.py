@@ -38,9 +38,28 @@ def _committed(spark: SparkSession, pattern: str) -> list[str]:
     return [] if found is None else sorted(str(s.getPath().getParent().toString()) for s in found)
 
 
+def _batch_id(folder: str, part: str) -> int:
+    """The number in the ``<part>=<n>`` component of a committed attempt folder."""
+    return int(folder.rstrip("/").split(f"{part}=")[1].split("/")[0])
+
+
+def _landed_folders(spark: SparkSession, landed: str) -> tuple[list[str], int]:
+    """Committed folders that together hold every landed row: the latest committed snapshot (if
+    any) and the committed batches after the last batch it covers; also that batch number."""
+    snapshots = _committed(spark, f"{landed}/snapshot=*/attempt-*/{COMMIT_MARKER}")
+    covered, base = -1, []
+    if snapshots:
+        latest = max(snapshots, key=lambda f: _batch_id(f, "snapshot"))
+        covered, base = _batch_id(latest, "snapshot"), [latest]
+    batches = [f for f in _committed(spark, f"{landed}/batch=*/attempt-*/{COMMIT_MARKER}")
+               if _batch_id(f, "batch") > covered]
+    last = max([covered] + [_batch_id(f, "batch") for f in batches])
+    return base + batches, last
+
+
 def _not_older_than_landed(best: DataFrame, spark: SparkSession, landed: str) -> DataFrame:
     """Rows of ``best`` with no landed copy of the same key that is as new or newer."""
-    dirs = _committed(spark, f"{landed}/batch=*/attempt-*/{COMMIT_MARKER}")
+    dirs, _ = _landed_folders(spark, landed)
     if not dirs:
         return best
     known = spark.read.parquet(*dirs).select(
@@ -82,13 +101,29 @@ def run_stream(spark: SparkSession, source_dir: str, landed: str, checkpoint: st
 
 
 def read_landed(spark: SparkSession, landed: str) -> DataFrame:
-    """The landed table: the newest row per key over all committed micro-batches."""
-    dirs = _committed(spark, f"{landed}/batch=*/attempt-*/{COMMIT_MARKER}")
+    """The landed table: the newest row per key over the latest snapshot and later batches."""
+    dirs, _ = _landed_folders(spark, landed)
     if not dirs:
         return spark.createDataFrame([], "topic string, page_key string, page_id long, url string, "
                                          "fetched_at timestamp_ntz, html string")
     rows = spark.read.parquet(*dirs).select(*LATEST_COLUMNS)
-    return latest_per_key(rows, ["topic", "page_key"], ["fetched_at", "page_id"])
+    return latest_per_key(rows, list(KEYS), ["fetched_at", "page_id"])
+
+
+def compact_landed(spark: SparkSession, landed: str) -> DataFrame:
+    """Write the current newest row per key as a snapshot covering every batch landed so far.
+
+    Later reads (and the stream's check against landed keys) start from the newest snapshot and
+    only add the batches after it, so superseded copies stop costing reads. Nothing is deleted; a
+    snapshot interrupted before its commit marker is ignored. Run it between stream runs.
+    """
+    dirs, last = _landed_folders(spark, landed)
+    if not dirs:
+        return read_landed(spark, landed)
+    folder = f"{landed}/snapshot={last:012d}"
+    if not _committed(spark, f"{folder}/attempt-*/{COMMIT_MARKER}"):
+        read_landed(spark, landed).write.mode("errorifexists").parquet(f"{folder}/attempt-{uuid.uuid4().hex}")
+    return read_landed(spark, landed)
 
 
 def run_latest_pages(spark: SparkSession, data_dir: str) -> DataFrame:

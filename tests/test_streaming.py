@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.plans.pages import latest_pages
 from tessera.session import fresh_path
-from tessera.streaming.latest_pages import read_landed, run_stream
+from tessera.streaming.latest_pages import compact_landed, read_landed, run_stream
 from tessera.tables import read_table
 
 
@@ -38,9 +38,11 @@ def test_late_fetches_never_replace_newer_ones_and_restart_resumes(spark, odd_di
     run_stream(spark, source, landed, ckpt, files_per_trigger=1, recursive=True)
     partial = _as_rows(read_landed(spark, landed))
     assert len(partial) <= len(want)
+    assert _as_rows(compact_landed(spark, landed)) == partial
     _write_parts(ranked.where(parts[2]).drop("_k"), f"{source}/c", [F.lit(True)])
     _write_parts(ranked.where(parts[3]).drop("_k"), f"{source}/d", [F.lit(True)])
     run_stream(spark, source, landed, ckpt, files_per_trigger=1, recursive=True)
     assert _as_rows(read_landed(spark, landed)) == want
+    assert _as_rows(compact_landed(spark, landed)) == want
     run_stream(spark, source, landed, ckpt, files_per_trigger=1, recursive=True)
     assert _as_rows(read_landed(spark, landed)) == want
