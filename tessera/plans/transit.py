@@ -149,10 +149,22 @@ def mode_emissions(service: DataFrame, energy: DataFrame, profiles: DataFrame) -
                     (per_mwh * per_mile * F.col("miles")).alias("total_emissions")))
 
 
-def agency_efficiency(emissions: DataFrame) -> DataFrame:
+def agency_efficiency(emissions: DataFrame, service: DataFrame | None = None) -> DataFrame:
+    """Emissions per trip and per mile by (agency, state), with a size tier, above 10,000 trips.
+
+    By default trips and miles are summed over the joined mode rows, so a service row matched
+    to several modes counts once per mode. Given ``service`` (the cleaned service rows), trips and
+    miles are summed over the service rows instead, each counted once.
+    """
     per = emissions.groupBy("agency", "state").agg(
         F.sum("total_emissions").alias("total_emissions"), F.sum("upt").alias("total_upt"),
         F.sum("miles").alias("total_miles"))
+    if service is not None:
+        once = service.groupBy("agency", "state").agg(F.sum("upt").alias("total_upt"),
+                                                      F.sum("miles").alias("total_miles"))
+        per = per.select("agency", "state", "total_emissions").join(
+            once, [per["agency"].eqNullSafe(once["agency"]), per["state"].eqNullSafe(once["state"])]) \
+            .select(per["agency"], per["state"], "total_emissions", "total_upt", "total_miles")
     per = per.where(F.col("total_upt") > MIN_UPT)
     return per.select(
         "agency", "state", "total_emissions", "total_upt", "total_miles",

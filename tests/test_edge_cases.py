@@ -160,3 +160,17 @@ def test_enrich_on_request(spark):
         "lookup_id long, query_title string, query_year int, requested_at timestamp, http_status int, body string")
     assert boxoffice.enrich_movies(movies, lookups).first()["genres"] is None
     assert boxoffice.enrich_movies(movies, lookups, join_on="request").first()["genres"] == "Drama"
+
+
+def test_trips_counted_once_per_service_row_on_request(spark):
+    service = spark.createDataFrame([(1, "A", "C", "NY", 20_000.0, 100.0)],
+                                    "ntd_id long, agency string, city string, state string, upt double, miles double")
+    energy = spark.createDataFrame([(1, "A", "MB", "Motor Bus", *([0.0] * 4), 5.0, *([0.0] * 7)),
+                                    (1, "A", "LR", "Light Rail", *([0.0] * 5), 3.0, *([0.0] * 6))],
+                                   "ntd_id long, agency_name string, mode_code string, mode string, "
+                                   + ", ".join(f"{c} double" for c in transit.FUEL_COLUMNS))
+    profiles = spark.createDataFrame([], "abbreviation string")
+    em = transit.mode_emissions(service, energy, profiles)
+    assert em.count() == 2
+    assert transit.agency_efficiency(em).first()["total_upt"] == 40_000.0
+    assert transit.agency_efficiency(em, service).first()["total_upt"] == 20_000.0
