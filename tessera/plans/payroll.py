@@ -197,7 +197,7 @@ def payroll_cap_savings(above: DataFrame) -> DataFrame:
 def cap_summary(above: DataFrame, threshold: float = 1e7) -> DataFrame:
     """Top ten groups with the grand total, the number of affected groups and a verdict."""
     groups = cap_savings_groups(above)
-    totals = groups.agg(F.coalesce(F.sum("total_savings"), F.lit(0.0)).cast("double").alias("total_savings_all"),
+    totals = groups.agg(exact_sum("total_savings").alias("total_savings_all"),
                         F.count(F.lit(1)).alias("affected_groups"))
     top = top_k(groups, 10, _cap_order(), "rank_position").select(
         "rank_position", "agency_name", "title_description", "total_savings")
@@ -502,7 +502,7 @@ SELECT agency_name, title_description, rows_above, total_savings, rank_position:
 FROM groups"""
 
 CAP_SUMMARY_SQL = f"""WITH {_CLEAN_CTE}, {_ABOVE_CTE},
-totals AS (SELECT coalesce(sum(savings), 0)::DOUBLE AS total_savings_all FROM above),
+totals AS (SELECT {_exact('savings')} AS total_savings_all FROM above),
 n AS (SELECT count(*) AS affected_groups FROM groups)
 SELECT rank_position::INTEGER AS rank_position, agency_name, title_description, total_savings,
        total_savings_all, affected_groups, total_savings_all > 10000000 AS significant
