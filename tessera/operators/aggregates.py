@@ -56,13 +56,17 @@ def _numeric(dtype) -> bool:
     return dtype.typeName() in {"byte", "short", "integer", "long", "float", "double", "decimal"}
 
 
-def profile_table(df: DataFrame) -> DataFrame:
+def profile_table(df: DataFrame, exact: bool = True, rsd: float = 0.01) -> DataFrame:
     """One row per column: Spark type name, row count, null count (NaN counts as null), distinct
     non-null values (text compared exactly) and, for numeric columns, the range as double.
 
-    Values are stacked into (column, value) pairs and counted with map-side combining, so one
-    pass over the table serves every column and no column's values meet in a single task.
+    Exact: values are stacked into (column, value) pairs and counted with map-side combining, so
+    one pass over the table serves every column and no column's values meet in a single task.
+    With ``exact=False`` the distinct counts are HyperLogLog estimates (relative error ``rsd``)
+    and the whole profile is one global aggregate, so no values are shuffled at all.
     """
+    if not exact:
+        return _approx_profile(df, rsd)
     fields = df.schema.fields
     pieces = []
     for f in fields:
@@ -110,3 +114,26 @@ def exact_mean(col, scale: int = 6) -> Column:
     c = as_col(col)
     total = F.sum(c.cast(f"decimal(28,{scale})"))
     return F.try_divide(total.cast("double"), F.count(c).cast("double"))
+
+
+def _approx_profile(df: DataFrame, rsd: float) -> DataFrame:
+    fields = df.schema.fields
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for i, f in enumerate(fields):
+        c = F.col(f"`{f.name}`")
+        if _numeric(f.dataType):
+            missing = c.isNull() | F.isnan(c.cast("double"))
+            value = F.when(~missing, c.cast("double") + F.lit(0.0))
+            aggs += [F.count(value).alias(f"_n{i}"), F.approx_count_distinct(value, rsd).alias(f"_d{i}"),
+                     F.min(value).alias(f"_lo{i}"), F.max(value).alias(f"_hi{i}")]
+        else:
+            aggs += [F.count(c).alias(f"_n{i}"), F.approx_count_distinct(c.cast("string"), rsd).alias(f"_d{i}"),
+                     F.lit(None).cast("double").alias(f"_lo{i}"), F.lit(None).cast("double").alias(f"_hi{i}")]
+    one = df.agg(*aggs)
+    rows = F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
+                              F.col("_rows").cast("long").alias("row_count"),
+                              (F.col("_rows") - F.col(f"_n{i}")).cast("long").alias("null_count"),
+                              F.col(f"_d{i}").cast("long").alias("distinct_count"),
+                              F.col(f"_lo{i}").alias("min_value"), F.col(f"_hi{i}").alias("max_value"))
+                     for i, f in enumerate(fields)])
+    return one.select(F.explode(rows).alias("p")).select("p.*")

@@ -126,3 +126,17 @@ def test_flat_map_keys_keeps_failures_as_status_rows(spark):
     assert ok == [(y, f"film {y} {i}") for y in range(2000, 2006) if y != 2003 for i in range(y % 3)]
     bad = [(r["year"], r["error"]) for r in out if not r["ok"]]
     assert bad == [(2003, "ValueError: no chart that year")]
+
+
+def test_approximate_profile_close_to_exact(spark, odd_dir):
+    from tessera.operators.aggregates import profile_table
+    from tessera.tables import read_table
+    raw = read_table(spark, odd_dir, "payroll_rows")
+    exact = {r["column_name"]: r for r in profile_table(raw).collect()}
+    approx = {r["column_name"]: r for r in profile_table(raw, exact=False).collect()}
+    assert exact.keys() == approx.keys()
+    for name, e in exact.items():
+        a = approx[name]
+        assert (a["data_type"], a["row_count"], a["null_count"], a["min_value"], a["max_value"]) == \
+            (e["data_type"], e["row_count"], e["null_count"], e["min_value"], e["max_value"])
+        assert abs(a["distinct_count"] - e["distinct_count"]) <= max(2, 0.05 * e["distinct_count"])
