@@ -72,3 +72,30 @@ def test_audit_covers_every_key(spark, odd_dir):
     assert audit.count() == raw.select("topic", "page_key").distinct().count()
     assert audit.where(F.col("has_table") != (F.col("rows_extracted") > 0)).count() == 0
     assert audit.where(F.col("failures") > F.col("attempts")).count() == 0
+
+
+def test_html_round_trip_of_a_table(spark, odd_dir):
+    import html as _html
+    import re as _re
+
+    from tessera.sources.html_tables import html_cells
+    from tessera.tables import read_table
+    cols = ["ntd_id", "agency", "max_city", "max_state"]
+    rows = [tuple(r) for r in read_table(spark, odd_dir, "transit_service").select(*cols).collect()]
+
+    def cell(v):
+        return "" if v is None else _html.escape(str(v))
+    body = "".join("<tr>" + "".join(f"<td>{cell(v)}" for v in r) + "</tr>" for r in rows)
+    page = ("<html><body><script>var x = '<table><tr><td>no</td></tr></table>';</script><table><tr>"
+            + "".join(f"<th>{c}</th>" for c in cols) + "</tr>" + body + "</table></body></html>")
+    pages = spark.createDataFrame([(7, page)], "page_id long, html string")
+    cells = html_cells(pages).collect()
+    grid = {}
+    for c in cells:
+        grid.setdefault(c["row_index"], {})[c["col_index"]] = c["text"]
+    assert [grid[0][i] for i in range(len(cols))] == cols
+    got = sorted(tuple(grid[r].get(i) for i in range(len(cols))) for r in grid if r > 0)
+
+    def norm(v):
+        return "" if v is None else _re.sub(r"\s+", " ", str(v)).strip()
+    assert got == sorted(tuple(norm(v) for v in r) for r in rows)
