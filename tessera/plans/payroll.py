@@ -204,12 +204,18 @@ def cap_summary(above: DataFrame, threshold: float = 1e7) -> DataFrame:
     return attach_row(top, totals).withColumn("significant", F.col("total_savings_all") > F.lit(threshold))
 
 
-def overtime_staffing(clean: DataFrame, hours: float = 40.0) -> DataFrame:
+def overtime_staffing(clean: DataFrame, hours: float = 40.0, rate: Column | None = None) -> DataFrame:
     """Per agency: staff needed to replace positive overtime at ``hours`` each, and the savings
-    of overtime cost minus that staff priced at the title's mean base salary."""
+    of overtime cost minus that staff priced per hour at the title's mean base salary.
+
+    Base salary mixes annual, daily and hourly rates, so pricing an hour at it overstates the cost
+    for salaried titles; ``rate`` gives another per-hour price (a column expression averaged per
+    title), for example regular gross pay over regular hours.
+    """
     ot = _num("ot_hours")
+    price = _num("base_salary") if rate is None else rate
     per_title = clean.groupBy("agency_name", "title_description").agg(
-        F.avg(_num("base_salary")).alias("avg_regular_salary"),
+        F.avg(price).alias("avg_regular_salary"),
         sum_or_zero(_num("total_ot_paid")).alias("overtime_cost"),
         F.sum(F.when(ot > 0, ot)).alias("positive_ot_hours"))
     per_title = per_title.withColumn("employees_needed", F.col("positive_ot_hours") / F.lit(hours))

@@ -174,3 +174,13 @@ def test_trips_counted_once_per_service_row_on_request(spark):
     assert em.count() == 2
     assert transit.agency_efficiency(em).first()["total_upt"] == 40_000.0
     assert transit.agency_efficiency(em, service).first()["total_upt"] == 20_000.0
+
+
+def test_overtime_staffing_rate(spark):
+    cols = ("fiscal_year int, agency_name string, title_description string, base_salary double, "
+            "ot_hours double, total_ot_paid double, regular_gross_paid double, regular_hours double")
+    clean = spark.createDataFrame([(2020, "A", "T", 50000.0, 80.0, 2000.0, 1000.0, 40.0)], cols)
+    default = payroll.overtime_staffing(clean).first()
+    assert (default["total_employees_needed"], default["total_savings"]) == (2.0, 2000.0 - 2 * 40 * 50000.0)
+    hourly = payroll.overtime_staffing(clean, rate=F.col("regular_gross_paid") / F.col("regular_hours")).first()
+    assert hourly["total_savings"] == 2000.0 - 2 * 40 * 25.0
