@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.joins import join_on_keys
 from tessera.operators.ranking import running_total
 
 
@@ -46,16 +47,6 @@ def histogram(df: DataFrame, value: str, width: float, by: Sequence[str] = ()) -
             .agg(F.count(F.lit(1)).alias("count")))
 
 
-def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Equi-join on ``keys`` where null keys match each other; keys are kept once, from the left."""
-    keys = list(keys)
-    tmp = {k: f"__key{i}" for i, k in enumerate(keys)}
-    r = right.select(*[F.col(k).alias(tmp[k]) for k in keys],
-                     *[F.col(c) for c in right.columns if c not in keys])
-    cond = [F.col(k).eqNullSafe(F.col(tmp[k])) for k in keys]
-    return left.join(r, cond, how).drop(*tmp.values())
-
-
 def box_stats(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """Per group: n, interpolated quartiles, whiskers at the last values within 1.5 IQR, outliers.
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera._shipping import ship_by_value
-from tessera.sources.landing import COMMIT_MARKER, _fs
+from tessera.sources.landing import COMMIT_MARKER, committed_folders
 
 ship_by_value(__name__)
 
@@ -25,9 +25,7 @@ LANDED_SCHEMA = ("topic string, page_key string, url string, fetched_at timestam
 
 
 def _committed_batches(spark: SparkSession, landing: str) -> list[str]:
-    jvm, fs = _fs(spark, landing)
-    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{landing}/batch-*/{COMMIT_MARKER}"))
-    return [] if found is None else sorted(str(s.getPath().getParent().toString()) for s in found)
+    return committed_folders(spark, f"{landing}/batch-*/{COMMIT_MARKER}")
 
 
 def read_landed(spark: SparkSession, landing: str) -> DataFrame:

@@ -44,13 +44,16 @@ def _fs(spark: SparkSession, path: str):
     return jvm, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def committed_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders holding a commit marker, for a glob ``pattern`` that ends in the marker's name."""
+    jvm, fs = _fs(spark, pattern)
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(pattern))
+    return [] if found is None else sorted(str(s.getPath().getParent().toString()) for s in found)
+
+
 def committed_attempts(spark: SparkSession, folder: str) -> list[str]:
     """Attempt folders below ``folder`` whose write finished (commit marker present), sorted."""
-    jvm, fs = _fs(spark, folder)
-    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{folder}/attempt-*/{COMMIT_MARKER}"))
-    if found is None:
-        return []
-    return sorted(str(s.getPath().getParent().toString()) for s in found)
+    return committed_folders(spark, f"{folder}/attempt-*/{COMMIT_MARKER}")
 
 
 def land_once(df: DataFrame, folder: str, fmt: str = "parquet") -> tuple[DataFrame, bool]:

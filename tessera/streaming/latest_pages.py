@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.ranking import latest_per_key
-from tessera.sources.landing import COMMIT_MARKER, _fs, landing_folder
+from tessera.sources.landing import COMMIT_MARKER, committed_folders, landing_folder
 
 PAGE_SCHEMA = ("page_id long, topic string, page_key string, url string, fetched_at timestamp_ntz, "
                "http_status int, html string")
@@ -32,12 +32,6 @@ def newest_in_batch(fetches: DataFrame) -> DataFrame:
     return latest_per_key(good.select(*LATEST_COLUMNS), list(KEYS), ["fetched_at", "page_id"])
 
 
-def _committed(spark: SparkSession, pattern: str) -> list[str]:
-    jvm, fs = _fs(spark, pattern)
-    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(pattern))
-    return [] if found is None else sorted(str(s.getPath().getParent().toString()) for s in found)
-
-
 def _batch_id(folder: str, part: str) -> int:
     """The number in the ``<part>=<n>`` component of a committed attempt folder."""
     return int(folder.rstrip("/").split(f"{part}=")[1].split("/")[0])
@@ -46,12 +40,12 @@ def _batch_id(folder: str, part: str) -> int:
 def _landed_folders(spark: SparkSession, landed: str) -> tuple[list[str], int]:
     """Committed folders that together hold every landed row: the latest committed snapshot (if
     any) and the committed batches after the last batch it covers; also that batch number."""
-    snapshots = _committed(spark, f"{landed}/snapshot=*/attempt-*/{COMMIT_MARKER}")
+    snapshots = committed_folders(spark, f"{landed}/snapshot=*/attempt-*/{COMMIT_MARKER}")
     covered, base = -1, []
     if snapshots:
         latest = max(snapshots, key=lambda f: _batch_id(f, "snapshot"))
         covered, base = _batch_id(latest, "snapshot"), [latest]
-    batches = [f for f in _committed(spark, f"{landed}/batch=*/attempt-*/{COMMIT_MARKER}")
+    batches = [f for f in committed_folders(spark, f"{landed}/batch=*/attempt-*/{COMMIT_MARKER}")
                if _batch_id(f, "batch") > covered]
     last = max([covered] + [_batch_id(f, "batch") for f in batches])
     return base + batches, last
@@ -73,7 +67,7 @@ def _upsert(landed: str):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         folder = f"{landed}/batch={batch_id:012d}"
-        if _committed(spark, f"{folder}/attempt-*/{COMMIT_MARKER}"):
+        if committed_folders(spark, f"{folder}/attempt-*/{COMMIT_MARKER}"):
             return
         rows = _not_older_than_landed(newest_in_batch(batch), spark, landed)
         rows.write.mode("errorifexists").parquet(f"{folder}/attempt-{uuid.uuid4().hex}")
@@ -121,7 +115,7 @@ def compact_landed(spark: SparkSession, landed: str) -> DataFrame:
     if not dirs:
         return read_landed(spark, landed)
     folder = f"{landed}/snapshot={last:012d}"
-    if not _committed(spark, f"{folder}/attempt-*/{COMMIT_MARKER}"):
+    if not committed_folders(spark, f"{folder}/attempt-*/{COMMIT_MARKER}"):
         read_landed(spark, landed).write.mode("errorifexists").parquet(f"{folder}/attempt-{uuid.uuid4().hex}")
     return read_landed(spark, landed)
 

@@ -11,7 +11,8 @@ from tessera.functions import (clean_list_string, clean_text, numeric_or_zero, p
 from tessera.operators.aggregates import count_distinct_with_null, strict_sum, sum_or_zero, weighted_mean
 from tessera.operators.ranking import top_k, top_k_ties
 from tessera.operators.reshape import unique_names
-from tessera.operators.stats import correlation, gini, join_on_keys
+from tessera.operators.joins import join_on_keys
+from tessera.operators.stats import correlation, gini
 from tessera.plans import boxoffice, payroll, playlists, transit
 from tessera.plans.pages import choose_tables
 from tessera.sources.html_tables import html_rows
