@@ -51,3 +51,17 @@ def test_gini_ignores_scale(spark, xs, factor):
     got = {r["g"]: r["gini"] for r in gini(df, "v", ["g"]).collect()}
     assert math.isclose(got[1], got[2], rel_tol=1e-9, abs_tol=1e-12)
     assert 0.0 <= got[1] < 1.0
+
+
+@SLOW
+@given(st.lists(st.tuples(st.integers(min_value=0, max_value=5), st.integers(min_value=-100, max_value=100)),
+                min_size=1, max_size=60), st.integers(min_value=1, max_value=7))
+def test_ordinal_numbers_rows_in_sort_order(spark, rows, parts):
+    from pyspark.sql import functions as F
+
+    from tessera.operators.ranking import ordinal
+    df = spark.createDataFrame([(i, g, v) for i, (g, v) in enumerate(rows)], "id int, g int, v int")
+    out = ordinal(df.repartition(parts), [F.col("g").asc(), F.col("v").desc(), F.col("id").asc()]).collect()
+    got = [r["id"] for r in sorted(out, key=lambda r: r["rank_position"])]
+    want = [i for i, _ in sorted(enumerate(rows), key=lambda t: (t[1][0], -t[1][1], t[0]))]
+    assert got == want and sorted(r["rank_position"] for r in out) == list(range(1, len(rows) + 1))
