@@ -49,7 +49,7 @@ class SortedLines:
         """Ids and cosines of the ``k`` best verified vectors, ties to the smaller id."""
         n, lines = len(self.ids), len(self.sorted)
         centre = (query / np.sqrt((query * query).sum())) @ self.axes
-        enough, half = k + ENOUGH + ENOUGH_SHARE * n, 0.7
+        enough, half = k + ENOUGH + ENOUGH_SHARE * n, 0.8
         while True:
             ends = np.array([line.searchsorted((c - half, c + half)) for line, c in zip(self.sorted, centre, strict=True)])
             low, width = (x.astype(self.place.dtype)[:, None] for x in (ends[:, 0], ends[:, 1] - ends[:, 0]))
@@ -59,7 +59,7 @@ class SortedLines:
             found = np.nonzero(hits >= COLLISIONS * lines)[0]
             if len(found) >= enough or width.min() == n:
                 break
-            half *= 1.2
+            half *= 1.15
         found = found[self.ids[found] != query_id]
         # each row is summed alone, so that equal vectors score alike
         rows = np.take(self.vectors, found, axis=0, out=self.rows[:len(found)], mode="clip")

@@ -50,9 +50,10 @@ def _count_signals(batches):
         toxic, clean = Counter(), Counter()
         for text, label in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist(), strict=True):
             (toxic if label else clean).update(signals(text).keys())
-        names = [s for s in toxic]  # a signal never seen in a toxic text can't become a voter
-        yield pa.RecordBatch.from_pydict({"signal": names, "toxic": [toxic[s] for s in names],
-                                          "clean": [clean[s] for s in names]})
+        names = list(toxic)  # a signal never seen in a toxic text can't become a voter
+        yield pa.RecordBatch.from_pydict({
+            "signal": pa.array(names, pa.string()), "toxic": pa.array([toxic[s] for s in names], pa.int64()),
+            "clean": pa.array([clean[s] for s in names], pa.int64())})
 
 
 @dataclass
