@@ -15,6 +15,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs as pafs
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,7 @@ ship_by_value(__name__)
 
 START, END = np.uint64(1), np.uint64(2)  # before the first word, and after the last
 #: Characters of training text for each bucket of bigrams, and words held at once while counting and scoring.
-BUCKET_CHARACTERS = 60_000_000
+BUCKET_CHARACTERS = 30_000_000
 COUNT_STEP, SCORE_STEP = 2_000_000, 500_000
 STATS = 6  # per word: times seen, distinct words before it, and as a context: total, bigrams seen once, twice, more
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -100,7 +101,14 @@ def _count_blocks(bits: int, frequent: np.ndarray):
 
 
 BLOCKS = "bucket int, before binary, runs binary, word binary, counts binary"
-PARTS = "bucket int, path string, tallies array<long>, words binary, stats binary"
+PARTS = "bucket int, kind string, path string, tallies array<long>, words binary, stats binary"
+PART_TYPES = (pa.int32(), pa.string(), pa.string(), pa.list_(pa.int64()), pa.binary(), pa.binary())
+DONE = "bucket int, kind string, path string, tallies array<long>"
+
+
+def _table(rows: list[tuple], schema: str, types: tuple) -> pa.Table:
+    names = [column.split()[0] for column in schema.split(", ")]
+    return pa.table([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names)
 
 
 def _save(folder: str, **arrays: np.ndarray) -> str:
@@ -142,41 +150,50 @@ def _merge_bigrams(folder: str, bits: int):
         key, before, word = (x[order[starts]] for x in (key, before, word))
         large = np.flatnonzero(counts >= 255)
         path = _save(folder, keys=key, counts=np.minimum(counts, 255).astype(np.uint8), large=np.stack([large, counts[large]]))
-        stats = np.zeros((2 * len(key), STATS), np.int64)
-        stats[:len(key), 0], stats[:len(key), 1] = counts, 1
-        stats[len(key):, 2] = counts
-        stats[len(key):, 3:] = np.stack([counts == 1, counts == 2, counts > 2], 1)
-        both = np.concatenate([word, before])
-        order, starts, stats = _distinct(both, stats)
-        both = both[order[starts]]
-        edges = np.searchsorted(both >> np.uint64(63 - bits) >> np.uint64(1), np.arange((1 << bits) + 1).astype(np.uint64))
-        rows = [(int(table.column("bucket")[0].as_py()), path, _tally(counts).tolist(), None, None)]
-        rows += [(b, None, None, both[i:j].tobytes(), stats[i:j].astype(np.uint64).T.tobytes())
-                 for b, (i, j) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if j > i]
-        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (
-            pa.int32(), pa.string(), pa.list_(pa.int64()), pa.binary(), pa.binary()), strict=True)],
-            ["bucket", "path", "tallies", "words", "stats"])
+        rows = [(int(table.column("bucket")[0].as_py()), "bigrams", path, _tally(counts).tolist(), None, None)]
+        del key, order, starts
+        ones = np.ones(len(word), np.int64)
+        rows += _stat_blocks("word", bits, word, counts, ones)
+        rows += _stat_blocks("context", bits, before, counts, counts == 1, counts == 2, counts > 2)
+        return _table(rows, PARTS, PART_TYPES)
     return merge
 
 
-DONE = "bucket int, kind string, path string, tallies array<long>"
+def _summed(words: np.ndarray, columns) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct words, sorted, and the sums of each column over their rows."""
+    order, starts, _ = _distinct(words)
+    return words[order[starts]], np.stack([np.add.reduceat(c[order].astype(np.int64), starts) for c in columns])
+
+
+def _stat_blocks(kind: str, bits: int, words: np.ndarray, *columns: np.ndarray) -> list[tuple]:
+    """Sums by word, packed into one row for each bucket of words."""
+    words, sums = _summed(words, columns)
+    edges = np.searchsorted(words >> np.uint64(63 - bits) >> np.uint64(1), np.arange((1 << bits) + 1).astype(np.uint64))
+    return [(b, kind, None, None, words[i:j].tobytes(), sums[:, i:j].tobytes())
+            for b, (i, j) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if j > i]
 
 
 def _merge_words(folder: str):
     """Save the summed statistics of one bucket of words, and hand on the paths of bigram arrays."""
     def merge(table: pa.Table) -> pa.Table:
-        rows = [(r["bucket"], "bigrams", r["path"], r["tallies"]) for r in table.select(
-            ["bucket", "path", "tallies"]).filter(pa.compute.is_valid(table.column("path"))).to_pylist()]
-        blocks = table.filter(pa.compute.is_valid(table.column("words")))
-        if len(blocks):
-            words = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in blocks.column("words")])
-            stats = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64).reshape(STATS, -1).T for x in blocks.column("stats")])
-            order, starts, stats = _distinct(words, stats.astype(np.int64))
-            seen = stats[:, 0] > 0
-            tallies = [int(stats[:, 0].sum()), int(seen.sum()), int(stats[:, 1].sum()), *_tally(stats[:, 1]).tolist()]
-            rows.append((table.column("bucket")[0].as_py(), "words", _save(folder, words=words[order[starts]], stats=stats), tallies))
-        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (
-            pa.int32(), pa.string(), pa.string(), pa.list_(pa.int64())), strict=True)], ["bucket", "kind", "path", "tallies"])
+        of = lambda kind: table.filter(pc.equal(table.column("kind"), kind))
+        rows = [(r["bucket"], "bigrams", r["path"], r["tallies"])
+                for r in of("bigrams").select(["bucket", "path", "tallies"]).to_pylist()]
+        parts = {}
+        for kind, width in (("word", 2), ("context", 4)):
+            blocks = of(kind)
+            words = [np.frombuffer(x.as_buffer(), np.uint64) for x in blocks.column("words")]
+            stats = [np.frombuffer(x.as_buffer(), np.int64).reshape(width, -1) for x in blocks.column("stats")]
+            parts[kind] = (_summed(np.concatenate(words), np.concatenate(stats, 1)) if words
+                           else (np.zeros(0, np.uint64), np.zeros((width, 0), np.int64)))
+        words = np.union1d(parts["word"][0], parts["context"][0])
+        if len(words):
+            stats = np.zeros((len(words), STATS), np.int64)
+            stats[np.searchsorted(words, parts["word"][0]), :2] = parts["word"][1].T
+            stats[np.searchsorted(words, parts["context"][0]), 2:] = parts["context"][1].T
+            tallies = [int(stats[:, 0].sum()), int((stats[:, 0] > 0).sum()), int(stats[:, 1].sum()), *_tally(stats[:, 1]).tolist()]
+            rows.append((table.column("bucket")[0].as_py(), "words", _save(folder, words=words, stats=stats), tallies))
+        return _table(rows, DONE, PART_TYPES[:4])
     return merge
 
 
