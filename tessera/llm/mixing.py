@@ -11,6 +11,7 @@ pattern is scheduled on the driver; the place of every row follows from it by jo
 from __future__ import annotations
 
 import heapq
+from collections import Counter
 from collections.abc import Mapping
 from fractions import Fraction
 from math import ceil, floor
@@ -65,10 +66,12 @@ def mixing_phases(blocks: Mapping, weights: Mapping, cycle: int = CYCLE) -> list
     while left := {s: n for s, n in left.items() if n > 0}:
         slots = cycle_shares({s: weights[s] for s in left}, cycle)
         cycles = min(left[s] // n for s, n in slots.items())
-        if not cycles:  # a last, short cycle for the sources that run out
-            slots, cycles = {s: min(n, left[s]) for s, n in slots.items()}, 1
-        length = sum(slots.values())
-        for slot, (s, i) in enumerate(pfair_cycle(slots)):
+        order = pfair_cycle(slots)
+        if not cycles:  # part of a cycle, up to the first slot whose source has run out
+            order = order[:next(t for t, (s, i) in enumerate(order) if i >= left[s])]
+            slots, cycles = Counter(s for s, _ in order), 1
+        length = len(order)
+        for slot, (s, i) in enumerate(order):
             rows.append((phase, s, slot, done[s] + i, slots[s], cycles, at, length))
         for s, n in slots.items():
             left[s] -= n * cycles
@@ -89,8 +92,8 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, sou
     """
     workspace(docs.sparkSession)
     docs = docs.drop("mix_block", "mix_slot")
-    names = [free_name(docs, n) for n in ("hash", "bucket", "buckets", "before", "place")]
-    hashed, bucket, buckets, before, place = names
+    names = [free_name(docs, n) for n in ("hash", "bucket", "buckets", "before", "place", "phases", "of_source", "of_bucket")]
+    hashed, bucket, buckets, before, place, phases, key, part = names
     sizes = {r[0]: r["count"] for r in docs.groupBy(source).count().collect()}  # one row per source
     if not sizes:
         return docs.select("*", F.lit(None).cast("long").alias("mix_block"), F.lit(None).cast("long").alias("mix_slot"))
@@ -99,27 +102,27 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, sou
     share = {s: float((weights or {}).get(s, x / total)) or 1e-9 for s, x in share.items()}
     spark = docs.sparkSession
     kind = docs.schema[source].dataType.simpleString()
-    deals = spark.createDataFrame([(s, -(-n // BUCKET_ROWS)) for s, n in sizes.items()], f"s {kind}, {buckets} long")
+    deals = spark.createDataFrame([(s, -(-n // BUCKET_ROWS)) for s, n in sizes.items()], f"`{key}` {kind}, `{buckets}` long")
     # Rows are numbered in buckets of bounded size, so that a large source is spread over many tasks.
     dealt = (docs.withColumn(hashed, F.xxhash64(*[F.col(c) for c in docs.columns if not _is_map(docs, c)]))
-             .join(F.broadcast(deals), docs[source].eqNullSafe(F.col("s"))).drop("s")
+             .join(F.broadcast(deals), docs[source].eqNullSafe(F.col(key))).drop(key)
              .withColumn(bucket, F.pmod(F.xxhash64(F.col(hashed)), F.col(buckets))))
-    counts = dealt.groupBy(F.col(source).alias("s"), F.col(bucket).alias("b")).count()
-    offsets = counts.select("s", "b", (F.sum("count").over(
-        Window.partitionBy("s").orderBy("b")) - F.col("count")).alias(before))
+    counts = dealt.groupBy(F.col(source).alias(key), F.col(bucket).alias(part)).count()
+    offsets = counts.select(key, part, (F.sum("count").over(
+        Window.partitionBy(key).orderBy(part)) - F.col("count")).alias(before))
     number = F.row_number().over(Window.partitionBy(source, bucket).orderBy(hashed)) - 1
     numbered = (dealt.withColumn(place, number)
-                .join(offsets, F.col(source).eqNullSafe(F.col("s")) & (F.col(bucket) == F.col("b"))).drop("s", "b")
+                .join(offsets, F.col(source).eqNullSafe(F.col(key)) & (F.col(bucket) == F.col(part))).drop(key, part)
                 .withColumn("mix_block", F.floor((F.col(before) + F.col(place)) / block_rows)))
     rows = mixing_phases({s: -(-n // block_rows) for s, n in sizes.items()}, share)
     plan = spark.createDataFrame(
         rows, f"phase long, s {kind}, slot long, first long, per_cycle long, cycles long, at long, length long")
     ranges = plan.groupBy("phase", "s", "per_cycle", "cycles", "at", "length").agg(
         F.min("first").alias("first"), F.array_sort(F.collect_list(F.struct("first", "slot"))).alias("slots"))
-    phases = ranges.groupBy("s").agg(F.array_sort(F.collect_list(F.struct(
-        "first", "per_cycle", "cycles", "at", "length", "slots"))).alias("phases"))
-    return (numbered.join(F.broadcast(phases), F.col(source).eqNullSafe(F.col("s"))).drop("s")
-            .withColumn("mix_slot", _slot(F.col("phases"), F.col("mix_block"))).drop("phases", *names))
+    by_source = ranges.groupBy(F.col("s").alias(key)).agg(F.array_sort(F.collect_list(F.struct(
+        "first", "per_cycle", "cycles", "at", "length", "slots"))).alias(phases))
+    return (numbered.join(F.broadcast(by_source), F.col(source).eqNullSafe(F.col(key)))
+            .withColumn("mix_slot", _slot(F.col(phases), F.col("mix_block"))).drop(*names))
 
 
 def _is_map(df: DataFrame, name: str) -> bool:

@@ -56,8 +56,8 @@ def _token_steps(texts, step: int):
         for at in range(0, len(words) + 1, step):
             part = hashes[at:at + step]
             first = START if at == 0 else hashes[at - 1]
-            last = [END] if at + step > len(words) else []
-            hashed.append((np.concatenate([[first], part[:-1] if not last else part]).astype(np.uint64),
+            last = np.array([END] if at + step > len(words) else [], np.uint64)
+            hashed.append((np.concatenate([np.array([first], np.uint64), part if len(last) else part[:-1]]),
                            np.concatenate([part, last]).astype(np.uint64)))
             numbers.append(np.full(len(hashed[-1][1]), number))
             held += len(hashed[-1][1])
