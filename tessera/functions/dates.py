@@ -28,7 +28,10 @@ def month_label(col) -> Column:
 
 
 def parse_iso_timestamp(col) -> Column:
-    """ISO date-time text such as ``2009-03-02T00:00:00.000`` to timestamp; anything else null."""
+    """ISO date-time text such as ``2009-03-02T00:00:00.000`` to timestamp; anything else null.
+
+    A trailing ``Z`` or offset such as ``+02:00`` is honoured.
+    """
     c = as_col(col)
-    iso = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?$"
+    iso = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
     return F.when(c.rlike(iso), F.try_to_timestamp(c))

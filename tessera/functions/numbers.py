@@ -47,10 +47,13 @@ def parse_digits(col) -> Column:
 
 
 def parse_first_number(col, to: str = "double") -> Column:
-    """The first number in text such as ``142 min`` or ``$1,234.50``; null when there is none."""
+    """The first number in text such as ``142 min`` or ``$1,234.50``; null when there is none.
+
+    A whole-number type drops the fraction.
+    """
     found = F.regexp_extract(as_col(col), r"(-?[0-9][0-9,]*(\.[0-9]+)?)", 1)
     found = F.regexp_replace(found, ",", "")
-    return F.when(F.length(found) > 0, found.try_cast(to))
+    return F.when(F.length(found) > 0, F.coalesce(found.try_cast(to), found.try_cast("double").try_cast(to)))
 
 
 def year_prefix(col) -> Column:

@@ -32,10 +32,14 @@ def squash_spaces(col) -> Column:
 
 
 def title_case(col) -> Column:
-    """Lower-case every letter except the first character of each word, which is upper-cased."""
+    """Lower-case every letter except the first character of each word, which is upper-cased.
+
+    A first character without a single upper-case form, such as ``ß``, stays as it is.
+    """
     pieces = F.split(F.lower(as_col(col)), _WORD_SPLIT)
-    capitalised = F.transform(
-        pieces, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.substring(p, 2, 1 << 30)))
+    first = lambda p: F.substring(p, 1, 1)
+    raised = lambda p: F.when(F.length(F.upper(first(p))) == 1, F.upper(first(p))).otherwise(first(p))
+    capitalised = F.transform(pieces, lambda p: F.concat(raised(p), F.substring(p, 2, 1 << 30)))
     return F.array_join(capitalised, "")
 
 

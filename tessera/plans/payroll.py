@@ -173,7 +173,8 @@ def rows_above_cap(clean: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     The benchmark has one row per fiscal year, so it is broadcast; years without one drop out.
     """
-    rows = clean.select("fiscal_year", "agency_name", "title_description", pay().alias("pay"))
+    # Rounded like the benchmark, so that floating-point noise never lifts pay above an equal cap.
+    rows = clean.select("fiscal_year", "agency_name", "title_description", F.round(pay(), 6).alias("pay"))
     joined = rows.join(F.broadcast(benchmark), "fiscal_year", "inner")
     return (joined.where(F.col("pay") > F.col("benchmark"))
             .withColumn("savings", F.col("pay") - F.col("benchmark")))
@@ -282,7 +283,8 @@ def landing_audit(landed: DataFrame) -> DataFrame:
 def write_payroll_csv(clean: DataFrame, path: str) -> None:
     """Header CSV with nulls as ``NA`` and quotes doubled inside quoted fields."""
     (clean.write.mode("errorifexists").option("header", True).option("nullValue", "NA")
-     .option("quote", '"').option("escape", '"').csv(path))
+     .option("quote", '"').option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def read_payroll_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -25,7 +25,8 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
 def sink_csv(df: DataFrame, path: str, null_value: str = "NA", mode: str = "errorifexists") -> None:
     """Write header CSV files (one per partition) with ``NA`` for null."""
     (df.write.mode(mode).option("header", True).option("nullValue", null_value).option("quote", '"')
-     .option("escape", '"').csv(path))
+     .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def scan_json_files(spark: SparkSession, folder: str, schema: StructType | str, glob: str = "*.json",

@@ -12,6 +12,7 @@ after its last committed wave and never lands a page twice.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,21 +47,25 @@ def fetch_wave(spark: SparkSession, fetch: Callable[[int, int], str], schema: St
         F.col("id").alias("page_no"))
     bodies = numbers.mapInArrow(_page_bodies(fetch, page_size), "page_no long, body string")
     record_type = ArrayType(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
-    parsed = bodies.select("page_no", F.from_json("body", record_type).alias("records"))
+    # An unreadable page must not pass for a short one, which would end the export early.
+    body = F.trim(F.regexp_replace(F.coalesce("body", F.lit("")), r"\s+$|^\s+", ""))
+    whole = F.when(body.startswith("[") & body.endswith("]"), body).otherwise(F.raise_error(F.concat(
+        F.lit("page "), F.col("page_no").cast("string"), F.lit(" is not a JSON array: "), F.substring(body, 1, 200))))
+    parsed = bodies.select("page_no", F.from_json(whole, record_type, {"mode": "FAILFAST"}).alias("records"))
     return parsed.select("page_no", "records", F.coalesce(F.size("records"), F.lit(0)).alias("n"))
 
 
 def scan_paged_json(spark: SparkSession, fetch: Callable[[int, int], str], schema: StructType | str,
-                    landing: str, page_size: int = DEFAULT_PAGE_SIZE, wave: int = DEFAULT_WAVE,
-                    max_waves: int = 100_000) -> DataFrame:
+                    landing: str, page_size: int = DEFAULT_PAGE_SIZE, wave: int = DEFAULT_WAVE) -> DataFrame:
     """Read pages until the first short one and return the union of their records, in page order.
 
     ``landing`` is a folder in shared storage; each wave is committed below it as
-    ``wave-<n>/attempt-<id>`` and reused by any later run with the same folder.
+    ``wave-<n>/attempt-<id>`` and reused by any later run with the same folder. A reply that is not
+    a complete JSON array fails the run; a rerun goes on from the last committed wave.
     """
     last_page = None
     waves = []
-    for k in range(max_waves):
+    for k in count():
         folder = f"{landing}/wave-{k:06d}"
         landed, _ = land_once(fetch_wave(spark, fetch, schema, k * wave, wave, page_size), folder)
         waves.append(committed_attempts(spark, folder)[0])
@@ -68,8 +73,6 @@ def scan_paged_json(spark: SparkSession, fetch: Callable[[int, int], str], schem
         if counts is not None:
             last_page = counts
             break
-    if last_page is None:
-        raise RuntimeError(f"no short page within {max_waves} waves of {wave} pages")
     pages = spark.read.parquet(*waves).where(F.col("page_no") <= last_page)
     return pages.select("page_no", F.posexplode("records").alias("record_no", "r")).select(
         "page_no", "record_no", "r.*")

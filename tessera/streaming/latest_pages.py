@@ -122,8 +122,17 @@ def compact_landed(spark: SparkSession, landed: str) -> DataFrame:
 
 def run_latest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the fetched-pages table of ``data_dir`` into a landed latest-page table."""
-    base = landing_folder(spark, "latest_pages", f"{data_dir}/scraped_pages.parquet")
-    run_stream(spark, data_dir, f"{base}/table", f"{base}/checkpoint", file_glob="scraped_pages.parquet")
+    # A table is a folder of part files, each read once, or a single file. A single file that was
+    # replaced is a new source, since the stream would take its path for one already read.
+    table = f"{data_dir.rstrip('/')}/scraped_pages.parquet"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+    status = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path)
+    if status.isDirectory():
+        source, folder, name = table, table, None
+    else:
+        source, folder, name = f"{table}@{status.getLen()}-{status.getModificationTime()}", data_dir, "scraped_pages.parquet"
+    base = landing_folder(spark, "latest_pages", source)
+    run_stream(spark, folder, f"{base}/table", f"{base}/checkpoint", file_glob=name)
     return read_landed(spark, f"{base}/table")
 
 
