@@ -15,8 +15,8 @@ from tessera.functions._util import as_col
 
 # A character that is not part of a word (letters, combining marks, digits, apostrophe).
 _NOT_WORD = r"[^\p{L}\p{M}\p{N}']"
-# Split before and after every separator character, leaving words and separators as pieces.
-_WORD_SPLIT = rf"(?<={_NOT_WORD})|(?={_NOT_WORD})"
+# Split before and after every separator character, and after apostrophes that open a word.
+_WORD_SPLIT = rf"(?<={_NOT_WORD})|(?={_NOT_WORD})|(?<=(?:^|{_NOT_WORD})'{{1,9}})"
 # Leading or trailing Unicode white space, tabs included.
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 
@@ -34,7 +34,7 @@ def squash_spaces(col) -> Column:
 def title_case(col) -> Column:
     """Lower-case every letter except the first character of each word, which is upper-cased.
 
-    A first character without a single upper-case form, such as ``ß``, stays as it is.
+    Apostrophes in front of a word don't count, so ``'TWAS`` becomes ``'Twas``. A first character without a single upper-case form, such as ``ß``, stays as it is.
     """
     pieces = F.split(F.lower(as_col(col)), _WORD_SPLIT)
     first = lambda p: F.substring(p, 1, 1)

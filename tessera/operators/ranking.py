@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.joins import join_on_keys
 from tessera.session import workspace
 
 _PID_SHIFT = 33  # monotonically_increasing_id keeps the partition index in the upper bits
@@ -39,15 +40,21 @@ def running_total(df: DataFrame, order: Sequence, weight: Column | None = None,
         "_pid",
         F.coalesce(F.sum("_pw").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_off"))
-    inside = Window.partitionBy("_pid").orderBy("_mid").rowsBetween(Window.unboundedPreceding, 0)
-    out = (tagged.join(F.broadcast(offsets), "_pid")
-           .withColumn(name, F.col("_off") + F.sum("_w").over(inside)))
+    if weight is None:  # the id's low bits already count the rows of a partition from zero
+        place = F.col("_mid").bitwiseAND((1 << _PID_SHIFT) - 1) + 1
+    else:
+        place = F.sum("_w").over(
+            Window.partitionBy("_pid").orderBy("_mid").rowsBetween(Window.unboundedPreceding, 0))
+    out = tagged.join(F.broadcast(offsets), "_pid").withColumn(name, F.col("_off") + place)
     return out.drop("_w", "_mid", "_pid", "_off")
 
 
-def ordinal(df: DataFrame, order: Sequence, name: str = "rank_position") -> DataFrame:
-    """Number rows 1, 2, … in a total order, distributed over the whole table."""
-    return running_total(df, order, None, name).withColumn(name, F.col(name).cast("int"))
+def ordinal(df: DataFrame, order: Sequence, name: str = "rank_position", dtype: str = "int") -> DataFrame:
+    """Number rows 1, 2, … in a total order, distributed over the whole table.
+
+    Tables that may pass two billion rows need ``dtype="long"``.
+    """
+    return running_total(df, order, None, name).withColumn(name, F.col(name).cast(dtype))
 
 
 def ordinal_small(df: DataFrame, order: Sequence, name: str = "rank_position") -> DataFrame:
@@ -65,13 +72,21 @@ def top_k_ties(df: DataFrame, k: int, col: str, by: Sequence[str] | None = None,
                ascending: bool = False) -> DataFrame:
     """Rows whose rank by ``col`` is at most ``k`` (ties all kept); nulls never rank.
 
-    The rank filter lets Spark insert a partial group limit before the shuffle, so each task
-    forwards only its own top rows (and their ties) even when no groups are given.
+    The k-th value is found first, from at most ``k`` rows per task and group. Rows at or beyond it
+    are then filtered where they are, so any number of ties stays spread out. The input is
+    checkpointed in between: recomputed sums could differ in their last bits and miss their own limit.
     """
+    workspace(df.sparkSession)
     c = F.col(col)
-    w = Window.partitionBy(*(by or [])).orderBy(c.asc() if ascending else c.desc())
-    return (df.where(c.isNotNull()).withColumn("_rank", F.rank().over(w))
-            .where(F.col("_rank") <= k).drop("_rank"))
+    held = df.where(c.isNotNull()).checkpoint()
+    order, worst = (c.asc(), F.max(c)) if ascending else (c.desc(), F.min(c))
+    if not by:
+        last = held.select(c).orderBy(order).limit(k).agg(worst).scalar()
+        return held.where(c <= last if ascending else c >= last)
+    best = held.select(*by, c).withColumn("_n", F.row_number().over(Window.partitionBy(*by).orderBy(order)))
+    limits = best.where(F.col("_n") <= k).groupBy(*by).agg(worst.alias("_last"))
+    rows = join_on_keys(held, limits, by)
+    return rows.where(c <= F.col("_last") if ascending else c >= F.col("_last")).select(*df.columns)
 
 
 def first_per_group(df: DataFrame, by: Sequence[str], order: Sequence) -> DataFrame:

@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import parse_date_multi, parse_digits, safe_double, trim_unicode
+from tessera.operators.joins import join_on_keys
 from tessera.operators.ranking import latest_per_key
 from tessera.sources.html_tables import html_cells, html_rows
+from tessera.sources.landing import land_copy
 from tessera.tables import read_table
 
 PAGE_COLUMNS = ("topic", "page_key", "page_id", "url", "fetched_at", "html")
@@ -44,9 +46,8 @@ def latest_pages(pages: DataFrame, topic: str | None = None) -> DataFrame:
 
 
 def decoded_rows(latest: DataFrame) -> DataFrame:
-    """Table rows of the given pages, hash-partitioned by page so that every later per-page
-    aggregation and join reuses this one shuffle and pages are decoded only once."""
-    return html_rows(latest).repartition("page_id")
+    """Table rows of the given pages, written once, so that no later filter or join decodes a page again."""
+    return land_copy(html_rows(latest), "decoded_rows")
 
 
 def decode_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -255,8 +256,22 @@ def page_ingest_audit(pages: DataFrame, states: DataFrame) -> DataFrame:
                     F.coalesce(F.col("rows_extracted"), F.lit(0)).cast("long").alias("rows_extracted")))
 
 
+def fetch_queue(requests: DataFrame, pages: DataFrame) -> DataFrame:
+    """Requested keys without a usable page: the newest request's address and the fetches that failed."""
+    key = ["topic", "page_key"]
+    wanted = requests.groupBy(*key).agg(F.max_by("url", "request_id").alias("url"))
+    tried = pages.groupBy(*key).agg(F.count(F.lit(1)).alias("attempts"), F.max(usable(pages)).alias("_usable"))
+    return (join_on_keys(wanted, tried, key, "left").where(~F.coalesce("_usable", F.lit(False)))
+            .select(*key, "url", F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts")))
+
+
 # Jobs -----------------------------------------------------------------------------------------
 
+def run_page_fetch_queue(spark, data_dir):
+    """Pages still to be fetched, new ones as well as those that only failed so far."""
+    return fetch_queue(read_table(spark, data_dir, "page_requests"), read_table(spark, data_dir, "scraped_pages"))
+
+
 def run_county_tables_missing(spark, data_dir):
     """Election state-years whose latest page holds no county-level results table."""
     return county_table_missing(read_table(spark, data_dir, "scraped_pages"))
@@ -280,3 +295,12 @@ def run_html_table_cells(spark, data_dir):
 
 def run_page_ingest_audit(spark, data_dir):
     return page_ingest_audit(read_table(spark, data_dir, "scraped_pages"), read_table(spark, data_dir, "state_codes"))
+
+
+PAGE_FETCH_QUEUE_SQL = """SELECT r.topic, r.page_key, arg_max(r.url, r.request_id) AS url,
+       (SELECT count(*) FROM scraped_pages p WHERE p.topic IS NOT DISTINCT FROM r.topic
+        AND p.page_key IS NOT DISTINCT FROM r.page_key) AS attempts
+FROM page_requests r WHERE NOT EXISTS (
+  SELECT 1 FROM scraped_pages p WHERE p.topic IS NOT DISTINCT FROM r.topic AND p.page_key IS NOT DISTINCT FROM r.page_key
+  AND p.http_status = 200 AND p.html IS NOT NULL)
+GROUP BY r.topic, r.page_key"""

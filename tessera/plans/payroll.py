@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions import clean_text, format_currency, parse_iso_timestamp
+from tessera.functions import clean_text, format_currency, lower_trim, parse_iso_timestamp
 from tessera.operators.aggregates import exact_mean, exact_sum, strict_sum, sum_or_zero
 from tessera.operators.joins import attach_row
 from tessera.operators.ranking import ordinal, top_k
@@ -70,8 +70,9 @@ def clean_payroll(raw: DataFrame) -> DataFrame:
 
 
 def _is_person(first: str, last: str) -> Column:
-    return ((F.col("first_name") == clean_text(F.lit(first)))
-            & (F.col("last_name") == clean_text(F.lit(last))))
+    """True for a person's rows, cleaned or not: case and outer white space don't matter."""
+    return ((lower_trim("first_name") == lower_trim(F.lit(first)))
+            & (lower_trim("last_name") == lower_trim(F.lit(last))))
 
 
 def career_history(clean: DataFrame, first: str = BENCHMARK_PERSON[0],
@@ -348,13 +349,16 @@ def run_mean_salary_outside(spark, data_dir):
 
 
 def run_payroll_by_year(spark, data_dir):
-    return payroll_by_year(_clean(spark, data_dir))
+    return payroll_by_year(read_table(spark, data_dir, "payroll_rows"))
 
 
 def _landed_above(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = _clean(spark, data_dir)
-    benchmark = land_copy(benchmark_by_year(clean), "cap_benchmark_by_year")
-    return land_copy(rows_above_cap(clean, benchmark), "cap_rows_above")
+    """Filters on pay come first, so that only the few rows above the cap have their text cleaned."""
+    raw = read_table(spark, data_dir, "payroll_rows")
+    benchmark = land_copy(benchmark_by_year(raw), "cap_benchmark_by_year")
+    above = rows_above_cap(raw, benchmark).withColumns(
+        {c: clean_text(c) for c in ("agency_name", "title_description")})
+    return land_copy(above, "cap_rows_above")
 
 
 def run_above_benchmark(spark, data_dir):

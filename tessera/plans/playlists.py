@@ -14,11 +14,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions import strip_uri_prefix, year_prefix
+from tessera.functions import strip_uri_prefix, trim_unicode, year_prefix
 from tessera.operators.aggregates import count_distinct_with_null
 from tessera.operators.joins import attach_row, band_join, checked_broadcast
 from tessera.operators.ranking import first_per_group, ordinal, ordinal_small, top_k
 from tessera.operators.stats import box_stats, correlation, linear_fit
+from tessera.session import workspace
 from tessera.sources.landing import land_copy
 from tessera.tables import read_table
 
@@ -141,17 +142,62 @@ def popular_danceability_by_year(popular: DataFrame) -> DataFrame:
 
 
 def feature_trends(popular: DataFrame) -> DataFrame:
+    """Least-squares line of each feature on popularity, all fitted in one pass."""
     features = {"seconds": F.col("duration_ms") / 1000, "energy": F.col("energy"), "loudness": F.col("loudness")}
-    parts = []
-    for name, expr in features.items():
-        fit = linear_fit(F.col("popularity").cast("double"), expr)
-        parts.append(popular.agg(F.lit(name).alias("feature"), fit["n"].cast("long").alias("n"),
-                                 fit["slope"].alias("slope"), fit["intercept"].alias("intercept"),
-                                 fit["r2"].alias("r2")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    lines = [F.struct(F.lit(name).alias("feature"), fit["n"].cast("long").alias("n"), fit["slope"].alias("slope"),
+                      fit["intercept"].alias("intercept"), fit["r2"].alias("r2"))
+             for name, expr in features.items() for fit in [linear_fit(F.col("popularity").cast("double"), expr)]]
+    return popular.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+
+
+# One quoted name, and list text made of such names.
+_QUOTED = r"""(?:'[^']*'|"[^"]*")"""
+_NAME_LIST = rf"^\[\s*(?:{_QUOTED}(?:\s*,\s*{_QUOTED})*+)?+\s*\]$"
+
+
+def listed_names(text: str) -> Column:
+    """Distinct names in list text such as ``['Ana', "D'Lo"]``; text of another form is one name."""
+    quoted = F.transform(F.regexp_extract_all(F.col(text), F.lit(_QUOTED), F.lit(0)),
+                         lambda n: F.substring(n, F.lit(2), F.length(n) - 2))
+    names = F.when(F.col(text).rlike(_NAME_LIST), quoted).otherwise(F.array(text))
+    return F.array_distinct(F.filter(F.transform(names, trim_unicode), lambda n: n != ""))
+
+
+def artist_reach(tracks: DataFrame, songs: DataFrame, salts: int = 16) -> DataFrame:
+    """Songs, playlist appearances and playlists of every artist that the catalogue names.
+
+    Plays are counted per track and playlist first. A track in most playlists is spread over
+    ``salts`` join keys, for which the much smaller catalogue is repeated.
+    """
+    credits = (songs.where(F.col("id").isNotNull()).select("id", F.explode(listed_names("artists")).alias("artist"))
+               .distinct())
+    plays = tracks.groupBy("track_id", "playlist_id").agg(F.count(F.lit(1)).alias("plays")).withColumn(
+        "salt", F.pmod(F.xxhash64("playlist_id"), F.lit(salts)).cast("int"))
+    salted = credits.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    reach = (plays.join(salted.withColumnRenamed("id", "track_id"), ["track_id", "salt"])
+             .groupBy("artist", "playlist_id").agg(F.sum("plays").alias("plays"))
+             .groupBy("artist").agg(F.sum("plays").alias("appearances"), F.count(F.lit(1)).alias("playlists")))
+    return (credits.groupBy("artist").agg(F.count(F.lit(1)).alias("songs")).join(reach, "artist", "left")
+            .select("artist", "songs", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("appearances", "playlists")]))
+
+
+def playlist_similarity(tracks: DataFrame, anchor_ids: Sequence[str] | None = None) -> DataFrame:
+    """Pairs of tracks that share playlists, with the Jaccard index of their playlist sets.
+
+    Without ``anchor_ids`` all tracks are compared. Pairs are formed inside each playlist, so the work
+    follows the lengths of the playlists and never the number of tracks squared.
+    """
+    held = tracks.where(F.col("track_id").isNotNull())
+    if anchor_ids is not None:
+        held = held.where(F.col("track_id").isin(*anchor_ids))
+    held = held.select("playlist_id", "track_id").distinct()
+    sizes = held.groupBy("track_id").agg(F.count(F.lit(1)).alias("size"))
+    pairs = (held.withColumnRenamed("track_id", "track_a").join(held.withColumnRenamed("track_id", "track_b"), "playlist_id")
+             .where(F.col("track_a") < F.col("track_b")).groupBy("track_a", "track_b").agg(F.count(F.lit(1)).alias("shared")))
+    of = lambda side: sizes.select(F.col("track_id").alias(f"track_{side}"), F.col("size").alias(f"playlists_{side}"))
+    either = F.col("playlists_a") + F.col("playlists_b") - F.col("shared")
+    return pairs.join(of("a"), "track_a").join(of("b"), "track_b").select(
+        "track_a", "track_b", "playlists_a", "playlists_b", "shared", (F.col("shared") / either).alias("jaccard"))
 
 
 # Recommendation sources -----------------------------------------------------------------------
@@ -227,8 +273,12 @@ def same_artist(songs: DataFrame, anchor_names: Sequence[str], exclude_by: str =
 
 
 def first_anchor(songs: DataFrame, anchor_name: str) -> DataFrame:
-    """The catalogue row with that name and the smallest id (one row at most)."""
-    return top_k(songs.where(F.col("name") == anchor_name), 1, [F.col("id").asc()])
+    """The catalogue row with that name and the smallest id (one row at most).
+
+    Rows that repeat the id are told apart by their other columns, so every run picks the same one.
+    """
+    rest = [F.col(c).asc_nulls_last() for c in songs.columns if c != "id"]
+    return top_k(songs.where(F.col("name") == anchor_name), 1, [F.col("id").asc(), *rest])
 
 
 def similar_features(songs: DataFrame, anchor_name: str, k: int = 20, scale_anchor: bool = False) -> DataFrame:
@@ -279,7 +329,9 @@ def similar_mood(songs: DataFrame, anchor_name: str, same_year: bool = False) ->
 
 
 def candidate_pool(tracks: DataFrame, songs: DataFrame, anchor_names: Sequence[str], k: int = 30) -> DataFrame:
-    """Five sources concatenated in priority order, first row per track kept, top ``k`` returned."""
+    """Five sources concatenated in priority order, first row per track kept, top ``k`` returned.
+
+    A null track id counts as one track."""
     first = anchor_names[0]
     # Source 1 is ordered by descending count: its negated count sorts like its rank.
     sources = [
@@ -298,9 +350,11 @@ def candidate_pool(tracks: DataFrame, songs: DataFrame, anchor_names: Sequence[s
         rows = s if rows is None else rows.unionByName(s)
     # Within sources 2, 3 and 5 the order is by id; ranked sources keep their rank.
     order = [F.col("source").asc(), F.col("_pos").asc_nulls_last(), F.col("track_id").asc_nulls_last()]
-    firsts = first_per_group(rows.where(F.col("track_id").isNotNull()), ["track_id"], order)
+    firsts = first_per_group(rows, ["track_id"], order)
     pop = songs.groupBy(F.col("id").alias("track_id")).agg(F.max("popularity").alias("popularity"))
     pool = firsts.join(pop, "track_id", "left").withColumn("is_popular", F.col("popularity") >= POPULAR)
+    workspace(songs.sparkSession)
+    pool = pool.checkpoint()  # read twice: for its size and for its first rows
     sizes = pool.agg(F.count(F.lit(1)).alias("candidates"),
                      F.count(F.when(F.col("is_popular") == F.lit(False), 1)).alias("non_popular"))
     best = top_k(pool, k, order, "pool_position").select(
@@ -342,10 +396,10 @@ def _songs(spark, data_dir):
 def default_anchors(spark: SparkSession, data_dir: str, n: int = 2) -> list[str]:
     """Anchor names for the ready-made recommendation jobs: the names of the ``n`` catalogued
     songs with the most playlist appearances (ties by name)."""
-    plays = (_tracks(spark, data_dir).select("track_id")
+    plays = (_tracks(spark, data_dir).groupBy("track_id").agg(F.count(F.lit(1)).alias("plays"))
              .join(_songs(spark, data_dir).select(F.col("id").alias("track_id"), "name"), "track_id")
              .where(F.col("name").isNotNull())
-             .groupBy("name").agg(F.count(F.lit(1)).alias("n")))
+             .groupBy("name").agg(F.sum("plays").alias("n")))
     return [r["name"] for r in plays.orderBy(F.col("n").desc(), F.col("name")).limit(n).collect()]
 
 
@@ -401,6 +455,14 @@ def run_feature_trends(spark, data_dir):
     return feature_trends(_popular(spark, data_dir))
 
 
+def run_artist_reach(spark, data_dir):
+    return artist_reach(_tracks(spark, data_dir), _songs(spark, data_dir))
+
+
+def run_playlist_similarity(spark, data_dir):
+    return playlist_similarity(_tracks(spark, data_dir))
+
+
 def run_cooccurring_by_id(spark, data_dir):
     return cooccurring_by_id(_tracks(spark, data_dir), _songs(spark, data_dir), default_anchors(spark, data_dir))
 
@@ -608,3 +670,11 @@ SIMILAR_MOOD_SQL = f"""WITH {_TRACKS_CTE}, {_ANCHORS_CTE}
 SELECT s.id, s.name, s.acousticness, s.danceability, s.year FROM song_catalog s, first_anchor a
 WHERE abs(s.acousticness - a.acousticness) <= 0.1 AND abs(s.danceability - a.danceability) <= 0.1
   AND s.name IS DISTINCT FROM a.name"""
+
+PLAYLIST_SIMILARITY_SQL = f"""WITH {_TRACKS_CTE},
+held AS (SELECT DISTINCT playlist_id, track_id FROM tracks WHERE track_id IS NOT NULL),
+sizes AS (SELECT track_id, count(*) AS n FROM held GROUP BY track_id),
+pairs AS (SELECT a.track_id AS track_a, b.track_id AS track_b, count(*) AS shared
+          FROM held a JOIN held b ON a.playlist_id = b.playlist_id AND a.track_id < b.track_id GROUP BY ALL)
+SELECT track_a, track_b, a.n AS playlists_a, b.n AS playlists_b, shared, shared / (a.n + b.n - shared) AS jaccard
+FROM pairs JOIN sizes a ON a.track_id = track_a JOIN sizes b ON b.track_id = track_b"""

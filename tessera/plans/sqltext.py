@@ -7,8 +7,8 @@ from __future__ import annotations
 
 # Unicode white space as the Spark side trims it: ASCII space and controls, NEL and separators.
 _SPACE = r"[\s\x{0B}\x{85}\p{Z}]"
-# A character that belongs to a word for title casing: letters, marks, digits, apostrophes.
-_WORD_CHAR = r"[\p{L}\p{M}\p{N}'']"
+# A character that ends a word for title casing: no letter, mark, digit or apostrophe.
+_NOT_WORD = r"[^\p{L}\p{M}\p{N}'']"
 
 
 def trim_sql(expr: str) -> str:
@@ -19,7 +19,7 @@ def trim_sql(expr: str) -> str:
 def title_sql(expr: str) -> str:
     """Lower-case every letter except the first character of each word, which is upper-cased."""
     return (f"array_to_string(list_transform(range(1, length({expr}) + 1), lambda i: "
-            f"CASE WHEN i = 1 OR NOT regexp_matches(substr({expr}, i - 1, 1), '{_WORD_CHAR}') "
+            f"CASE WHEN regexp_matches(substr({expr}, 1, i - 1), '(^|{_NOT_WORD})''*$') "
             f"THEN upper(substr({expr}, i, 1)) ELSE lower(substr({expr}, i, 1)) END), '')")
 
 

@@ -17,6 +17,7 @@ from tessera.operators.aggregates import rarest_value, ratio_of_sums, strict_sum
 from tessera.operators.ranking import ordinal_small, top_k, top_k_ties
 from tessera.plans import pages as pagedata
 from tessera.plans.sqltext import trim_sql
+from tessera.session import workspace
 from tessera.sources.landing import land_copy
 from tessera.tables import read_table
 
@@ -131,6 +132,22 @@ def state_coverage(service: DataFrame, states: DataFrame) -> DataFrame:
         "abbreviation", "left_anti").select("state", "abbreviation")
 
 
+def mode_ridership(service: DataFrame, energy: DataFrame) -> DataFrame:
+    """Trips and miles per mode and state, and per state over all modes.
+
+    Trips aren't reported by mode, so a service row counts in full under each mode that its agency
+    runs, once however many fuel rows it matches; in the ``state`` rows it counts once altogether.
+    """
+    sums = lambda df, *keys: df.groupBy(*keys).agg(
+        F.sum("services").alias("services"), F.sum("trips").alias("trips"), F.sum("miles").alias("miles"))
+    per = service.groupBy("ntd_id", "agency", "state").agg(
+        F.count(F.lit(1)).alias("services"), F.sum("upt").alias("trips"), F.sum("miles").alias("miles"))
+    modes = energy.select("ntd_id", F.col("agency_name").alias("agency"), "mode").distinct()
+    return (sums(per.join(modes, ["ntd_id", "agency"], "left"), "mode", "state").withColumn("scope", F.lit("mode"))
+            .unionByName(sums(per, "state").withColumns({"scope": F.lit("state"), "mode": F.lit(None).cast("string")}))
+            .select("scope", "mode", "state", "services", "trips", "miles"))
+
+
 # Emissions ------------------------------------------------------------------------------------
 
 def mode_emissions(service: DataFrame, energy: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -199,6 +216,8 @@ def emissions_avoided(agencies: DataFrame, unit_scale: float = CAR_UNIT_SCALE) -
     car = F.col("total_miles") * CAR_CO2_PER_GALLON * unit_scale / CAR_MILES_PER_GALLON
     scored = agencies.select("agency", "state", car.alias("car_emissions"),
                              (car - F.col("total_emissions")).alias("emissions_avoided"))
+    workspace(agencies.sparkSession)
+    scored = scored.checkpoint()  # sums added again in another order could miss their own maximum
     best = scored.agg(F.max("emissions_avoided")).scalar()
     return scored.withColumn("is_leader", F.coalesce(F.col("emissions_avoided") == best, F.lit(False)))
 
@@ -208,7 +227,8 @@ def electrification(energy: DataFrame, fuel_cols: Sequence[str] = FUEL_COLUMNS)
     electric = sum((F.col(c) for c in ELECTRIC_COLUMNS[1:]), F.col(ELECTRIC_COLUMNS[0]))
     total = sum((F.col(c) for c in fuel_cols[1:]), F.col(fuel_cols[0]))
     per = energy.groupBy("agency_name").agg(F.sum(electric).alias("electric"), F.sum(total).alias("total_fuel"))
-    per = per.withColumn("electric_pct", F.try_divide(100 * F.col("electric"), F.col("total_fuel")))
+    workspace(energy.sparkSession)
+    per = per.withColumn("electric_pct", F.try_divide(100 * F.col("electric"), F.col("total_fuel"))).checkpoint()
     best = per.agg(F.max("electric_pct")).scalar()
     return per.withColumn("is_leader", F.coalesce(F.col("electric_pct") == best, F.lit(False)))
 
@@ -273,6 +293,10 @@ def run_clean_service(spark, data_dir):
     return land_copy(_service(spark, data_dir), "clean_service")
 
 
+def run_mode_ridership(spark, data_dir):
+    return mode_ridership(_service(spark, data_dir), _energy(spark, data_dir))
+
+
 def run_top_ridership(spark, data_dir):
     return top_ridership(_service(spark, data_dir))
 
@@ -405,3 +429,10 @@ SELECT *, 100 * electric / nullif(total_fuel, 0) AS electric_pct,
        coalesce(100 * electric / nullif(total_fuel, 0) =
                 (SELECT max(100 * electric / nullif(total_fuel, 0)) FROM per), false) AS is_leader
 FROM per"""
+
+MODE_RIDERSHIP_SQL = f"""WITH {_ENERGY_CTE}, {_SERVICE_CTE},
+numbered AS (SELECT *, row_number() OVER () AS n FROM service),
+run AS (SELECT DISTINCT s.n, e.mode, s.state, s.upt, s.miles FROM numbered s
+        LEFT JOIN energy e ON s.ntd_id = e.ntd_id AND s.agency = e.agency_name)
+SELECT 'mode' AS scope, mode, state, count(*) AS services, sum(upt) AS trips, sum(miles) AS miles FROM run GROUP BY mode, state
+UNION ALL SELECT 'state', NULL, state, count(*), sum(upt), sum(miles) FROM service GROUP BY state"""
