@@ -147,6 +147,16 @@ def fetch_lookups(requests: DataFrame, fetch, landing: str, base_url: str, param
         F.col("html").alias("body"))
 
 
+def answer_requests(requests: DataFrame, fetch, landing: str, base_url: str) -> DataFrame:
+    """Look up every requested (movie, year) without an answer in ``landing``, and return each pair's
+    newest reply. Failed requests are kept too and asked again on the next run."""
+    landed = fetch_lookups(requests, fetch, landing, base_url)
+    newest = latest_per_key(landed, ["query_title", "query_year"], ["requested_at", "lookup_id"])
+    asked = requests.select(F.col("movie").alias("query_title"), F.col("year").alias("query_year")).distinct()
+    return newest.join(asked, ["query_title", "query_year"], "left_semi").select(
+        "query_title", "query_year", "http_status", F.when(F.col("http_status") == 200, F.col("body")).alias("body"))
+
+
 def lookup_requests(movies: DataFrame, lookups: DataFrame) -> DataFrame:
     pairs = movies.select("movie", "year").where(F.col("movie").isNotNull() & F.col("year").isNotNull()).distinct()
     done = lookups.where(F.col("http_status") == 200).select(

@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import clean_text, parse_grouped_integer, title_case, trim_unicode
 from tessera.operators.geo import bbox_overlaps, reproject_albers
 from tessera.operators.ranking import top_k_ties
 from tessera.plans import pages as pagedata
+from tessera.session import fresh_path
 from tessera.sources.landing import land_copy
 from tessera.tables import read_table
 
@@ -143,8 +144,50 @@ def reproject_boundaries(counties: DataFrame) -> DataFrame:
                            F.lit(ALBERS_CRS).alias("crs"))
 
 
+def election_map(cv: DataFrame, counties: DataFrame) -> DataFrame:
+    """Every boundary with both years' votes and the republican swing, labelled EPSG:4326.
+
+    For web maps the two datums count as equal, so coordinates stay as they are.
+    """
+    first, last = YEARS
+    of = lambda party, year: F.max(F.when(F.col("year") == year, F.col(party))).alias(f"{party}_{year}")
+    wide = cv.groupBy("county_id", "county", "state").agg(
+        *[of(party, year) for year in YEARS for party in ("republican", "democratic")])
+    part = lambda y: F.try_divide(F.col(f"republican_{y}"), F.col(f"republican_{y}") + F.col(f"democratic_{y}"))
+    return wide.withColumns({"swing": 100 * (part(last) - part(first)), "crs": F.lit("EPSG:4326")}).join(
+        counties.select("county_id", "geometry"), "county_id")
+
+
+def write_geojson(rows: DataFrame, path: str) -> None:
+    """Write one GeoJSON Feature per line; all columns but geometry and crs become properties."""
+    position = lambda p: F.array(p["x"], p["y"])
+    coordinates = F.transform("geometry", lambda polygon: F.transform(polygon, lambda ring: F.transform(ring, position)))
+    shape = F.when(F.col("geometry").isNotNull(), F.struct(F.lit("MultiPolygon").alias("type"), coordinates.alias("coordinates")))
+    feature = F.struct(F.lit("Feature").alias("type"), shape.alias("geometry"),
+                       F.struct(*[c for c in rows.columns if c not in ("geometry", "crs")]).alias("properties"))
+    rows.select(F.to_json(feature, {"ignoreNullFields": "false"}).alias("value")).write.mode("errorifexists").text(path)
+
+
+def read_geojson(spark: SparkSession, path: str, properties: str, crs: str = "EPSG:4326") -> DataFrame:
+    """Features written by ``write_geojson`` as rows again."""
+    found = (spark.read.schema(f"geometry struct<coordinates: array<array<array<array<double>>>>>, properties struct<{properties}>")
+             .option("mode", "FAILFAST").json(path))
+    point = lambda p: F.struct(p[0].alias("x"), p[1].alias("y"))
+    return found.select("properties.*", F.lit(crs).alias("crs"), F.transform(
+        "geometry.coordinates", lambda polygon: F.transform(polygon, lambda ring: F.transform(ring, point))).alias("geometry"))
+
+
 # Jobs -----------------------------------------------------------------------------------------
 
+def run_export_election_map(spark, data_dir):
+    """Write the election map as GeoJSON and return the rows read back from it."""
+    path = fresh_path(spark, "election_map")
+    rows = election_map(_cv(spark, data_dir), read_table(spark, data_dir, "county_shapes"))
+    write_geojson(rows, path)
+    properties = ", ".join(f"{n}: {t}" for n, t in rows.dtypes if n not in ("geometry", "crs"))
+    return read_geojson(spark, path, properties)
+
+
 def _results(spark, data_dir):
     return pagedata.county_results(read_table(spark, data_dir, "scraped_pages"))
 

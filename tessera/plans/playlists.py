@@ -20,11 +20,21 @@ from tessera.operators.joins import attach_row, band_join, checked_broadcast
 from tessera.operators.ranking import first_per_group, ordinal, ordinal_small, top_k
 from tessera.operators.stats import box_stats, correlation, linear_fit
 from tessera.session import workspace
+from tessera.sources.files import scan_csv_by_header
 from tessera.sources.landing import land_copy
 from tessera.tables import read_table
 
 TRACK_COLUMNS = ("playlist_name", "playlist_id", "playlist_position", "playlist_followers", "track_name",
                  "track_id", "album_name", "album_id", "artist_name", "artist_id", "duration")
+# Declared types of the catalogue's CSV files and of the documents in playlist slice files.
+SONG_SCHEMA = (
+    "id string, name string, artists string, release_date string, year int, popularity int, duration_ms long, "
+    "explicit int, key int, mode int, danceability double, energy double, acousticness double, "
+    "instrumentalness double, liveness double, speechiness double, valence double, tempo double, loudness double")
+PLAYLIST_FIELDS = (
+    "pid: bigint, name: string, collaborative: string, modified_at: bigint, num_followers: bigint, num_tracks: int, "
+    "tracks: array<struct<pos: int, track_name: string, track_uri: string, album_name: string, album_uri: string, "
+    "duration_ms: bigint, artist_name: string, artist_uri: string>>")
 # Popularity at or above which a song counts as popular, and the earliest release year kept.
 POPULAR = 80
 EARLIEST_YEAR = 1900
@@ -33,6 +43,21 @@ SIMILARITY_FEATURES = ("danceability", "energy", "acousticness", "valence")
 PROFILE_FEATURES = ("danceability", "energy", "valence", "tempo", "acousticness")
 
 
+def read_song_files(spark: SparkSession, path: str) -> DataFrame:
+    """The song catalogue from CSV files with a header."""
+    return scan_csv_by_header(spark, path, SONG_SCHEMA)
+
+
+def read_playlist_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per playlist document in the slice files of ``folder``; other files are ignored.
+
+    Each file is one JSON object with a list ``playlists``. A file that isn't valid JSON fails the run.
+    """
+    files = (spark.read.schema(f"playlists array<struct<{PLAYLIST_FIELDS}>>").option("multiLine", True)
+             .option("mode", "FAILFAST").option("pathGlobFilter", "*mpd.slice*.json").json(folder))
+    return files.select(F.inline("playlists"))
+
+
 def flatten_playlists(slices: DataFrame) -> DataFrame:
     """One row per playlist entry; empty playlists give no rows; ids stripped of URI prefixes."""
     entries = slices.select("pid", "name", "num_followers", F.explode("tracks").alias("t"))
