@@ -25,28 +25,28 @@ ship_by_value(__name__)
 
 CELL_SCHEMA = ("page_id long, table_index int, row_index int, col_index int, is_header boolean, "
                "text string, trimmed_text string")
-# Largest spans honoured, as in the HTML table model.
+# Widest span honoured, as the HTML standard sets it; row spans end with their table's last row.
 MAX_COLSPAN = 1000
-MAX_ROWSPAN = 65534
 _SPACE = re.compile(r"\s+")
 
 
-def _span(value, cap: int) -> int:
+def _span(value) -> int:
     try:
         n = int(str(value).strip())
     except (TypeError, ValueError):
         return 1
-    return 1 if n <= 0 else min(n, cap)
+    return max(n, 1)
 
 
 class _Table:
-    __slots__ = ("index", "row", "taken", "pending", "next_col", "cell")
+    __slots__ = ("index", "row", "taken", "hanging", "next_col", "cell")
 
     def __init__(self, index: int):
         self.index = index
         self.row = -1
         self.taken: set[int] = set()
-        self.pending: dict[int, dict[int, tuple[bool, str]]] = {}
+        # By column, the cell that reaches down from an earlier row: its last row, kind and text.
+        self.hanging: dict[int, tuple[int, bool, str]] = {}
         self.next_col = 0
         self.cell = None  # [is_header, colspan, rowspan, parts]
 
@@ -67,7 +67,10 @@ class TableCells(HTMLParser):
         t.row += 1
         t.next_col = 0
         t.taken = set()
-        for col, (is_header, text) in sorted(t.pending.pop(t.row, {}).items()):
+        for col, (last, is_header, text) in sorted(t.hanging.items()):
+            if last < t.row:
+                del t.hanging[col]
+                continue
             t.taken.add(col)
             self.cells.append((t.index, t.row, col, is_header, text))
 
@@ -83,8 +86,8 @@ class TableCells(HTMLParser):
         for dc in range(colspan):
             t.taken.add(col + dc)
             self.cells.append((t.index, t.row, col + dc, is_header, text))
-            for dr in range(1, rowspan):
-                t.pending.setdefault(t.row + dr, {})[col + dc] = (is_header, text)
+            if rowspan > 1:
+                t.hanging[col + dc] = (t.row + rowspan - 1, is_header, text)
         t.next_col = col + colspan
 
     # parser callbacks ----------------------------------------------------------------------
@@ -107,8 +110,7 @@ class TableCells(HTMLParser):
                 self._start_row(t)
             self._end_cell(t)
             a = dict(attrs)
-            t.cell = [tag == "th", _span(a.get("colspan"), MAX_COLSPAN),
-                      _span(a.get("rowspan"), MAX_ROWSPAN), []]
+            t.cell = [tag == "th", min(_span(a.get("colspan")), MAX_COLSPAN), _span(a.get("rowspan")), []]
 
     def handle_endtag(self, tag):
         if tag in ("script", "style"):

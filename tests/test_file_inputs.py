@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tessera.plans import boxoffice, elections, playlists
 from tessera.session import fresh_path
 from tessera.sources.files import scan_csv_by_header
+from tessera.sources.html_tables import TableCells
 from tessera.tables import read_table
 
 
@@ -55,3 +56,11 @@ def test_election_map_round_trip(spark, odd_dir):
     assert got.count() == shapes.count() and got.where(F.col("crs") != "EPSG:4326").isEmpty()
     want = elections.share_swing(elections._cv(spark, odd_dir), shapes, box=(-1e9, 1e9, -1e9, 1e9)).select("county_id", "swing")
     assert dict(map(tuple, want.collect())) == {r.county_id: r.swing for r in got.where("swing is not null").collect()}
+
+
+def test_long_row_spans_cost_one_record_each():
+    parser = TableCells()
+    parser.feed("<table><tr><td rowspan=99999999 colspan=3>a</td><td>b</td></tr><tr><td>c</td></tr><tr><td rowspan=2>d</td></tr></table>")
+    assert sorted(c[1:3] + c[4:] for c in parser.finish()) == [
+        (0, 0, "a"), (0, 1, "a"), (0, 2, "a"), (0, 3, "b"), (1, 0, "a"), (1, 1, "a"), (1, 2, "a"), (1, 3, "c"),
+        (2, 0, "a"), (2, 1, "a"), (2, 2, "a"), (2, 3, "d")]
