@@ -51,21 +51,6 @@ def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
                             for f in one_row.schema.fields])
 
 
-# Largest number of rows a side may have to be broadcast when its size is not known in advance.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast when it holds at most ``max_rows`` rows, else unchanged.
-
-    Counting stops after ``max_rows + 1`` rows. A side over the limit is joined by the ordinary
-    shuffle join, where adaptive execution splits skewed partitions, so hot keys on the other side
-    never have to land in one task either way.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where null keys match each other; keys are kept once, from the left."""
     keys = list(keys)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import strip_uri_prefix, trim_unicode, year_prefix
 from tessera.operators.aggregates import count_distinct_with_null
-from tessera.operators.joins import attach_row, band_join, checked_broadcast
+from tessera.operators.joins import attach_row, band_join
 from tessera.operators.ranking import first_per_group, ordinal, ordinal_small, top_k
 from tessera.operators.stats import box_stats, correlation, linear_fit
 from tessera.session import workspace
@@ -238,8 +238,7 @@ def cooccurrence_counts(tracks: DataFrame, songs: DataFrame, anchor_names: Seque
     per playlist and each other row adds that count, so no pairs are materialised and a
     playlist full of anchors costs no more than any other.
     """
-    anchor_ids = checked_broadcast(
-        anchor_rows(songs, anchor_names).select(F.col("id").alias("track_id")).distinct())
+    anchor_ids = anchor_rows(songs, anchor_names).select(F.col("id").alias("track_id")).distinct()
     is_anchor = tracks.join(anchor_ids, "track_id", "left_semi")
     per_list = is_anchor.groupBy("playlist_id").agg(F.count(F.lit(1)).alias("_anchors"))
     others = tracks.join(anchor_ids, "track_id", "left_anti")
@@ -289,11 +288,11 @@ def same_artist(songs: DataFrame, anchor_names: Sequence[str], exclude_by: str =
         raise ValueError("exclude_by must be 'id' or 'name'")
     anchors = anchor_rows(songs, anchor_names)
     texts = anchors.select("artists").where(F.col("artists").isNotNull()).distinct()
-    same = songs.join(checked_broadcast(texts), "artists", "left_semi")
+    same = songs.join(texts, "artists", "left_semi")
     if exclude_by == "name":
         same = same.where(~F.coalesce(F.col("name").isin(*anchor_names), F.lit(False)))
     else:
-        same = same.join(checked_broadcast(anchors.select("id").distinct()), "id", "left_anti")
+        same = same.join(anchors.select("id").distinct(), "id", "left_anti")
     return same.select("id", "name", "artists")
 
 
@@ -391,7 +390,7 @@ def candidate_pool(tracks: DataFrame, songs: DataFrame, anchor_names: Sequence[s
 def sequence_playlist(songs: DataFrame, ids: DataFrame) -> DataFrame:
     """Chosen songs (one row each: largest popularity, then smallest name), ordered by descending
     energy, with five features in long form; null values are left out."""
-    chosen = songs.join(checked_broadcast(ids.select("id").distinct()), "id", "left_semi")
+    chosen = songs.join(ids.select("id").distinct(), "id", "left_semi")
     one = first_per_group(chosen, ["id"], [F.col("popularity").desc_nulls_last(), F.col("name").asc_nulls_last()])
     ordered = ordinal_small(one, [F.col("energy").desc_nulls_last(), F.col("id").asc()], "order")
     long = ordered.select("order", "id", "name", F.explode(F.array(*[
@@ -401,7 +400,7 @@ def sequence_playlist(songs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def playlist_profile(songs: DataFrame, ids: DataFrame) -> DataFrame:
-    chosen = songs.join(checked_broadcast(ids.select("id").distinct()), "id", "left_semi")
+    chosen = songs.join(ids.select("id").distinct(), "id", "left_semi")
     label = F.when(F.col("popularity") >= 50, "Popular").when(F.col("popularity") < 50, "Less popular")
     return chosen.select("id", "name", label.alias("label"), F.explode(F.array(*[
         F.struct(F.lit(f).alias("metric"), F.col(f).cast("double").alias("value")) for f in PROFILE_FEATURES]))
