@@ -1,21 +1,21 @@
-"""Language-model scores from an interpolated modified Kneser-Ney bigram model.
+"""Language-model scores from an interpolated modified Kneser-Ney n-gram model, of trigrams by default.
 
-Spark counts the bigrams of the whole training text. Words are 64-bit hashes, and counts travel as
-packed arrays: each task sends one block per bucket, not one row per bigram. The model is a set of
-sorted hash arrays in the shared work folder, one file set per bucket, which the scoring tasks map
-into memory. No task holds more than one bucket's counts or one step of a document's words.
+Spark counts the n-grams of the whole training text, and derives each lower order from the distinct
+n-grams of the order above it. Words are 64-bit hashes, and counts travel as packed arrays: each task
+sends one block per bucket, not one row per n-gram. The model is a set of sorted hash tables in the
+shared work folder, a few files per bucket, which the scoring tasks map into memory. No task holds
+more than one bucket's counts or one step of a document's n-grams.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections import Counter
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.fs as pafs
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -28,11 +28,11 @@ from tessera.tables import read_table, spread
 
 ship_by_value(__name__)
 
+ORDER = 3
 START, END = np.uint64(1), np.uint64(2)  # before the first word, and after the last
 #: Characters of training text for each bucket of bigrams, and words held at once while counting and scoring.
 BUCKET_CHARACTERS = 30_000_000
 COUNT_STEP, SCORE_STEP = 2_000_000, 500_000
-STATS = 6  # per word: times seen, distinct words before it, and as a context: total, bigrams seen once, twice, more
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -41,90 +41,116 @@ def _pair(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     return (mixed ^ (mixed >> np.uint64(32))) * _MIX
 
 
-def _bucket(before: np.ndarray, word: np.ndarray, bits: int, frequent: np.ndarray) -> np.ndarray:
-    """A bigram's bucket: that of its first word, or of its second where the first is very frequent."""
-    home = np.where(np.isin(before, frequent), word, before)
-    return (home >> np.uint64(63 - bits) >> np.uint64(1)).astype(np.int64)
+def _key(grams: np.ndarray) -> np.ndarray:
+    """One hash per n-gram; ``grams`` has a row for each word position. A single word is its own key."""
+    return reduce(_pair, grams)
 
 
-def _token_steps(texts, step: int):
-    """(before, word, text number) arrays of about ``step`` tokens, each text closed by an end token."""
-    hashed, held, numbers = [], 0, []
+def _place(key: np.ndarray, bits: int) -> np.ndarray:
+    return (key >> np.uint64(63 - bits) >> np.uint64(1)).astype(np.int64)
+
+
+def _bucket(grams: np.ndarray, bits: int, frequent: np.ndarray) -> np.ndarray:
+    """An n-gram's bucket: that of its context, or its own where the context is very frequent."""
+    if len(grams) == 1:
+        return _place(grams[0], bits)
+    context = _key(grams[:-1])
+    return _place(np.where(np.isin(context, frequent), _pair(context, grams[-1]), context), bits)
+
+
+def _gram_steps(texts, order: int, step: int):
+    """(n-grams, text number) arrays of about ``step`` tokens, each text closed by an end token."""
+    grams, numbers, held = [], [], 0
     for number, text in enumerate(texts):
         words = spaced_words(text)
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+        hashes = np.concatenate([np.full(order - 1, START), np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)),
+                                 np.array([END])])
         for at in range(0, len(words) + 1, step):
-            part = hashes[at:at + step]
-            first = START if at == 0 else hashes[at - 1]
-            last = np.array([END] if at + step > len(words) else [], np.uint64)
-            hashed.append((np.concatenate([np.array([first], np.uint64), part if len(last) else part[:-1]]),
-                           np.concatenate([part, last]).astype(np.uint64)))
-            numbers.append(np.full(len(hashed[-1][1]), number))
-            held += len(hashed[-1][1])
+            grams.append(np.lib.stride_tricks.sliding_window_view(hashes[at:at + step + order - 1], order).T)
+            numbers.append(np.full(grams[-1].shape[1], number))
+            held += grams[-1].shape[1]
             if held >= step:
-                yield *(np.concatenate(x) for x in zip(*hashed, strict=True)), np.concatenate(numbers)
-                hashed, held, numbers = [], 0, []
-    if hashed:
-        yield *(np.concatenate(x) for x in zip(*hashed, strict=True)), np.concatenate(numbers)
+                yield np.concatenate(grams, 1), np.concatenate(numbers)
+                grams, numbers, held = [], [], 0
+    if grams:
+        yield np.concatenate(grams, 1), np.concatenate(numbers)
 
 
-def _distinct(key: np.ndarray, counts: np.ndarray | None = None):
-    """Order that sorts ``key``, starts of equal runs in it, and each run's summed counts."""
+def _distinct(key: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct key first stands, in key order, and the sums of each row of ``values`` over it."""
     order = np.argsort(key, kind="stable")
-    key = key[order]
-    starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else np.zeros(0, np.int64)
-    if counts is None:
-        return order, starts, np.diff(np.append(starts, len(key)))
-    return order, starts, np.add.reduceat(counts[order], starts, axis=0) if len(key) else counts
+    ranked = key[order]
+    starts = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
+    return order[starts], np.stack([np.add.reduceat(v[order].astype(np.int64), starts) for v in values])
 
 
-def _count_blocks(bits: int, frequent: np.ndarray):
-    def count(batches):
-        texts = (t for batch in batches for t in batch.column("text").to_pylist())
-        for before, word, _ in _token_steps(texts, COUNT_STEP):
-            order, starts, counts = _distinct(_pair(before, word))
-            before, word = before[order[starts]], word[order[starts]]
-            bucket = _bucket(before, word, bits, frequent)
-            order = np.lexsort((before, bucket))
-            before, word, counts, bucket = before[order], word[order], counts[order].astype(np.uint32), bucket[order]
-            edges = np.searchsorted(bucket, np.arange((1 << bits) + 1))
-            rows = []
-            for b in np.flatnonzero(np.diff(edges)):
-                part = slice(edges[b], edges[b + 1])
-                _, starts, runs = _distinct(before[part])
-                rows.append((int(b), before[part][starts].tobytes(), runs.astype(np.uint32).tobytes(),
-                             word[part].tobytes(), counts[part].tobytes()))
-            kinds = (pa.int32(), *[pa.binary()] * 4)
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)],
-                                             ["bucket", "before", "runs", "word", "counts"])
-    return count
+def _pack(**arrays: np.ndarray) -> bytes:
+    """Arrays of any lengths as one compressed block."""
+    batch = pa.record_batch([pa.ListArray.from_arrays(pa.array([0, a.size], pa.int32()), pa.array(a.ravel())) for a in arrays.values()],
+                            list(arrays))
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpack(block: pa.BinaryScalar) -> list[np.ndarray]:
+    return [column.values.to_numpy() for column in pa.ipc.open_stream(block.as_buffer()).read_next_batch().columns]
+
+
+ROWS = "bucket int, kind string, level int, path string, tallies array<long>, block binary"
+ROW_TYPES = (pa.int32(), pa.string(), pa.int32(), pa.string(), pa.list_(pa.int64()), pa.binary())
+
+
+def _table(rows: list[tuple]) -> pa.Table:
+    names = [column.split()[0] for column in ROWS.split(", ")]
+    return pa.table([pa.array(c, t) for c, t in zip(zip(*rows, strict=True) if rows else [[]] * 6, ROW_TYPES, strict=True)], names)
+
+
+def _slices(bucket: np.ndarray, bits: int):
+    """(bucket, slice) of each run of the sorted ``bucket``."""
+    edges = np.searchsorted(bucket, np.arange((1 << bits) + 1))
+    return [(int(b), slice(edges[b], edges[b + 1])) for b in np.flatnonzero(np.diff(edges))]
+
 
+def _gram_blocks(grams: np.ndarray, values: np.ndarray, bits: int, frequent: np.ndarray) -> list[tuple]:
+    """n-grams with the times they were seen and their distinct words before, one row per bucket."""
+    bucket = _bucket(grams, bits, frequent)
+    order = np.lexsort((*grams[:-1], bucket))
+    grams, values, rows = grams[:, order], values[:, order].astype(np.uint32), []
+    for b, part in _slices(bucket[order], bits):
+        words, ids = np.unique(grams[:, part], return_inverse=True)
+        rows.append((b, "grams", len(grams), None, None, _pack(words=words, ids=ids.astype(np.uint32), values=values[:, part])))
+    return rows
 
-BLOCKS = "bucket int, before binary, runs binary, word binary, counts binary"
-PARTS = "bucket int, kind string, path string, tallies array<long>, words binary, stats binary"
-PART_TYPES = (pa.int32(), pa.string(), pa.string(), pa.list_(pa.int64()), pa.binary(), pa.binary())
-DONE = "bucket int, kind string, path string, tallies array<long>"
 
+def _count_grams(order: int, bits: int, frequent: np.ndarray):
+    def count(batches):
+        texts = (t for batch in batches for t in batch.column("text").to_pylist())
+        for grams, _ in _gram_steps(texts, order, COUNT_STEP):
+            first, seen = _distinct(_key(grams), np.ones((1, grams.shape[1]), np.int64))
+            yield from _table(_gram_blocks(grams[:, first], np.concatenate([seen, np.ones_like(seen)]), bits, frequent)).to_batches()
+    return count
 
-def _table(rows: list[tuple], schema: str, types: tuple) -> pa.Table:
-    names = [column.split()[0] for column in schema.split(", ")]
-    return pa.table([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names)
 
+def _save(folder: str, keys: np.ndarray, values: np.ndarray) -> str:
+    """Write a table of sorted keys; a repeated task writes another file and only one is reported.
 
-def _save(folder: str, **arrays: np.ndarray) -> str:
-    """Write arrays to a new folder; a repeated task writes another one and only one is reported."""
-    path = f"{folder}/{uuid.uuid4().hex}"
+    Values take one byte each. Columns with a larger one are kept whole in a list of their own.
+    """
+    large = np.flatnonzero((values >= 255).any(0))
+    parts = (np.array([len(keys), len(values), len(large)]), keys, large, values[:, large].astype(np.int64), np.minimum(values, 255).astype(np.uint8))
+    path = f"{folder}/{uuid.uuid4().hex}.npy"
     fs, inner = pafs.FileSystem.from_uri(path)
-    fs.create_dir(inner)
-    for name, array in arrays.items():
-        with fs.open_output_stream(f"{inner}/{name}.npy") as out:
-            np.lib.format.write_array(out, array, allow_pickle=False)
+    fs.create_dir(inner.rsplit("/", 1)[0])
+    with fs.open_output_stream(inner) as out:
+        np.lib.format.write_array(out, np.concatenate([np.ascontiguousarray(p).reshape(-1).view(np.uint8) for p in parts]), allow_pickle=False)
     return path
 
 
-def _map(path: str, name: str) -> np.ndarray:
+def _map(path: str) -> np.ndarray:
     """A saved array, mapped from the shared folder, or from a passing copy if that isn't a file system."""
-    fs, inner = pafs.FileSystem.from_uri(f"{path}/{name}.npy")
+    fs, inner = pafs.FileSystem.from_uri(path)
     if isinstance(fs, pafs.LocalFileSystem):
         return np.load(inner, mmap_mode="r")
     with tempfile.NamedTemporaryFile(suffix=".npy") as copy, fs.open_input_stream(inner) as source:
@@ -134,66 +160,59 @@ def _map(path: str, name: str) -> np.ndarray:
         return np.load(copy.name, mmap_mode="r")
 
 
-def _tally(values: np.ndarray) -> np.ndarray:
-    """How many values are 1, 2, 3 and 4."""
-    return np.bincount(np.minimum(values, 5).astype(np.int64), minlength=6)[1:5]
-
-
-def _merge_bigrams(folder: str, bits: int):
-    """Save one bucket's bigram counts; pass on what they say about single words."""
-    def merge(table: pa.Table) -> pa.Table:
-        read = lambda name, kind: np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table.column(name)])
-        before = np.repeat(read("before", np.uint64), read("runs", np.uint32))
-        word, counts = read("word", np.uint64), read("counts", np.uint32).astype(np.int64)
-        key = _pair(before, word)
-        order, starts, counts = _distinct(key, counts)
-        key, before, word = (x[order[starts]] for x in (key, before, word))
-        large = np.flatnonzero(counts >= 255)
-        path = _save(folder, keys=key, counts=np.minimum(counts, 255).astype(np.uint8), large=np.stack([large, counts[large]]))
-        rows = [(int(table.column("bucket")[0].as_py()), "bigrams", path, _tally(counts).tolist(), None, None)]
-        del key, order, starts
-        ones = np.ones(len(word), np.int64)
-        rows += _stat_blocks("word", bits, word, counts, ones)
-        rows += _stat_blocks("context", bits, before, counts, counts == 1, counts == 2, counts > 2)
-        return _table(rows, PARTS, PART_TYPES)
-    return merge
-
+def _open(path: str) -> tuple[np.ndarray, ...]:
+    """Keys, places of large columns, these columns, and the values in bytes."""
+    data = _map(path)
+    n, width, large = (int(x) for x in data[:24].view(np.int64))
+    a, b = 24 + 8 * n, 24 + 8 * (n + large)
+    c = b + 8 * width * large
+    return data[24:a].view(np.uint64), data[a:b].view(np.int64), data[b:c].view(np.int64).reshape(width, large), data[c:].reshape(width, n)
 
-def _summed(words: np.ndarray, columns) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct words, sorted, and the sums of each column over their rows."""
-    order, starts, _ = _distinct(words)
-    return words[order[starts]], np.stack([np.add.reduceat(c[order].astype(np.int64), starts) for c in columns])
 
+def _tally(values: np.ndarray) -> list[int]:
+    """How many values are 1, 2, 3 and 4."""
+    return np.bincount(np.minimum(values, 5).astype(np.int64), minlength=6)[1:5].tolist()
 
-def _stat_blocks(kind: str, bits: int, words: np.ndarray, *columns: np.ndarray) -> list[tuple]:
-    """Sums by word, packed into one row for each bucket of words."""
-    words, sums = _summed(words, columns)
-    edges = np.searchsorted(words >> np.uint64(63 - bits) >> np.uint64(1), np.arange((1 << bits) + 1).astype(np.uint64))
-    return [(b, kind, None, None, words[i:j].tobytes(), sums[:, i:j].tobytes())
-            for b, (i, j) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if j > i]
 
+def _merge_grams(folder: str, order: int, level: int, bits: int, frequent: np.ndarray):
+    """Save one bucket's n-grams of one level and their contexts; pass on those of the level below.
 
-def _merge_words(folder: str):
-    """Save the summed statistics of one bucket of words, and hand on the paths of bigram arrays."""
+    The highest level counts how often an n-gram was seen, the others how many distinct words stand
+    before it. Frequent contexts are spread over buckets, so their sums are completed at the last level.
+    """
     def merge(table: pa.Table) -> pa.Table:
-        of = lambda kind: table.filter(pc.equal(table.column("kind"), kind))
-        rows = [(r["bucket"], "bigrams", r["path"], r["tallies"])
-                for r in of("bigrams").select(["bucket", "path", "tallies"]).to_pylist()]
-        parts = {}
-        for kind, width in (("word", 2), ("context", 4)):
-            blocks = of(kind)
-            words = [np.frombuffer(x.as_buffer(), np.uint64) for x in blocks.column("words")]
-            stats = [np.frombuffer(x.as_buffer(), np.int64).reshape(width, -1) for x in blocks.column("stats")]
-            parts[kind] = (_summed(np.concatenate(words), np.concatenate(stats, 1)) if words
-                           else (np.zeros(0, np.uint64), np.zeros((width, 0), np.int64)))
-        words = np.union1d(parts["word"][0], parts["context"][0])
-        if len(words):
-            stats = np.zeros((len(words), STATS), np.int64)
-            stats[np.searchsorted(words, parts["word"][0]), :2] = parts["word"][1].T
-            stats[np.searchsorted(words, parts["context"][0]), 2:] = parts["context"][1].T
-            tallies = [int(stats[:, 0].sum()), int((stats[:, 0] > 0).sum()), int(stats[:, 1].sum()), *_tally(stats[:, 1]).tolist()]
-            rows.append((table.column("bucket")[0].as_py(), "words", _save(folder, words=words, stats=stats), tallies))
-        return _table(rows, DONE, PART_TYPES[:4])
+        bucket, kinds = table.column("bucket")[0].as_py(), table.column("kind").to_pylist()
+        blocks = {kind: [_unpack(b) for b, k in zip(table.column("block"), kinds, strict=True) if k == kind] for kind in ("grams", "frequent")}
+        moved = {"grams", "frequent"} if level == 1 else {"grams"}
+        rows = [tuple(r.values()) for r in table.filter(pa.array([k not in moved for k in kinds])).to_pylist()]
+        if level == 1 and blocks["frequent"]:
+            keys, stats = (np.concatenate(x, -1) for x in zip(*((k, s.reshape(4, -1)) for k, s in blocks["frequent"]), strict=True))
+            first, stats = _distinct(keys, stats)
+            rows.append((bucket, "frequent", 0, None, None, _pack(keys=keys[first], stats=stats)))
+        if not blocks["grams"]:
+            return _table(rows)
+        grams = np.concatenate([words[ids].reshape(level, -1) for words, ids, _ in blocks["grams"]], 1)
+        values = np.concatenate([v.reshape(2, -1) for *_, v in blocks["grams"]], 1)
+        del blocks
+        key = _key(grams)
+        first, values = _distinct(key, values)
+        key, grams = key[first], grams[:, first]
+        if level == 1:
+            seen, before = values
+            return _table([*rows, (bucket, "words", 1, _save(folder, key, values),
+                                   [int(seen.sum()), len(key), int(before.sum()), *_tally(before)], None)])
+        count = values[0] if level == order else values[1]
+        rows.append((bucket, "ngrams", level, _save(folder, key, count[None]), _tally(count), None))
+        context = _key(grams[:-1])
+        first, stats = _distinct(context, np.stack([count, count == 1, count == 2, count > 2]))
+        context = context[first]
+        spread_out = np.isin(context, frequent)
+        rows.append((bucket, "contexts", level, _save(folder, context[~spread_out], stats[:, ~spread_out]), None, None))
+        context, stats = context[spread_out], stats[:, spread_out]
+        place = _place(context, bits)
+        rows += [(b, "frequent", level, None, None, _pack(keys=context[part], stats=stats[:, part])) for b, part in _slices(place, bits)]
+        first, values = _distinct(_key(grams[1:]), np.stack([values[0], np.ones_like(count)]))
+        return _table(rows + _gram_blocks(grams[1:, first], values, bits, frequent))
     return merge
 
 
@@ -206,101 +225,115 @@ def discounts(n1: int, n2: int, n3: int, n4: int) -> np.ndarray:
 
 @dataclass
 class NgramModel:
-    """Paths and totals of a trained model; scoring tasks open the arrays when they first need them."""
+    """Paths and totals of a trained model; scoring tasks open the tables when they first need them."""
 
+    order: int
     bits: int
     frequent: np.ndarray
-    bigrams: dict[int, str] = field(default_factory=dict)
-    words: dict[int, str] = field(default_factory=dict)
+    tables: dict[tuple[str, int], dict[int, str]] = field(default_factory=dict)  # by kind and level, then by bucket
+    #: Sorted keys and statistics of the frequent contexts.
+    frequent_stats: tuple[np.ndarray, np.ndarray] = field(default_factory=lambda: (np.zeros(0, np.uint64), np.zeros((4, 0), np.int64)))
     tokens: int = 0
     vocabulary: int = 0
     continuations: int = 0
-    bigram_discounts: np.ndarray = field(default_factory=lambda: discounts(0, 0, 0, 0))
-    word_discounts: np.ndarray = field(default_factory=lambda: discounts(0, 0, 0, 0))
+    discounts: dict[int, np.ndarray] = field(default_factory=dict)  # by level
     rest: float = 1.0  # share of the lowest order that goes to all words alike
 
-    def opened(self, path: str, *names: str) -> list[np.ndarray]:
+    def look_up(self, kind: str, level: int, key: np.ndarray, bucket: np.ndarray, width: int) -> np.ndarray:
+        """``width`` rows of values, one column for each key; zeros for unknown ones."""
         held = self.__dict__.setdefault("_held", {})
-        if path not in held:
-            held[path] = [_map(path, n) for n in names]
-        return held[path]
-
-    def word_stats(self, words: np.ndarray) -> np.ndarray:
-        """Statistics of each of the sorted ``words``; zeros for unknown ones."""
-        out = np.zeros((len(words), STATS), np.int64)
-        bucket = (words >> np.uint64(63 - self.bits) >> np.uint64(1)).astype(np.int64)
-        for b, path in self.words.items():
-            i, j = np.searchsorted(bucket, (b, b + 1))
-            if j > i:
-                known, stats = self.opened(path, "words", "stats")
-                at = np.minimum(np.searchsorted(known, words[i:j]), len(known) - 1)
-                hit = known[at] == words[i:j]
-                out[i:j][hit] = stats[at[hit]]
-        return out
-
-    def bigram_counts(self, before: np.ndarray, word: np.ndarray) -> np.ndarray:
-        key, bucket = _pair(before, word), _bucket(before, word, self.bits, self.frequent)
         order = np.lexsort((key, bucket))
-        key, bucket, counts = key[order], bucket[order], np.zeros(len(key), np.int64)
-        for b, path in self.bigrams.items():
+        key, bucket, found = key[order], bucket[order], np.zeros((width, len(key)), np.int64)
+        for b, path in self.tables.get((kind, level), {}).items():
             i, j = np.searchsorted(bucket, (b, b + 1))
             if j > i:
-                keys, small, large = self.opened(path, "keys", "counts", "large")
+                if path not in held:
+                    held[path] = _open(path)
+                keys, large, whole, small = held[path]
+                if not len(keys):
+                    continue
                 at = np.minimum(np.searchsorted(keys, key[i:j]), len(keys) - 1)
-                found = np.where(keys[at] == key[i:j], small[at], 0).astype(np.int64)
-                full = np.flatnonzero(found == 255)
-                found[full] = large[1][np.searchsorted(large[0], at[full])]
-                counts[i:j] = found
-        out = np.empty_like(counts)
-        out[order] = counts
+                values = np.where(keys[at] == key[i:j], small[:, at], 0).astype(np.int64)
+                full = np.flatnonzero((values == 255).any(0))
+                values[:, full] = whole[:, np.searchsorted(large, at[full])]
+                found[:, i:j] = values
+        out = np.empty_like(found)
+        out[:, order] = found
         return out
 
-    def score(self, before: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def context_stats(self, level: int, context: np.ndarray) -> np.ndarray:
+        """Per context: its total, and how many n-grams with it count one, two and more."""
+        context, place = np.unique(context, return_inverse=True)
+        stats = self.look_up("contexts", level, context, _place(context, self.bits), 4)
+        keys, sums = self.frequent_stats
+        if len(keys):
+            at = np.minimum(np.searchsorted(keys, context), len(keys) - 1)
+            stats += np.where(keys[at] == context, sums[:, at], 0)
+        return stats[:, place]
+
+    def score(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per token: times its word was seen, log10 under add-one counts, and log10 under the model."""
-        known, place = np.unique(np.concatenate([word, before]), return_inverse=True)
-        stats = self.word_stats(known)
-        w, h = stats[place[:len(word)]], stats[place[len(word):]]
-        base = np.log10((w[:, 0] + 1) / (self.tokens + self.vocabulary + 1))
-        lower = ((w[:, 1] - self.word_discounts[np.minimum(w[:, 1], 3)]) / max(self.continuations, 1)
-                 + self.rest / (self.vocabulary + 1))
-        count = self.bigram_counts(before, word)
-        total = np.maximum(h[:, 2], 1)
-        share = np.where(h[:, 2] > 0, h[:, 3:] @ self.bigram_discounts[1:] / total, 1.0)
-        return w[:, 0], base, np.log10((count - self.bigram_discounts[np.minimum(count, 3)]) / total + share * lower)
-
-
-def fit_ngrams(docs: DataFrame) -> NgramModel:
-    """Count all texts of ``docs`` (text). Null and empty texts hold one end token."""
+        words, place = np.unique(grams[-1], return_inverse=True)
+        seen, before = self.look_up("words", 1, words, _place(words, self.bits), 2)[:, place]
+        base = np.log10((seen + 1) / (self.tokens + self.vocabulary + 1))
+        chance = ((before - self.discounts[1][np.minimum(before, 3)]) / max(self.continuations, 1)
+                  + self.rest / (self.vocabulary + 1))
+        for level in range(2, self.order + 1):
+            part, off = grams[-level:], self.discounts[level]
+            count = self.look_up("ngrams", level, _key(part), _bucket(part, self.bits, self.frequent), 1)[0]
+            total, *few = self.context_stats(level, _key(part[:-1]))
+            share = np.where(total > 0, off[1:] @ np.stack(few) / np.maximum(total, 1), 1.0)
+            chance = (count - off[np.minimum(count, 3)]) / np.maximum(total, 1) + share * chance
+        return seen, base, np.log10(chance)
+
+
+def fit_ngrams(docs: DataFrame, order: int = ORDER) -> NgramModel:
+    """Count all texts of ``docs`` (text); a word's context is the ``order`` - 1 words before it, at least one.
+
+    Null and empty texts hold one end token.
+    """
+    if order < 2:
+        raise ValueError("order must be 2 or more")
     spark = docs.sparkSession
     folder = fresh_path(spark, "ngram-model")
     rows, size = docs.agg(F.count("*"), F.coalesce(F.sum(F.length("text")), F.lit(0))).first()
-    bits = max(0, int(np.ceil(np.log2(max(1, size / BUCKET_CHARACTERS)))))
+    bits = max(0, int(np.ceil(np.log2(max(1, size * (order - 1) / BUCKET_CHARACTERS)))))
 
     def usual(batches):
         for batch in batches:
-            seen = Counter(w for t in batch.column("text").to_pylist() for w in spaced_words(t))
-            top = seen.most_common(4 << bits)
-            yield pa.RecordBatch.from_pydict({"word": pa.array([w for w, _ in top], pa.binary()), "n": pa.array([n for _, n in top], pa.int64()),
-                                              "of": pa.array([seen.total()] * len(top), pa.int64())})
-
-    # Which words are so frequent that their bigrams need spreading is read off some texts. It only
+            for grams, _ in _gram_steps(batch.column("text").to_pylist(), order, COUNT_STEP):
+                for length in range(1, order):
+                    context, n = np.unique(_key(grams[-1 - length:-1]), return_counts=True)
+                    top = np.argsort(-n, kind="stable")[:4 << bits]
+                    yield pa.RecordBatch.from_pydict({"length": np.full(len(top), length), "context": context[top].view(np.int64),
+                                                      "n": n[top], "of": np.full(len(top), grams.shape[1])})
+
+    # Which contexts are so frequent that their n-grams need spreading is read off some texts. It only
     # decides where counts are kept, never what they are.
     some = docs.select("text").sample(min(1.0, 2000 / max(rows, 1)), seed=5)
-    often = some.mapInArrow(usual, "word binary, n long, of long").groupBy("word").agg((F.sum("n") / F.sum("of")).alias("share"))
-    often = often.where(F.col("share") > 1 / (8 << bits)).orderBy(F.desc("share")).limit(8 << bits).collect()
-    frequent = np.array([*(xxhash.xxh64_intdigest(bytes(r.word)) for r in often), int(START)], np.uint64)
-
-    blocks = docs.select("text").mapInArrow(_count_blocks(bits, frequent), BLOCKS)
-    parts = blocks.groupBy("bucket").applyInArrow(_merge_bigrams(folder, bits), PARTS)
-    done = parts.groupBy("bucket").applyInArrow(_merge_words(folder), DONE).collect()  # two rows per bucket
-    model = NgramModel(bits, frequent, {r.bucket: r.path for r in done if r.kind == "bigrams"},
-                       {r.bucket: r.path for r in done if r.kind == "words"})
-    total = lambda kind, n: np.sum([r.tallies for r in done if r.kind == kind] or [[0] * n], 0)
-    model.tokens, model.vocabulary, model.continuations, *few = (int(x) for x in total("words", 7))
-    model.bigram_discounts, model.word_discounts = discounts(*total("bigrams", 4)), discounts(*few)
+    often = (some.mapInArrow(usual, "length long, context long, n long, of long").groupBy("length", "context")
+             .agg((F.sum("n") / F.sum("of")).alias("share")).where(F.col("share") > 1 / (8 << bits))
+             .orderBy(F.desc("share")).limit((8 << bits) * (order - 1)).collect())
+    starts = [int(_key(np.full((length, 1), START))[0]) for length in range(1, order)]
+    frequent = np.unique(np.concatenate([np.array([r.context for r in often], np.int64).view(np.uint64), np.array(starts, np.uint64)]))
+
+    parts = docs.select("text").mapInArrow(_count_grams(order, bits, frequent), ROWS)
+    for level in range(order, 0, -1):
+        parts = parts.groupBy("bucket").applyInArrow(_merge_grams(folder, order, level, bits, frequent), ROWS)
+    done = parts.collect()  # a few rows per bucket
+    model = NgramModel(order, bits, frequent)
+    for r in done:
+        if r.path:
+            model.tables.setdefault((r.kind, r.level), {})[r.bucket] = r.path
+    if sums := [_unpack(pa.scalar(bytes(r.block), pa.binary())) for r in done if r.kind == "frequent"]:
+        keys, stats = np.concatenate([k for k, _ in sums]), np.concatenate([s.reshape(4, -1) for _, s in sums], 1)
+        model.frequent_stats = keys[np.argsort(keys)], stats[:, np.argsort(keys)]
+    total = lambda kind, level, n: np.sum([r.tallies for r in done if (r.kind, r.level) == (kind, level)] or [[0] * n], 0)
+    model.tokens, model.vocabulary, model.continuations, *few = (int(x) for x in total("words", 1, 7))
+    model.discounts = {1: discounts(*few), **{k: discounts(*total("ngrams", k, 4)) for k in range(2, order + 1)}}
     if model.continuations:
         more = model.vocabulary - few[0] - few[1]
-        model.rest = float(np.dot(model.word_discounts[1:], [few[0], few[1], more])) / model.continuations
+        model.rest = float(np.dot(model.discounts[1][1:], [few[0], few[1], more])) / model.continuations
     return model
 
 
@@ -309,9 +342,9 @@ def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
     def score(batches):
         for batch in batches:
             sums = np.zeros((batch.num_rows, 4))
-            for before, word, number in _token_steps(batch.column("text").to_pylist(), SCORE_STEP):
-                seen, base, scores = model.score(before, word)
-                for k, x in enumerate((np.ones(len(word)), seen > 0, base, scores)):
+            for grams, number in _gram_steps(batch.column("text").to_pylist(), model.order, SCORE_STEP):
+                seen, base, scores = model.score(grams)
+                for k, x in enumerate((np.ones(len(number)), seen > 0, base, scores)):
                     sums[:, k] += np.bincount(number, x, batch.num_rows)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *(pa.array(sums[:, k].astype(np.int64)) for k in (0, 1)), pa.array(sums[:, 2]),

@@ -92,36 +92,48 @@ def test_contamination_of_empty_tables(spark):
     assert decontaminate.drop_contaminated(spark.createDataFrame([], DOCS), none).count() == 0
 
 
-def test_model_matches_plain_kneser_ney(spark, monkeypatch):
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_model_matches_plain_kneser_ney(spark, monkeypatch, order):
     monkeypatch.setattr(ngram_model, "BUCKET_CHARACTERS", 2000)
     monkeypatch.setattr(ngram_model, "COUNT_STEP", 500)
     monkeypatch.setattr(ngram_model, "SCORE_STEP", 70)
     rows = [*ODD, *((k, " ".join(words(k, 150, 60))) for k in range(20, 60)), (70, "x " * 300)]
     texts = [[*spaced_words(t), b"\n"] for _, t in rows]
     seen = Counter(w for t in texts for w in t)
-    pairs = Counter(p for t in texts for p in zip([b"", *t], t))
-    before, after = Counter(w for _, w in pairs), {}
-    for (h, _), n in pairs.items():
-        after.setdefault(h, []).append(n)
-    d2 = ngram_model.discounts(*(sum(n == k for n in pairs.values()) for k in (1, 2, 3, 4)))
-    d1 = ngram_model.discounts(*(sum(n == k for n in before.values()) for k in (1, 2, 3, 4)))
-    rest = sum(d1[min(n, 3)] for n in before.values()) / len(pairs)
-
-    def chance(h, w):
-        low = (before[w] - d1[min(before[w], 3)]) / len(pairs) + rest / (len(seen) + 1)
-        counts = after.get(h, [])
-        if not counts:
+    grams = [g for t in texts for g in zip(*([b""] * (order - 1 - k) + t for k in range(order)))]
+    counts = {order: Counter(grams)}
+    for k in range(order - 1, 0, -1):
+        counts[k] = Counter(g[1:] for g in counts[k + 1])
+    off = {k: ngram_model.discounts(*(sum(n == m for n in c.values()) for m in (1, 2, 3, 4))) for k, c in counts.items()}
+    after = {}
+    for c in counts.values():
+        for g, n in c.items():
+            after.setdefault(g[:-1], []).append(n)
+
+    def chance(gram):
+        k = len(gram)
+        low = chance(gram[1:]) if k > 1 else 1 / (len(seen) + 1)
+        found = after.get(gram[:-1], [])
+        if not found:
             return low
-        share = sum(d2[min(n, 3)] for n in counts) / sum(counts)
-        return (pairs[h, w] - d2[min(pairs[h, w], 3)]) / sum(counts) + share * low
+        n = counts[k][gram]
+        return (n - off[k][min(n, 3)] + sum(off[k][min(m, 3)] for m in found) * low) / sum(found)
 
     docs = spark.createDataFrame(rows, DOCS)
-    model = ngram_model.fit_ngrams(docs)
+    model = ngram_model.fit_ngrams(docs, order)
     got = sorted((r.n_tokens, r.score) for r in ngram_model.score_texts(docs, model).collect())
-    want = sorted((len(t), sum(math.log10(chance(h, w)) for h, w in zip([b"", *t], t))) for t in texts)
+    chances = iter([math.log10(chance(g)) for g in grams])
+    want = sorted((len(t), sum(next(chances) for _ in t)) for t in texts)
     assert model.tokens == seen.total() and [n for n, _ in got] == [n for n, _ in want]
     assert sorted(s for _, s in got) == pytest.approx(sorted(s for _, s in want))
-    assert sum(chance(b"w1", w) for w in seen) < 1
+    assert sum(chance((b"w2", b"w3", b"w1")[-order + 1:] + (w,)) for w in seen) < 1
+
+
+def test_scores_use_more_than_one_word_of_context(spark):
+    docs = spark.createDataFrame([(k, t) for k, t in enumerate(["a x b", "c x d"] * 20)], DOCS)
+    new = spark.createDataFrame([(1, "a x b"), (2, "a x d")], DOCS)
+    score = {r.doc_id: r.score for r in ngram_model.score_texts(new, ngram_model.fit_ngrams(docs)).collect()}
+    assert score[1] > score[2] + 0.5
 
 
 def test_model_of_no_text(spark):
