@@ -11,13 +11,24 @@ from tessera.llm import components, mixing, nearest_vectors
 def test_every_prefix_is_within_one_block_of_its_share():
     r = random.Random(4)
     for _ in range(50):
-        slots = {s: r.randrange(1, 40) for s in range(r.randrange(1, 12))}
-        order, length = mixing.pfair_cycle(slots), sum(slots.values())
-        served = dict.fromkeys(slots, 0)
-        for t, (s, i) in enumerate(order, 1):
+        shares = [r.randrange(1, 40) for _ in range(r.randrange(1, 12))]
+        slots, served = sum(shares), [0] * len(shares)
+        for t, (s, i) in enumerate(mixing.pfair_slots(shares, 0, served, shares), 1):
             assert i == served[s]
-            served[s] += 1
-            assert all(abs(served[s] - t * slots[s] / length) < 1 for s in slots)
+            served = [n + (k == s) for k, n in enumerate(served)]
+            assert all(abs(n - t * w / slots) < 1 for n, w in zip(served, shares, strict=True))
+
+
+def test_final_order_keeps_exact_weights_over_many_cycles(spark):
+    weights = {0: 19 ** 0.5, **dict.fromkeys(range(1, 20), 1.4), 20: 0.01}  # the last is due less than once in a cycle
+    sizes = {s: int(12_000 * w) + 1 for s, w in weights.items()}
+    rows = spark.createDataFrame(list(sizes.items()), "source int, n int").selectExpr("source", "explode(sequence(1, n)) as doc_id")
+    order = mixing.mix_sources(rows, weights, block_rows=4).select("mix_slot", "source").distinct().orderBy("mix_slot").toPandas()
+    assert order.mix_slot.tolist() == list(range(sum(-(-n // 4) for n in sizes.values()))) and len(order) > 80 * mixing.CYCLE
+    slots = np.arange(1, len(order) + 1)[:-100]  # near the end, sources run out
+    for s, w in weights.items():
+        served = np.cumsum(order.source.to_numpy() == s)[:-100]
+        assert abs(served - slots * w / sum(weights.values())).max() < 1
 
 
 def test_mixing_keeps_all_rows(spark):
