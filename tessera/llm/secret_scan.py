@@ -1,6 +1,6 @@
 """Secrets in documents: candidate strings, with false positives removed by a random forest.
 
-Long words with a digit are candidates. Each gets features from its length, its character
+Long strings with a digit are candidates, and so is what is assigned to a credential's name. Each gets features from its length, its character
 transitions, the share that dictionary words cover, the document's path and the words around it. A
 random forest trained on labelled findings scores every candidate. All steps are DataFrame and MLlib
 operations inside the JVM.
@@ -23,7 +23,10 @@ LEAST_LENGTH = 16
 #: Labelled findings used for training at most, in expectation.
 TRAINING_FINDINGS = 20_000
 MASK = "[secret]"
-_VALUE = r"([A-Za-z0-9+/_.~-]{%d,}={0,2})" % LEAST_LENGTH
+# A value with what stands between it and the value before. Names, which a colon or equals sign follows, aren't values.
+# \G keeps the search linear: each match starts where the last one ended.
+_VALUES = (r"(?s)\G(.*?)(?<=^|[=:\"'`(<\[{,;&|@])([A-Za-z0-9+/_.~-]{4,}={0,2})"
+           r"(?=$|[\"'`)>\];,.$%&*#@}|])(?![\"'`]?\]?\s*[=:])")
 # Words that often make up identifiers, paths and prose; what they cover isn't random.
 DICTIONARY = ("about after before build cache class client color config content count data date default document error "
               "example false field file first function group header home html image index item last level license line "
@@ -36,6 +39,9 @@ LETTER_PAIRS = "th he in er an re on at en nd ti es or te of ed is it al ar st t
 SECRET_NAMES = r"(?i)(token|secret|passw|pwd|api_?key|apikey|access_?key|private_?key|auth|credential|bearer|signature)"
 PUBLIC_NAMES = r"(?i)\b(example|dummy|sample|commit|revision|checksum|sha\d*|md5|digest|etag|uuid|guid|isbn|order|invoice)\b"
 TEST_PATHS = r"(?i)(test|example|sample|fixture|mock|docs?/|demo)"
+# A credential's name right before a value, with the sign that assigns it.
+ASSIGNED = (r"(?i)(token|secret|passw(or)?d|passwd|pwd|passphrase|api_?key|access_?key|private_?key|auth|credentials?|signature)"
+            r"([_-]?(key|id|value|token))?[\"'`\]]*\s*(=>|[=:]+)\s*[\"'`(\[{]*$")
 # Key formats of well-known services.
 KNOWN_KEYS = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|sk_live_[A-Za-z0-9]{20,}|xox[abprs]-[A-Za-z0-9-]{10,}|AIza[\w-]{35})$"
 FEATURES = ["length", "switches", "pairs", "covered", "digits", "vowels", "hex", "test_path", "named", "assigned", "public"]
@@ -44,21 +50,33 @@ FEATURES = ["length", "switches", "pairs", "covered", "digits", "vowels", "hex",
 def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """(doc_id, path, word, value, before, after) for every candidate; word counts from 0.
 
-    ``before`` holds the two words in front and what precedes the value in its own word. Null and
-    empty texts have no candidates. A null path counts as empty.
+    A word may hold several. ``before`` is what stands between a value and the one before it in its
+    word, and for the first one also the two words in front. ``after`` is the next word, for the last
+    one. Null and empty texts have no candidates. A null path counts as empty.
     """
     words = docs.select("doc_id", F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"),
                         F.split(F.coalesce("text", F.lit("")), r"\s+").alias("words"))
-    places = F.filter(F.transform("words", lambda w, i: F.when(F.length(w) >= LEAST_LENGTH, i)), lambda i: i.isNotNull())
-    long = words.withColumn("places", places).where(F.size("places") > 0)
     near = lambda i: F.coalesce(F.get(F.col("words"), i), F.lit(""))
-    found = long.select("doc_id", "path", F.explode(F.transform("places", lambda i: F.struct(
+    signs = lambda w: w.contains("=") | w.contains(":")
+    worth = lambda w, i: (F.length(w) >= LEAST_LENGTH) | (
+        (signs(w) | signs(near(i - 1))) & F.concat_ws(" ", near(i - 2), near(i - 1), w).rlike(SECRET_NAMES))
+    places = F.filter(F.transform("words", lambda w, i: F.when(worth(w, i), i)), lambda i: i.isNotNull())
+    some = words.withColumn("places", places).where(F.size("places") > 0)
+    found = some.select("doc_id", "path", F.explode(F.transform("places", lambda i: F.struct(
         i.cast("long").alias("word"), near(i).alias("own"), F.concat_ws(" ", near(i - 2), near(i - 1)).alias("front"),
-        near(i + 1).alias("after")))).alias("c")).select("doc_id", "path", "c.*")
-    return (found.withColumn("value", F.regexp_extract("own", r"(?:^|[=:\"'(<\[])" + _VALUE + r"(?:$|[\"'`)>\];,.$%&*#])", 1))
-            .where(F.col("value").rlike(r"\d"))
-            .withColumn("before", F.concat("front", F.lit(" "), F.expr("substring_index(own, value, 1)")))
-            .select("doc_id", "path", "word", "value", "before", "after"))
+        near(i + 1).alias("next")))).alias("c")).select("doc_id", "path", "c.*")
+    part = lambda group: F.regexp_extract_all("own", F.lit(_VALUES), F.lit(group))
+    each = found.withColumn("values", F.arrays_zip(part(1).alias("lead"), part(2).alias("value"))).select(
+        "doc_id", "path", "word", "front", "next", F.size("values").alias("n"), F.posexplode("values").alias("k", "v"))
+    return (each.select("doc_id", "path", "word", F.col("v.value").alias("value"),
+                        F.when(F.col("k") == 0, F.concat("front", F.lit(" "), "v.lead")).otherwise(F.col("v.lead")).alias("before"),
+                        F.when(F.col("k") == F.col("n") - 1, F.col("next")).otherwise("").alias("after"))
+            .where(_long(F.col("value")) | F.col("before").rlike(ASSIGNED)))
+
+
+def _long(value: Column) -> Column:
+    """Whether a value is a candidate without a credential's name before it."""
+    return (F.length(value) >= LEAST_LENGTH) & value.rlike(r"\d")
 
 
 def with_features(found: DataFrame) -> DataFrame:
@@ -130,7 +148,14 @@ def mask_secrets(docs: DataFrame, labelled: DataFrame | None = None, path: str =
 
 def _masked(text: Column, values: Column) -> Column:
     return F.when(values.isNull(), text).otherwise(
-        F.aggregate(values, text, lambda t, v: F.replace(t, v, F.lit(MASK))))
+        F.aggregate(F.array_sort(F.transform(values, lambda v: F.struct((-F.length(v)).alias("size"), v.alias("value")))), text, _without))
+
+
+def _without(text: Column, found: Column) -> Column:
+    """Text with a value masked: long ones everywhere, others, which may be common words, where something is assigned."""
+    value = found["value"]
+    assigned = F.concat(F.lit(r"(?<=[=:>]\s{0,9}[\"'`(\[{]{0,3})\Q"), value, F.lit(r"\E(?![A-Za-z0-9])"))
+    return F.when(_long(value), F.replace(text, value, F.lit(MASK))).otherwise(F.regexp_replace(text, assigned, F.lit(MASK)))
 
 
 def run_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -171,6 +171,22 @@ def test_secrets_are_masked(spark):
     assert secret_scan.mask_secrets(docs.limit(0)).count() == 0
 
 
+def test_every_secret_of_a_word_is_found(spark):
+    # Keys, passwords and hashes below are made up.
+    key, commit = "ghp_" + "a1B2c3D4e5F6" * 3, "0123456789abcdef0123" * 2
+    texts = [f'{{"commit":"{commit}","token":"{key}"}}', f'id="averylongidentifiername",token="{key}"', f"https://user:{key}@host/path",
+             f"a=1&token={key}&b=2", f"x|{key}|y", f"{{token:{key}}}", "password=hunter2 and hunter2", 'password: "correcthorse"', "Author: Smithson wrote it"]
+    docs = spark.createDataFrame([(k, t, "src/a.py") for k, t in enumerate(texts)], "doc_id long, text string, source string")
+    found = {}
+    for r in secret_scan.candidates(docs).collect():
+        found.setdefault(r.doc_id, {})[r.value] = r.before
+    assert all(key in found[k] for k in range(6)) and "commit" not in found[0][key] and "commit" in found[0][commit]
+    assert set(found[6]) == {"hunter2"} and set(found[7]) == {"correcthorse"} and 8 not in found
+    masked = {r.doc_id: r.text for r in secret_scan.mask_secrets(docs).collect()}
+    assert masked[0] == texts[0].replace(key, "[secret]") and not any(key in masked[k] for k in (0, 1, 3, 5))
+    assert masked[6] == "password=[secret] and hunter2" and masked[7] == 'password: "[secret]"' and masked[8] == texts[8]
+
+
 def test_toxicity_learns_inflected_insults(spark):
     r = random.Random(2)  # "grubble..." and "snidge" are invented insults
     rows, labels = [], []
