@@ -2,8 +2,8 @@
 
 Text that shares a root-to-leaf tag path tends to be all content or all boilerplate. For each path,
 text length and punctuation are summed and divided by its number of blocks; both ratios are smoothed
-over the page, fused and thresholded. The element around the chosen blocks is the article, and every
-block in it is kept, whatever its length.
+over the page, fused and thresholded. The element around all chosen blocks is the article, and every
+block in it is kept, whatever its length, with the headline beside it.
 """
 
 from __future__ import annotations
@@ -163,11 +163,29 @@ def main_text(html: str | None) -> str:
         if good:
             for element in elements:
                 inside[element] += len(text)
-    total = max(inside.values(), default=0)
+    total = sum(len(text) for (_, _, text), good in zip(blocks, chosen, strict=True) if good)
     around = [e for e, n in inside.items() if n >= 0.9 * total and parser.tags[e] not in INLINE and parser.tags[e] != "p"]
     named = [e for e in around if parser.tags[e] == "article"] or [e for e in around if parser.tags[e] == "main"]
-    root = max(named or around, default=None)
-    return "\n".join(text for _, elements, text in blocks if root is None or root in elements)
+    root = max(named or [e for e in around if inside[e] == total], default=None)
+    title = None if named or root is None else _headline(parser.tags, blocks, root)
+    return "\n".join(text for k, (_, elements, text) in enumerate(blocks) if root is None or root in elements or k == title)
+
+
+def _headline(tags: list[str], blocks, root: int) -> int | None:
+    """The last heading before element ``root`` that stands beside it, by itself or in a wrapper."""
+    first = next(k for k, (_, elements, _) in enumerate(blocks) if root in elements)
+    if any(tags[e] == "h1" for _, elements, _ in blocks if root in elements for e in elements):
+        return None
+    outer = blocks[first][1][:blocks[first][1].index(root)]
+    held = Counter(e for _, elements, _ in blocks for e in elements)
+    beside = next((e for e in reversed(outer) if held[e] > held[root]), None)  # wrappers of the root alone don't count
+    for tag in ("h1", "h2"):
+        for k in range(first - 1, -1, -1):
+            elements = blocks[k][1]
+            at = next((i for i, e in enumerate(elements) if tags[e] == tag), None)
+            if at is not None and beside in (elements[:at] or (None,))[-2:]:
+                return k
+    return None
 
 
 def extracted_text(html: Column) -> Column:

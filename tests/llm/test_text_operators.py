@@ -234,5 +234,16 @@ def test_main_text():
     assert len(main_text.main_text("<article>" + "<p>long text, yes." * 20_000)) == 20_000 * 16 - 1
 
 
+def test_main_text_without_article_element():
+    long = "A long sentence, with commas; and more of it, again and again. " * 6
+    side = "<div class='sidebar'><p>Buy this, now.</p></div>"
+    page = f"<body><div><h1>Title</h1><div class=wrap><div class=entry><p>{long}<p>{long}</div></div></div>{side}"
+    assert main_text.main_text(page).split("\n") == ["Title", long.strip(), long.strip()]
+    parts = f"<section><p>{long * 2}</p></section>" * 10 + f"<section><p>{long}</p></section>"
+    for page in (f"<body><div>{parts}</div>{side}", f"<body><div><section>{f'<p>{long}</p>' * 20}</section><section><p>{long}</p></section></div>{side}", parts):
+        assert main_text.main_text(page).replace("\n", " ").count("A long sentence") == page.count("A long sentence")
+        assert "Buy" not in main_text.main_text(page)
+
+
 def test_free_name(spark):
     assert free_name(spark.range(1).selectExpr("id as A", "id as a_"), "a") == "a__"
