@@ -3,14 +3,15 @@
 Every rolling word k-gram of every text is joined to the positions where license templates hold the
 same k-gram. Each match votes for a diagonal, the text position minus the template position. A notice
 copied word for word puts all its votes on one diagonal; small edits spread them over neighbouring
-ones, which are merged. A span stands if enough of its template was found.
+ones, which are merged. A span stands if enough of its template was found, with all words that tell
+its license from similar ones. Where spans of several notices overlap, the best one stands.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.words import SEPARATORS, alnum_words, ascii_lower
@@ -23,10 +24,14 @@ DRIFT = 3
 
 @dataclass(frozen=True)
 class License:
-    """A notice to find. ``exact`` ones must stand word for word, others to the share ``least``."""
+    """A notice to find. ``exact`` ones must stand word for word, others to the share ``least``.
+
+    ``deciding`` is a part of the text, of three words or more, that must stand word for word in any case.
+    """
 
     label: str
     text: str
+    deciding: tuple[str, ...] = ()
     exact: bool = False
     least: float = 0.6
 
@@ -39,10 +44,14 @@ PHRASES = (
 )
 # Openings of common license texts and notices.
 NOTICES = (
-    License("gpl-3", "licensed under the GNU General Public License, version 3"),
-    License("gpl-2", "under the terms of the GNU General Public License as published by the Free Software "
-                     "Foundation; either version 2 of the License"),
-    License("lgpl", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
+    License("gpl-3", "licensed under the GNU General Public License, version 3", ("License, version 3",)),
+    License("gpl-2", "licensed under the GNU General Public License, version 2", ("License, version 2",)),
+    *(License(f"gpl-{n}", "under the terms of the GNU General Public License as published by the Free Software "
+                          f"Foundation, either version {n} of the License", ("GNU General Public", f"version {n} of")) for n in (2, 3)),
+    *(License(f"gpl-{n}", f"under the terms of the GNU General Public License version {n} as published by the Free Software "
+                          "Foundation", ("GNU General Public", f"License version {n}")) for n in (2, 3)),
+    *(License("lgpl", f"under the terms of the GNU {kind} General Public License as published by the Free Software Foundation",
+              (f"GNU {kind} General",)) for kind in ("Lesser", "Library")),
     License("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
                    "associated documentation files"),
     License("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
@@ -52,8 +61,11 @@ NOTICES = (
     License("apache-2", "you may not use this file except in compliance with the License. You may obtain a copy of the "
                         "License at http://www.apache.org/licenses/LICENSE-2.0"),
     License("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    License("cc-by-sa", "licensed under a Creative Commons Attribution-ShareAlike"),
-    License("cc-by", "licensed under a Creative Commons Attribution 4.0 International License"),
+    *(License(label, f"licensed under a Creative Commons Attribution-{terms} 4.0 International License", (f"Commons Attribution-{terms} 4",), least=0.5)
+      for label, terms in (("cc-by-sa", "ShareAlike"), ("cc-by-nc", "NonCommercial"), ("cc-by-nd", "NoDerivatives"),
+                           ("cc-by-nc-sa", "NonCommercial-ShareAlike"), ("cc-by-nc-nd", "NonCommercial-NoDerivatives"))),
+    License("cc-by-sa", "licensed under a Creative Commons Attribution-ShareAlike", ("Commons Attribution-ShareAlike",)),
+    License("cc-by", "licensed under a Creative Commons Attribution 4.0 International License", ("Commons Attribution 4",)),
     License("unlicense", "This is free and unencumbered software released into the public domain"),
 )
 
@@ -64,8 +76,12 @@ def template_grams(spark: SparkSession, licenses) -> DataFrame:
     for number, x in enumerate(licenses):
         words = [w.decode() for w in alnum_words(x.text)]
         grams = len(words) - GRAM + 1
-        rows += [(number, k, words[k:k + GRAM], x.label, x.exact, grams, 1.0 if x.exact else x.least) for k in range(grams)]
-    made = spark.createDataFrame(rows, "template int, at int, words array<string>, label string, exact boolean, grams int, least double")
+        needed = []
+        for part in ([w.decode() for w in alnum_words(d)] for d in x.deciding):
+            at = next(k for k in range(grams) if words[k:k + len(part)] == part)
+            needed += range(at, at + len(part) - GRAM + 1)
+        rows += [(number, k, words[k:k + GRAM], x.label, x.exact, grams, 1.0 if x.exact else x.least, needed) for k in range(grams)]
+    made = spark.createDataFrame(rows, "template int, at int, words array<string>, label string, exact boolean, grams int, least double, needed array<int>")
     return made.withColumn("gram", F.xxhash64(*[F.col("words")[k] for k in range(GRAM)])).drop("words")
 
 
@@ -88,10 +104,10 @@ def find_licenses(docs: DataFrame, licenses=PHRASES + NOTICES) -> DataFrame:
     templates = template_grams(docs.sparkSession, licenses)
     keep = docs.sparkSession.range(1).select(
         F.lit(-1).alias("template"), F.lit(0).alias("at"), F.lit(None).cast("string").alias("label"), F.lit(True).alias("exact"),
-        F.lit(1).alias("grams"), F.lit(1.0).alias("least"), F.lit(0).cast("long").alias("gram"))
+        F.lit(1).alias("grams"), F.lit(1.0).alias("least"), F.array().cast("array<int>").alias("needed"), F.lit(0).cast("long").alias("gram"))
     hits = split.join(F.broadcast(templates.unionByName(keep)), "gram").where((F.col("template") < 0) == (F.col("place") == 0))
     doc = ["doc_id", "text_hash", "n_words"]
-    about = ["template", "label", "exact", "grams", "least"]
+    about = ["template", "label", "exact", "grams", "least", "needed"]
     lines = hits.groupBy(*doc, *about, (F.col("place") - 1 - F.col("at")).alias("diagonal")).agg(
         F.collect_set("at").alias("found"), F.count("*").alias("votes"))
     order = Window.partitionBy(*doc, "template").orderBy("diagonal")
@@ -101,13 +117,25 @@ def find_licenses(docs: DataFrame, licenses=PHRASES + NOTICES) -> DataFrame:
               .agg(F.array_distinct(F.flatten(F.collect_list("found"))).alias("found"),
                    F.min(F.col("diagonal") + F.array_min("found")).alias("start"), F.max("votes").alias("votes")))
     share = F.size("found") / F.col("grams")
-    span = F.when((F.col("template") >= 0) & (share >= F.col("least")), F.struct(
-        "template", "label", "exact", F.col("start").cast("long").alias("start"), share.alias("share")))
-    return (merged.groupBy(*doc).agg(F.array_sort(F.collect_list(span)).alias("spans"),
+    decided = F.size(F.array_except("needed", "found")) == 0
+    # Sorted by these fields, better spans come first.
+    span = F.when((F.col("template") >= 0) & (share >= F.col("least")) & decided, F.struct(
+        (-share).alias("rank"), (-F.col("grams")).alias("size"), "template", "label", "exact",
+        F.col("start").cast("long").alias("start"), share.alias("share")))
+    return (merged.groupBy(*doc).agg(_best_spans(F.array_sort(F.collect_list(span))).alias("spans"),
                                      F.max(F.when(F.col("template") < 0, F.col("votes"))).alias("copies"))
             .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("doc_id", "n_words", "spans"))
 
 
+def _best_spans(ranked: Column) -> Column:
+    """All exact spans, and the others that overlap no better one; by template and start."""
+    end = lambda s: s["start"] - s["size"] + GRAM - 1
+    overlap = lambda s, t: ~s["exact"] & ~t["exact"] & (s["start"] < end(t)) & (t["start"] < end(s))
+    kept = F.aggregate(ranked, F.filter(ranked, lambda s: F.lit(False)), lambda kept, s: F.when(
+        F.exists(kept, lambda t: overlap(s, t)), kept).otherwise(F.concat(kept, F.array(s))))
+    return F.array_sort(F.transform(kept, lambda s: F.struct(*[s[f].alias(f) for f in ("template", "label", "exact", "start", "share")])))
+
+
 def run_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """License labels of every document, with the number and reach of the exact phrases."""
     found = find_licenses(spread(read_table(spark, data_dir, "documents").select("doc_id", "text")))

@@ -155,6 +155,22 @@ def test_licenses(spark):
     assert found[5] == [(6, [])] * 2 and found[1] == found[2] == found[3] == [(0, [])] and len(found[None]) == 1
 
 
+def test_similar_licenses_are_told_apart(spark):
+    gnu = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as "
+           "published by the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+    kernel = "modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation."
+    cc = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    want = {gnu.format("", 3): ["gpl-3"], gnu.format("", 2): ["gpl-2"], gnu.format("Lesser ", "2.1"): ["lgpl"], kernel: ["gpl-2"],
+            gnu.format("Lesser ", 3): ["lgpl"], cc.format(""): ["cc-by"], cc.format("-ShareAlike"): ["cc-by-sa"],
+            cc.format("-NonCommercial"): ["cc-by-nc"], cc.format("-NonCommercial-ShareAlike"): ["cc-by-nc-sa"],
+            "Licensed under the GNU General Public License, version 2": ["gpl-2"],
+            "licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License": ["cc-by-sa"],
+            gnu.format("", 3) + " " + cc.format(""): ["gpl-3", "cc-by"]}
+    docs = spark.createDataFrame(list(enumerate(want)), DOCS)
+    got = {r.doc_id: [s.label for s in r.spans] for r in licenses.find_licenses(docs).collect()}
+    assert got == dict(enumerate(want.values()))
+
+
 def test_secrets_are_masked(spark):
     # Keys and numbers below are made up.
     r = random.Random(1)
