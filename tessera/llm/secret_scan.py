@@ -58,9 +58,12 @@ def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
                         F.split(F.coalesce("text", F.lit("")), r"\s+").alias("words"))
     near = lambda i: F.coalesce(F.get(F.col("words"), i), F.lit(""))
     signs = lambda w: w.contains("=") | w.contains(":")
-    worth = lambda w, i: (F.length(w) >= LEAST_LENGTH) | (
-        (signs(w) | signs(near(i - 1))) & F.concat_ws(" ", near(i - 2), near(i - 1), w).rlike(SECRET_NAMES))
-    places = F.filter(F.transform("words", lambda w, i: F.when(worth(w, i), i)), lambda i: i.isNotNull())
+    worth = lambda w, last, second: w.isNotNull() & ((F.length(w) >= LEAST_LENGTH) | (
+        (signs(w) | signs(last)) & F.concat_ws(" ", second, last, w).rlike(SECRET_NAMES)))
+    # Words are zipped with the two before them; looking these up by place could split the text again for every word.
+    none = F.array(F.lit(""))
+    zipped = F.arrays_zip(F.col("words"), F.concat(none, "words"), F.concat(none, none, "words"))
+    places = F.filter(F.transform(zipped, lambda z, i: F.when(worth(z["words"], z["1"], z["2"]), i)), lambda i: i.isNotNull())
     some = words.withColumn("places", places).where(F.size("places") > 0)
     found = some.select("doc_id", "path", F.explode(F.transform("places", lambda i: F.struct(
         i.cast("long").alias("word"), near(i).alias("own"), F.concat_ws(" ", near(i - 2), near(i - 1)).alias("front"),
