@@ -56,18 +56,16 @@ def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """
     words = docs.select("doc_id", F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"),
                         F.split(F.coalesce("text", F.lit("")), r"\s+").alias("words"))
-    near = lambda i: F.coalesce(F.get(F.col("words"), i), F.lit(""))
     signs = lambda w: w.contains("=") | w.contains(":")
     worth = lambda w, last, second: w.isNotNull() & ((F.length(w) >= LEAST_LENGTH) | (
         (signs(w) | signs(last)) & F.concat_ws(" ", second, last, w).rlike(SECRET_NAMES)))
     # Words are zipped with the two before them; looking these up by place could split the text again for every word.
     none = F.array(F.lit(""))
-    zipped = F.arrays_zip(F.col("words"), F.concat(none, "words"), F.concat(none, none, "words"))
-    places = F.filter(F.transform(zipped, lambda z, i: F.when(worth(z["words"], z["1"], z["2"]), i)), lambda i: i.isNotNull())
-    some = words.withColumn("places", places).where(F.size("places") > 0)
-    found = some.select("doc_id", "path", F.explode(F.transform("places", lambda i: F.struct(
-        i.cast("long").alias("word"), near(i).alias("own"), F.concat_ws(" ", near(i - 2), near(i - 1)).alias("front"),
-        near(i + 1).alias("next")))).alias("c")).select("doc_id", "path", "c.*")
+    zipped = F.arrays_zip(F.col("words"), F.concat(none, "words"), F.concat(none, none, "words"), F.slice("words", F.lit(2), F.size("words")))
+    places = F.filter(F.transform(zipped, lambda z, i: F.when(worth(z["words"], z["1"], z["2"]), F.struct(
+        i.cast("long").alias("word"), z["words"].alias("own"), F.concat_ws(" ", z["2"], z["1"]).alias("front"),
+        F.coalesce(z["3"], F.lit("")).alias("next")))), lambda c: c.isNotNull())
+    found = words.select("doc_id", "path", F.explode(places).alias("c")).select("doc_id", "path", "c.*")
     part = lambda group: F.regexp_extract_all("own", F.lit(_VALUES), F.lit(group))
     each = found.withColumn("values", F.arrays_zip(part(1).alias("lead"), part(2).alias("value"))).select(
         "doc_id", "path", "word", "front", "next", F.size("values").alias("n"), F.posexplode("values").alias("k", "v"))
