@@ -19,6 +19,8 @@ from tessera.tables import read_table
 
 #: Nodes under one parent, and levels from one stored level to the next.
 FAN_OUT, STORED_EVERY = 3, 5
+#: Leaves joined to their tree under one key.
+PART = 5000
 
 
 def digest(*parts: Column) -> Column:
@@ -114,8 +116,11 @@ def merkle_proofs(docs: DataFrame, leaf: Column, carry: Sequence[Column] = (), f
     tree = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))  # sorts like the source, null first
     leaves = docs.select(tree.alias("tree"), leaf.alias("node"), F.struct("doc_id", *carry).alias("item"))
     ranked = ordinal(leaves, ["tree", F.col("item.doc_id").asc_nulls_first(), "node"], "rank", "long")
-    trees = ranked.groupBy(F.col("tree").alias("of")).agg(F.min("rank").alias("first"), F.count("*").alias("size"))
-    leaves = ranked.join(trees, F.col("tree") == F.col("of")).select(
+    # A tree meets its leaves in parts of PART ranks, so that a large one isn't one join key.
+    part = F.floor(F.col("rank") / PART)
+    trees = (ranked.groupBy(F.col("tree").alias("of")).agg(F.min("rank").alias("first"), F.count("*").alias("size"))
+             .withColumn("at", F.explode(F.sequence(F.floor(F.col("first") / PART), F.floor((F.col("first") + F.col("size") - 1) / PART)))))
+    leaves = ranked.join(trees, (F.col("tree") == F.col("of")) & (part == F.col("at"))).select(
         "tree", (F.col("rank") - F.col("first")).alias("place"), "node", "item", "size")
     levels = _stored_levels(leaves, fan_out, every)
 
