@@ -30,11 +30,13 @@ ROWS, COLUMNS, HELD, VISITED = 32, 2048, 500_000, 1_000_000
 _LETTERS = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256)).lower()
 
 
-def _tallies(counts: dict, docs: dict) -> pa.RecordBatch:
-    rows = [(*group, term.decode("utf-8", "replace"), n, docs[group][term]) for group, found in counts.items() for term, n in found.items()]
-    return pa.RecordBatch.from_pylist([dict(zip(("lang", "source", "term", "count", "docs"), r, strict=True)) for r in rows],
-                                      pa.schema([("lang", pa.string()), ("source", pa.string()), ("term", pa.string()),
-                                                 ("count", pa.int64()), ("docs", pa.int64())]))
+def _tallies(counts: dict, docs: dict):
+    for (lang, source), found in counts.items():
+        n, held = len(found), docs[lang, source]
+        yield pa.RecordBatch.from_arrays(
+            [pa.repeat(pa.scalar(lang, pa.string()), n), pa.repeat(pa.scalar(source, pa.string()), n),
+             pa.array(found, pa.binary()).cast(pa.string()), pa.array(found.values(), pa.int64()),
+             pa.array(map(held.__getitem__, found), pa.int64())], ["lang", "source", "term", "count", "docs"])
 
 
 def _count_terms(batches):
@@ -48,9 +50,9 @@ def _count_terms(batches):
             docs[lang, source].update(set(terms))
             fresh += len(counts[lang, source]) - before
             if fresh > HELD:
-                yield _tallies(counts, docs)
+                yield from _tallies(counts, docs)
                 counts, docs, fresh = defaultdict(Counter), defaultdict(Counter), 0
-    yield _tallies(counts, docs)
+    yield from _tallies(counts, docs)
 
 
 def _quadtree(filled: np.ndarray) -> list[np.ndarray]:
@@ -155,10 +157,12 @@ def source_divergence(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, t
     """
     workspace(docs.sparkSession)
     texts = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    counts = (texts.mapInArrow(_count_terms, "lang string, source string, term string, count long, docs long")
-              .groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("docs").alias("docs")))
-    of_lang = counts.groupBy("lang", "term").agg(F.sum("count").alias("all"), F.sum("docs").alias("docs")).where(F.col("docs") >= least_documents)
-    kept = counts.drop("docs").join(of_lang.drop("docs"), ["lang", "term"]).checkpoint()
+    of_term = Window.partitionBy("lang", "term")
+    kept = (texts.mapInArrow(_count_terms, "lang string, source string, term string, count long, docs long")
+            .repartition("lang", "term")  # serves both sums
+            .groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("docs").alias("docs"))
+            .select("lang", "source", "term", "count", F.sum("count").over(of_term).alias("all"), F.sum("docs").over(of_term).alias("docs"))
+            .where(F.col("docs") >= least_documents).drop("docs").checkpoint())
     groups = texts.select("lang", "source").distinct()
     totals = kept.groupBy("lang", "source").agg(F.sum("count").alias("total"))
     langs = (kept.groupBy("lang", "term").agg(F.first("all").alias("all"))
