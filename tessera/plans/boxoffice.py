@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import month_label, parse_digits, parse_first_number, safe_double, trim_unicode
 from tessera.operators.aggregates import exact_mean
+from tessera.operators.linkage import edit_join, one_to_one, plain_title
 from tessera.operators.ranking import latest_per_key, top_k_ties
 from tessera.operators.stats import gini, linear_fit, loess_grid
 from tessera.plans import pages as pagedata
@@ -67,7 +68,7 @@ def lookup_replies(lookups: DataFrame) -> DataFrame:
         _na(F.col("r.Genre")).alias("genres"), _na(F.col("r.Rated")).alias("rated"),
         safe_double(trim_unicode(_na(F.col("r.imdbRating")))).alias("score"),
         parse_first_number(_na(F.col("r.Runtime")), "int").alias("runtime"),
-        parse_digits(_na(F.col("r.BoxOffice"))).alias("box_office"))
+        parse_digits(_na(F.col("r.BoxOffice"))).alias("box_office"), "requested_at", "lookup_id")
 
 
 def enrich_movies(movies: DataFrame, lookups: DataFrame, join_on: str = "returned") -> DataFrame:
@@ -84,6 +85,24 @@ def enrich_movies(movies: DataFrame, lookups: DataFrame, join_on: str = "returne
     return joined.select("year", "movie", "gross", "genres", "rated", "score", "runtime", "box_office")
 
 
+def match_respelled_films(movies: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Chart films without metadata, linked to replies that name the same film in another spelling.
+
+    Only films that no reply matches exactly take part, and replies that match no film. Both sides
+    belong to the same year. A film and a returned title are linked once at most, the closest first.
+    """
+    films = movies.select("movie", "year").where("movie is not null and year is not null").distinct()
+    replies = lookup_replies(lookups).where("title is not null and reply_year is not null")
+    replies = latest_per_key(replies.drop("query_title", "query_year"), ["title", "reply_year"], ["requested_at", "lookup_id"])
+    exact = (F.col("movie") == F.col("title")) & (F.col("year") == F.col("reply_year"))
+    open_films = films.join(replies.select("title", "reply_year"), exact, "left_anti").withColumn("film_text", plain_title(F.col("movie")))
+    spare = replies.join(films, exact, "left_anti").withColumn("reply_text", plain_title(F.col("title")))
+    pairs = edit_join(open_films, spare, ("film_text", "reply_text"), [("year", "reply_year")])
+    pairs = pairs.withColumn("spelling", F.levenshtein(F.lower("movie"), F.lower("title")))
+    linked = one_to_one(pairs, ["movie", "year"], ["title", "reply_year"], ["edits", "spelling"])
+    return linked.select("movie", "year", "title", "genres", "rated", "score", "runtime", "box_office")
+
+
 def genre_share(enriched: DataFrame) -> DataFrame:
     """Each film credits its full gross to each of its genres; shares divide by the exploded total."""
     rows = enriched.where(F.col("genres").isNotNull() & F.col("gross").isNotNull())
@@ -197,6 +216,10 @@ def run_enrich_movies(spark, data_dir):
     return _enriched(spark, data_dir)
 
 
+def run_match_respelled_films(spark, data_dir):
+    return match_respelled_films(_charts(spark, data_dir), read_table(spark, data_dir, "movie_lookups"))
+
+
 def run_genre_share(spark, data_dir):
     return genre_share(_enriched(spark, data_dir))
 
