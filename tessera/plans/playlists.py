@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tessera.functions import strip_uri_prefix, trim_unicode, year_prefix
 from tessera.operators.aggregates import count_distinct_with_null
 from tessera.operators.joins import attach_row, band_join
+from tessera.operators.neighbours import nearest_join
 from tessera.operators.ranking import first_per_group, ordinal, ordinal_small, top_k
 from tessera.operators.stats import box_stats, correlation, linear_fit
 from tessera.session import workspace
@@ -333,6 +334,22 @@ def similar_features(songs: DataFrame, anchor_name: str, k: int = 20, scale_anch
                  "rank_position").select("rank_position", "id", "name", "distance")
 
 
+def nearest_songs(songs: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` same-year songs nearest to every song, measured as in ``similar_features``.
+
+    A neighbour's features are min-max scaled over the whole catalogue, and the song's own are not. Rows
+    lacking a feature take no part. A song is an id; of several rows the closest two count.
+    """
+    known = songs.select("id", "year", *[F.nanvl(f, F.lit(None)).alias(f) for f in SIMILARITY_FEATURES])
+    bounds = known.agg(*[F.struct(F.min(f), F.max(f)).alias(f) for f in SIMILARITY_FEATURES]).first()
+    rows = known.where(F.col("year").isNotNull()).dropna(subset=list(SIMILARITY_FEATURES))
+    scaled = [F.try_divide(F.col(f) - F.lit(bounds[f][0]), F.lit(bounds[f][1]) - F.lit(bounds[f][0])) for f in SIMILARITY_FEATURES]
+    own = rows.select("id", F.col("year").alias("group"), F.array(*SIMILARITY_FEATURES).alias("at"))
+    others = rows.select("id", F.col("year").alias("group"), F.array(*scaled).alias("at")).where(~F.exists("at", F.isnull))
+    return nearest_join(own, others, k).select(
+        F.col("id").alias("song_id"), F.col("place").alias("rank_position"), F.col("other").alias("neighbour_id"), "distance")
+
+
 def similar_loudness(songs: DataFrame, anchor_name: str) -> DataFrame:
     anchor = first_anchor(songs, anchor_name).select(
         F.col("id").alias("_aid"), F.col("loudness").alias("_aloud"), F.col("energy").alias("_aenergy"))
@@ -507,6 +524,10 @@ def run_similar_features(spark, data_dir):
     return similar_features(_songs(spark, data_dir), default_anchors(spark, data_dir)[0])
 
 
+def run_nearest_songs(spark, data_dir):
+    return nearest_songs(_songs(spark, data_dir))
+
+
 def run_similar_loudness(spark, data_dir):
     return similar_loudness(_songs(spark, data_dir), default_anchors(spark, data_dir)[0])
 
