@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Neighbouring buckets searched on each side; two absorb rounding at bucket edges.
@@ -37,6 +38,48 @@ def band_join(left: DataFrame, right: DataFrame, equal: Sequence[tuple[str, str]
     return joined
 
 
+def grid_join(left: DataFrame, right: DataFrame, equal: Sequence[tuple[str, str]],
+              bands: Sequence[tuple[str, str, float, bool]], crowded: int = 5000) -> DataFrame:
+    """What ``band_join`` gives, for two large sides: every band narrows the search, not only the first.
+
+    The tolerances span a grid. A left row lies in one cell, and a right row is repeated in each cell that
+    it could match, three per band as a rule. A cell with more than ``crowded`` rows of a side is split:
+    that side's rows are dealt into parts, and the other side's are repeated for each part. So no join key
+    has more than about ``crowded`` rows a side. NaN never matches. The sides may not share column names.
+    """
+    keys = [F.col(f"_k{i}") for i in range(len(equal) + len(bands))]
+
+    def usable(side: DataFrame, place: int) -> DataFrame:
+        names = [e[place] for e in (*equal, *bands)]
+        ready = side.dropna(subset=names) if names else side
+        return ready.where(reduce(Column.__and__, [~F.isnan(F.col(b[place]).cast("double")) for b in bands], F.lit(True)))
+
+    def reach(b: str, tol: float) -> Column:
+        # The slack covers rounding of the difference that the exact filter looks at.
+        far = F.lit(tol) + (F.lit(tol) + F.abs(F.col(b))) * F.lit(1e-12)
+        return F.explode(F.sequence(F.floor((F.col(b) - far) / F.lit(tol)), F.floor((F.col(b) + far) / F.lit(tol))))
+
+    lk, rk = usable(left, 0), usable(right, 1)
+    for i, (a, b) in enumerate(equal):
+        lk, rk = lk.withColumn(f"_k{i}", F.col(a)), rk.withColumn(f"_k{i}", F.col(b))
+    for i, (a, b, tol, _) in enumerate(bands, len(equal)):
+        lk, rk = lk.withColumn(f"_k{i}", F.floor(F.col(a) / F.lit(tol))), rk.withColumn(f"_k{i}", reach(b, tol))
+    lk, rk = (side.withColumn("_cell", F.xxhash64(*keys)) for side in (lk, rk))
+
+    parts = lambda side, name: (side.groupBy("_cell").agg(F.ceil(F.count(F.lit(1)) / crowded).alias(name)).where(F.col(name) > 1))
+    split = parts(lk, "_lp").join(parts(rk, "_rp"), "_cell", "full").fillna(1)
+    lk, rk = (side.join(split, "_cell", "left").fillna(1, ["_lp", "_rp"]) for side in (lk, rk))
+    own = lambda side, n: F.pmod(F.xxhash64(*side.columns), F.col(n))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    lk = lk.withColumn("_p", own(left, "_lp")).withColumn("_q", every("_rp"))
+    rk = rk.withColumn("_q", own(right, "_rp")).withColumn("_p", every("_lp"))
+    joined = lk.drop("_lp", "_rp").join(rk.drop("_lp", "_rp"), ["_cell", "_p", "_q", *[f"_k{i}" for i in range(len(keys))]])
+    for a, b, tol, strict in bands:
+        gap = F.abs(F.col(a) - F.col(b))
+        joined = joined.where(gap < tol if strict else gap <= tol)
+    return joined.select(*left.columns, *right.columns)
+
+
 def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of a one-row result (typically a global aggregate) to every row of ``df``.
 

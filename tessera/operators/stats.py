@@ -8,12 +8,14 @@ constant column gives null rather than an error.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.joins import join_on_keys
-from tessera.operators.ranking import running_total
+from tessera.operators.ranking import ordinal, running_total
+from tessera.session import workspace
 
 
 def _c(col) -> Column:
@@ -41,10 +43,23 @@ def linear_fit(y, x) -> dict[str, Column]:
 
 
 def histogram(df: DataFrame, value: str, width: float, by: Sequence[str] = ()) -> DataFrame:
-    """Counts in bins of ``width`` centred on multiples of the width (right-closed edges)."""
-    centre = F.ceil(F.col(value) / F.lit(width) - F.lit(0.5)) * F.lit(width)
-    return (df.where(F.col(value).isNotNull()).groupBy(*by, centre.alias("bin_centre"))
-            .agg(F.count(F.lit(1)).alias("count")))
+    """(by, bin_number, bin_center, row_count, share) for bins of any ``width`` around its multiples.
+
+    A bin reaches from half a width below its center, exclusive, to half a width above, inclusive.
+    Values and the width count as the decimals they print as, so 0.25 lies on the edge of two bins of
+    0.1. Up to 20 decimals and ten digits before the point count. Nulls and NaN are left out; shares are of
+    the group's other rows.
+    """
+    step = Decimal(str(width))
+    number = F.col(value).cast("double")
+    above = number.cast("string").cast("decimal(30,20)") - F.lit(step / 2)
+    # Whole division cuts off towards zero, which already rounds up what is negative.
+    bin_number = F.call_function("div", above, F.lit(step)) + F.when(above % F.lit(step) > 0, 1).otherwise(0)
+    counts = (df.where(number.isNotNull() & ~F.isnan(number)).groupBy(*by, bin_number.cast("long").alias("bin_number"))
+              .agg(F.count(F.lit(1)).alias("row_count")))
+    share = F.col("row_count") / F.sum("row_count").over(Window.partitionBy(*by))
+    return counts.select(*by, "bin_number", (F.col("bin_number").cast("decimal(18,0)") * F.lit(step)).cast("double").alias("bin_center"),
+                         "row_count", share.alias("share"))
 
 
 def box_stats(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
@@ -130,7 +145,7 @@ def loess_grid(points: DataFrame, x: str, y: str, span: float = 0.75, grid: int
     g = series.select("pts", "n", F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("j"),
                       "lo", "hi")
     g = g.withColumn("gx", F.col("lo") + F.col("j") * (F.col("hi") - F.col("lo")) / F.lit(steps))
-    q = F.greatest(F.floor(F.col("n") * span).cast("int"), F.lit(1))
+    q = F.least(F.greatest(F.floor(F.col("n") * span), F.lit(1)), F.col("n")).cast("int")
     dists = F.array_sort(F.transform("pts", lambda p: F.abs(p["x"] - F.col("gx"))))
     g = g.withColumn("D", F.element_at(dists, q) * (F.lit(span) if span > 1 else F.lit(1.0)))
 
@@ -153,3 +168,39 @@ def loess_grid(points: DataFrame, x: str, y: str, span: float = 0.75, grid: int
     det = det3(s0, s1, s2, s1, s2, s3, s2, s3, s4)
     det_a = det3(t0, s1, s2, t1, s2, s3, t2, s3, s4)
     return g.select(F.col("gx").alias("x"), F.try_divide(det_a, det).alias("y"))
+
+
+def loess_trend(points: DataFrame, x: str, y: str, span: float = 0.75, grid: int = 80) -> DataFrame:
+    """``loess_grid`` for series of any length, spread over tasks.
+
+    In order of x, the q points nearest a grid value stand side by side. So the distance of the q-th
+    nearest is the least reach of any q neighbours in that order, which one join of ranks finds for
+    all grid values. The fit needs only weighted sums after that.
+    """
+    workspace(points.sparkSession)
+    held = points.select(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")).dropna()
+    ranked = ordinal(held, ["x", "y"], "rank", "long").checkpoint()
+    n, low, high = ranked.agg(F.count(F.lit(1)), F.min("x"), F.max("x")).first()
+    at = [low + j * (high - low) / max(grid - 1, 1) for j in range(grid)] if n else []
+    if not at:
+        return held.limit(0)
+    q = max(int(n * span), 1)
+    ends = ranked.select("rank", F.col("x").alias("first")).join(
+        ranked.select((F.col("rank") - (min(q, n) - 1)).alias("rank"), F.col("x").alias("last")), "rank")
+    reach = ends.agg(*[F.min(F.greatest(F.lit(g) - F.col("first"), F.col("last") - F.lit(g))).alias(f"d{j}") for j, g in enumerate(at)]).first()
+    scale = span if span > 1 else 1.0
+
+    places = F.array(*[F.struct(F.lit(g).alias("g"), F.lit(d * scale).alias("d")) for g, d in zip(at, reach, strict=True)])
+    near = ranked.select("x", "y", F.explode(places).alias("at")).select("y", "at.g", F.try_divide(F.col("x") - F.col("at.g"), F.col("at.d")).alias("u"))
+    near = near.where(F.abs("u") < 1).withColumn("w", F.pow(1 - F.pow(F.abs("u"), 3), 3))
+    sums = near.groupBy("g").agg(*[F.sum(F.col("w") * F.pow("u", F.lit(k))).alias(f"s{k}") for k in range(5)],
+                                 *[F.sum(F.col("w") * F.pow("u", F.lit(k)) * F.col("y")).alias(f"t{k}") for k in range(3)])
+    grid_rows = points.sparkSession.createDataFrame([(g,) for g in at], "x double")
+    return grid_rows.join(sums.select("g", _quadratic_at_zero(sums).alias("y")), F.col("x") == F.col("g"), "left").select("x", "y")
+
+
+def _quadratic_at_zero(sums: DataFrame) -> Column:
+    """Intercept of the weighted quadratic with moments s0 to s4 and t0 to t2; null if it isn't determined."""
+    s0, s1, s2, s3, s4, t0, t1, t2 = (sums[c] for c in ("s0", "s1", "s2", "s3", "s4", "t0", "t1", "t2"))
+    a, b, c = s2 * s4 - s3 * s3, s2 * s3 - s1 * s4, s1 * s3 - s2 * s2
+    return F.try_divide(t0 * a + t1 * b + t2 * c, s0 * a + s1 * b + s2 * c)

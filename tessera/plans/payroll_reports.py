@@ -14,8 +14,11 @@ from tessera.operators.aggregates import exact_sum
 from tessera.plans import payroll
 from tessera.plans.payroll import _CLEAN_CTE, _PAY, _exact, _num, pay
 from tessera.plans.sqltext import num_sql
+from tessera.sources.landing import land_copy
 from tessera.tables import read_table
 
+#: Size of pay sketches. At 1,600, a quantile's rank is off by about 0.002.
+SKETCH_SIZE = 1600
 SUMMED_COLUMNS = ("regular_hours", "regular_gross_paid", "ot_hours", "total_ot_paid", "total_other_pay")
 
 
@@ -63,6 +66,36 @@ def pay_distribution(rows: DataFrame, width: int = 10_000) -> DataFrame:
                         (F.sum("row_count").over(year.orderBy("band_start")) / whole).alias("cumulative_share"))
 
 
+def pay_summaries(rows: DataFrame) -> DataFrame:
+    """Per agency and fiscal year: the rows with pay, its extremes, and a sketch of its quantiles.
+
+    Sketches merge, so any span of years is answered from this table alone. Only distinct spellings of
+    agency names are cleaned.
+    """
+    paid = rows.select("agency_name", "fiscal_year", F.round(pay(), 2).alias("pay")).where("pay is not null")
+    spelled = paid.groupBy("agency_name", "fiscal_year").agg(
+        F.count(F.lit(1)).alias("n"), F.min("pay").alias("lowest"), F.max("pay").alias("highest"),
+        F.kll_sketch_agg_double("pay", F.lit(SKETCH_SIZE)).alias("sketch"))
+    return spelled.withColumn("agency_name", clean_text("agency_name"))
+
+
+def agency_pay_quantiles(summaries: DataFrame, first_year: int | None = None, last_year: int | None = None) -> DataFrame:
+    """Quartiles of pay per agency from ``first_year`` to ``last_year``, both included; by default all years.
+
+    Lowest and highest pay are exact. Quartiles are pay that occurs, off by less than 0.01 in rank.
+    """
+    if first_year is not None:
+        summaries = summaries.where(F.col("fiscal_year") >= first_year)
+    if last_year is not None:
+        summaries = summaries.where(F.col("fiscal_year") <= last_year)
+    merged = summaries.groupBy("agency_name").agg(
+        F.sum("n").alias("n"), F.min("lowest").alias("lowest"), F.max("highest").alias("highest"),
+        F.kll_merge_agg_double("sketch", F.lit(SKETCH_SIZE)).alias("sketch"))
+    quartile = lambda p: F.kll_sketch_get_quantile_double("sketch", F.lit(p))
+    return merged.select("agency_name", "n", "lowest", quartile(0.25).alias("q1"), quartile(0.5).alias("median"),
+                         quartile(0.75).alias("q3"), "highest")
+
+
 def payroll_growth(by_year: DataFrame) -> DataFrame:
     """Yearly totals (fiscal_year, aggregate_payroll) with growth on the year before and over all years.
 
@@ -91,6 +124,11 @@ def run_pay_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return pay_distribution(read_table(spark, data_dir, "payroll_rows"))
 
 
+def run_agency_pay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the yearly summaries and answer the whole span from them."""
+    return agency_pay_quantiles(land_copy(pay_summaries(read_table(spark, data_dir, "payroll_rows")), "pay_summaries"))
+
+
 def run_payroll_growth(spark: SparkSession, data_dir: str, years: int = 10) -> DataFrame:
     return payroll_growth(payroll.payroll_by_year(read_table(spark, data_dir, "payroll_rows"), years))
 

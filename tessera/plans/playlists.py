@@ -10,16 +10,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import strip_uri_prefix, trim_unicode, year_prefix
 from tessera.operators.aggregates import count_distinct_with_null
-from tessera.operators.joins import attach_row, band_join
+from tessera.operators.joins import attach_row, band_join, grid_join
 from tessera.operators.neighbours import nearest_join
 from tessera.operators.ranking import first_per_group, ordinal, ordinal_small, top_k
-from tessera.operators.stats import box_stats, correlation, linear_fit
+from tessera.operators.stats import box_stats, correlation, histogram, linear_fit, loess_trend
 from tessera.session import workspace
 from tessera.sources.files import scan_csv_by_header
 from tessera.sources.landing import land_copy
@@ -369,6 +370,41 @@ def similar_mood(songs: DataFrame, anchor_name: str, same_year: bool = False) ->
         "id", "name", "acousticness", "danceability", "year")
 
 
+def mixable_songs(songs: DataFrame, tempo: float = 10.0, loudness: float = 2.0, energy: float = 0.1) -> DataFrame:
+    """All pairs of songs in one key whose tempo, loudness and energy are close, with the tempo gap.
+
+    The tempo may differ by ``tempo``, loudness and energy by less than their limits. If an id has several
+    rows, any of them may fit, and the smallest tempo gap counts.
+    """
+    bands = {"tempo": (tempo, False), "loudness": (loudness, True), "energy": (energy, True)}
+    side = lambda s: songs.select("id", "key", *bands).distinct().toDF(f"song_{s}", f"key_{s}", *[f"{b}_{s}" for b in bands])
+    pairs = grid_join(side("a"), side("b"), [("key_a", "key_b")], [(f"{b}_a", f"{b}_b", *limit) for b, limit in bands.items()])
+    return pairs.where("song_a < song_b").groupBy("song_a", "song_b").agg(F.min(F.abs(F.col("tempo_a") - F.col("tempo_b"))).alias("tempo_gap"))
+
+
+#: Bin widths of the features that histograms show.
+BIN_WIDTHS = {"release_year": 1, "danceability": 0.1, "energy": 0.1, "loudness": 1, "seconds": 10}
+
+
+def feature_histograms(tracks: DataFrame, songs: DataFrame, widths: dict[str, float] | None = None, as_of: date | None = None) -> DataFrame:
+    """Histograms of song features, of popular playlist songs beside the whole catalogue.
+
+    A popular song counts once for every playlist appearance. ``widths`` replaces some of ``BIN_WIDTHS``.
+    """
+    popular = popular_appearances(tracks, songs, as_of).withColumn("population", F.lit("popular"))
+    catalog = songs.withColumn("release_year", year_prefix("release_date")).withColumn("population", F.lit("catalog"))
+    rows = reduce(DataFrame.union, [side.withColumn("seconds", F.col("duration_ms") / 1000).select("population", *BIN_WIDTHS)
+                                    for side in (popular, catalog)])
+    found = [histogram(rows, feature, width, ["population"]).withColumn("feature", F.lit(feature))
+             for feature, width in {**BIN_WIDTHS, **(widths or {})}.items()]
+    return reduce(DataFrame.union, found).select("population", "feature", "bin_number", "bin_center", "row_count", "share")
+
+
+def energy_trend(songs: DataFrame) -> DataFrame:
+    """How energetic songs of each loudness are: a smooth trend over all songs of the catalogue."""
+    return loess_trend(songs.where(~F.isnan("loudness") & ~F.isnan("energy")), "loudness", "energy").toDF("loudness", "energy")
+
+
 def candidate_pool(tracks: DataFrame, songs: DataFrame, anchor_names: Sequence[str], k: int = 30) -> DataFrame:
     """Five sources concatenated in priority order, first row per track kept, top ``k`` returned.
 
@@ -524,6 +560,18 @@ def run_similar_features(spark, data_dir):
     return similar_features(_songs(spark, data_dir), default_anchors(spark, data_dir)[0])
 
 
+def run_mixable_songs(spark, data_dir):
+    return mixable_songs(_songs(spark, data_dir))
+
+
+def run_feature_histograms(spark, data_dir):
+    return feature_histograms(_tracks(spark, data_dir), _songs(spark, data_dir))
+
+
+def run_energy_trend(spark, data_dir):
+    return energy_trend(_songs(spark, data_dir))
+
+
 def run_nearest_songs(spark, data_dir):
     return nearest_songs(_songs(spark, data_dir))
 
@@ -723,3 +771,8 @@ pairs AS (SELECT a.track_id AS track_a, b.track_id AS track_b, count(*) AS share
           FROM held a JOIN held b ON a.playlist_id = b.playlist_id AND a.track_id < b.track_id GROUP BY ALL)
 SELECT track_a, track_b, a.n AS playlists_a, b.n AS playlists_b, shared, shared / (a.n + b.n - shared) AS jaccard
 FROM pairs JOIN sizes a ON a.track_id = track_a JOIN sizes b ON b.track_id = track_b"""
+
+MIXABLE_SONGS_SQL = """SELECT a.id AS song_a, b.id AS song_b, min(abs(a.tempo - b.tempo)) AS tempo_gap
+FROM song_catalog a JOIN song_catalog b ON a.key = b.key AND a.id < b.id
+WHERE abs(a.tempo - b.tempo) <= 10 AND abs(a.loudness - b.loudness) < 2 AND abs(a.energy - b.energy) < 0.1
+GROUP BY ALL"""
