@@ -2,7 +2,8 @@
 
 ``flat_map_keys`` spreads a key table over tasks and calls ``fn(key) -> iterable of row tuples``
 for each key inside ``mapInArrow``; a key whose call raises gives one status row instead of
-data rows, so one bad key never fails the job and the failures can be audited.
+data rows, so one bad key never fails the job and the failures can be audited. ``table_function`` does
+the same for a lateral join, where each row brings its own arguments.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tessera._shipping import ship_by_value
@@ -55,3 +57,24 @@ def flat_map_keys(keys: DataFrame, key: str, fn: Callable[[object], Iterable[tup
             yield pa.RecordBatch.from_pydict(cols, schema=arrow_schema)
 
     return keys.select(key).distinct().repartition(tasks, key).mapInArrow(run, out_schema)
+
+
+def table_function(fn: Callable[..., Iterable[tuple]], schema: str):
+    """``fn`` as a table function for ``df.lateralJoin(function(F.col("x").outer()))``.
+
+    It gives ``ok`` (true) and ``failure`` (null) with the fields of every row that ``fn`` returns. A call
+    that raises gives one row with ``ok`` false, the error's text as ``failure`` and null fields.
+    """
+    empty = (None,) * len(StructType.fromDDL(schema))
+
+    class Call:
+        def eval(self, *arguments):
+            try:
+                rows = [tuple(r) for r in fn(*arguments)]
+            except Exception as err:
+                yield (False, f"{type(err).__name__}: {err}", *empty)
+            else:
+                for row in rows:
+                    yield (True, None, *row)
+
+    return F.udtf(Call, returnType=f"ok boolean, failure string, {schema}", useArrow=True)

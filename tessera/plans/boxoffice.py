@@ -4,11 +4,15 @@ ticket trend, and metadata lookups attached to films for genre, rating, score an
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import json
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera._shipping import ship_by_value
 from tessera.functions import month_label, parse_digits, parse_first_number, safe_double, trim_unicode
 from tessera.operators.aggregates import exact_mean
+from tessera.operators.keyed import table_function
 from tessera.operators.linkage import edit_join, one_to_one, plain_title
 from tessera.operators.ranking import latest_per_key, top_k_ties
 from tessera.operators.stats import gini, linear_fit, loess_grid
@@ -16,6 +20,8 @@ from tessera.plans import pages as pagedata
 from tessera.sources.landing import land_copy
 from tessera.tables import read_table
 
+ship_by_value(__name__)
+
 CHART_COLUMNS = ("year", "movie", "genre", "mpaa", "gross", "tickets_sold", "release_date")
 # Fields of a metadata reply; every value arrives as text and "N/A" marks a missing value.
 REPLY_SCHEMA = ("Response string, Error string, Title string, Year string, Rated string, Released string, "
@@ -55,20 +61,24 @@ def _na(c):
     return F.when(trim_unicode(c) != MISSING, c)
 
 
+def _reply_fields(year: str) -> list[Column]:
+    """Typed fields of a reply held in column ``r``; the year is named ``year``."""
+    year_text = F.regexp_extract(_na(F.col("r.Year")), r"([0-9]{4})", 1)
+    return [_na(F.col("r.Title")).alias("title"),
+            F.when(year_text != "", year_text.cast("int")).alias(year),
+            _na(F.col("r.Genre")).alias("genres"), _na(F.col("r.Rated")).alias("rated"),
+            safe_double(trim_unicode(_na(F.col("r.imdbRating")))).alias("score"),
+            parse_first_number(_na(F.col("r.Runtime")), "int").alias("runtime"),
+            parse_digits(_na(F.col("r.BoxOffice"))).alias("box_office")]
+
+
 def lookup_replies(lookups: DataFrame) -> DataFrame:
     """Successful replies, the latest per requested (title, year), with typed fields."""
     ok = lookups.where((F.col("http_status") == 200) & F.col("body").isNotNull())
     parsed = ok.withColumn("r", F.from_json("body", REPLY_SCHEMA)).where(F.col("r.Response") == "True")
     latest = latest_per_key(parsed.select("query_title", "query_year", "requested_at", "lookup_id", "r"),
                             ["query_title", "query_year"], ["requested_at", "lookup_id"])
-    year_text = F.regexp_extract(_na(F.col("r.Year")), r"([0-9]{4})", 1)
-    return latest.select(
-        "query_title", "query_year", _na(F.col("r.Title")).alias("title"),
-        F.when(year_text != "", year_text.cast("int")).alias("reply_year"),
-        _na(F.col("r.Genre")).alias("genres"), _na(F.col("r.Rated")).alias("rated"),
-        safe_double(trim_unicode(_na(F.col("r.imdbRating")))).alias("score"),
-        parse_first_number(_na(F.col("r.Runtime")), "int").alias("runtime"),
-        parse_digits(_na(F.col("r.BoxOffice"))).alias("box_office"), "requested_at", "lookup_id")
+    return latest.select("query_title", "query_year", *_reply_fields("reply_year"), "requested_at", "lookup_id")
 
 
 def enrich_movies(movies: DataFrame, lookups: DataFrame, join_on: str = "returned") -> DataFrame:
@@ -85,6 +95,29 @@ def enrich_movies(movies: DataFrame, lookups: DataFrame, join_on: str = "returne
     return joined.select("year", "movie", "gross", "genres", "rated", "score", "runtime", "box_office")
 
 
+def read_reply(body: str | None) -> list[tuple]:
+    """The fields of ``REPLY_SCHEMA`` in a reply's JSON text; anything but an object raises."""
+    reply = json.loads(body)
+    text = lambda v: v if v is None or isinstance(v, str) else json.dumps(v)
+    return [tuple(text(reply.get(field.split()[0])) for field in REPLY_SCHEMA.split(", "))]
+
+
+def film_metadata(lookups: DataFrame) -> DataFrame:
+    """One record per requested film: its latest metadata if any reply found it, or how the latest one failed.
+
+    ``status`` is ``found``, ``not found`` or ``failed``, and ``attempts`` counts the film's replies. No
+    reply ends the run, however broken.
+    """
+    replies = lookups.lateralJoin(table_function(read_reply, REPLY_SCHEMA)(F.col("body").outer()))
+    answered = lambda response: (F.col("http_status") == 200) & F.col("ok") & (F.col("Response") == response)
+    status = F.when(answered("True"), "found").when(answered("False"), "not found").otherwise("failed")
+    fields = [field.split()[0] for field in REPLY_SCHEMA.split(", ")]
+    last = F.max(F.struct((status == "found").alias("found"), "requested_at", "lookup_id", status.alias("status"), F.struct(*fields).alias("r")))
+    films = replies.groupBy("query_title", "query_year").agg(last.alias("last"), F.count(F.lit(1)).alias("attempts"))
+    return (films.select("query_title", "query_year", "last.status", "attempts", F.when(F.col("last.found"), F.col("last.r")).alias("r"))
+            .select("query_title", "query_year", "status", "attempts", *_reply_fields("year")))
+
+
 def match_respelled_films(movies: DataFrame, lookups: DataFrame) -> DataFrame:
     """Chart films without metadata, linked to replies that name the same film in another spelling.
 
@@ -216,6 +249,10 @@ def run_enrich_movies(spark, data_dir):
     return _enriched(spark, data_dir)
 
 
+def run_film_metadata(spark, data_dir):
+    return film_metadata(read_table(spark, data_dir, "movie_lookups"))
+
+
 def run_match_respelled_films(spark, data_dir):
     return match_respelled_films(_charts(spark, data_dir), read_table(spark, data_dir, "movie_lookups"))
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import clean_text, parse_grouped_integer, title_case, trim_unicode
-from tessera.operators.geo import bbox_overlaps, reproject_albers
+from tessera.operators.geo import bbox_overlaps, cut_tiles, reproject_albers, write_tiles
 from tessera.operators.ranking import top_k_ties
 from tessera.plans import pages as pagedata
 from tessera.session import fresh_path
@@ -177,6 +177,11 @@ def read_geojson(spark: SparkSession, path: str, properties: str, crs: str = "EP
         "geometry.coordinates", lambda polygon: F.transform(polygon, lambda ring: F.transform(ring, point))).alias("geometry"))
 
 
+def election_map_tiles(swings: DataFrame, max_zoom: int = 8) -> DataFrame:
+    """The election map once for every web-map tile that a county's bounding box overlaps."""
+    return cut_tiles(swings.select("county_id", "county", "state", "swing", "geometry"), max_zoom)
+
+
 # Jobs -----------------------------------------------------------------------------------------
 
 def run_export_election_map(spark, data_dir):
@@ -188,6 +193,14 @@ def run_export_election_map(spark, data_dir):
     return read_geojson(spark, path, properties)
 
 
+def run_election_map_tiles(spark, data_dir):
+    """Write the map's tiles for quick views, and return all of them."""
+    path = fresh_path(spark, "election_map_tiles")
+    tiles = election_map_tiles(election_map(_cv(spark, data_dir), read_table(spark, data_dir, "county_shapes")))
+    write_tiles(tiles, path)
+    return spark.read.parquet(path).select(*tiles.columns)
+
+
 def _results(spark, data_dir):
     return pagedata.county_results(read_table(spark, data_dir, "scraped_pages"))
 
