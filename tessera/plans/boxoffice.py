@@ -30,8 +30,8 @@ REPLY_SCHEMA = ("Response string, Error string, Title string, Year string, Rated
 MISSING = "N/A"
 
 
-def charts(pages: DataFrame) -> DataFrame:
-    return pagedata.yearly_charts(pages).select(*CHART_COLUMNS)
+def charts(pages: DataFrame, decoded=None) -> DataFrame:
+    return pagedata.yearly_charts(pages, decoded).select(*CHART_COLUMNS)
 
 
 def chart_genre_share(movies: DataFrame) -> DataFrame:
@@ -229,8 +229,9 @@ def _enriched(spark, data_dir):
 def run_yearly_charts(spark, data_dir):
     """Write the chart table and the list of years without a usable chart."""
     pages = read_table(spark, data_dir, "scraped_pages")
-    land_copy(pagedata.chart_years_missing(pages), "chart_years_missing")
-    return land_copy(charts(pages), "yearly_charts")
+    decoded = pagedata.decode_pages(pages, "box_office")
+    land_copy(pagedata.chart_years_missing(pages, decoded), "chart_years_missing")
+    return land_copy(charts(pages, decoded), "yearly_charts")
 
 
 def run_chart_genre_share(spark, data_dir):

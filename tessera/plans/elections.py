@@ -212,8 +212,9 @@ def _cv(spark, data_dir):
 def run_county_results(spark, data_dir):
     """Write the raw county rows and the list of state-years without a county table."""
     pages = read_table(spark, data_dir, "scraped_pages")
-    land_copy(pagedata.county_table_missing(pages), "county_tables_missing")
-    return land_copy(pagedata.county_results(pages), "county_results")
+    decoded = pagedata.decode_pages(pages, "election")
+    land_copy(pagedata.county_table_missing(pages, decoded), "county_tables_missing")
+    return land_copy(pagedata.county_results(pages, decoded), "county_results")
 
 
 def run_clean_votes(spark, data_dir):

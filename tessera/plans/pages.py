@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions import parse_date_multi, parse_digits, safe_double, trim_unicode
+from tessera.functions import parse_date_multi, parse_digits, parse_grouped_integer, safe_double, trim_unicode
 from tessera.operators.joins import join_on_keys
 from tessera.operators.ranking import latest_per_key
 from tessera.sources.html_tables import html_cells, html_rows
@@ -50,10 +50,10 @@ def decoded_rows(latest: DataFrame) -> DataFrame:
     return land_copy(html_rows(latest), "decoded_rows")
 
 
-def decode_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Latest good pages of every topic and their decoded table rows, for jobs that run several
-    topic parsers: passing the pair to each parser lets Spark reuse one decoding pass."""
-    latest = latest_pages(pages)
+def decode_pages(pages: DataFrame, topic: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Latest good pages of every topic, or of one, and their decoded table rows, for jobs that run
+    several parsers: passing the pair to each parser means that pages are decoded once."""
+    latest = latest_pages(pages, topic)
     return latest, decoded_rows(latest)
 
 
@@ -141,9 +141,9 @@ def county_results(pages: DataFrame, decoded=None) -> DataFrame:
                     _cell("_rep").alias("republican_cell"), _cell("_dem").alias("democratic_cell")))
 
 
-def county_table_missing(pages: DataFrame) -> DataFrame:
+def county_table_missing(pages: DataFrame, decoded=None) -> DataFrame:
     """Election state-years whose latest pages hold no county-level table."""
-    latest, _, chosen = _county_parts(pages)
+    latest, _, chosen = _county_parts(pages, decoded)
     meta = _election_meta(latest)
     with_table = meta.join(chosen, "page_id", "left_semi").select("state", "year").distinct()
     return meta.select("state", "year").distinct().join(with_table, ["state", "year"], "left_anti")
@@ -216,9 +216,9 @@ def yearly_charts(pages: DataFrame, decoded=None) -> DataFrame:
             .select("year", "movie", "genre", "mpaa", "gross", "tickets_sold", "release_date", "page_id"))
 
 
-def chart_years_missing(pages: DataFrame) -> DataFrame:
+def chart_years_missing(pages: DataFrame, decoded=None) -> DataFrame:
     """Box-office years whose latest pages hold no usable chart."""
-    latest, _, chosen = _chart_parts(pages)
+    latest, _, chosen = _chart_parts(pages, decoded)
     years = latest.select("page_id", _key_part(0).try_cast("int").alias("year"))
     ok = years.join(chosen, "page_id", "left_semi").select("year").distinct()
     return years.select("year").distinct().join(ok, "year", "left_anti")
@@ -256,6 +256,46 @@ def page_ingest_audit(pages: DataFrame, states: DataFrame) -> DataFrame:
                     F.coalesce(F.col("rows_extracted"), F.lit(0)).cast("long").alias("rows_extracted")))
 
 
+def _against_totals(rows: DataFrame, data: Column, measures: dict[str, tuple[Column, Column]]) -> DataFrame:
+    """Per page and measure: the sum over ``data`` rows, their unread cells, and the printed total.
+
+    ``measures`` maps a name to its number in a row and to the test for the row with its total; the last
+    such row counts.
+    """
+    whole = lambda c: c.cast("long")
+    sums = [F.struct(
+        F.lit(name).alias("measure"), whole(F.coalesce(F.sum(F.when(data, value)), F.lit(0))).alias("extracted"),
+        F.count(F.when(data & value.isNull(), 1)).alias("unread"),
+        whole(F.max(F.when(total, F.struct("row_index", value.alias("value"))))["value"]).alias("stated"))
+        for name, (value, total) in measures.items()]
+    return rows.groupBy("page_id").agg(F.array(*sums).alias("found")).select("page_id", F.inline("found"))
+
+
+def reconcile_page_totals(pages: DataFrame) -> DataFrame:
+    """Votes and film grosses read from each page against the totals printed on it.
+
+    ``extracted`` sums the rows that the page's parser keeps, ``unread`` counts those of them without a
+    number, and ``difference`` is what the printed total has beyond them.
+    """
+    decoded = decode_pages(pages)
+    of_table = lambda rows, chosen: rows.join(chosen, "page_id").where(F.col("table_index") == F.col("_table"))
+    yes = lambda c: F.coalesce(c, F.lit(False))
+
+    _, rows, chosen = _county_parts(pages, decoded)
+    first = F.get(F.col("cells"), F.lit(0))["trimmed"]
+    total = yes(F.lower(first).startswith("total"))
+    votes = _against_totals(of_table(rows, chosen), ~F.col("header_row") & ~total & ~yes(first == F.col("header_label")), {
+        party: (parse_grouped_integer(_cell(column)), total) for party, column in (("republican", "_rep"), ("democratic", "_dem"))})
+
+    _, rows, chosen = _chart_parts(pages, decoded)
+    genre = _cell("_genre")
+    films = _against_totals(of_table(rows, chosen), ~F.col("header_row") & ~yes(genre.isin(*CHART_FOOTERS)), {
+        name: (parse_digits(_cell(column)), yes(genre == footer))
+        for name, column, footer in zip(("gross", "tickets_sold"), ("_gross", "_tickets"), CHART_FOOTERS, strict=True)})
+    return decoded[0].select("topic", "page_key", "page_id").join(votes.union(films), "page_id").select(
+        "topic", "page_key", "measure", "extracted", "unread", "stated", (F.col("stated") - F.col("extracted")).alias("difference"))
+
+
 def fetch_queue(requests: DataFrame, pages: DataFrame) -> DataFrame:
     """Requested keys without a usable page: the newest request's address and the fetches that failed."""
     key = ["topic", "page_key"]
@@ -272,6 +312,10 @@ def run_page_fetch_queue(spark, data_dir):
     return fetch_queue(read_table(spark, data_dir, "page_requests"), read_table(spark, data_dir, "scraped_pages"))
 
 
+def run_reconcile_page_totals(spark, data_dir):
+    return reconcile_page_totals(read_table(spark, data_dir, "scraped_pages"))
+
+
 def run_county_tables_missing(spark, data_dir):
     """Election state-years whose latest page holds no county-level results table."""
     return county_table_missing(read_table(spark, data_dir, "scraped_pages"))

@@ -15,11 +15,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions import strip_uri_prefix, trim_unicode, year_prefix
+from tessera.functions import clean_list_string, strip_uri_prefix, trim_unicode, year_prefix
 from tessera.operators.aggregates import count_distinct_with_null
 from tessera.operators.joins import attach_row, band_join, grid_join
 from tessera.operators.neighbours import nearest_join
 from tessera.operators.ranking import first_per_group, ordinal, ordinal_small, top_k
+from tessera.operators.reshape import unnest_prefixed
 from tessera.operators.stats import box_stats, correlation, histogram, linear_fit, loess_trend
 from tessera.session import workspace
 from tessera.sources.files import scan_csv_by_header
@@ -72,6 +73,16 @@ def flatten_playlists(slices: DataFrame) -> DataFrame:
         strip_uri_prefix("t.artist_uri").alias("artist_id"), F.col("t.duration_ms").alias("duration"))
 
 
+def playlist_entries(slices: DataFrame) -> DataFrame:
+    """One row per playlist entry with every field as delivered, the entry's own named ``entry_...``."""
+    return unnest_prefixed(slices.select("pid", "slice_name", "name", "tracks"), "tracks", "entry")
+
+
+def song_credits(songs: DataFrame) -> DataFrame:
+    """Songs with their artists as plain text for display, such as ``Ana,Bo``, without list marks and quotes."""
+    return songs.select("id", "name", clean_list_string("artists").alias("artists")).distinct()
+
+
 def catalog_counts(tracks: DataFrame) -> DataFrame:
     return tracks.agg(count_distinct_with_null("track_id").alias("distinct_tracks"),
                       count_distinct_with_null("artist_id").alias("distinct_artists"))
@@ -484,6 +495,14 @@ def run_flatten_playlists(spark, data_dir):
     return land_copy(_tracks(spark, data_dir), "playlist_tracks")
 
 
+def run_playlist_entries(spark, data_dir):
+    return playlist_entries(read_table(spark, data_dir, "playlist_slices"))
+
+
+def run_song_credits(spark, data_dir):
+    return song_credits(_songs(spark, data_dir))
+
+
 def run_catalog_counts(spark, data_dir):
     return catalog_counts(_tracks(spark, data_dir))
 
@@ -776,3 +795,11 @@ MIXABLE_SONGS_SQL = """SELECT a.id AS song_a, b.id AS song_b, min(abs(a.tempo -
 FROM song_catalog a JOIN song_catalog b ON a.key = b.key AND a.id < b.id
 WHERE abs(a.tempo - b.tempo) <= 10 AND abs(a.loudness - b.loudness) < 2 AND abs(a.energy - b.energy) < 0.1
 GROUP BY ALL"""
+
+PLAYLIST_ENTRIES_SQL = """SELECT pid, slice_name, name, t.pos AS entry_pos, t.track_name AS entry_track_name, t.track_uri AS entry_track_uri,
+  t.album_name AS entry_album_name, t.album_uri AS entry_album_uri, t.duration_ms AS entry_duration_ms,
+  t.artist_name AS entry_artist_name, t.artist_uri AS entry_artist_uri
+FROM (SELECT pid, slice_name, name, unnest(tracks) AS t FROM playlist_slices)"""
+
+SONG_CREDITS_SQL = r"""SELECT DISTINCT id, name, trim(regexp_replace(regexp_replace(regexp_replace(
+  artists, '^\s*\[|\]\s*$', '', 'g'), '[''"]', '', 'g'), '\s*,\s*', ',', 'g')) AS artists FROM song_catalog"""

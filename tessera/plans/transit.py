@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import bucketize, first_positive_label, format_currency, format_fixed, numeric_or_zero, recode, safe_long
-from tessera.operators.aggregates import rarest_value, ratio_of_sums, strict_sum, weighted_mean
-from tessera.operators.ranking import ordinal_small, top_k, top_k_ties
+from tessera.operators.aggregates import exact_sum, rarest_value, ratio_of_sums, strict_sum, weighted_mean
+from tessera.operators.ranking import order_categories, ordinal_small, top_k, top_k_ties
+from tessera.operators.reshape import clean_names, conform_columns, select_by_pattern, union_by_name, unpivot
 from tessera.plans import pages as pagedata
 from tessera.plans.sqltext import trim_sql
 from tessera.session import workspace
@@ -95,6 +96,30 @@ def clean_energy(raw: DataFrame) -> DataFrame:
                     *FUEL_COLUMNS))
 
 
+def fuel_use_by_mode(energy: DataFrame) -> DataFrame:
+    """Each fuel used by each mode of ``clean_energy``, with the modes in order of all their fuel.
+
+    ``mode_order`` is the mode's place on an axis, 1 for the one with the most fuel.
+    """
+    fuels = select_by_pattern(energy, "^(?!ntd_id)", numeric=True, keep=["mode"])
+    long = unpivot(fuels, ["mode"], [c for c in fuels.columns if c != "mode"], "fuel", "amount")
+    per = long.groupBy("mode", "fuel").agg(exact_sum("amount").alias("amount")).where(F.col("amount") > 0)
+    places = order_categories(per, "mode", "amount", "sum", descending=True, name="mode_order")
+    return per.join(places.select("mode", "mode_order"), "mode")
+
+
+def agency_directory(service: DataFrame, energy: DataFrame) -> DataFrame:
+    """Every agency that either sheet names, with the columns of both: id, name, city, state and reporter type.
+
+    Sheets name and order their columns differently, so both are brought to one form first.
+    """
+    columns = {"ntd_id": "long", "agency_name": "string", "city": "string", "state": "string", "reporter_type": "string"}
+    renames = {"agency": "agency_name", "max_city": "city", "max_state": "state"}
+    sheets = [conform_columns(clean_names(sheet.withColumn("ntd_id", safe_long("ntd_id"))), renames, columns).select(*columns) for sheet in (service, energy)]
+    known = [F.max(c).alias(c) for c in ("city", "state", "reporter_type")]
+    return union_by_name(sheets).groupBy("ntd_id", "agency_name").agg(*known)
+
+
 def clean_service(raw: DataFrame) -> DataFrame:
     miles = F.col("passenger_miles")
     return (raw.where((miles > 0) & ~F.isnan(miles))
@@ -150,13 +175,18 @@ def mode_ridership(service: DataFrame, energy: DataFrame) -> DataFrame:
 
 # Emissions ------------------------------------------------------------------------------------
 
-def mode_emissions(service: DataFrame, energy: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Per service row and matched mode: the first fuel used and the emissions it implies."""
+def mode_emissions(service: DataFrame, energy: DataFrame, profiles: DataFrame | None = None) -> DataFrame:
+    """Per service row and matched mode: the first fuel used and the emissions it implies.
+
+    A row is repeated for every profile of its state. Profiles add nothing else, so they can be left out
+    where no two states share an abbreviation.
+    """
     e = energy.select("ntd_id", F.col("agency_name").alias("_agency"), "mode", *FUEL_COLUMNS)
     joined = service.join(e, (service["ntd_id"] == e["ntd_id"]) & (service["agency"] == e["_agency"]), "left") \
         .drop(e["ntd_id"])
-    prof = profiles.select(F.col("abbreviation").alias("_abbr"))
-    joined = joined.join(prof, joined["state"] == prof["_abbr"], "left").drop("_abbr")
+    if profiles is not None:
+        prof = profiles.select(F.col("abbreviation").alias("_abbr"))
+        joined = joined.join(prof, joined["state"] == prof["_abbr"], "left").drop("_abbr")
     fuel = first_positive_label(FUEL_COLUMNS, "other")
     per_mwh = F.coalesce(*[F.when(F.col("fuel_type") == k, F.lit(v[0])) for k, v in FUEL_FACTORS.items()], F.lit(0.0))
     per_mile = F.coalesce(*[F.when(F.col("fuel_type") == k, F.lit(v[1])) for k, v in FUEL_FACTORS.items()], F.lit(0.0))
@@ -317,8 +347,18 @@ def run_state_coverage(spark, data_dir):
     return state_coverage(_service(spark, data_dir), read_table(spark, data_dir, "state_codes"))
 
 
+def run_fuel_use_by_mode(spark, data_dir):
+    return fuel_use_by_mode(_energy(spark, data_dir))
+
+
+def run_agency_directory(spark, data_dir):
+    return agency_directory(read_table(spark, data_dir, "transit_service"), read_table(spark, data_dir, "transit_energy"))
+
+
 def _emissions(spark, data_dir):
-    return mode_emissions(_service(spark, data_dir), _energy(spark, data_dir), _profiles(spark, data_dir))
+    shared = read_table(spark, data_dir, "state_codes").groupBy("abbreviation").count().where("count > 1")
+    profiles = None if shared.isEmpty() else _profiles(spark, data_dir)
+    return mode_emissions(_service(spark, data_dir), _energy(spark, data_dir), profiles)
 
 
 def run_mode_emissions(spark, data_dir):
@@ -436,3 +476,14 @@ run AS (SELECT DISTINCT s.n, e.mode, s.state, s.upt, s.miles FROM numbered s
         LEFT JOIN energy e ON s.ntd_id = e.ntd_id AND s.agency = e.agency_name)
 SELECT 'mode' AS scope, mode, state, count(*) AS services, sum(upt) AS trips, sum(miles) AS miles FROM run GROUP BY mode, state
 UNION ALL SELECT 'state', NULL, state, count(*), sum(upt), sum(miles) FROM service GROUP BY state"""
+
+FUEL_USE_BY_MODE_SQL = f"""WITH {_ENERGY_CTE},
+used AS (UNPIVOT (SELECT mode, {", ".join(FUEL_COLUMNS)} FROM energy) ON {", ".join(FUEL_COLUMNS)} INTO NAME fuel VALUE v),
+per AS (SELECT mode, fuel, sum(CAST(v AS DECIMAL(28,6)))::DOUBLE AS amount FROM used GROUP BY ALL HAVING sum(v) > 0)
+SELECT mode, fuel, amount, dense_rank() OVER (ORDER BY total DESC, mode) AS mode_order
+FROM (SELECT *, sum(amount) OVER (PARTITION BY mode) AS total FROM per)"""
+
+AGENCY_DIRECTORY_SQL = """SELECT ntd_id, agency_name, max(city) AS city, max(state) AS state, max(reporter_type) AS reporter_type
+FROM (SELECT TRY_CAST(trim(ntd_id) AS BIGINT) AS ntd_id, agency AS agency_name, max_city AS city, max_state AS state, NULL AS reporter_type
+      FROM transit_service
+      UNION ALL SELECT ntd_id, agency_name, NULL, NULL, reporter_type FROM transit_energy) GROUP BY ALL"""
