@@ -141,8 +141,9 @@ def agency_headcount(clean: DataFrame) -> DataFrame:
 
 def overtime_intensity(clean: DataFrame, denominator: str = "regular_gross_paid") -> DataFrame:
     """Agency with the largest Σ overtime hours / Σ ``denominator`` (hours per dollar by default)."""
-    ratios = clean.groupBy("agency_name").agg(
-        F.try_divide(F.sum(_num("ot_hours")), F.sum(_num(denominator))).alias("overtime_ratio"))
+    # Summed in decimal, so that equal ratios tie whatever order the rows meet in.
+    total = lambda c: F.sum(_num(c).cast("decimal(28,6)")).cast("double")
+    ratios = clean.groupBy("agency_name").agg(F.try_divide(total("ot_hours"), total(denominator)).alias("overtime_ratio"))
     return top_k(ratios.where(F.col("overtime_ratio").isNotNull()), 1,
                  [F.col("overtime_ratio").desc(), F.col("agency_name").asc_nulls_last()])
 

@@ -63,10 +63,10 @@ def _fetcher(fetch: Callable[[str], tuple[int, str | None]]):
 
 
 def keys_to_fetch(keys: DataFrame, landed: DataFrame) -> DataFrame:
-    """Distinct keys with no successful landed copy."""
+    """Distinct keys with no successful landed copy; of several addresses the first in text order counts."""
     done = landed.where((F.col("http_status") == 200) & F.col("html").isNotNull()).select("topic", "page_key")
-    return keys.select("topic", "page_key", "url").dropDuplicates(["topic", "page_key"]) \
-        .join(done, ["topic", "page_key"], "left_anti")
+    wanted = keys.groupBy("topic", "page_key").agg(F.min("url").alias("url"))
+    return wanted.join(done, ["topic", "page_key"], "left_anti")
 
 
 def fetch_keyed_pages(keys: DataFrame, fetch: Callable[[str], tuple[int, str | None]], landing: str,
