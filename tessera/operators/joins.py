@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Neighbouring buckets searched on each side; two absorb rounding at bucket edges.
@@ -80,6 +80,20 @@ def grid_join(left: DataFrame, right: DataFrame, equal: Sequence[tuple[str, str]
     return joined.select(*left.columns, *right.columns)
 
 
+def pairs_within(df: DataFrame, group: str, item: str, other: str, paired: int = 500) -> DataFrame:
+    """(group, item, other): every two different items of a group, both ways round.
+
+    ``df`` has an item once per group. A large group is dealt into parts of about ``paired`` items, and
+    each two parts are a join key of their own, so no task pairs all items of a large one.
+    """
+    parts = F.ceil(F.count(F.lit(1)).over(Window.partitionBy(group)) / paired)
+    dealt = df.select(group, item, parts.alias("_parts")).withColumn("_own", F.pmod(F.xxhash64(item), F.col("_parts"))).withColumn(
+        "_partner", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1)))
+    left = dealt.select(group, F.col("_own").alias("_a"), F.col("_partner").alias("_b"), item)
+    right = dealt.select(group, F.col("_partner").alias("_a"), F.col("_own").alias("_b"), F.col(item).alias(other))
+    return left.join(right, [group, "_a", "_b"]).where(F.col(item) != F.col(other)).select(group, item, other)
+
+
 def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of a one-row result (typically a global aggregate) to every row of ``df``.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import clean_list_string, strip_uri_prefix, trim_unicode, year_prefix
 from tessera.operators.aggregates import count_distinct_with_null
-from tessera.operators.joins import attach_row, band_join, grid_join
+from tessera.operators.joins import attach_row, band_join, grid_join, pairs_within
 from tessera.operators.neighbours import nearest_join
 from tessera.operators.ranking import first_per_group, ordinal, ordinal_small, top_k
 from tessera.operators.reshape import unnest_prefixed
@@ -223,14 +223,14 @@ def playlist_similarity(tracks: DataFrame, anchor_ids: Sequence[str] | None = No
     """Pairs of tracks that share playlists, with the Jaccard index of their playlist sets.
 
     Without ``anchor_ids`` all tracks are compared. Pairs are formed inside each playlist, so the work
-    follows the lengths of the playlists and never the number of tracks squared.
+    follows the lengths of the playlists and never the number of tracks squared. Long ones are paired part by part.
     """
     held = tracks.where(F.col("track_id").isNotNull())
     if anchor_ids is not None:
         held = held.where(F.col("track_id").isin(*anchor_ids))
     held = held.select("playlist_id", "track_id").distinct()
     sizes = held.groupBy("track_id").agg(F.count(F.lit(1)).alias("size"))
-    pairs = (held.withColumnRenamed("track_id", "track_a").join(held.withColumnRenamed("track_id", "track_b"), "playlist_id")
+    pairs = (pairs_within(held.withColumnRenamed("track_id", "track_a"), "playlist_id", "track_a", "track_b")
              .where(F.col("track_a") < F.col("track_b")).groupBy("track_a", "track_b").agg(F.count(F.lit(1)).alias("shared")))
     of = lambda side: sizes.select(F.col("track_id").alias(f"track_{side}"), F.col("size").alias(f"playlists_{side}"))
     either = F.col("playlists_a") + F.col("playlists_b") - F.col("shared")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.joins import pairs_within
 from tessera.operators.ranking import ordinal
 from tessera.plans.playlists import flatten_playlists
 from tessera.session import workspace
@@ -39,18 +40,8 @@ def hide_last_track(tracks: DataFrame) -> DataFrame:
 
 
 def shared_playlists(kept: DataFrame, paired: int = PAIRED) -> DataFrame:
-    """(track_id, other_id, shared): in how many playlists two different tracks stand together, both ways.
-
-    A long playlist is dealt into parts of about ``paired`` tracks, and each pair of parts is a join
-    key of its own, so no task pairs all tracks of a long one.
-    """
-    parts = F.ceil(F.count(F.lit(1)).over(Window.partitionBy("playlist_id")) / paired)
-    dealt = kept.select("playlist_id", "track_id", parts.alias("parts")).withColumn(
-        "own", F.pmod(F.xxhash64("track_id"), F.col("parts"))).withColumn(
-        "partner", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-    left = dealt.select("playlist_id", F.col("own").alias("a"), F.col("partner").alias("b"), "track_id")
-    right = dealt.select("playlist_id", F.col("partner").alias("a"), F.col("own").alias("b"), F.col("track_id").alias("other_id"))
-    return (left.join(right, ["playlist_id", "a", "b"]).where(F.col("track_id") != F.col("other_id"))
+    """(track_id, other_id, shared): in how many playlists two different tracks stand together, both ways."""
+    return (pairs_within(kept, "playlist_id", "track_id", "other_id", paired)
             .groupBy("track_id", "other_id").agg(F.count(F.lit(1)).alias("shared")))
 
 
