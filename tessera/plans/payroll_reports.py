@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import clean_text
-from tessera.operators.aggregates import exact_sum
 from tessera.plans import payroll
 from tessera.plans.payroll import _CLEAN_CTE, _PAY, _exact, _num, pay
 from tessera.plans.sqltext import num_sql
