@@ -2,9 +2,13 @@
 
 Spark counts the n-grams of the whole training text, and derives each lower order from the distinct
 n-grams of the order above it. Words are 64-bit hashes, and counts travel as packed arrays: each task
-sends one block per bucket, not one row per n-gram. The model is a set of sorted hash tables in the
-shared work folder, a few files per bucket, which the scoring tasks map into memory. No task holds
-more than one bucket's counts or one step of a document's n-grams.
+sends one block per bucket, not one row per n-gram. A bucket holds all n-grams with the same last
+context word, so that nearly all lower orders are derived in place, without a shuffle of their own.
+
+The model is a set of sorted hash tables in the shared work folder, a few files per bucket, which the
+scoring tasks map into memory. N-grams are sorted by context; the sums of a rare context are taken
+from its n-grams, and only those of common contexts are stored. No task holds more than one bucket's
+counts or one step of a document's n-grams.
 """
 
 from __future__ import annotations
@@ -31,8 +35,14 @@ ship_by_value(__name__)
 ORDER = 3
 START, END = np.uint64(1), np.uint64(2)  # before the first word, and after the last
 #: Characters of training text for each bucket of bigrams, and words held at once while counting and scoring.
-BUCKET_CHARACTERS = 30_000_000
-COUNT_STEP, SCORE_STEP = 2_000_000, 500_000
+BUCKET_CHARACTERS = 60_000_000
+COUNT_STEP, SCORE_STEP = 4_000_000, 500_000
+HELD_HASHES = 200_000
+#: Contexts with more n-grams than this have their sums stored.
+FEW = 8
+#: Low bits of an n-gram's sort key, taken from its last word; the others are its context's. A false match
+#: takes a context that agrees in 36 bits within one bucket.
+WORD_BITS = np.uint64(28)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -46,24 +56,50 @@ def _key(grams: np.ndarray) -> np.ndarray:
     return reduce(_pair, grams)
 
 
-def _place(key: np.ndarray, bits: int) -> np.ndarray:
-    return (key >> np.uint64(63 - bits) >> np.uint64(1)).astype(np.int64)
+def _place(key: np.ndarray, buckets: int) -> np.ndarray:
+    return (key % np.uint64(buckets)).astype(np.int64)
+
+
+def _match(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted key stands in the sorted ``keys``, and whether it does."""
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
+
+
+def _bucket(grams: np.ndarray, buckets: int, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each n-gram's bucket, and whether it is the n-gram's own.
+
+    The bucket is that of the last context word. Where that is very frequent, more words before it
+    count, and if the whole context is very frequent, its n-grams are spread by their own hashes.
+    """
+    key, own = _key(grams), np.ones(grams.shape[1], bool)
+    for length in range(len(grams) - 1, 0, -1):
+        context = _key(grams[-1 - length:-1])
+        often = _match(frequent, context)[1]
+        key, own = np.where(often, key, context), own & often
+    return _place(key, buckets), own
+
+
+def _sort_key(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return context >> WORD_BITS << WORD_BITS | _pair(word, word) >> (np.uint64(64) - WORD_BITS)
 
 
-def _bucket(grams: np.ndarray, bits: int, frequent: np.ndarray) -> np.ndarray:
-    """An n-gram's bucket: that of its context, or its own where the context is very frequent."""
-    if len(grams) == 1:
-        return _place(grams[0], bits)
-    context = _key(grams[:-1])
-    return _place(np.where(np.isin(context, frequent), _pair(context, grams[-1]), context), bits)
+class _Hashes(dict):
+    """Hashes of words, each computed once while it is held."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= HELD_HASHES:
+            self.clear()
+        value = self[word] = xxhash.xxh64_intdigest(word)
+        return value
 
 
 def _gram_steps(texts, order: int, step: int):
     """(n-grams, text number) arrays of about ``step`` tokens, each text closed by an end token."""
-    grams, numbers, held = [], [], 0
+    grams, numbers, held, known = [], [], 0, _Hashes()
     for number, text in enumerate(texts):
         words = spaced_words(text)
-        hashes = np.concatenate([np.full(order - 1, START), np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)),
+        hashes = np.concatenate([np.full(order - 1, START), np.fromiter(map(known.__getitem__, words), np.uint64, len(words)),
                                  np.array([END])])
         for at in range(0, len(words) + 1, step):
             grams.append(np.lib.stride_tricks.sliding_window_view(hashes[at:at + step + order - 1], order).T)
@@ -78,16 +114,17 @@ def _gram_steps(texts, order: int, step: int):
 
 def _distinct(key: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each distinct key first stands, in key order, and the sums of each row of ``values`` over it."""
-    order = np.argsort(key, kind="stable")
+    order = np.argsort(key)
     ranked = key[order]
     starts = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
     return order[starts], np.stack([np.add.reduceat(v[order].astype(np.int64), starts) for v in values])
 
 
-def _pack(**arrays: np.ndarray) -> bytes:
-    """Arrays of any lengths as one compressed block."""
-    batch = pa.record_batch([pa.ListArray.from_arrays(pa.array([0, a.size], pa.int32()), pa.array(a.ravel())) for a in arrays.values()],
-                            list(arrays))
+def _pack(*arrays: np.ndarray) -> bytes:
+    """Arrays of any lengths as one compressed block, in which like bytes of all numbers stand together."""
+    planes = [np.ascontiguousarray(a).reshape(-1, 1).view(np.uint8).T.ravel() for a in arrays]
+    batch = pa.record_batch([pa.ListArray.from_arrays(pa.array([0, p.size], pa.int32()), pa.array(p)) for p in planes],
+                            [f"{k} {a.dtype.str}" for k, a in enumerate(arrays)])
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
         out.write_batch(batch)
@@ -95,7 +132,10 @@ def _pack(**arrays: np.ndarray) -> bytes:
 
 
 def _unpack(block: pa.BinaryScalar) -> list[np.ndarray]:
-    return [column.values.to_numpy() for column in pa.ipc.open_stream(block.as_buffer()).read_next_batch().columns]
+    batch = pa.ipc.open_stream(block.as_buffer()).read_next_batch()
+    types = [np.dtype(name.split()[1]) for name in batch.schema.names]
+    return [column.values.to_numpy().reshape(t.itemsize, -1).T.copy().view(t).ravel()
+            for column, t in zip(batch.columns, types, strict=True)]
 
 
 ROWS = "bucket int, kind string, level int, path string, tallies array<long>, block binary"
@@ -107,39 +147,59 @@ def _table(rows: list[tuple]) -> pa.Table:
     return pa.table([pa.array(c, t) for c, t in zip(zip(*rows, strict=True) if rows else [[]] * 6, ROW_TYPES, strict=True)], names)
 
 
-def _slices(bucket: np.ndarray, bits: int):
+def _slices(bucket: np.ndarray):
     """(bucket, slice) of each run of the sorted ``bucket``."""
-    edges = np.searchsorted(bucket, np.arange((1 << bits) + 1))
-    return [(int(b), slice(edges[b], edges[b + 1])) for b in np.flatnonzero(np.diff(edges))]
-
-
-def _gram_blocks(grams: np.ndarray, values: np.ndarray, bits: int, frequent: np.ndarray) -> list[tuple]:
-    """n-grams with the times they were seen and their distinct words before, one row per bucket."""
-    bucket = _bucket(grams, bits, frequent)
-    order = np.lexsort((*grams[:-1], bucket))
-    grams, values, rows = grams[:, order], values[:, order].astype(np.uint32), []
-    for b, part in _slices(bucket[order], bits):
-        words, ids = np.unique(grams[:, part], return_inverse=True)
-        rows.append((b, "grams", len(grams), None, None, _pack(words=words, ids=ids.astype(np.uint32), values=values[:, part])))
+    found, starts = np.unique(bucket, return_index=True)
+    return [(int(b), slice(i, j)) for b, i, j in zip(found, starts, [*starts, len(bucket)][1:], strict=True)]
+
+
+def _gram_blocks(grams: np.ndarray, values: np.ndarray, bucket: np.ndarray) -> list[tuple]:
+    """n-grams with the times they were seen and their distinct words before, one row per bucket.
+
+    They are sorted from the last context word back, so that differences of context words are small.
+    """
+    order, rows = np.argsort(bucket, kind="stable"), []
+    for b, part in _slices(bucket[order]):
+        words, ids = np.unique(grams[:, order[part]], return_inverse=True)
+        ids = ids.reshape(len(grams), -1).astype(np.uint32)
+        ranked = np.lexsort((ids[-1], *ids[:-1]))
+        ids = ids[:, ranked]
+        ids[:-1] = np.diff(ids[:-1], prepend=np.uint32(0))
+        rows.append((b, "grams", len(grams), None, None, _pack(
+            np.diff(words, prepend=np.uint64(0)), ids, values[:, order[part]][:, ranked].astype(np.uint32))))
     return rows
 
 
-def _count_grams(order: int, bits: int, frequent: np.ndarray):
+def _read_grams(block: pa.BinaryScalar, level: int) -> tuple[np.ndarray, np.ndarray]:
+    words, ids, values = _unpack(block)
+    ids = ids.reshape(level, -1)
+    ids[:-1] = np.cumsum(ids[:-1], 1, dtype=np.uint32)
+    return np.cumsum(words, dtype=np.uint64)[ids], values.reshape(2, -1)
+
+
+def _count_grams(order: int, buckets: int, frequent: np.ndarray):
     def count(batches):
         texts = (t for batch in batches for t in batch.column("text").to_pylist())
         for grams, _ in _gram_steps(texts, order, COUNT_STEP):
             first, seen = _distinct(_key(grams), np.ones((1, grams.shape[1]), np.int64))
-            yield from _table(_gram_blocks(grams[:, first], np.concatenate([seen, np.ones_like(seen)]), bits, frequent)).to_batches()
+            grams = grams[:, first]
+            rows = _gram_blocks(grams, np.concatenate([seen, np.ones_like(seen)]), _bucket(grams, buckets, frequent)[0])
+            yield from _table(rows).to_batches()
     return count
 
 
 def _save(folder: str, keys: np.ndarray, values: np.ndarray) -> str:
-    """Write a table of sorted keys; a repeated task writes another file and only one is reported.
+    """Write a table of keys; a repeated task writes another file and only one is reported.
 
-    Values take one byte each. Columns with a larger one are kept whole in a list of their own.
+    Keys are sorted. Their upper 16 bits are kept as the places where they change, and the others in
+    six bytes. Values take one byte each; columns with a larger one are kept whole in a list of their own.
     """
+    order = np.argsort(keys)
+    keys, values = keys[order], values[:, order]
     large = np.flatnonzero((values >= 255).any(0))
-    parts = (np.array([len(keys), len(values), len(large)]), keys, large, values[:, large].astype(np.int64), np.minimum(values, 255).astype(np.uint8))
+    starts = np.searchsorted(keys >> np.uint64(48), np.arange(65537, dtype=np.uint64))
+    parts = (np.array([len(keys), len(values), len(large)]), large, values[:, large].astype(np.int64), starts.astype(np.uint32),
+             keys.astype(np.uint32), (keys >> np.uint64(32)).astype(np.uint16), np.minimum(values, 255).astype(np.uint8))
     path = f"{folder}/{uuid.uuid4().hex}.npy"
     fs, inner = pafs.FileSystem.from_uri(path)
     fs.create_dir(inner.rsplit("/", 1)[0])
@@ -160,13 +220,63 @@ def _map(path: str) -> np.ndarray:
         return np.load(copy.name, mmap_mode="r")
 
 
-def _open(path: str) -> tuple[np.ndarray, ...]:
-    """Keys, places of large columns, these columns, and the values in bytes."""
-    data = _map(path)
-    n, width, large = (int(x) for x in data[:24].view(np.int64))
-    a, b = 24 + 8 * n, 24 + 8 * (n + large)
-    c = b + 8 * width * large
-    return data[24:a].view(np.uint64), data[a:b].view(np.int64), data[b:c].view(np.int64).reshape(width, large), data[c:].reshape(width, n)
+class _Table:
+    """A saved table, mapped into memory."""
+
+    def __init__(self, path: str):
+        data, at = _map(path), 24
+        self.size, width, large = (int(x) for x in data[:24].view(np.int64))
+
+        def part(count: int, kind: type) -> np.ndarray:
+            nonlocal at
+            at += count * np.dtype(kind).itemsize
+            return data[at - count * np.dtype(kind).itemsize:at].view(kind)
+
+        self.large, self.whole = part(large, np.int64), part(width * large, np.int64).reshape(width, large)
+        self.starts, self.low, self.middle = part(65537, np.uint32), part(self.size, np.uint32), part(self.size, np.uint16)
+        self.small = part(width * self.size, np.uint8).reshape(width, self.size)
+
+    def _rest(self, at: np.ndarray) -> np.ndarray:
+        """Lower 48 bits of the keys at these places."""
+        return self.middle[at].astype(np.uint64) << np.uint64(32) | self.low[at]
+
+    def _find(self, key: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """First place whose key isn't smaller, the end of its upper bits' range, and the key's lower bits."""
+        top, rest = (key >> np.uint64(48)).astype(np.int64), key & np.uint64((1 << 48) - 1)
+        low, end = self.starts[top].astype(np.int64), self.starts[top + 1].astype(np.int64)
+        high = end.copy()
+        for _ in range(int((high - low).max(initial=0)).bit_length()):
+            middle = (low + high) >> 1
+            below = (middle < high) & (self._rest(np.minimum(middle, self.size - 1)) < rest)
+            low, high = np.where(below, middle + 1, low), np.where(below, high, middle)
+        return low, end, rest
+
+    def _values(self, at: np.ndarray, found: np.ndarray) -> np.ndarray:
+        values = np.where(found, self.small[:, at], 0).astype(np.int64)
+        full = np.flatnonzero((values == 255).any(0))
+        values[:, full] = self.whole[:, np.searchsorted(self.large, at[full])]
+        return values
+
+    def look_up(self, key: np.ndarray) -> np.ndarray:
+        """A column of values for each key; zeros for unknown ones."""
+        at, end, rest = self._find(key)
+        safe = np.minimum(at, self.size - 1)
+        return self._values(safe, (at < end) & (self._rest(safe) == rest))
+
+    def context_sums(self, context: np.ndarray) -> np.ndarray:
+        """Total of each context's first ``FEW`` n-grams, and how many of them count one, two and more."""
+        at, end, rest = self._find(context >> WORD_BITS << WORD_BITS)
+        sums, left = np.zeros((4, len(context)), np.int64), np.arange(len(context))
+        for step in range(FEW):
+            place = at[left] + step
+            safe = np.minimum(place, self.size - 1)
+            same = (place < end[left]) & (self._rest(safe) >> WORD_BITS == rest[left] >> WORD_BITS)
+            left, safe = left[same], safe[same]
+            if not len(left):
+                break
+            count = self._values(safe, np.ones(len(safe), bool))[0]
+            sums[:, left] += np.stack([count, count == 1, count == 2, count > 2])
+        return sums
 
 
 def _tally(values: np.ndarray) -> list[int]:
@@ -174,45 +284,54 @@ def _tally(values: np.ndarray) -> list[int]:
     return np.bincount(np.minimum(values, 5).astype(np.int64), minlength=6)[1:5].tolist()
 
 
-def _merge_grams(folder: str, order: int, level: int, bits: int, frequent: np.ndarray):
-    """Save one bucket's n-grams of one level and their contexts; pass on those of the level below.
+def _merge_grams(folder: str, order: int, level: int, buckets: int, frequent: np.ndarray):
+    """Save one bucket's n-grams of one level, and of all lower levels whose n-grams are in the same bucket.
 
     The highest level counts how often an n-gram was seen, the others how many distinct words stand
-    before it. Frequent contexts are spread over buckets, so their sums are completed at the last level.
+    before it. N-grams of lower levels that belong to other buckets are passed on, in the end all words.
+    Very frequent contexts are spread over buckets, so their sums are completed at the last level.
     """
     def merge(table: pa.Table) -> pa.Table:
-        bucket, kinds = table.column("bucket")[0].as_py(), table.column("kind").to_pylist()
-        blocks = {kind: [_unpack(b) for b, k in zip(table.column("block"), kinds, strict=True) if k == kind] for kind in ("grams", "frequent")}
-        moved = {"grams", "frequent"} if level == 1 else {"grams"}
-        rows = [tuple(r.values()) for r in table.filter(pa.array([k not in moved for k in kinds])).to_pylist()]
-        if level == 1 and blocks["frequent"]:
-            keys, stats = (np.concatenate(x, -1) for x in zip(*((k, s.reshape(4, -1)) for k, s in blocks["frequent"]), strict=True))
-            first, stats = _distinct(keys, stats)
-            rows.append((bucket, "frequent", 0, None, None, _pack(keys=keys[first], stats=stats)))
-        if not blocks["grams"]:
+        bucket, rows, blocks, sums = table.column("bucket")[0].as_py(), [], [], []
+        for k, (kind, at) in enumerate(zip(table.column("kind").to_pylist(), table.column("level").to_pylist(), strict=True)):
+            if kind == "grams" and at == level:
+                blocks.append(_read_grams(table.column("block")[k], level))
+            elif kind == "frequent" and level == 1:
+                sums.append(_unpack(table.column("block")[k]))
+            else:
+                rows.append(tuple(table.slice(k, 1).to_pylist()[0].values()))
+        if sums:
+            first, stats = _distinct(keys := np.concatenate([k for k, _ in sums]), np.concatenate([s.reshape(4, -1) for _, s in sums], 1))
+            rows.append((bucket, "frequent", 0, None, None, _pack(keys[first], stats)))
+        if not blocks:
             return _table(rows)
-        grams = np.concatenate([words[ids].reshape(level, -1) for words, ids, _ in blocks["grams"]], 1)
-        values = np.concatenate([v.reshape(2, -1) for *_, v in blocks["grams"]], 1)
+        grams, values = (np.concatenate(x, 1) for x in zip(*blocks, strict=True))
         del blocks
-        key = _key(grams)
-        first, values = _distinct(key, values)
-        key, grams = key[first], grams[:, first]
-        if level == 1:
-            seen, before = values
-            return _table([*rows, (bucket, "words", 1, _save(folder, key, values),
-                                   [int(seen.sum()), len(key), int(before.sum()), *_tally(before)], None)])
-        count = values[0] if level == order else values[1]
-        rows.append((bucket, "ngrams", level, _save(folder, key, count[None]), _tally(count), None))
-        context = _key(grams[:-1])
-        first, stats = _distinct(context, np.stack([count, count == 1, count == 2, count > 2]))
-        context = context[first]
-        spread_out = np.isin(context, frequent)
-        rows.append((bucket, "contexts", level, _save(folder, context[~spread_out], stats[:, ~spread_out]), None, None))
-        context, stats = context[spread_out], stats[:, spread_out]
-        place = _place(context, bits)
-        rows += [(b, "frequent", level, None, None, _pack(keys=context[part], stats=stats[:, part])) for b, part in _slices(place, bits)]
-        first, values = _distinct(_key(grams[1:]), np.stack([values[0], np.ones_like(count)]))
-        return _table(rows + _gram_blocks(grams[1:, first], values, bits, frequent))
+        while grams.size:
+            first, values = _distinct(_key(grams), values)
+            grams = grams[:, first]
+            if len(grams) == 1:
+                seen, before = values
+                rows.append((bucket, "words", 1, _save(folder, grams[0], values),
+                             [int(seen.sum()), len(seen), int(before.sum()), *_tally(before)], None))
+                break
+            now, count, context = len(grams), values[0] if len(grams) == order else values[1], _key(grams[:-1])
+            rows.append((bucket, "ngrams", now, _save(folder, _sort_key(context, grams[-1]), count[None]), _tally(count), None))
+            first, stats = _distinct(context, np.stack([np.ones_like(count), count, count == 1, count == 2, count > 2]))
+            own = _bucket(grams[:, first], buckets, frequent)[1]
+            many, context = ~own & (stats[0] > FEW), context[first]
+            if many.any():
+                rows.append((bucket, "contexts", now, _save(folder, context[many], stats[1:, many]), None, None))
+            for b in np.unique(_place(context[own], buckets)):
+                part = own & (_place(context, buckets) == b)
+                rows.append((int(b), "frequent", now, None, None, _pack(context[part], stats[1:, part])))
+            grams, values = grams[1:], np.stack([values[0], np.ones_like(count)])
+            place, own = _bucket(grams, buckets, frequent)
+            if own.any():
+                first, sent = _distinct(_key(grams[:, own]), values[:, own])
+                rows += _gram_blocks(grams[:, own][:, first], sent, place[own][first])
+            grams, values = grams[:, ~own], values[:, ~own]
+        return _table(rows)
     return merge
 
 
@@ -228,9 +347,9 @@ class NgramModel:
     """Paths and totals of a trained model; scoring tasks open the tables when they first need them."""
 
     order: int
-    bits: int
+    buckets: int
     frequent: np.ndarray
-    tables: dict[tuple[str, int], dict[int, str]] = field(default_factory=dict)  # by kind and level, then by bucket
+    tables: dict[tuple[str, int], dict[int, list[str]]] = field(default_factory=dict)  # by kind and level, then by bucket
     #: Sorted keys and statistics of the frequent contexts.
     frequent_stats: tuple[np.ndarray, np.ndarray] = field(default_factory=lambda: (np.zeros(0, np.uint64), np.zeros((4, 0), np.int64)))
     tokens: int = 0
@@ -239,49 +358,40 @@ class NgramModel:
     discounts: dict[int, np.ndarray] = field(default_factory=dict)  # by level
     rest: float = 1.0  # share of the lowest order that goes to all words alike
 
-    def look_up(self, kind: str, level: int, key: np.ndarray, bucket: np.ndarray, width: int) -> np.ndarray:
-        """``width`` rows of values, one column for each key; zeros for unknown ones."""
-        held = self.__dict__.setdefault("_held", {})
-        order = np.lexsort((key, bucket))
-        key, bucket, found = key[order], bucket[order], np.zeros((width, len(key)), np.int64)
-        for b, path in self.tables.get((kind, level), {}).items():
-            i, j = np.searchsorted(bucket, (b, b + 1))
-            if j > i:
+    def _gather(self, kind: str, level: int, key: np.ndarray, bucket: np.ndarray, width: int, read=_Table.look_up) -> np.ndarray:
+        """``width`` rows of values, one column for each key, from the tables of the keys' buckets."""
+        held, tables = self.__dict__.setdefault("_held", {}), self.tables.get((kind, level), {})
+        order, found = np.argsort(bucket, kind="stable"), np.zeros((width, len(key)), np.int64)
+        for b, part in _slices(bucket[order]):
+            for path in tables.get(b, ()):
                 if path not in held:
-                    held[path] = _open(path)
-                keys, large, whole, small = held[path]
-                if not len(keys):
-                    continue
-                at = np.minimum(np.searchsorted(keys, key[i:j]), len(keys) - 1)
-                values = np.where(keys[at] == key[i:j], small[:, at], 0).astype(np.int64)
-                full = np.flatnonzero((values == 255).any(0))
-                values[:, full] = whole[:, np.searchsorted(large, at[full])]
-                found[:, i:j] = values
-        out = np.empty_like(found)
-        out[:, order] = found
-        return out
-
-    def context_stats(self, level: int, context: np.ndarray) -> np.ndarray:
+                    held[path] = _Table(path)
+                found[:, order[part]] += read(held[path], key[order[part]])
+        return found
+
+    def context_stats(self, level: int, context: np.ndarray, bucket: np.ndarray, own: np.ndarray) -> np.ndarray:
         """Per context: its total, and how many n-grams with it count one, two and more."""
-        context, place = np.unique(context, return_inverse=True)
-        stats = self.look_up("contexts", level, context, _place(context, self.bits), 4)
+        stats = self._gather("contexts", level, context, bucket, 4)
+        rare = np.flatnonzero((stats[0] == 0) & ~own)
+        stats[:, rare] = self._gather("ngrams", level, context[rare], bucket[rare], 4, _Table.context_sums)
         keys, sums = self.frequent_stats
         if len(keys):
-            at = np.minimum(np.searchsorted(keys, context), len(keys) - 1)
-            stats += np.where(keys[at] == context, sums[:, at], 0)
-        return stats[:, place]
+            at, known = _match(keys, context[own])
+            stats[:, own] = np.where(known, sums[:, at], 0)
+        return stats
 
     def score(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per token: times its word was seen, log10 under add-one counts, and log10 under the model."""
         words, place = np.unique(grams[-1], return_inverse=True)
-        seen, before = self.look_up("words", 1, words, _place(words, self.bits), 2)[:, place]
+        seen, before = self._gather("words", 1, words, _place(words, self.buckets), 2)[:, place]
         base = np.log10((seen + 1) / (self.tokens + self.vocabulary + 1))
         chance = ((before - self.discounts[1][np.minimum(before, 3)]) / max(self.continuations, 1)
                   + self.rest / (self.vocabulary + 1))
         for level in range(2, self.order + 1):
             part, off = grams[-level:], self.discounts[level]
-            count = self.look_up("ngrams", level, _key(part), _bucket(part, self.bits, self.frequent), 1)[0]
-            total, *few = self.context_stats(level, _key(part[:-1]))
+            context, (bucket, own) = _key(part[:-1]), _bucket(part, self.buckets, self.frequent)
+            count = self._gather("ngrams", level, _sort_key(context, part[-1]), bucket, 1)[0]
+            total, *few = self.context_stats(level, context, bucket, own)
             share = np.where(total > 0, off[1:] @ np.stack(few) / np.maximum(total, 1), 1.0)
             chance = (count - off[np.minimum(count, 3)]) / np.maximum(total, 1) + share * chance
         return seen, base, np.log10(chance)
@@ -297,14 +407,14 @@ def fit_ngrams(docs: DataFrame, order: int = ORDER) -> NgramModel:
     spark = docs.sparkSession
     folder = fresh_path(spark, "ngram-model")
     rows, size = docs.agg(F.count("*"), F.coalesce(F.sum(F.length("text")), F.lit(0))).first()
-    bits = max(0, int(np.ceil(np.log2(max(1, size * (order - 1) / BUCKET_CHARACTERS)))))
+    buckets = max(1, -(-size * (order - 1) // BUCKET_CHARACTERS))
 
     def usual(batches):
         for batch in batches:
             for grams, _ in _gram_steps(batch.column("text").to_pylist(), order, COUNT_STEP):
                 for length in range(1, order):
                     context, n = np.unique(_key(grams[-1 - length:-1]), return_counts=True)
-                    top = np.argsort(-n, kind="stable")[:4 << bits]
+                    top = np.argsort(-n, kind="stable")[:4 * buckets]
                     yield pa.RecordBatch.from_pydict({"length": np.full(len(top), length), "context": context[top].view(np.int64),
                                                       "n": n[top], "of": np.full(len(top), grams.shape[1])})
 
@@ -312,19 +422,19 @@ def fit_ngrams(docs: DataFrame, order: int = ORDER) -> NgramModel:
     # decides where counts are kept, never what they are.
     some = docs.select("text").sample(min(1.0, 2000 / max(rows, 1)), seed=5)
     often = (some.mapInArrow(usual, "length long, context long, n long, of long").groupBy("length", "context")
-             .agg((F.sum("n") / F.sum("of")).alias("share")).where(F.col("share") > 1 / (8 << bits))
-             .orderBy(F.desc("share")).limit((8 << bits) * (order - 1)).collect())
+             .agg((F.sum("n") / F.sum("of")).alias("share")).where(F.col("share") > 1 / (8 * buckets))
+             .orderBy(F.desc("share")).limit(8 * buckets * (order - 1)).collect())
     starts = [int(_key(np.full((length, 1), START))[0]) for length in range(1, order)]
     frequent = np.unique(np.concatenate([np.array([r.context for r in often], np.int64).view(np.uint64), np.array(starts, np.uint64)]))
 
-    parts = docs.select("text").mapInArrow(_count_grams(order, bits, frequent), ROWS)
+    parts = docs.select("text").mapInArrow(_count_grams(order, buckets, frequent), ROWS)
     for level in range(order, 0, -1):
-        parts = parts.groupBy("bucket").applyInArrow(_merge_grams(folder, order, level, bits, frequent), ROWS)
+        parts = parts.groupBy("bucket").applyInArrow(_merge_grams(folder, order, level, buckets, frequent), ROWS)
     done = parts.collect()  # a few rows per bucket
-    model = NgramModel(order, bits, frequent)
+    model = NgramModel(order, buckets, frequent)
     for r in done:
         if r.path:
-            model.tables.setdefault((r.kind, r.level), {})[r.bucket] = r.path
+            model.tables.setdefault((r.kind, r.level), {}).setdefault(r.bucket, []).append(r.path)
     if sums := [_unpack(pa.scalar(bytes(r.block), pa.binary())) for r in done if r.kind == "frequent"]:
         keys, stats = np.concatenate([k for k, _ in sums]), np.concatenate([s.reshape(4, -1) for _, s in sums], 1)
         model.frequent_stats = keys[np.argsort(keys)], stats[:, np.argsort(keys)]
