@@ -38,6 +38,8 @@ START, END = np.uint64(1), np.uint64(2)  # before the first word, and after the
 BUCKET_CHARACTERS = 60_000_000
 COUNT_STEP, SCORE_STEP = 4_000_000, 500_000
 HELD_HASHES = 200_000
+#: Words known to all tasks, which blocks name by number and not by hash.
+COMMON_WORDS = 65_536
 #: Contexts with more n-grams than this have their sums stored.
 FEW = 8
 #: Low bits of an n-gram's sort key, taken from its last word; the others are its context's. A false match
@@ -103,11 +105,12 @@ def _gram_steps(texts, order: int, step: int):
                                  np.array([END])])
         for at in range(0, len(words) + 1, step):
             grams.append(np.lib.stride_tricks.sliding_window_view(hashes[at:at + step + order - 1], order).T)
-            numbers.append(np.full(grams[-1].shape[1], number))
+            numbers.append(np.full(grams[-1].shape[1], number, np.int32))
             held += grams[-1].shape[1]
             if held >= step:
-                yield np.concatenate(grams, 1), np.concatenate(numbers)
+                block = [np.concatenate(numbers), np.concatenate(grams, 1)]
                 grams, numbers, held = [], [], 0
+                yield block.pop(), block.pop()  # holds none of it while the caller works
     if grams:
         yield np.concatenate(grams, 1), np.concatenate(numbers)
 
@@ -153,37 +156,40 @@ def _slices(bucket: np.ndarray):
     return [(int(b), slice(i, j)) for b, i, j in zip(found, starts, [*starts, len(bucket)][1:], strict=True)]
 
 
-def _gram_blocks(grams: np.ndarray, values: np.ndarray, bucket: np.ndarray) -> list[tuple]:
+def _gram_blocks(grams: np.ndarray, values: np.ndarray, bucket: np.ndarray, common: np.ndarray) -> list[tuple]:
     """n-grams with the times they were seen and their distinct words before, one row per bucket.
 
-    They are sorted from the last context word back, so that differences of context words are small.
+    Words are numbered, first those in ``common``, then the block's others. N-grams are sorted by
+    their last context words, so that differences of these numbers are small.
     """
     order, rows = np.argsort(bucket, kind="stable"), []
     for b, part in _slices(bucket[order]):
         words, ids = np.unique(grams[:, order[part]], return_inverse=True)
-        ids = ids.reshape(len(grams), -1).astype(np.uint32)
-        ranked = np.lexsort((ids[-1], *ids[:-1]))
+        at, known = _match(common, words)
+        ids = np.where(known, at, len(common) + np.cumsum(~known) - 1)[ids].reshape(len(grams), -1)
+        ranked = np.argsort(ids[max(-2, -len(ids))] << 32 | ids[max(-3, -len(ids))])
+        ids = ids.astype(np.uint32)
         ids = ids[:, ranked]
         ids[:-1] = np.diff(ids[:-1], prepend=np.uint32(0))
         rows.append((b, "grams", len(grams), None, None, _pack(
-            np.diff(words, prepend=np.uint64(0)), ids, values[:, order[part]][:, ranked].astype(np.uint32))))
+            np.diff(words[~known], prepend=np.uint64(0)), ids, values[:, order[part]][:, ranked].astype(np.uint32))))
     return rows
 
 
-def _read_grams(block: pa.BinaryScalar, level: int) -> tuple[np.ndarray, np.ndarray]:
+def _read_grams(block: pa.BinaryScalar, level: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     words, ids, values = _unpack(block)
     ids = ids.reshape(level, -1)
     ids[:-1] = np.cumsum(ids[:-1], 1, dtype=np.uint32)
-    return np.cumsum(words, dtype=np.uint64)[ids], values.reshape(2, -1)
+    return np.concatenate([common, np.cumsum(words, dtype=np.uint64)])[ids], values.reshape(2, -1)
 
 
-def _count_grams(order: int, buckets: int, frequent: np.ndarray):
+def _count_grams(order: int, buckets: int, frequent: np.ndarray, common: np.ndarray):
     def count(batches):
         texts = (t for batch in batches for t in batch.column("text").to_pylist())
         for grams, _ in _gram_steps(texts, order, COUNT_STEP):
-            first, seen = _distinct(_key(grams), np.ones((1, grams.shape[1]), np.int64))
+            first, seen = _distinct(_key(grams), np.ones((1, grams.shape[1]), np.int8))
             grams = grams[:, first]
-            rows = _gram_blocks(grams, np.concatenate([seen, np.ones_like(seen)]), _bucket(grams, buckets, frequent)[0])
+            rows = _gram_blocks(grams, np.concatenate([seen, np.ones_like(seen)]), _bucket(grams, buckets, frequent)[0], common)
             yield from _table(rows).to_batches()
     return count
 
@@ -284,7 +290,7 @@ def _tally(values: np.ndarray) -> list[int]:
     return np.bincount(np.minimum(values, 5).astype(np.int64), minlength=6)[1:5].tolist()
 
 
-def _merge_grams(folder: str, order: int, level: int, buckets: int, frequent: np.ndarray):
+def _merge_grams(folder: str, order: int, level: int, buckets: int, frequent: np.ndarray, common: np.ndarray):
     """Save one bucket's n-grams of one level, and of all lower levels whose n-grams are in the same bucket.
 
     The highest level counts how often an n-gram was seen, the others how many distinct words stand
@@ -295,7 +301,7 @@ def _merge_grams(folder: str, order: int, level: int, buckets: int, frequent: np
         bucket, rows, blocks, sums = table.column("bucket")[0].as_py(), [], [], []
         for k, (kind, at) in enumerate(zip(table.column("kind").to_pylist(), table.column("level").to_pylist(), strict=True)):
             if kind == "grams" and at == level:
-                blocks.append(_read_grams(table.column("block")[k], level))
+                blocks.append(_read_grams(table.column("block")[k], level, common))
             elif kind == "frequent" and level == 1:
                 sums.append(_unpack(table.column("block")[k]))
             else:
@@ -329,7 +335,7 @@ def _merge_grams(folder: str, order: int, level: int, buckets: int, frequent: np
             place, own = _bucket(grams, buckets, frequent)
             if own.any():
                 first, sent = _distinct(_key(grams[:, own]), values[:, own])
-                rows += _gram_blocks(grams[:, own][:, first], sent, place[own][first])
+                rows += _gram_blocks(grams[:, own][:, first], sent, place[own][first], common)
             grams, values = grams[:, ~own], values[:, ~own]
         return _table(rows)
     return merge
@@ -414,22 +420,26 @@ def fit_ngrams(docs: DataFrame, order: int = ORDER) -> NgramModel:
             for grams, _ in _gram_steps(batch.column("text").to_pylist(), order, COUNT_STEP):
                 for length in range(1, order):
                     context, n = np.unique(_key(grams[-1 - length:-1]), return_counts=True)
-                    top = np.argsort(-n, kind="stable")[:4 * buckets]
+                    top = np.argsort(-n, kind="stable")[:max(4 * buckets, (n > 1).sum() if length == 1 else 0)][:COMMON_WORDS]
                     yield pa.RecordBatch.from_pydict({"length": np.full(len(top), length), "context": context[top].view(np.int64),
                                                       "n": n[top], "of": np.full(len(top), grams.shape[1])})
 
-    # Which contexts are so frequent that their n-grams need spreading is read off some texts. It only
-    # decides where counts are kept, never what they are.
+    # Which words are common, and which contexts so frequent that their n-grams need spreading, is read
+    # off some texts. It only decides how and where counts are kept, never what they are.
     some = docs.select("text").sample(min(1.0, 2000 / max(rows, 1)), seed=5)
+    most = 8 * buckets * (order - 1)
     often = (some.mapInArrow(usual, "length long, context long, n long, of long").groupBy("length", "context")
-             .agg((F.sum("n") / F.sum("of")).alias("share")).where(F.col("share") > 1 / (8 * buckets))
-             .orderBy(F.desc("share")).limit(8 * buckets * (order - 1)).collect())
+             .agg(F.sum("n").alias("n"), (F.sum("n") / F.sum("of")).alias("share"))
+             .where((F.col("length") == 1) | (F.col("share") > 1 / (8 * buckets)))
+             .orderBy(F.desc("n")).limit(COMMON_WORDS + most).toPandas())
+    hashes = lambda rows: rows["context"].to_numpy(np.int64).view(np.uint64)
     starts = [int(_key(np.full((length, 1), START))[0]) for length in range(1, order)]
-    frequent = np.unique(np.concatenate([np.array([r.context for r in often], np.int64).view(np.uint64), np.array(starts, np.uint64)]))
+    frequent = np.unique(np.concatenate([hashes(often[often["share"] > 1 / (8 * buckets)][:most]), np.array(starts, np.uint64)]))
+    common = np.unique(np.concatenate([hashes(often[often["length"] == 1][:COMMON_WORDS]), np.array([START, END])]))
 
-    parts = docs.select("text").mapInArrow(_count_grams(order, buckets, frequent), ROWS)
+    parts = docs.select("text").mapInArrow(_count_grams(order, buckets, frequent, common), ROWS)
     for level in range(order, 0, -1):
-        parts = parts.groupBy("bucket").applyInArrow(_merge_grams(folder, order, level, buckets, frequent), ROWS)
+        parts = parts.groupBy("bucket").applyInArrow(_merge_grams(folder, order, level, buckets, frequent, common), ROWS)
     done = parts.collect()  # a few rows per bucket
     model = NgramModel(order, buckets, frequent)
     for r in done:
