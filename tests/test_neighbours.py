@@ -65,3 +65,22 @@ def test_nearest_songs(spark, request, folder):
         got[r.song_id].append((r.distance, r.neighbour_id))
     assert got == plain_nearest(rows, points, 20)
     assert playlists.nearest_songs(songs.limit(0)).count() == 0
+
+
+def test_only_points_within_reach_are_passed_on(spark, monkeypatch):
+    """Cells must not each answer with k points of their own, however far these are."""
+    passed = spark.sparkContext.accumulator(0)
+    search = neighbours._search
+
+    def counted(k):
+        def run(table):
+            found = search(k)(table)
+            passed.add(found.num_rows)
+            return found
+        return run
+
+    monkeypatch.setattr(neighbours, "_search", counted)
+    r = np.random.default_rng(3)
+    rows = [(f"s{n}", 0, r.random(2).tolist()) for n in range(3000)]
+    assert neighbours.nearest_join(spark.createDataFrame(rows, ROWS), spark.createDataFrame(rows, ROWS), 10).count() == 30_000
+    assert passed.value < 2.5 * 30_000
