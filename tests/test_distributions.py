@@ -105,3 +105,17 @@ def test_grid_join_equals_the_plain_filter(spark, crowded):
 def test_mixable_songs_match_sql(spark, request, folder):
     data = request.getfixturevalue(folder)
     assert_same_as_sql(playlists.run_mixable_songs(spark, data), data, playlists.MIXABLE_SONGS_SQL)
+
+
+def test_mixable_pairs_are_told_apart_where_they_meet(spark):
+    """Songs with several rows give one row per pair, and no pair is moved after the join."""
+    r = random.Random(4)
+    rows = [(f"s{r.randrange(60):02}", r.randrange(2), r.choice([90.0, 95.5, 101.0]), r.choice([-5.0, -6.5, 0.0, -0.0]), 0.5) for _ in range(200)]
+    found = playlists.mixable_songs(spark.createDataFrame(rows, "id string, key int, tempo double, loudness double, energy double"))
+    want = defaultdict(lambda: math.inf)
+    for a in rows:
+        for b in rows:
+            if a[0] < b[0] and a[1] == b[1] and abs(a[2] - b[2]) <= 10 and abs(a[3] - b[3]) < 2:
+                want[a[0], b[0]] = min(want[a[0], b[0]], abs(a[2] - b[2]))
+    assert sorted((p.song_a, p.song_b, p.tempo_gap) for p in found.collect()) == sorted((*pair, gap) for pair, gap in want.items())
+    assert "Aggregate" not in found._jdf.queryExecution().optimizedPlan().toString().split("Join")[0]
