@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tessera.functions import dates, numbers, text
 from tessera.plans import payroll
 from tessera.sources.files import scan_csv, sink_csv
-from tessera.sources.paged_json import scan_paged_json
+from tessera.sources.landing import land_once
+from tessera.sources.paged_json import fetch_wave, scan_paged_json
 from tessera.streaming.latest_pages import run_latest_pages
 
 
@@ -62,3 +63,12 @@ def test_latest_pages_reads_folders_and_replaced_files(spark, small_dir, tmp_pat
     assert run_latest_pages(spark, f"{tmp_path}/one").count() <= 5
     shutil.copyfile(f"{small_dir}/scraped_pages.parquet", single)
     assert run_latest_pages(spark, f"{tmp_path}/one").count() == want
+
+
+def test_long_exports_take_few_waves(spark, tmp_path):
+    """A made-up service of 100 full pages; an earlier landing with a wave of another size is gone on with."""
+    fetch = lambda limit, offset: '[{"a": 1}]' if offset < 100 else "[]"
+    land_once(fetch_wave(spark, fetch, "a int", 0, 3, 1), f"{tmp_path}/pages/wave-000000")
+    got = scan_paged_json(spark, fetch, "a int", f"{tmp_path}/pages", page_size=1, wave=2)
+    assert sorted(r.page_no for r in got.collect()) == list(range(100))
+    assert len(os.listdir(f"{tmp_path}/pages")) <= 7
