@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tessera.operators.joins import band_join
+from tessera.operators.joins import band_join, partners_within
 from tessera.plans import playlists
 from sqlcheck import assert_same_as_sql
 
@@ -64,3 +64,18 @@ def test_candidate_pool_keeps_first_source_per_track(spark, odd_dir):
     sources = [r["source"] for r in sorted(pool, key=lambda r: r["pool_position"])]
     assert sources == sorted(sources)
     assert all(r["candidates"] >= len(pool) for r in pool)
+
+
+@pytest.mark.parametrize("listed", [500, 3])
+def test_every_two_tracks_of_a_playlist_stand_together_once(spark, listed):
+    rows = [(p, t) for p in range(6) for t in range(3 * p)]
+    met = partners_within(spark.createDataFrame(rows, "p int, t int"), "p", "t", "others", listed).collect()
+    assert sorted((r.t, o) for r in met for o in r.others) == sorted((a, b) for p, a in rows for q, b in rows if p == q and a < b)
+
+
+def test_sizes_are_known_before_tracks_are_paired(spark):
+    """Pairs are far more than tracks, so they must not be joined with anything once they are counted."""
+    rows = [(p, f"t{t}") for p in range(5) for t in range(p, 2 * p + 2)]
+    found = playlists.playlist_similarity(spark.createDataFrame(rows, "playlist_id int, track_id string"))
+    assert {(r.track_a, r.track_b): (r.playlists_a, r.playlists_b, r.shared) for r in found.collect()}["t2", "t3"] == (2, 3, 2)
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString().split("Aggregate")[0]
