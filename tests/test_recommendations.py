@@ -95,3 +95,13 @@ def test_hit_rate_reaches_a_third_of_popularity(spark, data_root):
 
 def test_no_playlists(spark):
     assert recommendations.recommend_tracks(spark.createDataFrame([], TRACKS)).count() == 0
+
+
+def test_partners_of_frequent_tracks_are_counted_in_slices(spark):
+    rows = made_up_tracks()
+    kept = plain_kept(rows)[0]
+    want = Counter((a, b) for ts in kept.values() for a in ts for b in ts if a != b)
+    size = Counter(t for ts in kept.values() for t in ts)
+    got = recommendations.shared_playlists(recommendations.hide_last_track(spark.createDataFrame(rows, TRACKS)), counted=4).collect()
+    assert {(r.track_id, r.other_id): (r.shared, r.playlists, r.other_playlists) for r in got} == {(a, b): (n, size[a], size[b]) for (a, b), n in want.items()}
+    assert len(got) == len(want)
