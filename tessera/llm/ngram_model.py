@@ -6,9 +6,10 @@ sends one block per bucket, not one row per n-gram. A bucket holds all n-grams w
 context word, so that nearly all lower orders are derived in place, without a shuffle of their own.
 
 The model is a set of sorted hash tables in the shared work folder, a few files per bucket, which the
-scoring tasks map into memory. N-grams are sorted by context; the sums of a rare context are taken
-from its n-grams, and only those of common contexts are stored. No task holds more than one bucket's
-counts or one step of a document's n-grams.
+scoring tasks map into memory. N-grams of rare contexts are sorted by context, whose sums are taken from
+them; those of common contexts are sorted by their own hashes, and the sums of these contexts are stored.
+So few keys share a place, and none is searched for. No task holds more than one bucket's counts or one
+step of n-grams.
 """
 
 from __future__ import annotations
@@ -21,12 +22,11 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs as pafs
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera._shipping import ship_by_value
-from tessera.llm.words import in_fold, spaced_words
+from tessera.llm.words import in_fold
 from tessera.session import fresh_path
 from tessera.tables import read_table, spread
 
@@ -37,15 +37,16 @@ START, END = np.uint64(1), np.uint64(2)  # before the first word, and after the
 #: Characters of training text for each bucket of bigrams, and words held at once while counting and scoring.
 BUCKET_CHARACTERS = 60_000_000
 COUNT_STEP, SCORE_STEP = 4_000_000, 500_000
-HELD_HASHES = 200_000
 #: Words known to all tasks, which blocks name by number and not by hash.
 COMMON_WORDS = 65_536
 #: Contexts with more n-grams than this have their sums stored.
 FEW = 8
-#: Low bits of an n-gram's sort key, taken from its last word; the others are its context's. A false match
-#: takes a context that agrees in 36 bits within one bucket.
-WORD_BITS = np.uint64(28)
+#: Bits of a stored key that follow those of its place, and how many of them an n-gram sorted by context takes
+#: from its last word. A false match takes an unknown key that agrees in all of them with one at its place.
+KEPT_BITS, WORD_BITS = 40, 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_SPACED = bytes(0x20 if 0x09 <= b <= 0x0D else b for b in range(256)).lower()
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 def _pair(before: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -82,37 +83,97 @@ def _bucket(grams: np.ndarray, buckets: int, frequent: np.ndarray) -> tuple[np.n
     return _place(key, buckets), own
 
 
-def _sort_key(context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return context >> WORD_BITS << WORD_BITS | _pair(word, word) >> (np.uint64(64) - WORD_BITS)
+def _shift(number: int) -> np.uint64:
+    return np.uint64(64 - number)
 
 
-class _Hashes(dict):
-    """Hashes of words, each computed once while it is held."""
+def _place_bits(size: int) -> int:
+    """Leading key bits that tell four to eight of ``size`` keys from the others."""
+    return min(max((size // 8).bit_length(), 1), 24)
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= HELD_HASHES:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
 
+def _sort_key(context: np.ndarray, word: np.ndarray, bits: int) -> np.ndarray:
+    """Keys that stand together for n-grams of one context, in a table whose places take ``bits``."""
+    low = _shift(bits + KEPT_BITS - WORD_BITS)
+    return context >> low << low | _pair(word, word) >> _shift(WORD_BITS) << _shift(bits + KEPT_BITS)
 
-def _gram_steps(texts, order: int, step: int):
-    """(n-grams, text number) arrays of about ``step`` tokens, each text closed by an end token."""
-    grams, numbers, held, known = [], [], 0, _Hashes()
-    for number, text in enumerate(texts):
-        words = spaced_words(text)
-        hashes = np.concatenate([np.full(order - 1, START), np.fromiter(map(known.__getitem__, words), np.uint64, len(words)),
-                                 np.array([END])])
-        for at in range(0, len(words) + 1, step):
-            grams.append(np.lib.stride_tricks.sliding_window_view(hashes[at:at + step + order - 1], order).T)
-            numbers.append(np.full(grams[-1].shape[1], number, np.int32))
-            held += grams[-1].shape[1]
-            if held >= step:
-                block = [np.concatenate(numbers), np.concatenate(grams, 1)]
-                grams, numbers, held = [], [], 0
-                yield block.pop(), block.pop()  # holds none of it while the caller works
-    if grams:
-        yield np.concatenate(grams, 1), np.concatenate(numbers)
+
+def _word_hashes(text: bytes, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every word between white space, and how many words each text has; ``ends`` is where the texts end.
+
+    All words are hashed together, eight bytes at a time, which costs a small part of a loop over words.
+    """
+    letters = np.frombuffer(text.translate(_SPACED) + bytes(16 - len(text) % 8), np.uint8)
+    inside = letters[:len(text)] != 0x20
+    first, last = inside.copy(), inside.copy()
+    first[1:] &= ~inside[:-1]
+    last[:-1] &= ~inside[1:]
+    edges = ends[(ends > 0) & (ends < len(text))]  # words don't go on in the next text
+    first[edges], last[edges - 1] = inside[edges], inside[edges - 1]
+    at, left = np.flatnonzero(first), np.flatnonzero(last) + 1
+    counts = np.diff(np.searchsorted(at, ends), prepend=0)
+    left -= at
+    size, hashes, going, eights = left.astype(np.uint64), np.zeros(len(at), np.uint64), None, letters.view(np.uint64)
+    while len(at):
+        place, shift = at >> 3, (at & 7).astype(np.uint64) << np.uint64(3)
+        part = eights[place] >> shift | eights[place + 1] << np.uint64(1) << (np.uint64(63) - shift)
+        part &= _FIRST_BYTES[np.minimum(left, 8)]
+        if going is None:
+            hashes, more = _pair(hashes, part), np.flatnonzero(left > 8)
+            going = more
+        else:
+            hashes[going] = _pair(hashes[going], part)
+            more = np.flatnonzero(left > 8)
+            going = going[more]
+        at, left = at[more] + 8, left[more] - 8
+    return _pair(hashes, size), counts
+
+
+def _texts(column: pa.Array, size: int):
+    """(bytes, ends) of consecutive texts of about ``size`` bytes in all; null texts are empty."""
+    column = column.fill_null("").cast(pa.large_string())
+    offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
+    at = 0
+    while at < len(column):
+        end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1)
+        part = column.buffers()[2]
+        yield part[offsets[at]:offsets[end]].to_pybytes() if part else b"", offsets[at + 1:end + 1] - offsets[at]
+        at = end
+
+
+def _gram_steps(columns, order: int, step: int):
+    """(n-grams, text number) arrays of ``step`` tokens, each text closed by an end token; the last may be shorter."""
+    tokens, numbers, held, number = [np.zeros(0, np.uint64)], [np.zeros(0, np.int32)], 0, 0
+
+    def block(size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The first ``size`` tokens and their texts; the others stay, with the context of their first."""
+        row, of = np.concatenate(tokens), np.concatenate(numbers)
+        at = np.flatnonzero(row != START)
+        at = at[of[at] >= 0][:size]
+        tokens[:], numbers[:] = [row[at[-1] + 2 - order:]], [of[at[-1] + 2 - order:].copy()]
+        numbers[0][:order - 1] = -1  # context only
+        return np.stack([row[at + k] for k in range(1 - order, 1)]), of[at]
+
+    for column in columns:
+        for text, ends in _texts(column, step):
+            hashes, counts = _word_hashes(text, ends)
+            row = np.full(len(hashes) + order * len(counts), START)
+            close = np.cumsum(counts + order) - 1
+            row[close] = END
+            inner = np.ones(len(row), bool)
+            inner[(close - counts)[:, None] - np.arange(1, order)] = inner[close] = False
+            row[inner] = hashes
+            of = np.repeat(np.arange(number, number + len(counts), dtype=np.int32), counts + order)
+            number += len(counts)
+            for at in range(0, len(row), step):
+                tokens.append(row[at:at + step])
+                numbers.append(of[at:at + step])
+                held += np.count_nonzero(tokens[-1] != START)
+                if held >= step:
+                    held -= step
+                    yield block(step)
+    if held:
+        yield block(held)
 
 
 def _distinct(key: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -150,21 +211,23 @@ def _table(rows: list[tuple]) -> pa.Table:
     return pa.table([pa.array(c, t) for c, t in zip(zip(*rows, strict=True) if rows else [[]] * 6, ROW_TYPES, strict=True)], names)
 
 
-def _slices(bucket: np.ndarray):
-    """(bucket, slice) of each run of the sorted ``bucket``."""
-    found, starts = np.unique(bucket, return_index=True)
-    return [(int(b), slice(i, j)) for b, i, j in zip(found, starts, [*starts, len(bucket)][1:], strict=True)]
+def _by_bucket(bucket: np.ndarray, buckets: int) -> list[tuple[int, np.ndarray]]:
+    """(bucket, where it stands in ``bucket``) for each bucket found."""
+    order = np.argsort(bucket.astype(np.uint16) if buckets <= 1 << 16 else bucket, kind="stable")
+    ranked = bucket[order]
+    starts = np.flatnonzero(np.diff(ranked, prepend=-1))
+    return [*zip(ranked[starts].tolist(), np.split(order, starts[1:]), strict=True)] if len(bucket) else []
 
 
-def _gram_blocks(grams: np.ndarray, values: np.ndarray, bucket: np.ndarray, common: np.ndarray) -> list[tuple]:
+def _gram_blocks(grams: np.ndarray, values: np.ndarray, bucket: np.ndarray, buckets: int, common: np.ndarray) -> list[tuple]:
     """n-grams with the times they were seen and their distinct words before, one row per bucket.
 
     Words are numbered, first those in ``common``, then the block's others. N-grams are sorted by
     their last context words, so that differences of these numbers are small.
     """
-    order, rows = np.argsort(bucket, kind="stable"), []
-    for b, part in _slices(bucket[order]):
-        words, ids = np.unique(grams[:, order[part]], return_inverse=True)
+    rows = []
+    for b, part in _by_bucket(bucket, buckets):
+        words, ids = np.unique(grams[:, part], return_inverse=True)
         at, known = _match(common, words)
         ids = np.where(known, at, len(common) + np.cumsum(~known) - 1)[ids].reshape(len(grams), -1)
         ranked = np.argsort(ids[max(-2, -len(ids))] << 32 | ids[max(-3, -len(ids))])
@@ -172,7 +235,7 @@ def _gram_blocks(grams: np.ndarray, values: np.ndarray, bucket: np.ndarray, comm
         ids = ids[:, ranked]
         ids[:-1] = np.diff(ids[:-1], prepend=np.uint32(0))
         rows.append((b, "grams", len(grams), None, None, _pack(
-            np.diff(words[~known], prepend=np.uint64(0)), ids, values[:, order[part]][:, ranked].astype(np.uint32))))
+            np.diff(words[~known], prepend=np.uint64(0)), ids, values[:, part][:, ranked].astype(np.uint32))))
     return rows
 
 
@@ -185,11 +248,10 @@ def _read_grams(block: pa.BinaryScalar, level: int, common: np.ndarray) -> tuple
 
 def _count_grams(order: int, buckets: int, frequent: np.ndarray, common: np.ndarray):
     def count(batches):
-        texts = (t for batch in batches for t in batch.column("text").to_pylist())
-        for grams, _ in _gram_steps(texts, order, COUNT_STEP):
+        for grams, _ in _gram_steps((batch.column("text") for batch in batches), order, COUNT_STEP):
             first, seen = _distinct(_key(grams), np.ones((1, grams.shape[1]), np.int8))
             grams = grams[:, first]
-            rows = _gram_blocks(grams, np.concatenate([seen, np.ones_like(seen)]), _bucket(grams, buckets, frequent)[0], common)
+            rows = _gram_blocks(grams, np.concatenate([seen, np.ones_like(seen)]), _bucket(grams, buckets, frequent)[0], buckets, common)
             yield from _table(rows).to_batches()
     return count
 
@@ -197,15 +259,16 @@ def _count_grams(order: int, buckets: int, frequent: np.ndarray, common: np.ndar
 def _save(folder: str, keys: np.ndarray, values: np.ndarray) -> str:
     """Write a table of keys; a repeated task writes another file and only one is reported.
 
-    Keys are sorted. Their upper 16 bits are kept as the places where they change, and the others in
-    six bytes. Values take one byte each; columns with a larger one are kept whole in a list of their own.
+    Keys are sorted. Their leading bits are kept as the places where they change, and the next 40 in
+    five bytes. Values take one byte each; columns with a larger one are kept whole in a list of their own.
     """
     order = np.argsort(keys)
     keys, values = keys[order], values[:, order]
-    large = np.flatnonzero((values >= 255).any(0))
-    starts = np.searchsorted(keys >> np.uint64(48), np.arange(65537, dtype=np.uint64))
+    large, bits = np.flatnonzero((values >= 255).any(0)), _place_bits(len(keys))
+    starts = np.concatenate([[0], np.cumsum(np.bincount((keys >> _shift(bits)).astype(np.int64), minlength=1 << bits))])
+    kept = keys << np.uint64(bits) >> _shift(KEPT_BITS)
     parts = (np.array([len(keys), len(values), len(large)]), large, values[:, large].astype(np.int64), starts.astype(np.uint32),
-             keys.astype(np.uint32), (keys >> np.uint64(32)).astype(np.uint16), np.minimum(values, 255).astype(np.uint8))
+             (kept >> np.uint64(8)).astype(np.uint32), kept.astype(np.uint8), np.minimum(values, 255).astype(np.uint8))
     path = f"{folder}/{uuid.uuid4().hex}.npy"
     fs, inner = pafs.FileSystem.from_uri(path)
     fs.create_dir(inner.rsplit("/", 1)[0])
@@ -230,7 +293,7 @@ class _Table:
     """A saved table, mapped into memory."""
 
     def __init__(self, path: str):
-        data, at = _map(path), 24
+        data, at = _map(path).view(np.ndarray), 24
         self.size, width, large = (int(x) for x in data[:24].view(np.int64))
 
         def part(count: int, kind: type) -> np.ndarray:
@@ -239,50 +302,45 @@ class _Table:
             return data[at - count * np.dtype(kind).itemsize:at].view(kind)
 
         self.large, self.whole = part(large, np.int64), part(width * large, np.int64).reshape(width, large)
-        self.starts, self.low, self.middle = part(65537, np.uint32), part(self.size, np.uint32), part(self.size, np.uint16)
+        self.bits = _place_bits(self.size)
+        self.starts, self.high, self.low = part((1 << self.bits) + 1, np.uint32), part(self.size, np.uint32), part(self.size, np.uint8)
         self.small = part(width * self.size, np.uint8).reshape(width, self.size)
 
-    def _rest(self, at: np.ndarray) -> np.ndarray:
-        """Lower 48 bits of the keys at these places."""
-        return self.middle[at].astype(np.uint64) << np.uint64(32) | self.low[at]
-
-    def _find(self, key: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """First place whose key isn't smaller, the end of its upper bits' range, and the key's lower bits."""
-        top, rest = (key >> np.uint64(48)).astype(np.int64), key & np.uint64((1 << 48) - 1)
-        low, end = self.starts[top].astype(np.int64), self.starts[top + 1].astype(np.int64)
-        high = end.copy()
-        for _ in range(int((high - low).max(initial=0)).bit_length()):
-            middle = (low + high) >> 1
-            below = (middle < high) & (self._rest(np.minimum(middle, self.size - 1)) < rest)
-            low, high = np.where(below, middle + 1, low), np.where(below, high, middle)
-        return low, end, rest
-
-    def _values(self, at: np.ndarray, found: np.ndarray) -> np.ndarray:
-        values = np.where(found, self.small[:, at], 0).astype(np.int64)
+    def _near(self, key: np.ndarray, ignored: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Numbers of keys and places in the table that agree in all but ``ignored`` kept bits, and those in which they differ."""
+        top = (key >> _shift(self.bits)).astype(np.int64)
+        first = self.starts[top].astype(np.int64)
+        several = self.starts[top + 1] - first
+        number = np.repeat(np.arange(len(key)), several)
+        place = np.arange(len(number)) + np.repeat(first - np.cumsum(several) + several, several)
+        kept = key << np.uint64(self.bits) >> _shift(KEPT_BITS)
+        other = self.high[place] ^ (kept >> np.uint64(8)).astype(np.uint32)[number]
+        near = np.flatnonzero(other < 1 << max(ignored - 8, 0))
+        number, place = number[near], place[near]
+        other = other[near].astype(np.int64) << 8 | self.low[place] ^ kept.astype(np.uint8)[number]
+        return number, place, other
+
+    def _values(self, at: np.ndarray) -> np.ndarray:
+        values = self.small[:, at].astype(np.int64)
         full = np.flatnonzero((values == 255).any(0))
         values[:, full] = self.whole[:, np.searchsorted(self.large, at[full])]
         return values
 
-    def look_up(self, key: np.ndarray) -> np.ndarray:
-        """A column of values for each key; zeros for unknown ones."""
-        at, end, rest = self._find(key)
-        safe = np.minimum(at, self.size - 1)
-        return self._values(safe, (at < end) & (self._rest(safe) == rest))
-
-    def context_sums(self, context: np.ndarray) -> np.ndarray:
-        """Total of each context's first ``FEW`` n-grams, and how many of them count one, two and more."""
-        at, end, rest = self._find(context >> WORD_BITS << WORD_BITS)
-        sums, left = np.zeros((4, len(context)), np.int64), np.arange(len(context))
-        for step in range(FEW):
-            place = at[left] + step
-            safe = np.minimum(place, self.size - 1)
-            same = (place < end[left]) & (self._rest(safe) >> WORD_BITS == rest[left] >> WORD_BITS)
-            left, safe = left[same], safe[same]
-            if not len(left):
-                break
-            count = self._values(safe, np.ones(len(safe), bool))[0]
-            sums[:, left] += np.stack([count, count == 1, count == 2, count > 2])
-        return sums
+    def add(self, sums: np.ndarray, column: np.ndarray, key: np.ndarray) -> None:
+        """Add each key's values to its column of ``sums``; unknown keys add nothing. Columns are distinct."""
+        number, place, other = self._near(key, 0)
+        if other.any():
+            number, place = number[other == 0], place[other == 0]
+        at = column[number]
+        for row, values in zip(sums, self._values(place), strict=True):
+            row[at] += values
+
+    def in_context(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """Each n-gram's count, its context's total, and how many n-grams of the context count one, two and more."""
+        number, place, other = self._near(_sort_key(context, word, self.bits), WORD_BITS)
+        count = self._values(place)[0]
+        weights = (np.where(other == 0, count, 0), count, count == 1, count == 2, count > 2)
+        return np.stack([np.bincount(number, w, len(context)) for w in weights]).astype(np.int64)
 
 
 def _tally(values: np.ndarray) -> list[int]:
@@ -322,20 +380,36 @@ def _merge_grams(folder: str, order: int, level: int, buckets: int, frequent: np
                              [int(seen.sum()), len(seen), int(before.sum()), *_tally(before)], None))
                 break
             now, count, context = len(grams), values[0] if len(grams) == order else values[1], _key(grams[:-1])
-            rows.append((bucket, "ngrams", now, _save(folder, _sort_key(context, grams[-1]), count[None]), _tally(count), None))
-            first, stats = _distinct(context, np.stack([np.ones_like(count), count, count == 1, count == 2, count > 2]))
+            ranked = np.argsort(context)
+            starts = np.flatnonzero(np.diff(context[ranked], prepend=~context[ranked[:1]]))
+            first, size = ranked[starts], np.diff(starts, append=len(ranked))
             own = _bucket(grams[:, first], buckets, frequent)[1]
-            many, context = ~own & (stats[0] > FEW), context[first]
+            rare = np.zeros(len(ranked), bool)
+            rare[ranked] = np.repeat(~own & (size <= FEW), size)
+            tallies = _tally(count)
+            if rare.any():
+                bits = _place_bits(int(rare.sum()))
+                path = _save(folder, _sort_key(context[rare], grams[-1, rare], bits), count[None, rare])
+                rows.append((bucket, "rare", now, path, None, None))
+            path = None if rare.all() else _save(folder, _pair(context[~rare], grams[-1, ~rare]), count[None, ~rare])
+            rows.append((bucket, "ngrams", now, path, tallies, None))
+            ranked = ranked[~rare[ranked]]
+            keep = own | (size > FEW)
+            first, size, own = first[keep], size[keep], own[keep]
+            starts, listed = np.cumsum(size) - size, count[ranked]
+            stats = np.stack([np.add.reduceat(x.astype(np.int64), starts) for x in (listed, listed == 1, listed == 2, listed > 2)]
+                             if len(starts) else np.zeros((4, 0), np.int64))
+            many, context = ~own, context[first]
             if many.any():
-                rows.append((bucket, "contexts", now, _save(folder, context[many], stats[1:, many]), None, None))
+                rows.append((bucket, "contexts", now, _save(folder, context[many], stats[:, many]), None, None))
             for b in np.unique(_place(context[own], buckets)):
                 part = own & (_place(context, buckets) == b)
-                rows.append((int(b), "frequent", now, None, None, _pack(context[part], stats[1:, part])))
+                rows.append((int(b), "frequent", now, None, None, _pack(context[part], stats[:, part])))
             grams, values = grams[1:], np.stack([values[0], np.ones_like(count)])
             place, own = _bucket(grams, buckets, frequent)
             if own.any():
                 first, sent = _distinct(_key(grams[:, own]), values[:, own])
-                rows += _gram_blocks(grams[:, own][:, first], sent, place[own][first], common)
+                rows += _gram_blocks(grams[:, own][:, first], sent, place[own][first], buckets, common)
             grams, values = grams[:, ~own], values[:, ~own]
         return _table(rows)
     return merge
@@ -364,43 +438,62 @@ class NgramModel:
     discounts: dict[int, np.ndarray] = field(default_factory=dict)  # by level
     rest: float = 1.0  # share of the lowest order that goes to all words alike
 
-    def _gather(self, kind: str, level: int, key: np.ndarray, bucket: np.ndarray, width: int, read=_Table.look_up) -> np.ndarray:
-        """``width`` rows of values, one column for each key, from the tables of the keys' buckets."""
-        held, tables = self.__dict__.setdefault("_held", {}), self.tables.get((kind, level), {})
-        order, found = np.argsort(bucket, kind="stable"), np.zeros((width, len(key)), np.int64)
-        for b, part in _slices(bucket[order]):
-            for path in tables.get(b, ()):
-                if path not in held:
-                    held[path] = _Table(path)
-                found[:, order[part]] += read(held[path], key[order[part]])
+    def _open(self, kind: str, level: int, bucket: int) -> list[_Table]:
+        held = self.__dict__.setdefault("_held", {})
+        if (kind, level, bucket) not in held:
+            held[kind, level, bucket] = [_Table(path) for path in self.tables.get((kind, level), {}).get(bucket, ())]
+        return held[kind, level, bucket]
+
+    def counts(self, grams: np.ndarray) -> np.ndarray:
+        """Per n-gram: its count, its context's total, and how many n-grams of the context count one, two and more."""
+        level, context = len(grams), _key(grams[:-1])
+        order = np.argsort(context)  # so that near keys are looked up one after the other
+        grams, context = grams[:, order], context[order]
+        bucket, own = _bucket(grams, self.buckets, self.frequent)
+        parts = _by_bucket(bucket, self.buckets)
+        ranked = np.concatenate([part for _, part in parts])
+        order, context, word, own = order[ranked], context[ranked], grams[-1, ranked], own[ranked]
+        found, end = np.zeros((5, len(context)), np.int64), 0
+        if len(self.frequent_stats[0]) and own.any():
+            at, known = _match(self.frequent_stats[0], context[own])
+            found[1:, own] = np.where(known, self.frequent_stats[1][:, at], 0)
+        for b, part in parts:
+            at = slice(end, end := end + len(part))
+            before, last, here, other = context[at], word[at], found[:, at], np.flatnonzero(~own[at])
+            for table in self._open("contexts", level, b):
+                table.add(here[1:], other, before[other])
+            many = here[1] > 0
+            asked, rare = np.flatnonzero(many), other[~many[other]]
+            for table in self._open("ngrams", level, b):
+                table.add(here[:1], asked, _pair(before[asked], last[asked]))
+            for table in self._open("rare", level, b):
+                here[:, rare] += table.in_context(before[rare], last[rare])
+        result = np.empty_like(found)
+        result[:, order] = found
+        return result
+
+    def words(self, word: np.ndarray) -> np.ndarray:
+        """Per word: times it was seen, and distinct words before it."""
+        found = np.zeros((2, len(word)), np.int64)
+        for b, part in _by_bucket(_place(word, self.buckets), self.buckets):
+            for table in self._open("words", 1, b):
+                table.add(found, part, word[part])
         return found
 
-    def context_stats(self, level: int, context: np.ndarray, bucket: np.ndarray, own: np.ndarray) -> np.ndarray:
-        """Per context: its total, and how many n-grams with it count one, two and more."""
-        stats = self._gather("contexts", level, context, bucket, 4)
-        rare = np.flatnonzero((stats[0] == 0) & ~own)
-        stats[:, rare] = self._gather("ngrams", level, context[rare], bucket[rare], 4, _Table.context_sums)
-        keys, sums = self.frequent_stats
-        if len(keys):
-            at, known = _match(keys, context[own])
-            stats[:, own] = np.where(known, sums[:, at], 0)
-        return stats
-
     def score(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per token: times its word was seen, log10 under add-one counts, and log10 under the model."""
         words, place = np.unique(grams[-1], return_inverse=True)
-        seen, before = self._gather("words", 1, words, _place(words, self.buckets), 2)[:, place]
+        seen, before = self.words(words)
         base = np.log10((seen + 1) / (self.tokens + self.vocabulary + 1))
         chance = ((before - self.discounts[1][np.minimum(before, 3)]) / max(self.continuations, 1)
-                  + self.rest / (self.vocabulary + 1))
+                  + self.rest / (self.vocabulary + 1))[place]
         for level in range(2, self.order + 1):
-            part, off = grams[-level:], self.discounts[level]
-            context, (bucket, own) = _key(part[:-1]), _bucket(part, self.buckets, self.frequent)
-            count = self._gather("ngrams", level, _sort_key(context, part[-1]), bucket, 1)[0]
-            total, *few = self.context_stats(level, context, bucket, own)
-            share = np.where(total > 0, off[1:] @ np.stack(few) / np.maximum(total, 1), 1.0)
+            off = self.discounts[level]
+            count, total, *few = self.counts(grams[-level:])
+            taken = sum(d * n for d, n in zip(off[1:], few, strict=True))  # a matrix product would start threads of its own
+            share = np.where(total > 0, taken / np.maximum(total, 1), 1.0)
             chance = (count - off[np.minimum(count, 3)]) / np.maximum(total, 1) + share * chance
-        return seen, base, np.log10(chance)
+        return seen[place], base[place], np.log10(chance)
 
 
 def fit_ngrams(docs: DataFrame, order: int = ORDER) -> NgramModel:
@@ -417,7 +510,7 @@ def fit_ngrams(docs: DataFrame, order: int = ORDER) -> NgramModel:
 
     def usual(batches):
         for batch in batches:
-            for grams, _ in _gram_steps(batch.column("text").to_pylist(), order, COUNT_STEP):
+            for grams, _ in _gram_steps([batch.column("text")], order, COUNT_STEP):
                 for length in range(1, order):
                     context, n = np.unique(_key(grams[-1 - length:-1]), return_counts=True)
                     top = np.argsort(-n, kind="stable")[:max(4 * buckets, (n > 1).sum() if length == 1 else 0)][:COMMON_WORDS]
@@ -462,7 +555,7 @@ def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
     def score(batches):
         for batch in batches:
             sums = np.zeros((batch.num_rows, 4))
-            for grams, number in _gram_steps(batch.column("text").to_pylist(), model.order, SCORE_STEP):
+            for grams, number in _gram_steps([batch.column("text")], model.order, SCORE_STEP):
                 seen, base, scores = model.score(grams)
                 for k, x in enumerate((np.ones(len(number)), seen > 0, base, scores)):
                     sums[:, k] += np.bincount(number, x, batch.num_rows)

@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from tessera.llm import decontaminate, licenses, main_text, ngram_model, secret_scan, simhash, toxicity, url_rules
@@ -129,6 +130,19 @@ def test_model_matches_plain_kneser_ney(spark, monkeypatch, order):
     assert sum(chance((b"w2", b"w3", b"w1")[-order + 1:] + (w,)) for w in seen) < 1
 
 
+@pytest.mark.parametrize("step", [1, 7, 1000])
+def test_ngrams_of_many_texts_at_once(step):
+    texts = [None, "", "no", "end", "ends\x00 A\tlonger-than-eight\x85 é漢\n", " ", "a a\x00 LONGER-than-eight longer-than-nine!"] * 3
+    split = [[b"<", b"<", *spaced_words(t), b">"] for t in texts]
+    want = [(k, *row[i:i + 3]) for k, row in enumerate(split) for i in range(len(row) - 2)]
+    steps = list(ngram_model._gram_steps([pa.array(texts[:5]), pa.array(["x", *texts[5:]]).slice(1)], 3, step))
+    assert all(grams.shape[1] == step for grams, _ in steps[:-1])
+    got = [(k, *gram) for grams, numbers in steps for k, gram in zip(numbers.tolist(), grams.T.tolist(), strict=True)]
+    pairs = {(word, name) for a, b in zip(want, got, strict=True) for word, name in zip(a[1:], b[1:], strict=True)}
+    assert [k for k, *_ in got] == [k for k, *_ in want]
+    assert len(pairs) == len({word for word, _ in pairs}) == len({name for _, name in pairs})
+
+
 def test_scores_use_more_than_one_word_of_context(spark):
     docs = spark.createDataFrame([(k, t) for k, t in enumerate(["a x b", "c x d"] * 20)], DOCS)
     new = spark.createDataFrame([(1, "a x b"), (2, "a x d")], DOCS)
